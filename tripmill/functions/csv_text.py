@@ -5,28 +5,29 @@ one. These expressions can, at the price of knowing one dialect only: commas, LF
 quotes with inner quotes doubled, and an optional byte order mark. A quote that does not open a
 field, or is never closed, is an ordinary character.
 
-All repetitions are possessive, so that a long field needs neither backtracking nor stack.
+All repetitions are atomic or possessive, so that a long field needs neither backtracking nor stack.
 """
 
 from tripmill.functions.expressions import literal
 
-_START = r"\G(?:\A\x{FEFF})?+"
-_END = r"(?:\r?\n|\z)"
-_BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
-_LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf'[^"\r\n]++(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+'
+_BYTE_ORDER_MARK = r"'\uFEFF'"
 
-_EVERY_LINE = literal(rf"{_START}(?!\z)({_LINE}){_END}")
-_FILLED_LINE = literal(rf"{_START}{_BLANK_LINES}({_LINE}){_END}")
-_EVERY_RECORD = literal(rf"{_START}{_BLANK_LINES}({_RECORD}){_END}")
-_FIELD_CONTENT = literal(rf'"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")[^,]*+)"?,')
+_BEFORE_RECORD = r"\G(?:\A\x{FEFF})?+(?: *+\r?\n)*+(?! *+\r?\z)"
+_INSIDE_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_UP_TO_QUOTE = r'(?>[^"\n]*)'
+_QUOTE = rf'(?:(?<![^,\n\x{{FEFF}}])"{_INSIDE_QUOTES})?"'
+
+_FILLED_LINE = literal(rf"{_BEFORE_RECORD}([^\n]*)")
+_RECORD = literal(rf"{_BEFORE_RECORD}({_UP_TO_QUOTE}(?:{_QUOTE}{_UP_TO_QUOTE})*+)(?:\n|\z)")
+_FIELD_CONTENT = literal(rf'"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")(?>[^,]*))"?,')
 
 
 def lines(text: str) -> str:
     """All lines, blank ones included. A final line ending starts no further line."""
-    return f"regexp_extract_all({text}, {_EVERY_LINE}, 1)"
+    plain = f"if(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), {text})"
+    ended = rf"{text} IN ('', {_BYTE_ORDER_MARK}) OR endswith({text}, '\n')"
+    pieces = rf"array(split({plain}, '\n'))"
+    return f"transform({pieces}, pieces -> slice(pieces, 1, size(pieces) - int({ended})))[0]"
 
 
 def first_line(text: str) -> str:
@@ -36,12 +37,17 @@ def first_line(text: str) -> str:
 
 def records(text: str) -> str:
     """All records, header included. Quoted fields may span lines; blank lines are no records."""
-    return f"regexp_extract_all({text}, {_EVERY_RECORD}, 1)"
+    return f"regexp_extract_all({text}, {_RECORD}, 1)"
 
 
 def first_record(text: str) -> str:
     """The first record, or null."""
-    return f"nullif(regexp_extract({text}, {_EVERY_RECORD}, 1), '')"
+    return f"nullif(regexp_extract({text}, {_RECORD}, 1), '')"
+
+
+def without_return(record: str) -> str:
+    """A line or record from the functions above, without the CR that a CRLF ending leaves on it."""
+    return rf"if(endswith({record}, '\r'), substr({record}, 1, length({record}) - 1), {record})"
 
 
 def is_blank(line: str) -> str:
@@ -61,7 +67,8 @@ def unescaped(field: str) -> str:
 
 def column_names(header: str) -> str:
     """The names in a header record."""
-    return f"transform({_quoted_fields(header)}, name -> {unescaped('name')})"
+    bare = rf"regexp_replace({header}, '\r\\z', '')"
+    return f"transform({_quoted_fields(bare)}, name -> {unescaped('name')})"
 
 
 def _quoted_fields(record: str) -> str:

@@ -21,6 +21,16 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def array(items: Iterable[object]) -> str:
+    """An array of expressions or numbers."""
+    return f"array({', '.join(map(str, items))})"
+
+
+def struct(**fields: object) -> str:
+    """A struct with one field for each keyword."""
+    return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of ``conditions``; true if there are none."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"
@@ -58,11 +68,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     if not columns:
         return rows
     present = rows.columns
-    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
-    computed = rows.selectExpr(
-        *(quoted(name) for name in present if name not in columns),
-        f"inline(array(struct({fields})))",
-    )
+    others = (quoted(name) for name in present if name not in columns)
+    computed = rows.selectExpr(*others, f"inline(array({struct(**columns)}))")
     if columns.keys().isdisjoint(present):
         return computed
     return computed.selectExpr(*map(quoted, dict.fromkeys([*present, *columns])))

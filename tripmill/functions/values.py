@@ -20,12 +20,14 @@ _INTEGER = r"[+-]?+\d++"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?"
 
 _YEAR = r"(?!0000)\d{4}"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_ISO_SEPARATORS = {"iso_space": " ", "iso_t": "T"}
 _ISO_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _IGNORED_ZONE = r"(?:[Zz]|[+-]\d\d:\d\d)?"
 _US_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 _TIME_PATTERNS = {
-    "iso_space": rf"({_YEAR}-\d\d-\d\d {_ISO_CLOCK}){_IGNORED_ZONE}",
-    "iso_t": rf"({_YEAR}-\d\d-\d\d[Tt]{_ISO_CLOCK}){_IGNORED_ZONE}",
+    "iso_space": rf"({_ISO_DATE} {_ISO_CLOCK}){_IGNORED_ZONE}",
+    "iso_t": rf"({_ISO_DATE}[Tt]{_ISO_CLOCK}){_IGNORED_ZONE}",
     "us_12": rf"{_US_DATE} (0?[1-9]|1[0-2]):(\d\d:\d\d) [AaPp][Mm]",
     "us_24": rf"{_US_DATE} (\d\d?:\d\d(?::\d\d)?)",
 }
@@ -65,8 +67,12 @@ def whole_number(text: str) -> str:
 
 def wall_clock(text: str, forms: Sequence[str] = TIME_FORMS) -> str:
     """The text as a time without a zone, if it is written in one of ``forms``."""
-    branches = " ".join(f"WHEN {_has_form(text, form)} THEN {_read(text, form)}" for form in forms)
-    return f"CASE {branches} END"
+    branches = [f"WHEN {_has_form(text, form)} THEN {_read(text, form)}" for form in forms]
+    if separators := "".join(_ISO_SEPARATORS.get(form, "") for form in forms):
+        # Most times are plain ISO, which can be cast without being rewritten.
+        plain = _whole_text(rf"{_ISO_DATE}[{separators}]{_ISO_CLOCK}")
+        branches.insert(0, f"WHEN {text} RLIKE {plain} THEN try_cast({text} AS TIMESTAMP_NTZ)")
+    return f"CASE {' '.join(branches)} END"
 
 
 def time_form(text: str) -> str:

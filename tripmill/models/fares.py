@@ -19,6 +19,7 @@ def fit_tariff(trips: DataFrame, by: Sequence[str] = ("is_weekend",)) -> DataFra
     """
     moments = named(
         trip_count="count(*)",
+        both_vary="min(miles) < max(miles) AND min(minutes) < max(minutes)",
         miles="avg(miles)",
         minutes="avg(minutes)",
         fare="avg(fare)",
@@ -30,7 +31,7 @@ def fit_tariff(trips: DataFrame, by: Sequence[str] = ("is_weekend",)) -> DataFra
         minutes_fare="covar_pop(minutes, fare)",
     )
     determinant = "(var_miles * var_minutes - miles_minutes * miles_minutes)"
-    divisor = f"if(trip_count > 2 AND {determinant} > {_COLLINEAR} * var_miles * var_minutes, {determinant}, NULL)"
+    divisor = f"if(both_vary AND {determinant} > {_COLLINEAR} * var_miles * var_minutes, {determinant}, NULL)"
     slopes = {
         "per_mile": f"(miles_fare * var_minutes - minutes_fare * miles_minutes) / {divisor}",
         "per_minute": f"(minutes_fare * var_miles - miles_fare * miles_minutes) / {divisor}",

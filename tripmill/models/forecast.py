@@ -14,6 +14,7 @@ from tripmill.storage.workspace import Stored, checkpoint
 _WEEK_HOURS = 168
 # An hour's factor is shrunk towards 1 as if this many more trips had been both expected and seen.
 _PRIOR_TRIPS = 5
+_BURST_FACTOR = 4
 
 
 def forecast_week(trips: DataFrame, history_start: date, week_start: date, report: Report) -> DataFrame:
@@ -24,14 +25,7 @@ def forecast_week(trips: DataFrame, history_start: date, week_start: date, repor
     squared error with that of the zone's mean alone.
     """
     history_hours = 24 * (week_start - history_start).days
-    start = f"TIMESTAMP_NTZ '{week_start}'"
-    hours_ahead = f"24 * datediff({day_of(PICKUP)}, DATE '{week_start}') + pickup_hour"
-    counts = checkpoint(
-        trips.where(f"{PICKUP} >= TIMESTAMP_NTZ '{history_start}' AND {PICKUP} < {start} + INTERVAL 7 DAYS")
-        .where("pulocationid IS NOT NULL")
-        .groupBy("pulocationid", *named(hour_no=f"pmod({hours_ahead}, {_WEEK_HOURS})"))
-        .agg(*named(past=f"count_if({PICKUP} < {start})", actual=f"count_if({PICKUP} >= {start})"))
-    ).frame
+    counts = checkpoint(_counts_by_hour_of_week(trips, week_start, history_hours)).frame
     zone_hours = (
         counts.groupBy("pulocationid")
         .agg(*named(baseline=f"sum(past) / {history_hours}"))
@@ -41,7 +35,7 @@ def forecast_week(trips: DataFrame, history_start: date, week_start: date, repor
     )
     forecasts = join_lookup(zone_hours, _weekly_rhythm(counts, history_hours), ["hour_no"]).selectExpr(
         "pulocationid",
-        f"{start} + make_dt_interval(0, hour_no) AS hour_start",
+        f"TIMESTAMP_NTZ '{week_start}' + make_dt_interval(0, hour_no) AS hour_start",
         "coalesce(actual, 0) AS actual_trips",
         "baseline * factor AS forecast_trips",
         "baseline",
@@ -55,6 +49,26 @@ def forecast_week(trips: DataFrame, history_start: date, week_start: date, repor
     return report.store("forecasts", watched.drop("baseline")).frame
 
 
+def _counts_by_hour_of_week(trips: DataFrame, week_start: date, history_hours: int) -> DataFrame:
+    """For each zone and hour of the week, the ``past`` pickups and the ``actual`` ones of the coming week.
+
+    The past's busiest week counts only up to a multiple of the others, so that a single burst, such as
+    one trip sent a million times, is not expected to come again.
+    """
+    hours_ahead = f"24 * bigint(datediff({day_of(PICKUP)}, DATE '{week_start}')) + pickup_hour"
+    total, busiest = (f"{how}(if(hours_ahead < 0, pickups, 0))" for how in ("sum", "max"))
+    other_weeks = history_hours // _WEEK_HOURS - 1
+    believable = f"{_BURST_FACTOR} * (try_divide({total} - {busiest}, {max(other_weeks, 0)}) + 2)"
+    return (
+        trips.selectExpr("pulocationid", f"{hours_ahead} AS hours_ahead")
+        .groupBy("pulocationid", "hours_ahead")
+        .agg(*named(pickups="count(*)"))
+        .where(f"pulocationid IS NOT NULL AND hours_ahead >= -{history_hours} AND hours_ahead < {_WEEK_HOURS}")
+        .groupBy("pulocationid", *named(hour_no=f"int(pmod(hours_ahead, {_WEEK_HOURS}))"))
+        .agg(*named(past=f"{total} - {busiest} + least({busiest}, {believable})", actual=f"sum(pickups) - {total}"))
+    )
+
+
 def _weekly_rhythm(counts: DataFrame, history_hours: int) -> Stored:
     """For each hour of the week, the city's past pickups against what an even spread would give it."""
     every_hour = counts.sparkSession.range(_WEEK_HOURS, numPartitions=1).selectExpr("int(id) AS hour_no", "0L AS past")

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.expressions import double
+from tripmill.functions.expressions import array, double
 
 # Longer trips are meters left running, and would teach a model nothing true.
 MAX_MINUTES = 180
@@ -20,7 +20,7 @@ def fit_linear(estimator: LinearRegression | LogisticRegression, cells: DataFram
 
     Scoring by the expression stays in generated code, with no vector built for each trip.
     """
-    features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
+    features = array_to_vector(F.expr(array(f"double({term})" for term in terms)))
     model = estimator.setWeightCol("trips").fit(cells.withColumn("features", features))
     products = (f"{double(weight)} * double({term})" for weight, term in zip(model.coefficients.toArray(), terms))
     return f"({' + '.join([double(model.intercept), *products])})"

@@ -46,7 +46,8 @@ class PaymentModel:
         if not cells.row_count:
             return None
         regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
-        return cls(fit_linear(regression, cells.frame, list(_INPUTS)), CARD if cells.figures["card_share"] >= 0.5 else CASH)
+        commoner_type = CARD if cells.figures["card_share"] >= 0.5 else CASH
+        return cls(fit_linear(regression, cells.frame, list(_INPUTS)), commoner_type)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``card_probability`` and ``predicted_type``."""

@@ -7,7 +7,7 @@ the unit of oddness is their spread between the quartiles, so the odd trips do n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.expressions import over, with_columns
+from tripmill.functions.expressions import array, over, struct, with_columns
 from tripmill.models.linear import LOG_MILES
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.quantiles import exact_quantiles
@@ -45,8 +45,8 @@ def score_trips(trips: DataFrame, min_peers: int = 5) -> DataFrame:
 
 def most_unusual(trips: DataFrame, count: int = 1000) -> DataFrame:
     """The ``count`` trips with the highest scores, ranked, each with the aspect that stands out most."""
-    findings = ", ".join(
-        f"struct(abs({aspect}_deviation) AS size, '{aspect}_' || if({aspect}_deviation > 0, 'high', 'low') AS reason)"
+    findings = array(
+        struct(size=f"abs({aspect}_deviation)", reason=f"if({aspect}_deviation > 0, '{aspect}_high', '{aspect}_low')")
         for aspect in _ASPECTS
     )
     return (
@@ -57,7 +57,7 @@ def most_unusual(trips: DataFrame, count: int = 1000) -> DataFrame:
             f"row_number() {over([], ['score DESC', 'trip_seq'])} AS place",
             "trip_seq",
             "score",
-            f"greatest({findings}).reason AS reason",
+            f"array_max({findings}).reason AS reason",
             *(f"{aspect}_deviation" for aspect in _ASPECTS),
             "fare_amount",
             "trip_distance",
@@ -68,12 +68,14 @@ def most_unusual(trips: DataFrame, count: int = 1000) -> DataFrame:
 
 
 def _learn_norms(trips: DataFrame, min_peers: int) -> Stored:
-    views = ", ".join(
-        f"struct({aspect_no} AS aspect_no, bigint({first}) AS peer_a, bigint({second}) AS peer_b, {value} AS value)"
+    views = array(
+        struct(aspect_no=aspect_no, peer_a=f"bigint({first})", peer_b=f"bigint({second})", value=value)
         for aspect_no, (first, second, value) in enumerate(_ASPECTS.values())
     )
     group = ("aspect_no", *_PEERS)
-    quartiles = exact_quantiles(trips.selectExpr(f"inline(array({views}))"), group, "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    compared = trips.selectExpr(f"inline({views})")
+    quartiles = exact_quantiles(compared, group, "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     measured = f"(ln(q3) - ln(q1)) / {_QUARTILES_TO_DEVIATION}"
     spread = f"sqrt(pow({measured}, 2) + pow({_LEAST_SPREAD}, 2) + pow({_PRIOR_SPREAD}, 2) / value_count)"
-    return checkpoint(quartiles.where(f"value_count >= {min_peers}").selectExpr(*group, "ln(q2) AS usual", f"{spread} AS spread"))
+    well_founded = quartiles.where(f"value_count >= {min_peers}")
+    return checkpoint(well_founded.selectExpr(*group, "ln(q2) AS usual", f"{spread} AS spread"))

@@ -1,59 +1,50 @@
-"""Iterative measures on a weighted, directed graph given as ``source``, ``target`` and ``weight``.
+"""Iterative measures on a weighted, directed graph given as ``source``, ``target`` and ``weight``."""
 
-Both take several steps between checkpoints, which keeps plans short and jobs few.
-"""
+import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import double, named
+from tripmill.functions.expressions import double, named, with_columns
 from tripmill.operators.joins import join_lookup
+from tripmill.session import task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
-_STEPS_PER_CHECKPOINT = 6
+_SETTLED = "source bigint, out_weight bigint, visits double, change double"
+_STEPS_PER_CHECKPOINT = 3
 
 
 def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank: each ``node`` with its ``out_weight`` and its ``score``; the scores add up to 1.
 
-    A node without outgoing links hands its score to all nodes alike. The walk stops once the
-    scores, taken together, move by less than ``tolerance`` between two checkpoints.
+    A node without outgoing links hands its score to all nodes alike. The scores are then in
+    proportion to the solution of ``visits = 1 + damping * visits received``, which is found block by
+    block: a join sums up what flows between the blocks of nodes, and each task settles the flow inside
+    its own. This repeats until the visits change by less than ``tolerance`` of their total.
     """
-    stored = checkpoint(links).frame
-    ends = stored.selectExpr("stack(2, source, weight, target, 0L) AS (source, weight)")
-    nodes = checkpoint(
-        ends.groupBy("source").agg(*named(out_weight="sum(weight)")), dead_ends="count_if(out_weight = 0)"
+    stored = checkpoint(links)
+    ends = stored.frame.selectExpr("stack(2, source, bigint(weight), target, 0L) AS (source, weight)")
+    nodes = checkpoint(ends.groupBy("source").agg(*named(out_weight="sum(weight)")))
+    blocks = max(1, math.ceil(stored.row_count / task_rows(links.sparkSession)))
+    block_of = f"pmod(xxhash64({{}}), {blocks})".format
+    moves = join_lookup(stored.frame, nodes, ["source"]).selectExpr(
+        "source", "target", f"{double(damping)} * weight / out_weight AS share", f"{block_of('target')} AS block"
     )
-    # Every node also gets an idle move to itself, which carries its own columns through a step.
-    moves = checkpoint(
-        join_lookup(stored, nodes, ["source"])
-        .selectExpr("source", "target", f"{double(damping)} * weight / out_weight AS share")
-        .union(nodes.frame.selectExpr("source", "source", "0d"))
-        .hint("rebalance")
-    ).frame
-
-    size = nodes.row_count
-    scores = Stored(
-        nodes.frame.selectExpr("*", "1d AS score"),
-        size,
-        {"total": size, "stranded": nodes.figures["dead_ends"], "change": size},
-    )
-    while scores.figures["change"] > tolerance:
-        total = scores.figures["total"]
-        handed_to_all = (1 - damping + damping * scores.figures["stranded"] / total) / size
-        scaled = f"score / {double(total)}"
-        walk = scores.frame.selectExpr("source", "out_weight", f"{scaled} AS score", f"{scaled} AS before")
-        received = named(
-            out_weight="max(if(source = target, out_weight, NULL))",
-            score=f"{double(handed_to_all)} + sum(share * score)",
-            before="max(if(source = target, before, NULL))",
-        )
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            step = join_lookup(moves, Stored(walk, size), ["source"])
-            walk = step.groupBy("target").agg(*received).withColumnRenamed("target", "source")
-        scores = checkpoint(
-            walk, total="sum(score)", stranded="sum(if(out_weight = 0, score, 0))", change="sum(abs(score - before))"
+    inside, across = (moves.where(f"{block_of('source')} {side} block") for side in ("=", "<>"))
+
+    state = with_columns(nodes.frame, {"visits": double(1 / (1 - damping))})
+    while True:
+        fed = with_columns(_with_inflow(Stored(state, nodes.row_count), across), {"block": block_of("source")})
+        settled = checkpoint(
+            fed.groupBy("block").cogroup(inside.groupBy("block")).applyInArrow(_block_solver(tolerance), _SETTLED),
+            total="coalesce(sum(visits), 1)",
+            change="coalesce(sum(change), 0)",
         )
-    return scores.frame.selectExpr("source AS node", "out_weight", f"score / {double(scores.figures['total'])} AS score")
+        state, total = settled.frame.drop("change"), settled.figures["total"]
+        if blocks == 1 or settled.figures["change"] <= tolerance * total:
+            return state.selectExpr("source AS node", "out_weight", f"visits / {double(total)} AS score")
 
 
 def shortest_paths(links: Stored) -> DataFrame:
@@ -84,3 +75,27 @@ def shortest_paths(links: Stored) -> DataFrame:
         stored = checkpoint(paths, improved="count_if(improved)")
         paths, improved = stored.frame, stored.figures["improved"]
     return paths.where("source <> node").selectExpr("source", "node AS target", "weight")
+
+
+def _with_inflow(nodes: Stored, moves: DataFrame) -> DataFrame:
+    """Add the visits that each node receives along ``moves``."""
+    received = join_lookup(moves, nodes, ["source"]).groupBy("target").agg(*named(inflow="sum(share * visits)"))
+    return nodes.frame.join(received.withColumnRenamed("target", "source"), "source", "left").fillna({"inflow": 0.0})
+
+
+def _block_solver(tolerance: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A closure is shipped whole, so executors can use it without having this package installed."""
+
+    def settle(nodes: pa.Table, moves: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("source")
+        ids, before = nodes["source"].to_numpy(), nodes["visits"].to_numpy()
+        source, target = (np.searchsorted(ids, moves[end].to_numpy()) for end in ("source", "target"))
+        from_outside, share = 1 + nodes["inflow"].to_numpy(), moves["share"].to_numpy()
+        visits, previous = before, np.inf
+        while np.abs(visits - previous).sum() > tolerance / 100 * visits.sum():
+            visits, previous = from_outside + np.bincount(target, share * visits[source], len(ids)), visits
+        return pa.table(
+            {"source": ids, "out_weight": nodes["out_weight"], "visits": visits, "change": np.abs(visits - before)}
+        )
+
+    return settle

@@ -13,6 +13,11 @@ from tripmill.storage.workspace import Stored
 _SALTS = 16
 
 
+def fits_broadcast(lookup: Stored) -> bool:
+    """Whether the counted rows are few enough to be copied to every executor."""
+    return lookup.row_count <= broadcast_rows(lookup.frame.sparkSession)
+
+
 def join_lookup(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``lookup`` on ``keys``; null matches null.
 
@@ -21,7 +26,7 @@ def join_lookup(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str =
     adaptive execution splits those that are still too large.
     """
     require_choice("how", how, ("inner", "left", "semi", "anti"))
-    if lookup.row_count <= broadcast_rows(rows.sparkSession):
+    if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup.frame), keys, how)
     salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {_SALTS}) AS _salt")
     copies = lookup.frame.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")

@@ -15,6 +15,7 @@ from tripmill.operators.joins import join_lookup
 from tripmill.session import task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
+_BEYOND_EXPONENTS = 1100
 _CELLS_PER_DOUBLING = 32
 _PARTS_PER_SPLIT = 1024
 _OPEN = "_low < _high"
@@ -30,13 +31,13 @@ def exact_quantiles(
     """One row per group: its ``value_count`` and one column for each of ``quantiles``.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the n sorted values. Rows whose
-    ``value`` is not a finite number are left out. ``totals`` names additive aggregates, such as
+    ``value`` is null or NaN are left out. ``totals`` names additive aggregates, such as
     sums and counts, to be taken in the same scan.
     """
     totals = {"value_count": "count(*)", **(totals or {})}
     shares = list(quantiles.values())
-    values = with_columns(rows, {"_value": f"CAST({value} AS DOUBLE)"}).where("abs(_value) < double('inf')")
-    values = with_columns(values, {"_cell": value_cell("_value")})
+    values = with_columns(rows, {"_value": f"CAST({value} AS DOUBLE)"}).dropna(subset="_value")
+    values = with_columns(values, {"_cell": _cell_of("_value")})
 
     ranges = _store(_histogram(values, keys, totals), shares)
     while ranges.figures["largest_open"] > task_rows(rows.sparkSession):
@@ -49,9 +50,10 @@ def exact_quantiles(
     )
 
 
-def value_cell(value: str) -> str:
+def _cell_of(value: str) -> str:
     """A histogram cell that never falls as the value rises, with the same relative width at any scale."""
-    return f"CAST(coalesce(sign({value}) * (log2(abs({value})) + 1100) * {_CELLS_PER_DOUBLING}, 0) AS INT)"
+    magnitude = f"least(coalesce(log2(abs({value})), 0), {_BEYOND_EXPONENTS}) + {_BEYOND_EXPONENTS}"
+    return f"CAST(sign({value}) * ({magnitude}) * {_CELLS_PER_DOUBLING} AS INT)"
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
@@ -99,4 +101,4 @@ def _holds(side: str, share: float) -> str:
 
 def _interpolated(share: float) -> str:
     lower, upper = (f"max(if({_holds(side, share)}, _low, NULL))" for side in ("floor", "ceil"))
-    return f"{lower} + ({upper} - {lower}) * max({_position(share)} % 1)"
+    return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({_position(share)} % 1))"

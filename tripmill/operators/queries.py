@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators import cleaning, features, keys, ordering, parsing, rules, star, statistics
 from tripmill.operators.keys import PAYMENT, TIME, Dimension
 from tripmill.schema import AMOUNTS, COORDINATES, FEATURES, PICKUP, PICKUP_POINT, REQUIRED_FIELDS, TIMES
-from tripmill.sources.tables import read_raw_trips, read_table, read_valid_trips
+from tripmill.sources.tables import read_table, read_valid_trips
 
 _ORDER = ("trip_seq",)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download's fares and distances as numbers; junk becomes null."""
-    return parsing.coerce_numeric(read_raw_trips(spark, data_dir).select("trip_seq", *AMOUNTS), AMOUNTS)
+    return parsing.coerce_numeric(read_table(spark, data_dir, "raw_trips").select("trip_seq", *AMOUNTS), AMOUNTS)
 
 
 def parse_timestamps_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def is_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download taken through the clean and the transform stage in one pass."""
-    clean = cleaning.clean_trips(read_raw_trips(spark, data_dir))
+    clean = cleaning.clean_trips(read_table(spark, data_dir, "raw_trips"))
     return features.enrich_trips(clean).select("trip_seq", *TIMES, *FEATURES)
 
 
@@ -189,7 +189,7 @@ def _gps_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_trips(spark, data_dir).select("trip_seq", *TIMES)
+    return read_table(spark, data_dir, "raw_trips").select("trip_seq", *TIMES)
 
 
 def _feature(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,11 +4,13 @@ A rule is a named SQL condition, and a set of rules is an ordered mapping. Filte
 quarantine all read the same definitions. A condition that comes out null fails.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tripmill.errors import SettingsError
 from tripmill.functions.expressions import all_of, literal, with_columns
 from tripmill.schema import DROPOFF_POINT, PICKUP_POINT, REQUIRED_FIELDS, TIMES
 from tripmill.storage.report import Report
@@ -32,6 +34,11 @@ class Limits:
     west: float = -74.3
     east: float = -73.5
 
+    def __post_init__(self) -> None:
+        for name, limit in vars(self).items():
+            if not isinstance(limit, int | float) or not math.isfinite(limit):
+                raise SettingsError(f"{name} must be a finite number, not {limit!r}")
+
     def fare(self) -> str:
         """The fare is in range. NaN is above every limit."""
         return f"fare_amount > {self.min_fare} AND fare_amount <= {self.max_fare}"

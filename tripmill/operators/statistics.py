@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import all_of, literal, named, quoted, with_columns_once
+from tripmill.functions.expressions import all_of, array, literal, named, quoted, struct, with_columns_once
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.rules import Rules, first_failed, funnel_counts, removed_percent
 from tripmill.schema import NUMERIC_FEATURES
@@ -39,7 +39,7 @@ def removal_summary(rows: DataFrame, stages: Mapping[str, Rules]) -> DataFrame:
         spans.append(f"{literal(name)}, left_rows[{len(left) - 2}], left_rows[{len(left) - 1}]")
     spans.append(f"'total', left_rows[0], left_rows[{len(stages)}]")
     return (
-        rows.selectExpr(f"array({', '.join(left)}) AS left_rows")
+        rows.selectExpr(f"{array(left)} AS left_rows")
         .selectExpr(f"stack({len(spans)}, {', '.join(spans)}) AS (stage, initial_rows, final_rows)")
         .selectExpr(
             "stage",
@@ -64,24 +64,21 @@ def feature_ranges(trips: DataFrame, features: Sequence[str] = NUMERIC_FEATURES)
 def describe_features(trips: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each feature."""
     moments = _per_feature(trips, features, {"trip_count": "count", "std_value": "stddev", **_RANGE})
-    quartiles = exact_quantiles(feature_values(trips, features), ["feature"], "value", _QUARTILES)
+    quartiles = exact_quantiles(_feature_values(trips, features), ["feature"], "value", _QUARTILES)
     return moments.join(quartiles, "feature", "left").selectExpr(
         "feature", "trip_count", "mean_value", "std_value", "min_value", *_QUARTILES, "max_value"
     )
 
 
-def feature_values(trips: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
+def _feature_values(trips: DataFrame, features: Sequence[str]) -> DataFrame:
     """One (``feature``, ``value``) row for each trip and feature."""
-    pairs = ", ".join(
-        f"struct({literal(name)} AS feature, double({quoted(name)}) AS value)" for name in features
-    )
-    return trips.selectExpr(*carried, f"inline(array({pairs}))")
+    pairs = array(struct(feature=literal(name), value=f"double({quoted(name)})") for name in features)
+    return trips.selectExpr(f"inline({pairs})")
 
 
 def _per_feature(trips: DataFrame, features: Sequence[str], functions: Mapping[str, str]) -> DataFrame:
     def summary(name: str) -> str:
-        figures = (f"{how}(double({quoted(name)})) AS {figure}" for figure, how in functions.items())
-        return f"struct({literal(name)} AS feature, {', '.join(figures)})"
+        figures = {figure: f"{how}(double({quoted(name)}))" for figure, how in functions.items()}
+        return struct(feature=literal(name), **figures)
 
-    summaries = trips.selectExpr(f"array({', '.join(map(summary, features))}) AS summaries")
-    return summaries.selectExpr("inline(summaries)")
+    return trips.selectExpr(f"{array(map(summary, features))} AS summaries").selectExpr("inline(summaries)")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.places import hotspots, network, waiting_points, zones
 from tripmill.schema import PICKUP_POINT, ROUTE
-from tripmill.sources.tables import read_table, read_valid_gps_trips, read_valid_trips
+from tripmill.sources.tables import read_table, read_valid_gps_trips, read_valid_trips, spread
 
 
 def assign_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup and drop-off zone of every row of the coordinate feed."""
     trips, outlines = read_table(spark, data_dir, "gps_trips"), read_table(spark, data_dir, "taxi_zones")
-    return zones.assign_zones(trips, outlines).select("trip_seq", *ROUTE)
+    return zones.assign_zones(spread(trips, "trip_seq"), outlines).select("trip_seq", *ROUTE)
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

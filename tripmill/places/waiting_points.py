@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.geometry import grid_line
-from tripmill.functions.expressions import double, named, with_columns_once
+from tripmill.functions.expressions import array, double, named, with_columns_once
 from tripmill.schema import PICKUP_POINT
 from tripmill.storage.workspace import checkpoint
 
@@ -41,7 +41,7 @@ def place_waiting_points(trips: DataFrame, count: int = 20, tolerance: float = 0
             break
         centres = list(means.values())
         centres += _farthest_points(points, centres, wanted - len(centres))
-    latitudes, longitudes = (_array([double(centre[axis]) for centre in centres]) for axis in (0, 1))
+    latitudes, longitudes = (_doubles([double(centre[axis]) for centre in centres]) for axis in (0, 1))
     return clusters.selectExpr(
         "cluster_id",
         f"{latitudes}[cluster_id] AS latitude",
@@ -66,9 +66,12 @@ def _first_centres(points: DataFrame, count: int, seed: int) -> tuple[list[Point
 def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the nearest centre's ``cluster_id``, the smaller one in a tie, and the ``squared`` distance."""
     offsets = ((f"(y - {double(y)})", f"(x - {double(x)})") for y, x in centres)
-    distances = _array([f"{north} * {north} + {east} * {east}" for north, east in offsets])
+    distances = _doubles([f"{north} * {north} + {east} * {east}" for north, east in offsets])
     return with_columns_once(points, {"distances": distances}).selectExpr(
-        "y", "x", "array_min(distances) AS squared", "int(array_position(distances, array_min(distances))) - 1 AS cluster_id"
+        "y",
+        "x",
+        "array_min(distances) AS squared",
+        "int(array_position(distances, array_min(distances))) - 1 AS cluster_id",
     )
 
 
@@ -80,5 +83,5 @@ def _farthest_points(points: DataFrame, centres: Sequence[Point], count: int) ->
     return [(row.y, row.x) for row in worst_served.take(count)]
 
 
-def _array(doubles: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(doubles)}) AS ARRAY<DOUBLE>)"
+def _doubles(doubles: Sequence[str]) -> str:
+    return f"CAST({array(doubles)} AS ARRAY<DOUBLE>)"

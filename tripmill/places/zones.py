@@ -1,7 +1,7 @@
 """Find the zones in which trips with coordinates start and end.
 
 A grid is laid over the zones. Each cell lists the zones that may reach into it, with only the edges
-that cross the cell's row. A point meets the one entry of its own cell by an equi-join, so trips are
+that lie level with or east of it. A point meets the one entry of its own cell by an equi-join, so trips are
 never multiplied, and with a broadcast index they are not shuffled either.
 """
 
@@ -70,11 +70,18 @@ def assign_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _shapes(zones: DataFrame) -> DataFrame:
+    """Each usable outline's bounds, and its edges from their southern to their northern end."""
     finite = "corner -> abs(corner.latitude) + abs(corner.longitude) < double('inf')"
-    edges = "transform(outline, (corner, i) -> struct(corner AS a, outline[(i + 1) % size(outline)] AS b))"
+    corner_pairs = "transform(outline, (corner, i) -> sort_array(array(corner, outline[(i + 1) % size(outline)])))"
+    edge = """struct(
+        ends[0].latitude AS south,
+        ends[1].latitude AS north,
+        ends[0].longitude AS longitude,
+        try_divide(ends[1].longitude - ends[0].longitude, ends[1].latitude - ends[0].latitude) AS slope,
+        array_max(ends.longitude) AS east)"""
     return zones.where(f"array_size(outline) >= 3 AND forall(outline, {finite})").selectExpr(
         "location_id",
-        f"{edges} AS edges",
+        f"transform({corner_pairs}, ends -> {edge}) AS edges",
         "array_min(outline.latitude) AS south",
         "array_max(outline.latitude) AS north",
         "array_min(outline.longitude) AS west",
@@ -84,23 +91,25 @@ def _shapes(zones: DataFrame) -> DataFrame:
 
 def _index(shapes: DataFrame, grid: _Grid) -> Stored:
     """One row per cell. Its size is counted in edges, which is what a broadcast would carry."""
-    lowest, highest = (grid.row(f"{end}(edge.a.latitude, edge.b.latitude)") for end in ("least", "greatest"))
+    level_with_cell = f"{grid.row('edge.south')} <= _row AND {grid.row('edge.north')} >= _row"
+    in_reach = f"{level_with_cell} AND {grid.col('edge.east')} >= _col"
     cells = (
         shapes.selectExpr("*", f"explode(sequence({grid.row('south')}, {grid.row('north')})) AS _row")
-        .selectExpr("* EXCEPT (edges)", f"filter(edges, edge -> {lowest} <= _row AND {highest} >= _row) AS edges")
         .selectExpr("*", f"explode(sequence({grid.col('west')}, {grid.col('east')})) AS _col")
+        .selectExpr("_row", "_col", "location_id", f"filter(edges, edge -> {in_reach}) AS edges")
         .groupBy("_row", "_col")
-        .agg(*named(_zones="collect_list(struct(location_id, edges))"))
+        .agg(*named(_zones="collect_list(struct(location_id, edges)) FILTER (WHERE size(edges) > 0)"))
     )
     index = checkpoint(cells, edges="coalesce(sum(size(flatten(_zones.edges))), 0)")
-    return Stored(index.frame, index.figures["edges"])
+    return Stored(index.frame, index.row_count + index.figures["edges"])
 
 
 def _first_zone_holding(point: Sequence[str]) -> str:
     """A point is inside if a line from it to the east crosses an odd number of the zone's edges."""
     latitude, longitude = point
-    straddles = f"(edge.a.latitude > {latitude}) <> (edge.b.latitude > {latitude})"
-    along = f"({latitude} - edge.a.latitude) / (edge.b.latitude - edge.a.latitude)"
-    to_the_east = f"{longitude} < edge.a.longitude + {along} * (edge.b.longitude - edge.a.longitude)"
-    crossed = f"filter(zone.edges, edge -> if({straddles}, {to_the_east}, false))"
-    return f"array_min(transform(_zones, zone -> if(size({crossed}) % 2 = 1, zone.location_id, NULL)))"
+    crosses = (
+        f"{latitude} >= edge.south AND {latitude} < edge.north"
+        f" AND {longitude} < edge.longitude + ({latitude} - edge.south) * edge.slope"
+    )
+    is_inside = f"size(filter(zone.edges, edge -> {crosses})) % 2 = 1"
+    return f"array_min(transform(_zones, zone -> if({is_inside}, zone.location_id, NULL)))"

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.functions.expressions import all_of, named, over
+from tripmill.functions.expressions import all_of, named, with_columns
 from tripmill.operators.features import valid_trips, with_features
+from tripmill.operators.joins import fits_broadcast
 from tripmill.operators.rules import DEFAULT_LIMITS, Limits, all_rules
 from tripmill.schema import DERIVED_MEASURES, TRIP_FIELDS
 from tripmill.storage.folder import TableFolder
-from tripmill.storage.workspace import checkpoint
+from tripmill.storage.workspace import Stored, checkpoint
 
 _TABLE = "trips"
 _VALUES = (*TRIP_FIELDS, *DERIVED_MEASURES)
-_FILES_PER_BLOCK = 16
+_VERSION = "struct(issued_at, correction_id)"
 
 
 class CorrectedTrips:
@@ -43,25 +44,15 @@ class CorrectedTrips:
             "CAST(NULL AS BIGINT) AS correction_id",
             f"trip_seq DIV {block_width} AS block",
         )
-        self.folder.replace(_TABLE, _by_file(rows).drop("file"), "block")
+        self.folder.replace(_TABLE, _by_block(rows) if count > rows_per_block else rows, "block")
         self.folder.write_note(_TABLE, {"block_width": block_width, "schema": rows.schema.jsonValue()})
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each trip's last correction. A void one, or one that breaks a rule, deletes the trip."""
-        changes = checkpoint(self._changes(corrections)).frame
-        stored = self.folder.read_partitions(_TABLE, changes, "block")
-        trip = ["block", "file", "trip_seq"]
-        newest_first = over(trip, ["issued_at DESC NULLS LAST", "correction_id DESC"])
-        merged = (
-            _by_file(stored.unionByName(changes))
-            .selectExpr(
-                "* EXCEPT (was_loaded)",
-                f"was_loaded OR lead(was_loaded, 1, false) {newest_first} AS was_loaded",
-                f"lag(false, 1, true) {newest_first} AS is_newest",
-            )
-            .where("is_newest")
-        )
-        self.folder.replace_partitions(_TABLE, merged.selectExpr(*changes.columns), "block")
+        changes = checkpoint(self._newer_than_stored(checkpoint(self._changes(corrections))))
+        if changes.row_count:
+            merged = self._stored_rows(changes, "anti").unionByName(changes.frame)
+            self.folder.replace_partitions(_TABLE, merged if fits_broadcast(changes) else _by_block(merged), "block")
 
     def read(self) -> DataFrame:
         """The current trips, each with its ``origin``: kept, updated or inserted."""
@@ -89,6 +80,20 @@ class CorrectedTrips:
             )
         )
 
+    def _newer_than_stored(self, changes: Stored) -> DataFrame:
+        """Drop the changes that the table has had, or has had later ones for. Reads no trip values."""
+        held = self._stored_rows(changes, "semi").selectExpr(
+            "trip_seq", f"{_VERSION} AS held_version", "was_loaded AS held_was_loaded"
+        )
+        newer = changes.frame.join(held, "trip_seq", "left").where(f"(held_version >= {_VERSION}) IS NOT TRUE")
+        return with_columns(newer, {"was_loaded": "held_was_loaded IS TRUE"}).selectExpr(*changes.frame.columns)
+
+    def _stored_rows(self, changes: Stored, how: str) -> DataFrame:
+        """The changed (``semi``) or unchanged (``anti``) rows of the blocks that ``changes`` touch."""
+        trips = changes.frame.select("trip_seq")
+        blocks = self.folder.read_partitions(_TABLE, changes.frame, "block")
+        return blocks.join(F.broadcast(trips) if fits_broadcast(changes) else trips, "trip_seq", how)
+
     def _layout(self) -> dict:
         layout = self.folder.read_note(_TABLE)
         if layout is None:
@@ -96,6 +101,6 @@ class CorrectedTrips:
         return layout
 
 
-def _by_file(rows: DataFrame) -> DataFrame:
-    """Shuffle rows to the file they will be written to, which also brings a trip's versions together."""
-    return rows.withColumn("file", F.expr(f"pmod(xxhash64(trip_seq), {_FILES_PER_BLOCK})")).repartition("block", "file")
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Bring a block's rows together, so that a task writes few, full files."""
+    return rows.hint("rebalance", "block")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.errors import require_choice
 from tripmill.operators.cleaning import require_columns, select_columns
 from tripmill.operators.rules import Limits
-from tripmill.schema import PICKUP, TRIP_FIELDS
+from tripmill.schema import TRIP_FIELDS
 from tripmill.sources import csv_files, deliveries, delivery_checks
 from tripmill.sources.feed import Feed, read_paged_feed
-from tripmill.sources.tables import SCHEMAS, spread
+from tripmill.sources.tables import read_as, spread
 from tripmill.storage.report import Report
 
 
@@ -32,7 +32,7 @@ class TableSource:
         rows = require_columns(spark.read.parquet(self.path), self.order)
         if self.columns:
             rows = select_columns(rows, list(dict.fromkeys([*self.order, *self.columns])))
-        return spread(rows, *self.order) if (PICKUP, "string") in rows.dtypes else rows
+        return spread(rows, *self.order)
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class DeliverySource:
     def read(self, spark: SparkSession, limits: Limits, report: Report) -> DataFrame:
         """The records of the sound files. A faulty file is refused whole, and reported."""
         if self.kept_as == "table":
-            files = spark.read.schema(SCHEMAS["export_files"]).parquet(self.path)
+            files = read_as(spark, self.path, "export_files")
         else:
             files = deliveries.read_delivery_folder(spark, self.path)
         accepted = delivery_checks.accepted_files(files, report, limits)

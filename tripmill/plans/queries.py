@@ -21,7 +21,6 @@ from tripmill.schema import MEASURES, PICKUP_POINT, REQUIRED_FIELDS, TIMES, TRIP
 from tripmill.sources import deliveries
 from tripmill.sources.tables import (
     read_known_dimensions,
-    read_raw_trips,
     read_table,
     read_valid_gps_trips,
     read_valid_trips,
@@ -164,7 +163,7 @@ def loaded_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the typed download on through CSV files, and give what the next stage reads."""
     folder = TableFolder.scratch(spark, "csv-stage", "csv")
-    return folder.replace("typed", type_fields(read_raw_trips(spark, data_dir))).frame
+    return folder.replace("typed", type_fields(read_table(spark, data_dir, "raw_trips"))).frame
 
 
 def write_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +175,8 @@ def write_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the valid trips that both dimensions of an earlier load know."""
     report = Report.scratch(spark, "known-keys")
-    known = read_known_dimensions(spark, data_dir)
-    keyed = star.attach_known_keys(read_valid_trips(spark, data_dir).selectExpr("trip_seq", *MEASURES, *MEMBER_COLUMNS), known, report)
+    trips = read_valid_trips(spark, data_dir).selectExpr("trip_seq", *MEASURES, *MEMBER_COLUMNS)
+    keyed = star.attach_known_keys(trips, read_known_dimensions(spark, data_dir), report)
     return report.store(FACT_TABLE, star.project_fact(keyed, ["trip_seq"])).frame
 
 
@@ -226,7 +225,7 @@ def combine_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three feeds into one star, and sum up the stored facts by source and pair of ids."""
     sources = {
         "gps_trips": read_table(spark, data_dir, "gps_trips"),
-        "raw_trips": read_raw_trips(spark, data_dir),
+        "raw_trips": read_table(spark, data_dir, "raw_trips"),
         "trips": read_table(spark, data_dir, "trips"),
     }
     report = Report.scratch(spark, "star")

@@ -68,7 +68,11 @@ VARIANTS: dict[str, dict[str, Any]] = {
         "described_features": (*DERIVED_MEASURES, "pickup_hour"),
         "verify": True,
     },
-    "flat": {**_ONE_PASS, "cleaning": Cleaning(box="pickup"), "layout": StarLayout(time_ids="positional", facts="flat")},
+    "flat": {
+        **_ONE_PASS,
+        "cleaning": Cleaning(box="pickup"),
+        "layout": StarLayout(time_ids="positional", facts="flat"),
+    },
 }
 
 

@@ -20,5 +20,8 @@ def audit_keys(used: DataFrame, table: DataFrame, dimension: Dimension) -> DataF
         WHEN meant = listed THEN 'ok'
         ELSE 'wrong_member' END"""
     return meant.join(listed, "member_id", "full").selectExpr(
-        f"{literal(dimension.name)} AS dimension", "member_id", "coalesce(trip_count, 0) AS facts", f"{status} AS status"
+        f"{literal(dimension.name)} AS dimension",
+        "member_id",
+        "coalesce(trip_count, 0) AS facts",
+        f"{status} AS status",
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmill.functions.clock import month_of
-from tripmill.functions.expressions import literal, named, over, sum_before, with_columns
+from tripmill.functions.expressions import array, literal, named, over, sum_before, with_columns
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import BLOCK, in_blocks
 from tripmill.schema import DERIVED_MEASURES, PICKUP
@@ -24,7 +24,7 @@ def monthly_drift(trips: DataFrame, features: Sequence[str] = DERIVED_MEASURES)
     pairs = checkpoint(_month_pairs(dated, features))
     gaps = _largest_gaps(_counts_by_comparison(dated, features, pairs))
     return join_lookup(gaps, pairs, ["month_start"]).selectExpr(
-        f"array({', '.join(map(literal, features))})[feature_no] AS feature",
+        f"{array(map(literal, features))}[feature_no] AS feature",
         "month_start",
         *_SIZES,
         "means[feature_no] AS mean_value",
@@ -34,7 +34,7 @@ def monthly_drift(trips: DataFrame, features: Sequence[str] = DERIVED_MEASURES)
 
 
 def _month_pairs(dated: DataFrame, features: Sequence[str]) -> DataFrame:
-    means = f"array({', '.join(f'avg({name})' for name in features)})"
+    means = array(f"avg({name})" for name in features)
     months = dated.groupBy("month").agg(*named(trips="count(*)", means=means))
     sides = named(
         trip_count="max(if(month = month_start, trips, NULL))",
@@ -47,7 +47,7 @@ def _month_pairs(dated: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _counts_by_comparison(dated: DataFrame, features: Sequence[str], pairs: Stored) -> DataFrame:
     counts = (
-        dated.selectExpr("month", f"posexplode(array({', '.join(features)})) AS (feature_no, value)")
+        dated.selectExpr("month", f"posexplode({array(features)}) AS (feature_no, value)")
         .groupBy("feature_no", "month", "value")
         .agg(*named(trips="count(*)"))
     )

@@ -35,7 +35,8 @@ def distance_against_gps(
     return (
         with_columns_once(trips, {"straight_miles": great_circle_miles(PICKUP_POINT, DROPOFF_POINT)})
         .where(f"straight_miles >= {min_miles}")
-        .selectExpr("trip_seq", "trip_distance", "straight_miles", "try_divide(trip_distance, straight_miles) AS detour_ratio")
+        .selectExpr("trip_seq", "trip_distance", "straight_miles")
+        .selectExpr("*", "try_divide(trip_distance, straight_miles) AS detour_ratio")
         .selectExpr("*", f"{finding} AS finding")
         .where("finding IS NOT NULL")
     )

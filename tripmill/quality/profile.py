@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmill.functions import values
-from tripmill.functions.expressions import literal, named, with_columns
+from tripmill.functions.expressions import array, literal, named, struct, with_columns
 from tripmill.operators.parsing import type_fields
 from tripmill.schema import FIELD_TYPES, TIMES
 
@@ -17,7 +17,7 @@ def profile_columns(raw: DataFrame, fields: Sequence[str] = tuple(FIELD_TYPES))
     """
     about_text = {f"{name}_is_missing": values.is_missing(name) for name in fields}
     about_text |= {f"{name}_length": f"length({name})" for name in fields}
-    cells = ", ".join(_cell(position, name) for position, name in enumerate(fields))
+    cells = array(_cell(position, name) for position, name in enumerate(fields))
     readable = "number IS NOT NULL OR moment IS NOT NULL"
     counts = {
         "missing_values": "sum(missing)",
@@ -27,13 +27,14 @@ def profile_columns(raw: DataFrame, fields: Sequence[str] = tuple(FIELD_TYPES))
     }
     profiles = (
         type_fields(with_columns(raw, about_text), fields)
-        .selectExpr(f"inline(array({cells}))")
+        .selectExpr(f"inline({cells})")
         .groupBy("position", "number", "moment")
         .agg(*named(cells="count(*)", missing="count_if(is_missing)", length="max(length)"))
         .groupBy("position")
         .agg(*named(**counts, max_length="max(length)"))
     )
-    names = raw.sparkSession.sql(f"SELECT posexplode(array({', '.join(map(literal, fields))})) AS (position, column_name)")
+    listed = array(map(literal, fields))
+    names = raw.sparkSession.sql(f"SELECT posexplode({listed}) AS (position, column_name)")
     return names.join(profiles, "position", "left").selectExpr(
         "column_name", *(f"coalesce({name}, 0) AS {name}" for name in counts), "max_length"
     )
@@ -41,7 +42,10 @@ def profile_columns(raw: DataFrame, fields: Sequence[str] = tuple(FIELD_TYPES))
 
 def _cell(position: int, name: str) -> str:
     number, moment = ("NULL", name) if name in TIMES else (name, "NULL")
-    return (
-        f"struct({position} AS position, {name}_is_missing AS is_missing, {name}_length AS length,"
-        f" double({number}) AS number, CAST({moment} AS TIMESTAMP_NTZ) AS moment)"
+    return struct(
+        position=position,
+        is_missing=f"{name}_is_missing",
+        length=f"{name}_length",
+        number=f"double({number})",
+        moment=f"CAST({moment} AS TIMESTAMP_NTZ)",
     )

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators import keys, statistics
 from tripmill.operators.features import with_features
 from tripmill.operators.rules import BOTH_ENDS, cleaning_rules, motion_rules
-from tripmill.quality import audit, drift, lateness, outliers, profile, repeats, screening, speed_limits
+from tripmill.quality import audit, drift, lateness, outliers, profile, repair, repeats, screening, speed_limits
 from tripmill.schema import DERIVED_MEASURES, PICKUP_POINT
+from tripmill.sources import feed
 from tripmill.sources.tables import (
     read_known_dimensions,
-    read_raw_trips,
     read_table,
     read_valid_gps_trips,
     read_valid_trips,
@@ -19,7 +19,7 @@ from tripmill.storage.folder import TableFolder
 
 def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the download that each rule removes and leaves, in the order of the main job."""
-    return screening.download_funnel(read_raw_trips(spark, data_dir))
+    return screening.download_funnel(read_table(spark, data_dir, "raw_trips"))
 
 
 def removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,16 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the download's rejected and accepted rows apart. Gives the rejected ones with their reasons."""
-    rejected, _ = screening.quarantine(read_raw_trips(spark, data_dir), TableFolder.scratch(spark, "quarantine"))
+    folder = TableFolder.scratch(spark, "quarantine")
+    rejected, _ = screening.quarantine(read_table(spark, data_dir, "raw_trips"), folder)
     return rejected.selectExpr("trip_seq", "* EXCEPT (trip_seq)")
 
 
+def repair_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download's rejected rows that are valid trips once a plain slip is mended."""
+    return repair.repaired_trips(read_table(spark, data_dir, "raw_trips").drop("remark"))
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faults occur together in each vendor's rows."""
     return screening.rule_overlap(read_table(spark, data_dir, "trips"))
@@ -61,7 +67,7 @@ def daily_removal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, junk and distinct values of each field of the download."""
-    return profile.profile_columns(read_raw_trips(spark, data_dir))
+    return profile.profile_columns(read_table(spark, data_dir, "raw_trips"))
 
 
 def audit_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +90,17 @@ def match_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.match_reversals(read_table(spark, data_dir, "trips"))
 
 
+def reconcile_daily_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's fares as loaded, what repeats and reversals take from them, and what is left."""
+    return repeats.reconcile_fares(read_table(spark, data_dir, "trips"))
+
+
+def feed_page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each downloaded page repeat the page before it, and so are loaded twice."""
+    pages = feed.downloaded_pages(read_table(spark, data_dir, "feed_pages"), feed.RetryPolicy())
+    return repeats.page_overlaps(feed.page_rows(pages))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each vendor's valid trips arrive, and so how long a day must stay open."""
     return lateness.late_arrivals(read_valid_trips(spark, data_dir))

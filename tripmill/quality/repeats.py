@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.clock import minutes_between
-from tripmill.functions.expressions import named
+from tripmill.functions.clock import day_of, minutes_between
+from tripmill.functions.expressions import all_of, named
+from tripmill.operators.features import with_features
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import number_rows
 from tripmill.operators.parsing import nan_to_null
+from tripmill.operators.rules import DEFAULT_LIMITS, Limits, all_rules
 from tripmill.schema import PICKUP, ROUTE, TIMES
 from tripmill.storage.workspace import checkpoint
 
@@ -59,3 +61,43 @@ def match_reversals(trips: DataFrame) -> DataFrame:
         .where("reversal_trip_seq IS NOT NULL")
         .selectExpr("reversal_trip_seq", "amount", "charge_trip_seq", f"{delay} AS delay_minutes")
     )
+
+
+def reconcile_fares(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """For each pickup date, the way from the fares that a load counts to those that were really earned.
+
+    A load counts every copy of a valid trip, and keeps a charge whose reversal it drops. Here copies
+    count once, those of reversals too, and then each reversal cancels one matching valid charge.
+    """
+    is_valid = all_of(all_rules(limits).values())
+    distinct = nan_to_null(trips).groupBy(*content_columns(trips)).agg(*named(copies="count(*)"))
+    entries = named(
+        loaded=f"sum(if({is_valid}, copies, 0))", charges=f"count_if({is_valid})", reversals="count_if(fare_amount < 0)"
+    )
+    rides = with_features(distinct).groupBy(*_RIDE, *named(amount="abs(fare_amount)")).agg(*entries)
+    bridge = named(
+        loaded_trips="sum(loaded)",
+        loaded_fares="sum(amount * loaded)",
+        repeated_fares="sum(amount * (loaded - charges))",
+        reversed_fares="sum(amount * least(charges, reversals))",
+        net_trips="sum(greatest(charges - reversals, 0))",
+        net_fares="sum(amount * greatest(charges - reversals, 0))",
+    )
+    return rides.where("loaded > 0").groupBy(*named(pickup_date=day_of(PICKUP))).agg(*bridge)
+
+
+def page_overlaps(feed_rows: DataFrame) -> DataFrame:
+    """For each page with rows, how many of them the page numbered just before it had sent already.
+
+    A service whose table changes during a download shifts its rows, so that pages overlap. Rows are
+    compared as text, and a row of the earlier page accounts for one row of the later page at most.
+    """
+    content = [name for name in feed_rows.columns if name not in ("page_no", "line_no")]
+    return (
+        feed_rows.selectExpr(*content, "posexplode(array(page_no, page_no + 1)) AS (pages_back, page_no)")
+        .groupBy("page_no", *content)
+        .agg(*named(here="count_if(pages_back = 0)", before="count_if(pages_back = 1)"))
+        .groupBy("page_no")
+        .agg(*named(data_rows="sum(here)", repeated_rows="sum(least(here, before))"))
+        .where("data_rows > 0")
+    )

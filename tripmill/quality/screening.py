@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions import values
 from tripmill.functions.clock import day_of
-from tripmill.functions.expressions import all_of, named, over, with_columns
+from tripmill.functions.expressions import all_of, array, named, over, with_columns
 from tripmill.operators.features import valid_trips, with_features
 from tripmill.operators.parsing import type_fields
 from tripmill.operators.rules import (
@@ -44,7 +44,8 @@ def quarantine(raw: DataFrame, folder: TableFolder, limits: Limits = DEFAULT_LIM
         "if(failed_rules = '', 'accepted', 'rejected') AS outcome",
     )
     stored = folder.replace("screened", screened, partition_by="outcome").frame
-    return stored.where("outcome = 'rejected'").drop("outcome"), stored.where("outcome = 'accepted'").select(raw.columns)
+    rejected, accepted = (stored.where(f"outcome = '{outcome}'") for outcome in ("rejected", "accepted"))
+    return rejected.drop("outcome"), accepted.select(raw.columns)
 
 
 def rule_overlap(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -70,7 +71,8 @@ def daily_removal_alerts(
         .groupBy("vendorid", *named(received_date=day_of("received_at")))
         .agg(*named(received="count(*)", removed=f"count(*) - {kept}"))
     )
-    before = over(["vendorid"], ["unix_date(received_date)"], f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING")
+    days_before = f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    before = over(["vendorid"], ["unix_date(received_date)"], days_before)
     # The shares are compared by multiplying out, in decimals that neither lose digits nor overflow.
     jumped = (
         "CAST(removed AS DECIMAL(18)) * received_before"
@@ -105,7 +107,10 @@ def threshold_sensitivity(
         "min_seconds": ("trip_duration_minutes >= {} / 60", sorted(min_seconds, reverse=True)),
     }
     loosest = Limits(
-        max_fare=max(max_fares), max_distance=max(max_distances), max_mph=max(max_speeds), min_minutes=min(min_seconds) / 60
+        max_fare=max(max_fares),
+        max_distance=max(max_distances),
+        max_mph=max(max_speeds),
+        min_minutes=min(min_seconds) / 60,
     )
     tightest_met = {
         name: f"CASE {' '.join(f'WHEN {test.format(limit)} THEN {place}' for place, limit in enumerate(steps, 1))} END"
@@ -116,7 +121,7 @@ def threshold_sensitivity(
     nothing = trips.sparkSession.range(1, numPartitions=1).selectExpr(*["1"] * len(tightest_met), "0", "0")
     totals = valid_trips(trips, loosest).groupBy(*named(**tightest_met)).agg(*sums).union(nothing)
     for name, (_, steps) in tight_to_loose.items():
-        looser = f"slice(array({', '.join(map(str, steps))}), {name}, {len(steps)})"
+        looser = f"slice({array(steps)}, {name}, {len(steps)})"
         totals = with_columns(totals, {name: f"explode({looser})"})
     return totals.groupBy(*tight_to_loose).agg(*named(trip_count="sum(trip_count)", fare_sum="double(sum(fare_sum))"))
 

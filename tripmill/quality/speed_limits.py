@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from tripmill.functions.expressions import double, named
+from tripmill.functions.expressions import array, double, named
 from tripmill.storage.folder import TableFolder
 
 _GROUPS = range(48)
@@ -51,14 +51,14 @@ def trim_speed_outliers(trips: DataFrame, deviations: float = 3) -> DataFrame:
     bands = {group_no: _Band() for group_no in _GROUPS}
     unfinished = bands
     while unfinished:
-        measured = _measure(speeds, unfinished).collect()
-        unfinished = {row.group_no: bands[row.group_no] for row in measured if bands[row.group_no].narrow(row, deviations)}
+        measured = {row.group_no: row for row in _measure(speeds, unfinished).collect()}
+        unfinished = {no: bands[no] for no, kept in measured.items() if bands[no].narrow(kept, deviations)}
     return _measure(speeds, bands).selectExpr(
         "group_no >= 24 AS is_weekend",
         "group_no % 24 AS pickup_hour",
         "trip_count",
         "kept_trips",
-        f"array({', '.join(str(band.trims) for band in bands.values())})[group_no] AS rounds",
+        f"{array(band.trims for band in bands.values())}[group_no] AS rounds",
         "centre + mean_offset AS mean_mph",
         "min_mph",
         "max_mph",
@@ -67,8 +67,8 @@ def trim_speed_outliers(trips: DataFrame, deviations: float = 3) -> DataFrame:
 
 def _measure(speeds: DataFrame, bands: Mapping[int, _Band]) -> DataFrame:
     def per_group(name: str) -> str:
-        entries = (double(getattr(bands[group_no], name)) if group_no in bands else "double(NULL)" for group_no in _GROUPS)
-        return f"array({', '.join(entries)})[group_no] AS {name}"
+        entries = (double(getattr(bands[no], name)) if no in bands else "double(NULL)" for no in _GROUPS)
+        return f"{array(entries)}[group_no] AS {name}"
 
     kept = "FILTER (WHERE speed_mph >= low AND speed_mph <= high)"
     moments = named(

@@ -74,7 +74,8 @@ def cube(trips: DataFrame) -> DataFrame:
 def speed_percentiles(trips: DataFrame) -> DataFrame:
     """Exact speed percentiles for each hour of the week, and its median against that of all trips."""
     whole_week = -1
-    speeds = trips.selectExpr("speed_mph", f"explode(array(24 * pickup_day_of_week + pickup_hour, {whole_week})) AS slot")
+    slots = f"array(24 * pickup_day_of_week + pickup_hour, {whole_week})"
+    speeds = trips.selectExpr("speed_mph", f"explode({slots}) AS slot")
     percentiles = {"p10_mph": 0.1, "p50_mph": 0.5, "p90_mph": 0.9}
     return (
         exact_quantiles(speeds, ["slot"], "speed_mph", percentiles)

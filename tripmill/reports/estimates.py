@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions.clock import day_of, month_of
 from tripmill.functions.geometry import grid_line
-from tripmill.functions.expressions import double, literal, named
+from tripmill.functions.expressions import array, double, literal, named
 from tripmill.operators.rules import present
 from tripmill.schema import COORDINATES, DERIVED_MEASURES, PICKUP, ROUTE
 
@@ -27,8 +27,8 @@ def feature_quantiles(
     """An ``estimate`` of each percentile of each feature, from KLL sketches."""
     sketched = {name: f"kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE})" for name in features}
     merged = {name: f"kll_merge_agg_double({name}, {_QUANTILE_SKETCH_SIZE})" for name in features}
-    shares = ", ".join(double(percent / 100) for percent in percents)
-    estimates = ", ".join(f"{literal(name)}, kll_sketch_get_quantile_double({name}, array({shares}))" for name in features)
+    shares = array(double(percent / 100) for percent in percents)
+    estimates = ", ".join(f"{literal(name)}, kll_sketch_get_quantile_double({name}, {shares})" for name in features)
     return (
         trips.selectExpr(_SHARD, *(f"double({name}) AS {name}" for name in features))
         .groupBy("shard")
@@ -37,7 +37,7 @@ def feature_quantiles(
         .where("trip_count > 0")
         .selectExpr("trip_count", f"explode(map({estimates})) AS (feature, estimates)")
         .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr("feature", f"array({', '.join(map(str, percents))})[position] AS pct", "trip_count", "estimate")
+        .selectExpr("feature", f"{array(percents)}[position] AS pct", "trip_count", "estimate")
     )
 
 

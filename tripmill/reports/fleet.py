@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 
 from tripmill.functions.clock import day_of, period_start
-from tripmill.functions.expressions import named, over, sum_before, with_columns
+from tripmill.functions.expressions import array, named, over, struct, sum_before, with_columns
 from tripmill.schema import DROPOFF, PICKUP
 
 
 def hourly_balance(trips: DataFrame) -> DataFrame:
     """Departures and arrivals for each zone and clock hour, with the day's running balance."""
     ends = (
-        f"struct(pulocationid AS location_id, {PICKUP} AS moment, false AS arrives)",
-        f"struct(dolocationid AS location_id, {DROPOFF} AS moment, true AS arrives)",
+        struct(location_id="pulocationid", moment=PICKUP, arrives=False),
+        struct(location_id="dolocationid", moment=DROPOFF, arrives=True),
     )
     since_midnight = over(["location_id", day_of("hour_start")], ["hour_start"])
     return (
-        trips.selectExpr(f"inline(array({', '.join(ends)}))")
+        trips.selectExpr(f"inline({array(ends)})")
         .where("location_id IS NOT NULL")
         .selectExpr("location_id", "arrives", f"{period_start('moment', '1 hour')} AS hour_start")
         .groupBy("location_id", "hour_start")
@@ -48,13 +48,8 @@ def _fold(stretches: DataFrame, length: str) -> DataFrame:
     """Join consecutive stretches of time into periods of ``length``."""
     grouped = stretches.selectExpr("*", f"{period_start('period', length)} AS longer")
     levelled = with_columns(grouped, {"peak": f"{sum_before('net', ['longer'], ['period'])} + peak"})
-    return (
-        levelled.selectExpr("*", f"max(peak) {over(['longer'])} AS highest")
-        .groupBy("longer")
-        .agg(
-            *named(
-                started="sum(started)", net="sum(net)", peak="max(peak)", peak_at="min(if(peak = highest, peak_at, NULL))"
-            )
-        )
-        .withColumnRenamed("longer", "period")
+    summary = named(
+        started="sum(started)", net="sum(net)", peak="max(peak)", peak_at="min(if(peak = highest, peak_at, NULL))"
     )
+    marked = levelled.selectExpr("*", f"max(peak) {over(['longer'])} AS highest")
+    return marked.groupBy("longer").agg(*summary).withColumnRenamed("longer", "period")

@@ -7,10 +7,9 @@ then shuffled in chunks, so that splitting and typing the fields of a huge docum
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmill.functions import csv_text
-from tripmill.functions.expressions import literal, quoted, with_columns, with_columns_once
+from tripmill.functions.expressions import array, literal, quoted, with_columns, with_columns_once
 
 IS_OVER_LONG = "field_count > header_fields"
 
@@ -24,7 +23,7 @@ def with_header(documents: DataFrame) -> DataFrame:
 
 def absent_columns(columns: Sequence[str]) -> str:
     """Those of ``columns`` that the ``header`` lacks."""
-    return f"array_except(array({', '.join(map(literal, columns))}), coalesce(header, array()))"
+    return f"array_except({array(map(literal, columns))}, coalesce(header, array()))"
 
 
 def has_columns(columns: Sequence[str]) -> str:
@@ -62,8 +61,8 @@ def split_lines(documents: DataFrame, key: str, columns: Sequence[str]) -> DataF
 
 def layout_of_header(columns: Sequence[str]) -> dict[str, str]:
     """What ``split_fields`` needs to know of a ``header``. Of a repeated name the first counts."""
-    positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
-    return {"header_fields": "coalesce(array_size(header), 0)", "positions": f"array({positions})"}
+    positions = array(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+    return {"header_fields": "coalesce(array_size(header), 0)", "positions": positions}
 
 
 def split_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,8 +82,13 @@ def _explode(
     documents: DataFrame, key: str, pieces: str, columns: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     layout = layout_of_header(columns)
+    kept = (key, *carried, *layout)
+    chunk_starts = f"sequence(0, greatest(array_size(pieces) - 1, 0), {_CHUNK_RECORDS})"
     return (
-        with_columns(documents, layout)
-        .selectExpr(key, *carried, *layout, f"posexplode_outer({pieces}) AS (piece_no, text)")
-        .repartition(key, F.expr(f"piece_no DIV {_CHUNK_RECORDS}"))
+        with_columns(documents, {**layout, "pieces": pieces})
+        .selectExpr(*kept, "pieces", f"explode({chunk_starts}) AS chunk_start")
+        .selectExpr(*kept, "chunk_start", f"slice(pieces, chunk_start + 1, {_CHUNK_RECORDS}) AS chunk")
+        .repartition(key, "chunk_start")
+        .selectExpr(*kept, "chunk_start", "posexplode_outer(chunk) AS (place, text)")
+        .selectExpr(*kept, "chunk_start + place AS piece_no", f"{csv_text.without_return('text')} AS text")
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmill.functions import csv_text, values
 from tripmill.functions.expressions import named, quoted, with_columns
@@ -21,14 +22,18 @@ _NUMBER_FIELDS = tuple(name for name in FIELD_TYPES if name not in TIMES)
 
 
 def scan_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), multi_line: bool = False
+    spark: SparkSession, path: str, columns: Sequence[str] = (), multi_line: bool = False, infer_types: bool = False
 ) -> DataFrame:
-    """Files that share one header, with the trips' numbers typed and everything else as text.
+    """Files that share one header, with the trips' numbers typed and their times as text.
 
     Given ``columns``, only those are read, and an absent one is an error. A file with another header
     fails the scan. ``multi_line`` allows line breaks in quoted fields, but costs one task per file.
+    Columns other than the trip fields stay text, unless ``infer_types`` spends a further scan on them.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    found = reader.csv(path, inferSchema=infer_types).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name in FIELD_TYPES else f for f in found])
+    text = reader.csv(path, schema)
     if columns:
         text = select_columns(text, columns)
     times = {name: values.unless_missing(name) for name in TIMES if name in text.columns}
@@ -36,15 +41,10 @@ def scan_csv(
 
 
 def scan_csv_timestamps(
-    spark: SparkSession,
-    path: str,
-    times: Sequence[str] = TIMES,
-    forms: Sequence[str] = TIME_FORMS,
-    multi_line: bool = False,
+    spark: SparkSession, path: str, times: Sequence[str] = TIMES, forms: Sequence[str] = TIME_FORMS, **options: bool
 ) -> DataFrame:
-    """Like ``scan_csv``, with the columns ``times`` read as wall-clock times too."""
-    scanned = scan_csv(spark, path, multi_line=multi_line)
-    return parse_timestamps(require_columns(scanned, times), times, forms)
+    """Like ``scan_csv`` with the same ``options``, but the columns ``times`` are read as times too."""
+    return parse_timestamps(require_columns(scan_csv(spark, path, **options), times), times, forms)
 
 
 def scan_csv_skip_bad_lines(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.errors import SettingsError, require_choice
 from tripmill.functions import values
-from tripmill.functions.expressions import literal, named, over, quoted, sum_before, with_columns
+from tripmill.functions.expressions import array, literal, named, over, quoted, struct, sum_before
 from tripmill.operators.joins import join_lookup
+from tripmill.operators.ordering import first_rows
 from tripmill.operators.parsing import type_fields
 from tripmill.operators.rules import DEFAULT_LIMITS, Limits
 from tripmill.schema import PICKUP, REQUIRED_FIELDS, TRIP_FIELDS
 from tripmill.sources.csv_documents import IS_OVER_LONG, split_lines
-from tripmill.sources.tables import SCHEMAS
+from tripmill.sources.tables import SCHEMAS, read_as
 from tripmill.storage.folder import TableFolder
 from tripmill.storage.report import Report
 from tripmill.storage.workspace import Stored, checkpoint
@@ -31,6 +32,7 @@ from tripmill.storage.workspace import Stored, checkpoint
 Request = Callable[[str], tuple[int | None, str | None]]
 
 _FIRST_ERROR_STATUS = 400
+_FEW_ROWS_PER_ANSWER = 8
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def read_answers(spark: SparkSession, feed: Feed, folder: TableFolder) -> DataFr
     """The feed's answers. Live ones are stored in ``folder``, so a lost executor fetches nothing anew."""
     if feed.is_live:
         return folder.replace("feed_answers", fetch_answers(spark, feed)).frame
-    return spark.read.schema(SCHEMAS["feed_pages"]).parquet(feed.address)
+    return read_as(spark, feed.address, "feed_pages")
 
 
 def fetch_answers(spark: SparkSession, feed: Feed, request: Request | None = None) -> DataFrame:
@@ -111,9 +113,8 @@ def requests_made(answers: DataFrame, policies: Sequence[RetryPolicy]) -> DataFr
     stops, and ``has_later_answer``. Leave the bodies out of ``answers``: the rows are shuffled.
     """
     in_order = over(["page_no"], ["attempt"])
-    choices = ", ".join(
-        f"struct({literal(policy.name)} AS policy, {policy.attempts} AS attempts,"
-        f" {policy.retry_after == 'any'} AS retries_errors)"
+    choices = array(
+        struct(policy=literal(policy.name), attempts=policy.attempts, retries_errors=policy.retry_after == "any")
         for policy in policies
     )
     numbered = (
@@ -124,7 +125,7 @@ def requests_made(answers: DataFrame, policies: Sequence[RetryPolicy]) -> DataFr
             f"coalesce(http_status < {_FIRST_ERROR_STATUS}, false) AS succeeded",
             f"lead(true, 1, false) {in_order} AS has_later_answer",
         )
-        .selectExpr("*", f"inline(array({choices}))")
+        .selectExpr("*", f"inline({choices})")
     )
     gives_up = "request_no = attempts OR NOT has_later_answer OR (http_status IS NOT NULL AND NOT retries_errors)"
     earlier_stops = sum_before("int(is_final)", ["page_no", "policy"], ["request_no"])
@@ -195,6 +196,21 @@ def read_paged_feed(
     return page_rows(downloaded_pages(answers, feed.retry, report), columns)
 
 
+def first_feed_rows(answers: DataFrame, policy: RetryPolicy, count: int) -> DataFrame:
+    """The feed's first ``count`` rows, numbered as ``row_no``.
+
+    They nearly always lie in the first few pages, so the others are read only if those fall short.
+    """
+
+    def first_of(part: DataFrame) -> DataFrame:
+        return first_rows(page_rows(downloaded_pages(part, policy)), count, ["page_no", "line_no"])
+
+    early_pages = answers.select("page_no").orderBy("page_no").limit(count // _FEW_ROWS_PER_ANSWER)
+    (last_early_page,) = early_pages.selectExpr("max(page_no)").first()
+    early = checkpoint(first_of(answers.where(answers.page_no <= last_early_page)))
+    return early.frame if early.row_count == count else first_of(answers)
+
+
 def line_report(pages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Account for every line of each page, and say whether the strict pickup check refuses it."""
     lines = split_lines(pages, "page_no", REQUIRED_FIELDS).selectExpr(
@@ -212,3 +228,18 @@ def line_report(pages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         refused=f"count_if({junk_pickup} AND {limits.fare()} AND {limits.distance()}) > 0",
     )
     return type_fields(lines).groupBy("page_no", "header_fields").agg(*counts)
+
+
+def _url_request(timeout_seconds: float) -> Request:
+    """A closure is shipped whole, so executors can use it without having this package installed."""
+
+    def request(url: str) -> tuple[int | None, str | None]:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
+                return answer.status or 200, answer.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as error:
+            return error.code, str(error.reason)
+        except (OSError, http.client.HTTPException):
+            return None, None
+
+    return request

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.expressions import with_columns
 from tripmill.functions.values import unless_missing
-from tripmill.operators.ordering import first_rows
 from tripmill.operators.parsing import coerce_numeric, parse_timestamps, type_and_count_junk, type_fields
 from tripmill.operators.rules import cleaning_rules, filter_all_rules
 from tripmill.schema import AMOUNTS, COORDINATES, PICKUP, TIMES
 from tripmill.sources import deliveries, delivery_checks, feed
 from tripmill.sources.feed import Feed, RetryPolicy
-from tripmill.sources.tables import read_raw_trips, read_table, table_path
+from tripmill.sources.tables import read_table, table_path
 from tripmill.storage.report import Report
 
 _POLICIES = (RetryPolicy("connection", 3), RetryPolicy("any", 3), RetryPolicy("any", 5))
@@ -28,12 +27,12 @@ def fetch_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank, long, short and usable lines of each downloaded page."""
-    return feed.line_report(_downloaded_pages(spark, data_dir))
+    return feed.line_report(feed.downloaded_pages(_answers(spark, data_dir), RetryPolicy()))
 
 
 def first_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 5,000 rows of the feed, for a trial run."""
-    return first_rows(feed.page_rows(_downloaded_pages(spark, data_dir)), _TRIAL_ROWS, ["page_no", "line_no"])
+    return feed.first_feed_rows(_answers(spark, data_dir), RetryPolicy(), _TRIAL_ROWS)
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +77,11 @@ def filter_box_where_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the untyped download with typed fields and its number of junk values."""
-    return type_and_count_junk(read_raw_trips(spark, data_dir).drop("remark"))
+    return type_and_count_junk(read_table(spark, data_dir, "raw_trips").drop("remark"))
 
 
-def _downloaded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.downloaded_pages(read_table(spark, data_dir, "feed_pages"), RetryPolicy())
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_pages")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ SCHEMAS = {
     "known_time_slots": "time_id bigint, pickup_hour int, pickup_day_of_week int, is_weekend boolean",
     "known_payment_types": "payment_id bigint, payment_type int",
 }
+_TEXT_TABLES = ("raw_trips", "feed_pages", "export_files")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,13 +45,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table of the data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
-def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untyped download, spread over the cores for parsing."""
-    return spread(read_table(spark, data_dir, "raw_trips"), "trip_seq")
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared schema of table ``name``. Text is spread out for parsing."""
+    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(scan, scan.columns[0]) if name in _TEXT_TABLES else scan
 
 
 def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:

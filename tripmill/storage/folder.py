@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.errors import SettingsError, require_choice
+from tripmill.functions.expressions import literal
 from tripmill.storage.workspace import Stored, new_scratch_path, observe
 
-# With these options any text survives a CSV round trip, and times keep their microseconds.
+# With these options any text comes back from CSV unchanged, and times keep their microseconds.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -90,8 +91,10 @@ class TableFolder:
         """
         if not self.exists(name):
             return like.limit(0)
-        touched = [value for (value,) in like.select(partition_by).distinct().collect()]
-        return self.read(name, like.schema).where(F.col(partition_by).isin(touched))
+        touched = like.select(partition_by).distinct().selectExpr(f"string({partition_by})").collect()
+        data_type = like.schema[partition_by].dataType.simpleString()
+        listed = ", ".join(f"CAST({literal(value)} AS {data_type})" for (value,) in touched)
+        return self.read(name, like.schema).where(f"{partition_by} IN ({listed or 'NULL'})")
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> int:
         """Store ``rows`` in place of the partitions they fall into; other partitions stay.

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Trips arrive up to weeks late, and some meter clocks are years ahead. A watermark would drop the
-former and be thrown off by the latter, so no job has one unless the caller asks for it.
+former and be thrown off by the latter, so no job has one, and no result depends on arrival order.
 """

@@ -1,15 +1,18 @@
 """Streams that must remember single trips: dropping repeats and matching corrections."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmill.functions.clock import day_of
+from tripmill.functions.clock import instant
 from tripmill.functions.expressions import named
 from tripmill.operators.parsing import nan_to_null
 from tripmill.quality.repeats import content_columns
 from tripmill.storage.folder import TableFolder
 from tripmill.streaming.runtime import StreamJob
-from tripmill.streaming.sinks import append_to, append_updates_to
+from tripmill.streaming.sinks import BatchTable
+
+_MATCH_COLUMNS = ("correction_id", "trip_seq", "issued_at", "is_void", "old_fare", "new_fare")
+_BEFORE, _AFTER = "INTERVAL 1 DAY", "INTERVAL 7 DAYS"
+_IN_TIME = f"issued_at >= received_at - {_BEFORE} AND issued_at <= received_at + {_AFTER}"
 
 
 def drop_repeats(trips: DataFrame, folder: TableFolder) -> StreamJob:
@@ -27,41 +30,50 @@ def drop_repeats(trips: DataFrame, folder: TableFolder) -> StreamJob:
         .where("is_new")
         .drop("is_new")
     )
-    return append_updates_to(first_sightings, folder, "distinct_trips", large_state=True)
+    table = BatchTable(folder, "distinct_trips", first_sightings.schema)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.write(batch_no, batch)
 
+    writer = first_sightings.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(table.name, folder, writer, table.read, large_state=True)
 
-def match_corrections(
-    trips: DataFrame, corrections: DataFrame, folder: TableFolder, max_disorder: str | None = None
-) -> StreamJob:
+
+def match_corrections(trips: DataFrame, corrections: DataFrame, folder: TableFolder) -> StreamJob:
     """Pair each correction with its trip if it was issued from a day before to a week after its arrival.
 
-    By default the two may come in any order, so all trips are remembered. If neither stream ever runs
-    more than ``max_disorder``, such as ``"3 days"``, behind its latest row, older rows are forgotten.
+    Either may come first, by any length of time. A join of the two streams would have to hold every
+    trip in its state for ever, so each side is kept in a narrow table instead. A batch meets only the
+    stretch of the other table that its own times can match, and gives the pairs that it completes.
     """
-    arrived = trips.selectExpr(
-        "trip_seq AS arrived_seq", "nanvl(fare_amount, NULL) AS old_fare", f"{_event_time('received_at')} AS received"
-    )
+    arrived = trips.selectExpr("trip_seq", "received_at", "nanvl(fare_amount, NULL) AS old_fare")
     issued = corrections.selectExpr(
-        "correction_id",
-        "trip_seq",
-        "issued_at",
-        "is_void",
-        "if(is_void, NULL, nanvl(fare_amount, NULL)) AS new_fare",
-        f"{_event_time('issued_at')} AS issued",
+        "correction_id", "trip_seq", "issued_at", "is_void", "if(is_void, NULL, nanvl(fare_amount, NULL)) AS new_fare"
     )
-    if max_disorder:
-        arrived, issued = arrived.withWatermark("received", max_disorder), issued.withWatermark("issued", max_disorder)
-    in_time = "issued >= received - INTERVAL 24 HOURS AND issued <= received + INTERVAL 168 HOURS"
-    matches = (
-        issued.dropDuplicates(["correction_id", "issued"])
-        .join(arrived, F.expr(f"trip_seq = arrived_seq AND {in_time}"))
-        .selectExpr("correction_id", "trip_seq", "issued_at", "is_void", "old_fare", "new_fare")
-    )
-    return append_to(matches, folder, "fare_changes", large_state=True)
+    events = issued.unionByName(arrived, allowMissingColumns=True)
+    seen_trips = BatchTable(folder, "seen_trips", arrived.schema)
+    seen_corrections = BatchTable(folder, "seen_corrections", issued.schema)
+    matches = BatchTable(folder, "fare_changes", events.selectExpr(*_MATCH_COLUMNS).schema)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        nearby = _near_times_of(batch)
+        old_trips = seen_trips.before(batch_no).where(nearby.format(time="received_at"))
+        old_corrections = seen_corrections.before(batch_no).where(nearby.format(time="issued_at"))
+        sent = batch.where("correction_id IS NOT NULL").select(issued.columns).distinct()
+        new_corrections = seen_corrections.write(batch_no, sent.join(old_corrections, "correction_id", "anti"))
+        new_trips = seen_trips.write(batch_no, batch.where("correction_id IS NULL"))
+        pairs = new_corrections.join(new_trips.union(old_trips), "trip_seq").union(
+            old_corrections.join(new_trips, "trip_seq")
+        )
+        matches.write(batch_no, pairs.where(_IN_TIME))
+
+    return StreamJob(matches.name, folder, events.writeStream.foreachBatch(store), matches.read)
 
 
-def _event_time(time: str) -> str:
-    """A wall-clock time read as UTC. Watermarks need a zoned time, and UTC has no clock changes."""
-    day = day_of(time)
-    clock = f"hour({time}), minute({time}), extract(SECOND FROM {time})"
-    return f"make_timestamp(year({day}), month({day}), day({day}), {clock}, 'UTC')"
+def _near_times_of(events: DataFrame) -> str:
+    """A condition on ``{time}`` that every partner or copy of the events meets, for the scan to prune by."""
+    time = "coalesce(issued_at, received_at)"
+    first, last = events.selectExpr(f"min({time})", f"max({time})").first()
+    if first is None:
+        return "false"
+    return f"{{time}} >= {instant(first)} - {_AFTER} AND {{time}} <= {instant(last)} + {_AFTER}"

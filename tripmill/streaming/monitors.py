@@ -21,6 +21,8 @@ from tripmill.storage.workspace import checkpoint
 from tripmill.streaming.runtime import StreamJob
 from tripmill.streaming.sinks import republish_to, upsert_to
 
+_TRIPS_AND_FARES = {"trip_count": "count(*)", "fare_sum": "sum(fare_amount)"}
+
 
 def outcome_counts(trips: DataFrame, folder: TableFolder, limits: Limits = DEFAULT_LIMITS) -> StreamJob:
     """Rows by day of arrival, vendor and ``outcome``: the first rule they fail, or ``kept``."""
@@ -35,7 +37,7 @@ def hourly_demand(trips: DataFrame, folder: TableFolder, limits: Limits = DEFAUL
         with_lag(valid_trips(trips, limits))
         .selectExpr("*", f"{period_start(PICKUP, '1 hour')} AS hour_start")
         .groupBy("pulocationid", "hour_start")
-        .agg(*named(trip_count="count(*)", fare_sum="sum(fare_amount)", late_trips="count_if(lag_minutes > 1440)"))
+        .agg(*named(**_TRIPS_AND_FARES, late_trips="count_if(lag_minutes > 1440)"))
     )
     return upsert_to(totals, folder, "hourly_demand", ["pulocationid"], "hour_start")
 
@@ -69,9 +71,7 @@ def busy_spells(
         .where("pulocationid IS NOT NULL")
         .selectExpr("*", f"{period_start(PICKUP, f'{gap_minutes} minutes')} AS period")
         .groupBy("pulocationid", "period")
-        .agg(
-            *named(first_pickup=f"min({PICKUP})", last_pickup=f"max({PICKUP})", trip_count="count(*)", fare_sum="sum(fare_amount)")
-        )
+        .agg(*named(first_pickup=f"min({PICKUP})", last_pickup=f"max({PICKUP})", **_TRIPS_AND_FARES))
     )
     job = upsert_to(periods, folder, "pickup_periods", ["pulocationid"], "period")
     return dataclasses.replace(job, read=lambda: _chain(job.read(), gap_minutes))
@@ -81,7 +81,10 @@ def _chain(periods: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = over(["pulocationid"], ["period"])
     after_gap = f"first_pickup > lag(last_pickup) {in_order} + INTERVAL {gap_minutes} MINUTES"
     spell = named(
-        first_pickup="min(first_pickup)", last_pickup="max(last_pickup)", trip_count="sum(trip_count)", fare_sum="sum(fare_sum)"
+        first_pickup="min(first_pickup)",
+        last_pickup="max(last_pickup)",
+        trip_count="sum(trip_count)",
+        fare_sum="sum(fare_sum)",
     )
     return (
         periods.selectExpr("*", f"{after_gap} AS after_gap")

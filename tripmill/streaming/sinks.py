@@ -1,8 +1,10 @@
 """Ways to store a stream so that a batch that is run again after a stop changes nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tripmill.functions.clock import month_of
 from tripmill.functions.expressions import with_columns
@@ -12,20 +14,34 @@ from tripmill.storage.workspace import checkpoint
 from tripmill.streaming.runtime import StreamJob
 
 
-def append_to(rows: DataFrame, folder: TableFolder, name: str, large_state: bool = False) -> StreamJob:
-    """Append through Spark's file sink, whose log shows each batch to readers exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", folder.path(name))
-    return StreamJob(name, folder, writer, lambda: folder.read_or_empty(name, rows.schema), large_state)
+@dataclass(frozen=True)
+class BatchTable:
+    """A table that grows by one partition for each batch, which only that batch ever writes."""
 
+    folder: TableFolder
+    name: str
+    schema: StructType
 
-def append_updates_to(updates: DataFrame, folder: TableFolder, name: str, large_state: bool = False) -> StreamJob:
-    """Store the rows that each batch of an aggregate gives out, in a partition of that batch's own."""
+    def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store the table's columns of ``rows`` as the batch's partition, and give them back."""
+        return self.folder.replace(f"{self.name}/batch_no={batch_no}", rows.selectExpr(*self.schema.names)).frame
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        folder.replace(f"{name}/batch_no={batch_no}", batch)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._with_batches().drop("batch_no")
+
+    def before(self, batch_no: int) -> DataFrame:
+        """The rows of earlier batches, without any that a broken attempt at this one has left."""
+        return self._with_batches().where(f"batch_no < {batch_no}").drop("batch_no")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(name, folder, writer, lambda: folder.read_or_empty(name, updates.schema).drop("batch_no"), large_state)
+    def _with_batches(self) -> DataFrame:
+        return self.folder.read_or_empty(self.name, StructType(list(self.schema)).add("batch_no", "long"))
+
+
+def append_to(rows: DataFrame, folder: TableFolder, name: str) -> StreamJob:
+    """Append through Spark's file sink, whose log shows each batch to readers exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", folder.path(name))
+    return StreamJob(name, folder, writer, lambda: folder.read_or_empty(name, rows.schema))
 
 
 def republish_to(totals: DataFrame, folder: TableFolder, name: str) -> StreamJob:
