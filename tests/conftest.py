@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tripmill.session import BROADCAST_ROWS, TASK_ROWS, build_session
 from tripmill.storage.folder import TableFolder
 from tripmill.storage.report import Report
@@ -32,6 +33,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return TableFolder(spark, tmp_path / "tables")
@@ -62,7 +68,14 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Sends small inputs down the paths for large ones: nothing is broadcast, and tasks sort little."""
-    configure({BROADCAST_ROWS: 0, TASK_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(
+        {
+            BROADCAST_ROWS: 0,
+            TASK_ROWS: 3,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
 
 
 @pytest.fixture(params=["small", "large"])

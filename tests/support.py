@@ -90,7 +90,7 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result, data_dir, sql):

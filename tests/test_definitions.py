@@ -1,16 +1,56 @@
-"""Every query that has one exact result gives what its plain SQL gives."""
+"""Every query that has one exact result gives what its plain SQL gives, on usual, odd and empty tables."""
+
+import contextlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
 from tripmill.catalog import all_queries
 from tripmill.definitions import has_plain_sql, plain_sql
+from tripmill.errors import TooFewRowsError
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
+NEED_A_THOUSAND_ROWS = (
+    "feed_to_star",
+    "gps_trips_to_flat_fact",
+    "ingest_feed",
+    "ingest_trips",
+    "require_min_rows",
+    "run_from_settings",
+)
+
+
+@pytest.fixture(scope="module", params=["usual", "odd", "empty"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, tables, data_root, odd_dir, tmp_path_factory):
+    """Queries this small leave most cores idle, so several are compared at a time."""
+    data_dir = {"usual": str(data_root / "sf0.01"), "odd": odd_dir}.get(tables)
+    data_dir = data_dir or write_tables(tmp_path_factory.mktemp("empty"))
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql(name))
+
+    pool = ThreadPoolExecutor(5)
+    started = {}
+
+    def outcome(name):
+        for upcoming in EXACT[EXACT.index(name) :][:10]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(compare, upcoming)
+        return started[name].result()
+
+    yield outcome
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql(name))
+def test_query_matches_its_sql(tables, comparisons, name):
+    is_refused = tables == "empty" and name in NEED_A_THOUSAND_ROWS
+    with pytest.raises(TooFewRowsError) if is_refused else contextlib.nullcontext():
+        comparisons(name)
