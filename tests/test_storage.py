@@ -59,6 +59,19 @@ def test_a_database_table_is_recreated_and_keeps_nulls(spark):
     assert (stored.row_count, tuples(stored.frame)) == (3, rows)
 
 
+def test_a_database_table_with_doubled_rows_is_written_anew(spark, monkeypatch):
+    url = embedded_url(spark, "replacing")
+    database, rows = Database(spark, DatabaseSettings(url)), spark.range(4)
+
+    def count_after_a_task_ran_twice(name):
+        monkeypatch.undo()
+        rows.limit(2).write.jdbc(url, name, mode="append")
+        return database.count(name)
+
+    monkeypatch.setattr(database, "count", count_after_a_task_ran_twice)
+    assert column(database.replace("numbers", rows).frame, "id") == [0, 1, 2, 3]
+
+
 def test_credentials_stay_out_of_logs():
     # The address and password are made up for the test.
     assert "hunter2" not in repr(DatabaseSettings("jdbc:mysql://host/db?password=hunter2", "loader", "hunter2"))

@@ -55,7 +55,7 @@ def sum_before(amount: str, keys: Iterable[str], order: Iterable[str]) -> str:
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add or replace columns."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else rows
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -65,8 +65,6 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     into a generator, so the values pass through a one-row ``inline``. Filters on the other columns
     still reach the scan.
     """
-    if not columns:
-        return rows
     present = rows.columns
     others = (quoted(name) for name in present if name not in columns)
     computed = rows.selectExpr(*others, f"inline(array({struct(**columns)}))")

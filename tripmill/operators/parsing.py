@@ -1,5 +1,7 @@
 """Give trip fields their types, whether a source holds them as text or typed already."""
 
+import functools
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -65,10 +67,11 @@ def unreadable_error(name: str, text: str) -> str:
 
 
 def _convert(rows: DataFrame, wanted: dict[str, str], forms: Sequence[str] = TIME_FORMS) -> DataFrame:
-    parsed, cast = {}, {}
+    """One step for each type, which keeps the generated methods small enough for the JVM to compile."""
+    parsed, cast = defaultdict(dict), {}
     for name, data_type in rows.dtypes:
         if name in wanted and data_type == "string":
-            parsed[name] = values.typed(quoted(name), wanted[name], forms)
+            parsed[wanted[name]][name] = values.typed(quoted(name), wanted[name], forms)
         elif name in wanted and data_type != wanted[name]:
             cast[name] = f"try_cast({quoted(name)} AS {wanted[name]})"
-    return with_columns_once(with_columns(rows, cast) if cast else rows, parsed)
+    return functools.reduce(with_columns_once, parsed.values(), with_columns(rows, cast))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import literal, with_columns
+from tripmill.functions.expressions import literal, with_columns_once
 from tripmill.operators.features import valid_trips
 from tripmill.operators.parsing import type_fields
 from tripmill.operators.rules import BOTH_ENDS, DEFAULT_LIMITS, Limits
@@ -25,11 +25,11 @@ def repaired_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame
     """
     decorated = {f"_{name}": f"{name} RLIKE {literal(pattern)}" for name, pattern in _DECORATED.items()}
     plain = {name: f"regexp_replace({name}, {literal(pattern)}, '$1.$2$3')" for name, pattern in _DECORATED.items()}
-    rows = type_fields(with_columns(raw, decorated | plain))
+    rows = type_fields(with_columns_once(raw, decorated | plain))
     for name, (latitude, longitude) in _POINTS.items():
         swapped = f"{limits.in_box((longitude, latitude))} AND NOT ({limits.in_box((latitude, longitude))})"
         righted = {a: f"if({swapped}, {b}, {a})" for a, b in ((latitude, longitude), (longitude, latitude))}
-        rows = with_columns(rows, {f"_{name}": swapped, **righted})
+        rows = with_columns_once(rows, {f"_{name}": swapped, **righted})
     repairs = ", ".join(f"if(_{name}, '{name}', NULL)" for name in (*_DECORATED, *_POINTS))
     mended = rows.selectExpr(*raw.columns, f"concat_ws(',', {repairs}) AS repairs").where("repairs <> ''")
     return valid_trips(mended, limits, BOTH_ENDS).select(*mended.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tripmill.functions import csv_text, values
 from tripmill.functions.expressions import named, with_columns, with_columns_once
 from tripmill.operators.joins import join_lookup
-from tripmill.operators.parsing import type_fields
+from tripmill.operators.parsing import type_and_count_junk
 from tripmill.operators.rules import DEFAULT_LIMITS, Limits
 from tripmill.schema import AMOUNTS, DROPOFF, PICKUP, TIMES, TRIP_FIELDS
 from tripmill.sources.csv_documents import IS_OVER_LONG, has_columns, split_records, with_header
@@ -24,16 +24,16 @@ def validate(files: DataFrame, limits: Limits = DEFAULT_LIMITS, min_records: int
     """
     headed = with_columns(with_header(files), {"complete": has_columns(TRIP_FIELDS)})
     records = split_records(headed, "file_id", (*AMOUNTS, *TIMES), ["file_name", "complete"])
-    given = " + ".join(f"int(NOT {values.is_missing(name)})" for name in AMOUNTS)
-    readable = " + ".join(f"int({name} IS NOT NULL)" for name in AMOUNTS)
-    typed = type_fields(with_columns(records, {"amounts_given": given}), AMOUNTS)
-    cleaned = f"record_no > 0 AND {limits.fare()} AND {limits.distance()} AND NOT {values.is_missing(PICKUP)}"
+    typed = type_and_count_junk(records, AMOUNTS)
+    for name, time in (("pickup_kind", PICKUP), ("dropoff_kind", DROPOFF)):
+        typed = with_columns_once(typed, {name: _time_kind(time)})
+    cleaned = f"record_no > 0 AND {limits.fare()} AND {limits.distance()} AND pickup_kind > 0"
     findings = named(
         records="count_if(record_no > 0)",
         long_records=f"count_if({IS_OVER_LONG})",
-        junk_amounts=f"count_if(record_no > 0 AND amounts_given > {readable})",
-        pickup_kinds=f"bit_or(if({cleaned}, {_time_kind(PICKUP)}, 0))",
-        dropoff_kinds=f"bit_or(if({cleaned}, {_time_kind(DROPOFF)}, 0))",
+        junk_amounts="count_if(record_no > 0 AND junk_fields > 0)",
+        pickup_kinds=f"bit_or(if({cleaned}, pickup_kind, 0))",
+        dropoff_kinds=f"bit_or(if({cleaned}, dropoff_kind, 0))",
     )
     verdict = f"""CASE
         WHEN header_fields = 0 THEN 'empty'

@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from tripmill.errors import SettingsError
+from tripmill.errors import LoadMismatchError, SettingsError
 from tripmill.session import is_local
 from tripmill.storage.workspace import Stored
 
 _SESSION_PREFIX = "spark.tripmill.database."
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,20 @@ class Database:
         self.settings = settings
 
     def replace(self, name: str, rows: DataFrame) -> Stored:
-        """Drop, recreate and fill the table, in batches and over a bounded number of connections."""
-        rows.write.format("jdbc").options(
-            **self._connection(),
-            dbtable=name,
-            batchsize=self.settings.batch_size,
-            numPartitions=self.settings.connections,
-        ).mode("overwrite").save()
-        return Stored(self.read(name), self.count(name).first().row_count)
+        """Drop, recreate and fill the table, in batches and over a bounded number of connections.
+
+        An executor that is lost just after its commit has its rows inserted a second time. So the
+        table is counted, and written anew if the count is off.
+        """
+        expected = rows.count()
+        batching = {"batchsize": self.settings.batch_size, "numPartitions": self.settings.connections}
+        writer = rows.write.format("jdbc").options(**self._connection(), **batching, dbtable=name)
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.save(mode="overwrite")
+            found = self.count(name).first().row_count
+            if found == expected:
+                return Stored(self.read(name), found)
+        raise LoadMismatchError(f"{name} holds {found} rows, but {expected} were written")
 
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
