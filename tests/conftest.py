@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import frame, tuples
-from tripmill.errors import SettingsError
+from tripmill.errors import DownloadError, SettingsError
 from tripmill.sources import feed
 from tripmill.sources.feed import Feed, RetryPolicy
 
@@ -60,6 +60,17 @@ def test_pages_are_fetched_by_url_up_to_the_row_cap(spark, report, tmp_path):
     assert tuples(report.folder.read("failed_pages")) == [(2, 3, None)]
 
 
+def test_an_address_without_paging_is_fetched_once(spark):
+    whole = Feed("https://example.org/trips.csv?$limit={limit}")
+    answers = feed.fetch_answers(spark, whole, lambda url: (200, url))
+    assert whole.is_live and tuples(answers) == [(1, 1, 200, "https://example.org/trips.csv?$limit=5000")]
+
+
+def test_a_failed_page_can_stop_the_job(spark, report, tmp_path):
+    with pytest.raises(DownloadError, match="5 of the feed's pages"):
+        feed.read_paged_feed(spark, Feed(tmp_path.as_uri() + "/{page}.csv", on_failed_page="fail"), report)
+
+
 @pytest.mark.parametrize("failed_pages", [0, 5], ids=["in the first pages", "beyond them"])
 def test_the_first_rows_are_found_wherever_they_lie(spark, failed_pages):
     answers = [(n, 1, 404 if n < failed_pages else 200, "fare_amount" + "\n7" * 10) for n in range(20)]

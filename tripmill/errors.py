@@ -19,6 +19,10 @@ class MissingColumnError(TripmillError, ValueError):
     """A source lacks a column that the job needs."""
 
 
+class DownloadError(TripmillError):
+    """A page of a feed that must arrive whole did not."""
+
+
 class LoadMismatchError(TripmillError):
     """A target does not hold the number of rows that were loaded into it."""
 

@@ -28,15 +28,15 @@ def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     ends = stored.frame.selectExpr("stack(2, source, bigint(weight), target, 0L) AS (source, weight)")
     nodes = checkpoint(ends.groupBy("source").agg(*named(out_weight="sum(weight)")))
     blocks = max(1, math.ceil(stored.row_count / task_rows(links.sparkSession)))
-    block_of = f"pmod(xxhash64({{}}), {blocks})".format
+    source_block, target_block = (f"pmod(xxhash64({end}), {blocks})" for end in ("source", "target"))
     moves = join_lookup(stored.frame, nodes, ["source"]).selectExpr(
-        "source", "target", f"{double(damping)} * weight / out_weight AS share", f"{block_of('target')} AS block"
+        "source", "target", f"{double(damping)} * weight / out_weight AS share", f"{target_block} AS block"
     )
-    inside, across = (moves.where(f"{block_of('source')} {side} block") for side in ("=", "<>"))
+    inside, across = moves.where(f"{source_block} = block"), moves.where(f"{source_block} <> block")
 
     state = with_columns(nodes.frame, {"visits": double(1 / (1 - damping))})
     while True:
-        fed = with_columns(_with_inflow(Stored(state, nodes.row_count), across), {"block": block_of("source")})
+        fed = with_columns(_with_inflow(Stored(state, nodes.row_count), across), {"block": source_block})
         settled = checkpoint(
             fed.groupBy("block").cogroup(inside.groupBy("block")).applyInArrow(_block_solver(tolerance), _SETTLED),
             total="coalesce(sum(visits), 1)",

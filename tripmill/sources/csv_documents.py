@@ -84,11 +84,12 @@ def _explode(
     layout = layout_of_header(columns)
     kept = (key, *carried, *layout)
     chunk_starts = f"sequence(0, greatest(array_size(pieces) - 1, 0), {_CHUNK_RECORDS})"
+    chunks = f"transform({chunk_starts}, start -> slice(pieces, start + 1, {_CHUNK_RECORDS}))"
+    piece_no = f"chunk_no * {_CHUNK_RECORDS} + place"
     return (
         with_columns(documents, {**layout, "pieces": pieces})
-        .selectExpr(*kept, "pieces", f"explode({chunk_starts}) AS chunk_start")
-        .selectExpr(*kept, "chunk_start", f"slice(pieces, chunk_start + 1, {_CHUNK_RECORDS}) AS chunk")
-        .repartition(key, "chunk_start")
-        .selectExpr(*kept, "chunk_start", "posexplode_outer(chunk) AS (place, text)")
-        .selectExpr(*kept, "chunk_start + place AS piece_no", f"{csv_text.without_return('text')} AS text")
+        .selectExpr(*kept, f"posexplode({chunks}) AS (chunk_no, chunk)")
+        .repartition(key, "chunk_no")
+        .selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, text)")
+        .selectExpr(*kept, f"{piece_no} AS piece_no", f"{csv_text.without_return('text')} AS text")
     )

@@ -61,7 +61,7 @@ def scan_csv_skip_bad_lines(spark: SparkSession, path: str, columns: Sequence[st
         "*", f"{csv_text.column_names('header_line')} AS header"
     )
     if not columns and headers.row_count:
-        columns = list(dict.fromkeys(files.where("file_no = 1").first().header))
+        columns = [name for name in dict.fromkeys(files.where("file_no = 1").first().header) if name]
     layouts = checkpoint(with_columns(files, layout_of_header(columns)).drop("header"))
     lines = join_lookup(_numbered_lines(scan), layouts, ["file"]).where("text <> header_line")
     return (

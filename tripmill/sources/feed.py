@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.errors import SettingsError, require_choice
+from tripmill.errors import DownloadError, SettingsError, require_choice
 from tripmill.functions import values
 from tripmill.functions.expressions import array, literal, named, over, quoted, struct, sum_before
 from tripmill.operators.joins import join_lookup
@@ -59,7 +59,9 @@ class Feed:
 
     A live ``address`` is a URL with ``{page}`` (from 1) or ``{offset}`` (from 0), and optionally
     ``{limit}``; the service must list rows in a stable order. Its first ``rows`` rows are fetched by
-    ``connections`` tasks. Any other address is the path of a Parquet table of recorded answers.
+    ``connections`` tasks. A web address with neither is a feed of one page. Any other address is the
+    path of a Parquet table of recorded answers. Pages that never arrive are reported, and with
+    ``on_failed_page="fail"`` they also stop the job.
     """
 
     address: str
@@ -68,12 +70,21 @@ class Feed:
     rows: int = 5000
     page_size: int = 1000
     connections: int = 8
+    on_failed_page: str = "skip"
+
+    def __post_init__(self) -> None:
+        require_choice("on_failed_page", self.on_failed_page, ("skip", "fail"))
 
     @property
-    def is_live(self) -> bool:
-        """Whether the address is a URL template."""
+    def is_paged(self) -> bool:
+        """Whether the address is a template for the URLs of several pages."""
         return "{page}" in self.address or "{offset}" in self.address
 
+    @property
+    def is_live(self) -> bool:
+        """Whether the answers have to be fetched."""
+        return self.is_paged or self.address.startswith(("http://", "https://"))
+
 
 def read_answers(spark: SparkSession, feed: Feed, folder: TableFolder) -> DataFrame:
     """The feed's answers. Live ones are stored in ``folder``, so a lost executor fetches nothing anew."""
@@ -85,7 +96,8 @@ def read_answers(spark: SparkSession, feed: Feed, folder: TableFolder) -> DataFr
 def fetch_answers(spark: SparkSession, feed: Feed, request: Request | None = None) -> DataFrame:
     """Request the pages of a live feed on the executors, and give one row for each attempt."""
     request = request or _url_request(feed.timeout_seconds)
-    address, rows, page_size = feed.address, feed.rows, feed.page_size
+    address, rows = feed.address, feed.rows
+    page_size = feed.page_size if feed.is_paged else rows
     attempts, retry_errors = feed.retry.attempts, feed.retry.retry_after == "any"
     schema = pa.schema(
         {"page_no": pa.int64(), "attempt": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
@@ -192,8 +204,11 @@ def read_paged_feed(
     spark: SparkSession, feed: Feed, report: Report, columns: Sequence[str] = TRIP_FIELDS
 ) -> DataFrame:
     """Download the feed and give the rows of the pages that arrive."""
-    answers = read_answers(spark, feed, report.folder)
-    return page_rows(downloaded_pages(answers, feed.retry, report), columns)
+    pages = downloaded_pages(read_answers(spark, feed, report.folder), feed.retry, report)
+    failed = report.sections["failed_pages"]
+    if failed["count"] and feed.on_failed_page == "fail":
+        raise DownloadError(f"{failed['count']} of the feed's pages did not arrive; see {failed['listed_in']}")
+    return page_rows(pages, columns)
 
 
 def first_feed_rows(answers: DataFrame, policy: RetryPolicy, count: int) -> DataFrame:

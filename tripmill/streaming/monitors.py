@@ -50,9 +50,9 @@ def sliding_speed(
     prompt = with_lag(valid_trips(trips, limits)).where("lag_minutes >= 0 AND lag_minutes <= 60")
     totals = (
         join_lookup(prompt, districts, ["pulocationid"], "left")
-        .groupBy("district", F.window(DROPOFF, "60 minutes", "15 minutes"))
+        .withColumn("window_start", F.window(DROPOFF, "60 minutes", "15 minutes").start)
+        .groupBy("district", "window_start")
         .agg(*named(trip_count="count(*)", speed_mph="sum(trip_distance) / (sum(trip_duration_minutes) / 60)"))
-        .selectExpr("district", "window.start AS window_start", "trip_count", "speed_mph")
     )
     return upsert_to(totals, folder, "district_speed", ["district"], "window_start")
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmill.sources.tables import SCHEMAS
+from tripmill.functions.expressions import quoted
+from tripmill.sources.tables import SCHEMAS, spread
 from tripmill.storage.folder import TableFolder
 
 _BATCH_BYTES = 256 * 2**30
@@ -67,10 +68,7 @@ def replay(
     The job is stopped after each run and built anew for the next, from its checkpoint alone.
     """
     count = sum(batches_per_run)
-    cuts = table.select(F.percentile_approx(order, [i / count for i in range(1, count + 1)], 100)).scalar()
-    delivery = F.array_size(F.filter(F.slice("delivery", 1, count - 1), lambda cut: F.col(order) > cut))
-    folder.replace("pending", table.withColumn("delivery", cuts).withColumn("delivery", delivery), "delivery")
-
+    folder.replace("pending", _in_deliveries(table, order, count), partition_by="delivery")
     numbers = iter(range(count))
     for batches in batches_per_run:
         files = max(_land(folder, next(numbers)) for _ in range(batches))
@@ -79,6 +77,13 @@ def replay(
     return result
 
 
+def _in_deliveries(table: DataFrame, order: str, count: int) -> DataFrame:
+    """Add ``delivery``, which cuts the table into ``count`` about equal ranges of ``order``."""
+    starts = table.select(F.percentile_approx(order, [part / count for part in range(count)], 100)).scalar()
+    delivery = f"array_size(filter(starts, (start, part) -> part > 0 AND start < {quoted(order)}))"
+    return spread(table, order).withColumn("starts", starts).selectExpr("* EXCEPT (starts)", f"{delivery} AS delivery")
+
+
 def _land(folder: TableFolder, number: int) -> int:
     """Move a delivery into the inbox in one step, and return its number of files."""
     pending, landed = f"pending/delivery={number}", f"inbox/{number}"
