@@ -178,3 +178,15 @@ def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsy
     assert cli.main(["list"]) == 0 and "rule_funnel" in capsys.readouterr().out
     assert cli.main(["query", "rule_funnel", odd_dir, "--output", str(tmp_path / "funnel")]) == 0
     assert column(spark.read.parquet(str(tmp_path / "funnel")), "step") == [1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["load", "absent.toml"], "cannot read absent.toml"),
+        (["query", "rule_funel", "data"], "the nearest are rule_funnel"),
+        (["query", "row_count", "/absent"], "Path does not exist"),
+    ],
+)
+def test_the_command_line_explains_mistakes(spark, capsys, command, message):
+    assert cli.main(command) == 1 and message in capsys.readouterr().err

@@ -1,15 +1,17 @@
 """The command line: run a load from a settings file, or run one of the ready-made queries."""
 
 import argparse
+import difflib
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tripmill.catalog import PACKAGES, all_queries, queries_of
-from tripmill.errors import TripmillError
+from tripmill.errors import SettingsError, TripmillError
 from tripmill.plans.job import Job
 from tripmill.plans.settings import load_settings
 from tripmill.session import build_session
@@ -22,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripmill").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except TripmillError as error:
+    except (TripmillError, AnalysisException) as error:
         print(f"tripmill: {error}", file=sys.stderr)
         return 1
     return 0
@@ -31,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     load = commands.add_parser("load", help="ingest, clean, transform and load as a settings file says")
@@ -39,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("name", help="see the list command")
     query.add_argument("data_dir", help="folder of Parquet tables")
     query.add_argument("--output", help="new folder for the whole result as Parquet; without it, 20 rows are shown")
     query.set_defaults(command=_query)
@@ -56,7 +59,11 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](_session(arguments), arguments.data_dir)
+    queries = all_queries()
+    if arguments.name not in queries:
+        similar = difflib.get_close_matches(arguments.name, queries, cutoff=0)
+        raise SettingsError(f"there is no query {arguments.name}; the nearest are {', '.join(similar)}")
+    result = queries[arguments.name](_session(arguments), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -71,4 +78,5 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(arguments.master)
+    conf = {key: value for key, _, value in (setting.partition("=") for setting in arguments.conf)}
+    return SparkSession.getActiveSession() or build_session(arguments.master, conf)

@@ -84,8 +84,11 @@ def variant(name: str, source: Source, **changes: Any) -> JobSettings:
 
 def load_settings(path: str) -> JobSettings:
     """Read settings from a TOML file."""
-    with open(path, "rb") as file:
-        return settings_from(tomllib.load(file))
+    try:
+        with open(path, "rb") as file:
+            return settings_from(tomllib.load(file))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"cannot read {path}: {error}") from error
 
 
 def settings_from(document: Mapping[str, Any]) -> JobSettings:
