@@ -67,6 +67,15 @@ def test_records_keep_their_numbers_across_chunks(spark, report):
     assert report.sections["reading"] == {"records": 5000, "skipped": 5}
 
 
+def test_a_columns_first_time_sets_its_form_for_all_chunks(spark):
+    times = ["NA"] * 3000 + ["1/7/2019 8:00"] + ["2019-01-07 08:00:00"] * 2000 + ["1/7/2019 9:00"]
+    found = deliveries.uniform_times(files(spark, "\n".join([PICKUP, *times])))
+    assert tuples(found.groupBy("pickup_form", "dropoff_form", "departs").count()) == [
+        ("us_24", None, False, 3002),
+        ("us_24", None, True, 2000),
+    ]
+
+
 def test_each_fault_has_its_verdict(spark):
     verdicts = {
         None: "empty",

@@ -144,7 +144,9 @@ def test_odd_combinations_of_usual_values_rank_first(valid):
         return trip(trip_seq, minutes=minutes, trip_distance=miles, fare_amount=fare, dolocationid=route_miles)
 
     planted = [ride(-1, 2, markup=3), ride(-2, 2, delay=5), ride(-3, 2, detour=6), ride(-4, 12, markup=0.3)]
-    ranked = tuples(unusual.most_unusual(valid([ride(n, draw.choice([2, 5, 12])) for n in range(600)] + planted), 10))
+    trips = valid([ride(n, draw.choice([2, 5, 12])) for n in range(600)] + planted)
+    assert column(unusual.most_unusual(trips)) == [-4, -3, -2, -1]
+    ranked = tuples(unusual.most_unusual(trips, 10, min_score=0))
     assert [row[0] for row in ranked] == list(range(1, 11))
     reasons = {row[1]: row[3] for row in ranked[:4]}
     assert reasons == {-1: "fare_high", -2: "time_high", -3: "distance_high", -4: "fare_low"}

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import MONDAY, frame, raw_trip, trip, tuples
 from tripmill.operators.features import valid_trips
-from tripmill.quality import drift, outliers, repair, repeats, screening, speed_limits
+from tripmill.quality import drift, outliers, repair, repeats, screening, sensitivity, speed_limits
 from tripmill.reports import fleet
 
 DAY, MINUTE = timedelta(days=1), timedelta(minutes=1)
@@ -71,6 +71,19 @@ def test_an_alert_needs_more_than_twice_the_week_before(trips):
     assert [row[1:] for row in alerts] == [(None, False), (0.1, False), (0.2, True), (None, False)]
 
 
+def test_a_trip_on_a_limit_survives_it_and_all_looser_ones(trips):
+    rows = [trip(1, minutes=31 / 60, trip_distance=0.1, fare_amount=10.0), trip(2, minutes=62 / 60, trip_distance=0.1)]
+    found = sensitivity.threshold_sensitivity(trips(rows), [5, 10, 20], [1], [80], [31, 62])
+    assert tuples(found, "max_fare", "min_seconds", "trip_count", "fare_sum") == [
+        (5, 31, 0, 0),
+        (5, 62, 0, 0),
+        (10, 31, 1, 10),
+        (10, 62, 0, 0),
+        (20, 31, 2, 30),
+        (20, 62, 1, 20),
+    ]
+
+
 def test_any_other_fare_stands_out_on_a_flat_fare_route(trips):
     rows = [trip(n, fare_amount={0: 19.5, 1: 20.5}.get(n, 20.0)) for n in range(20)]
     assert tuples(outliers.route_fare_outliers(trips(rows)), "trip_seq", "side") == [(0, "low"), (1, "high")]

@@ -1,5 +1,6 @@
 """Streams give one result however rows are ordered and batched, and survive a stop in mid-batch."""
 
+import math
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -117,6 +118,13 @@ def test_a_late_trip_joins_two_spells(spark, tmp_path, folder):
     assert tuples(job.catch_up())[0] == (1, MONDAY, MONDAY + 20 * minute, 3, 60)
 
 
+def test_copies_that_differ_only_in_how_nothing_is_written_are_dropped(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path, "trips")
+    for tip, extra in ((None, 0.0), (math.nan, -0.0)):
+        inbox.land([trip(1, tip_amount=tip, extra=extra)])
+        assert tuples(matching.drop_repeats(inbox.stream, folder).catch_up(), "tip_amount", "extra") == [(None, 0)]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tmp_path, folder):
     before = spark.conf.getAll
     assert matching.drop_repeats(Inbox(spark, tmp_path, "trips").stream, folder).catch_up().isEmpty()

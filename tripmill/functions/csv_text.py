@@ -12,13 +12,16 @@ from tripmill.functions.expressions import literal
 
 _BYTE_ORDER_MARK = r"'\uFEFF'"
 
+# From the end of the last record: the mark if this is the text's start, then any blank lines.
 _BEFORE_RECORD = r"\G(?:\A\x{FEFF})?+(?: *+\r?\n)*+(?! *+\r?\z)"
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _UP_TO_QUOTE = r'(?>[^"\n]*)'
+# A whole quoted field if the quote stands at a field's start and is closed; otherwise the quote alone.
 _QUOTE = rf'(?:(?<![^,\n\x{{FEFF}}])"{_INSIDE_QUOTES})?"'
 
 _FILLED_LINE = literal(rf"{_BEFORE_RECORD}([^\n]*)")
 _RECORD = literal(rf"{_BEFORE_RECORD}({_UP_TO_QUOTE}(?:{_QUOTE}{_UP_TO_QUOTE})*+)(?:\n|\z)")
+# One field and its comma. The one group takes what lies between the quotes, or else all up to the comma.
 _FIELD_CONTENT = literal(rf'"?((?<="){_INSIDE_QUOTES}(?=",)|(?<!")(?>[^,]*))"?,')
 
 
@@ -26,6 +29,7 @@ def lines(text: str) -> str:
     """All lines, blank ones included. A final line ending starts no further line."""
     plain = f"if(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), {text})"
     ended = rf"{text} IN ('', {_BYTE_ORDER_MARK}) OR endswith({text}, '\n')"
+    # Wrapping the pieces in an array gives them a name, so that the text is split only once.
     pieces = rf"array(split({plain}, '\n'))"
     return f"transform({pieces}, pieces -> slice(pieces, 1, size(pieces) - int({ended})))[0]"
 

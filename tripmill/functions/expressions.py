@@ -31,6 +31,12 @@ def struct(**fields: object) -> str:
     return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})"
 
 
+def case(branches: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
+    """The value of the first (condition, value) branch whose condition is true."""
+    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {whens} ELSE {otherwise} END"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of ``conditions``; true if there are none."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"

@@ -8,7 +8,7 @@ pattern guards each of them.
 
 from collections.abc import Sequence
 
-from tripmill.functions.expressions import literal
+from tripmill.functions.expressions import case, literal
 
 # The marks that spreadsheets, databases and data frame libraries write for "no value".
 MISSING_MARKS = (
@@ -67,18 +67,17 @@ def whole_number(text: str) -> str:
 
 def wall_clock(text: str, forms: Sequence[str] = TIME_FORMS) -> str:
     """The text as a time without a zone, if it is written in one of ``forms``."""
-    branches = [f"WHEN {_has_form(text, form)} THEN {_read(text, form)}" for form in forms]
+    branches = [(_has_form(text, form), _read(text, form)) for form in forms]
     if separators := "".join(_ISO_SEPARATORS.get(form, "") for form in forms):
         # Most times are plain ISO, which can be cast without being rewritten.
         plain = _whole_text(rf"{_ISO_DATE}[{separators}]{_ISO_CLOCK}")
-        branches.insert(0, f"WHEN {text} RLIKE {plain} THEN try_cast({text} AS TIMESTAMP_NTZ)")
-    return f"CASE {' '.join(branches)} END"
+        branches.insert(0, (f"{text} RLIKE {plain}", f"try_cast({text} AS TIMESTAMP_NTZ)"))
+    return case(branches)
 
 
 def time_form(text: str) -> str:
     """The name of the form whose shape the text has. February 30th has a shape, yet is junk."""
-    branches = " ".join(f"WHEN {_has_form(text, form)} THEN '{form}'" for form in TIME_FORMS)
-    return f"CASE {branches} END"
+    return case((_has_form(text, form), literal(form)) for form in TIME_FORMS)
 
 
 def typed(text: str, data_type: str, forms: Sequence[str] = TIME_FORMS) -> str:

@@ -37,5 +37,5 @@ def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 1,000 valid trips that most deserve a second look, out of scores for all of them."""
+    """Up to 1,000 valid trips that most deserve a second look, out of scores for all of them."""
     return unusual.most_unusual(read_valid_trips(spark, data_dir))

@@ -43,14 +43,15 @@ def score_trips(trips: DataFrame, min_peers: int = 5) -> DataFrame:
     return with_columns(trips, {"score": f"sqrt({squares})"})
 
 
-def most_unusual(trips: DataFrame, count: int = 1000) -> DataFrame:
-    """The ``count`` trips with the highest scores, ranked, each with the aspect that stands out most."""
+def most_unusual(trips: DataFrame, count: int = 1000, min_score: float = 4) -> DataFrame:
+    """The ``count`` highest scores from ``min_score`` up, ranked, each with the aspect that stands out most."""
     findings = array(
         struct(size=f"abs({aspect}_deviation)", reason=f"if({aspect}_deviation > 0, '{aspect}_high', '{aspect}_low')")
         for aspect in _ASPECTS
     )
     return (
         score_trips(trips)
+        .where(f"score >= {min_score}")
         .orderBy(F.desc("score"), "trip_seq")
         .limit(count)
         .selectExpr(

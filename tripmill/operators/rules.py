@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripmill.errors import SettingsError
-from tripmill.functions.expressions import all_of, literal, with_columns
+from tripmill.functions.expressions import all_of, case, literal, with_columns
 from tripmill.schema import DROPOFF_POINT, PICKUP_POINT, REQUIRED_FIELDS, TIMES
 from tripmill.storage.report import Report
 
@@ -92,12 +92,12 @@ def all_rules(limits: Limits = DEFAULT_LIMITS, points: Sequence[Sequence[str]] =
 
 def first_failed(rules: Rules) -> str:
     """The name of the first rule that the row fails, or null."""
-    return f"CASE {' '.join(_when_failed(name, rule) for name, rule in rules.items())} END"
+    return case(_failures(rules))
 
 
 def all_failed(rules: Rules) -> str:
     """The names of all rules that the row fails, joined by commas; empty if it fails none."""
-    names = ", ".join(f"CASE {_when_failed(name, rule)} END" for name, rule in rules.items())
+    names = ", ".join(case([failure]) for failure in _failures(rules))
     return f"concat_ws(',', {names})"
 
 
@@ -134,5 +134,5 @@ def filter_all_rules(
     return judged.where("_failed IS NULL").drop("_failed")
 
 
-def _when_failed(name: str, rule: str) -> str:
-    return f"WHEN ({rule}) IS NOT TRUE THEN {literal(name)}"
+def _failures(rules: Rules) -> list[tuple[str, str]]:
+    return [(f"({rule}) IS NOT TRUE", literal(name)) for name, rule in rules.items()]

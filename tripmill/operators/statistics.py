@@ -1,6 +1,7 @@
 """Whole-table figures: row counts, what the rules remove, and summaries of the features."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -21,33 +22,27 @@ def row_count(rows: DataFrame) -> DataFrame:
 def rule_funnel(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that each rule removes and leaves, in one scan; the first failed rule is charged."""
     judged = with_columns_once(rows, {"_failed": first_failed(rules)})
-    steps = ", ".join(
-        f"{step}, {literal(name)}, {quoted(f'removed_by_{name}')}, {quoted(f'left_after_{name}')}"
+    steps = array(
+        struct(step=step, rule_name=literal(name), removed=f"`removed_by_{name}`", remaining=f"`left_after_{name}`")
         for step, name in enumerate(rules, start=1)
     )
-    return judged.agg(*named(**funnel_counts(rules, "_failed"))).selectExpr(
-        f"stack({len(rules)}, {steps}) AS (step, rule_name, removed, remaining)"
-    )
+    return judged.agg(*named(**funnel_counts(rules, "_failed"))).selectExpr(f"inline({steps})")
 
 
 def removal_summary(rows: DataFrame, stages: Mapping[str, Rules]) -> DataFrame:
     """Initial, removed and final rows of each of the successive stages and in ``total``."""
-    left, applied, spans = ["count(*)"], [], []
-    for name, rules in stages.items():
-        applied += rules.values()
-        left.append(f"count_if({all_of(applied)})")
-        spans.append(f"{literal(name)}, left_rows[{len(left) - 2}], left_rows[{len(left) - 1}]")
-    spans.append(f"'total', left_rows[0], left_rows[{len(stages)}]")
+    applied_so_far = accumulate((list(rules.values()) for rules in stages.values()), initial=[])
+    rows_left = array(f"count_if({all_of(applied)})" for applied in applied_so_far)
+
+    def span(name: str, start: int, end: int) -> str:
+        initial, final = f"rows_left[{start}]", f"rows_left[{end}]"
+        return struct(stage=literal(name), initial_rows=initial, removed_rows=f"{initial} - {final}", final_rows=final)
+
+    spans = [span(name, place, place + 1) for place, name in enumerate(stages)] + [span("total", 0, len(stages))]
     return (
-        rows.selectExpr(f"{array(left)} AS left_rows")
-        .selectExpr(f"stack({len(spans)}, {', '.join(spans)}) AS (stage, initial_rows, final_rows)")
-        .selectExpr(
-            "stage",
-            "initial_rows",
-            "initial_rows - final_rows AS removed_rows",
-            "final_rows",
-            f"{removed_percent('initial_rows - final_rows', 'initial_rows')} AS removed_pct",
-        )
+        rows.selectExpr(f"{rows_left} AS rows_left")
+        .selectExpr(f"inline({array(spans)})")
+        .selectExpr("*", f"{removed_percent('removed_rows', 'initial_rows')} AS removed_pct")
     )
 
 

@@ -5,7 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators import keys, statistics
 from tripmill.operators.features import with_features
 from tripmill.operators.rules import BOTH_ENDS, cleaning_rules, motion_rules
-from tripmill.quality import audit, drift, lateness, outliers, profile, repair, repeats, screening, speed_limits
+from tripmill.quality import (
+    audit,
+    drift,
+    lateness,
+    outliers,
+    profile,
+    repair,
+    repeats,
+    screening,
+    sensitivity,
+    speed_limits,
+)
 from tripmill.schema import DERIVED_MEASURES, PICKUP_POINT
 from tripmill.sources import feed
 from tripmill.sources.tables import (
@@ -57,7 +68,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and fares that survive under 81 combinations of tighter and looser limits."""
-    return screening.threshold_sensitivity(read_table(spark, data_dir, "trips"))
+    return sensitivity.threshold_sensitivity(read_table(spark, data_dir, "trips"))
 
 
 def daily_removal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,13 @@
-"""Which rows the rules reject, for which reasons, and how that depends on vendor, day and limits."""
-
-from collections.abc import Sequence
+"""Which rows the rules reject, for which reasons, and how that depends on vendor and day."""
 
 from pyspark.sql import DataFrame
 
 from tripmill.functions import values
 from tripmill.functions.clock import day_of
-from tripmill.functions.expressions import all_of, array, named, over, with_columns
-from tripmill.operators.features import valid_trips, with_features
+from tripmill.functions.expressions import all_of, named, over, with_columns
+from tripmill.operators.features import with_features
 from tripmill.operators.parsing import type_fields
-from tripmill.operators.rules import (
-    BOTH_ENDS,
-    DEFAULT_LIMITS,
-    Limits,
-    Rules,
-    all_failed,
-    all_rules,
-    present,
-)
+from tripmill.operators.rules import BOTH_ENDS, DEFAULT_LIMITS, Limits, Rules, all_failed, all_rules, present
 from tripmill.operators.statistics import rule_funnel
 from tripmill.schema import COORDINATES, PICKUP, REQUIRED_FIELDS, TIMES
 from tripmill.storage.folder import TableFolder
@@ -88,44 +78,6 @@ def daily_removal_alerts(
     )
 
 
-def threshold_sensitivity(
-    trips: DataFrame,
-    max_fares: Sequence[int] = (200, 500, 1000),
-    max_distances: Sequence[int] = (50, 100, 200),
-    max_speeds: Sequence[int] = (60, 80, 100),
-    min_seconds: Sequence[int] = (30, 60, 120),
-) -> DataFrame:
-    """The trips and fares that survive under every combination of the given limits.
-
-    Each trip is counted once, under the tightest limits that it meets. Those few totals are then
-    handed on to all looser combinations, so the trips are never multiplied by the grid.
-    """
-    tight_to_loose = {
-        "max_fare": ("fare_amount <= {}", sorted(max_fares)),
-        "max_distance": ("trip_distance <= {}", sorted(max_distances)),
-        "max_mph": ("speed_mph <= {}", sorted(max_speeds)),
-        "min_seconds": ("trip_duration_minutes >= {} / 60", sorted(min_seconds, reverse=True)),
-    }
-    loosest = Limits(
-        max_fare=max(max_fares),
-        max_distance=max(max_distances),
-        max_mph=max(max_speeds),
-        min_minutes=min(min_seconds) / 60,
-    )
-    tightest_met = {
-        name: f"CASE {' '.join(f'WHEN {test.format(limit)} THEN {place}' for place, limit in enumerate(steps, 1))} END"
-        for name, (test, steps) in tight_to_loose.items()
-    }
-    # Fares are added up as decimals from here on, so that loosening a limit can never lower a sum.
-    sums = named(trip_count="count(*)", fare_sum="CAST(sum(fare_amount) AS DECIMAL(38, 18))")
-    nothing = trips.sparkSession.range(1, numPartitions=1).selectExpr(*["1"] * len(tightest_met), "0", "0")
-    totals = valid_trips(trips, loosest).groupBy(*named(**tightest_met)).agg(*sums).union(nothing)
-    for name, (_, steps) in tight_to_loose.items():
-        looser = f"slice({array(steps)}, {name}, {len(steps)})"
-        totals = with_columns(totals, {name: f"explode({looser})"})
-    return totals.groupBy(*tight_to_loose).agg(*named(trip_count="sum(trip_count)", fare_sum="double(sum(fare_sum))"))
-
-
 def _download_rules(limits: Limits) -> Rules:
     """In text, a junk pickup is there but unreadable: it passes ``required`` and fails ``times``."""
     return {**all_rules(limits, BOTH_ENDS), "required": "has_pickup"}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmill.functions.clock import day_of, month_of
-from tripmill.functions.expressions import named, over, with_columns
+from tripmill.functions.expressions import case, named, over, with_columns
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.rules import present
 from tripmill.schema import PICKUP, ROUTE
@@ -13,10 +13,10 @@ from tripmill.schema import PICKUP, ROUTE
 
 def by_distance_band(trips: DataFrame, band_limits: Sequence[int] = (1, 2, 5, 10, 20, 100)) -> DataFrame:
     """The price of a mile for each party size and distance band; a band includes its upper limit."""
-    band = " ".join(f"WHEN trip_distance <= {limit} THEN {limit}" for limit in sorted(band_limits))
+    band = case((f"trip_distance <= {limit}", limit) for limit in sorted(band_limits))
     group = ("band_max_miles", "passenger_count")
     return exact_quantiles(
-        with_columns(trips, {"band_max_miles": f"CASE {band} END"}),
+        with_columns(trips, {"band_max_miles": band}),
         group,
         "fare_per_mile",
         {"median_fare_per_mile": 0.5},

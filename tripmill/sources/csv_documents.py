@@ -2,6 +2,7 @@
 
 A document is one value, so one task cuts it into records. That is the cheap part. The records are
 then shuffled in chunks, so that splitting and typing the fields of a huge document is shared out.
+The rows come partitioned by the document's key and their ``chunk_no``.
 """
 
 from collections.abc import Sequence
@@ -91,5 +92,5 @@ def _explode(
         .selectExpr(*kept, f"posexplode({chunks}) AS (chunk_no, chunk)")
         .repartition(key, "chunk_no")
         .selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, text)")
-        .selectExpr(*kept, f"{piece_no} AS piece_no", f"{csv_text.without_return('text')} AS text")
+        .selectExpr(*kept, "chunk_no", f"{piece_no} AS piece_no", f"{csv_text.without_return('text')} AS text")
     )

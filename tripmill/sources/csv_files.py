@@ -14,6 +14,7 @@ from tripmill.operators.ordering import number_rows
 from tripmill.operators.parsing import parse_timestamps, type_fields
 from tripmill.schema import FIELD_TYPES, TIMES
 from tripmill.sources.csv_documents import IS_OVER_LONG, layout_of_header, split_fields
+from tripmill.sources.tables import spread
 from tripmill.storage.workspace import checkpoint
 
 LINE_ORDER = ("file_no", "split_start", "line_id")
@@ -63,7 +64,7 @@ def scan_csv_skip_bad_lines(spark: SparkSession, path: str, columns: Sequence[st
     if not columns and headers.row_count:
         columns = [name for name in dict.fromkeys(files.where("file_no = 1").first().header) if name]
     layouts = checkpoint(with_columns(files, layout_of_header(columns)).drop("header"))
-    lines = join_lookup(_numbered_lines(scan), layouts, ["file"]).where("text <> header_line")
+    lines = join_lookup(spread(_numbered_lines(scan), "line_id"), layouts, ["file"]).where("text <> header_line")
     return (
         split_fields(lines.drop("file", "header_line"), columns)
         .where(f"NOT ({IS_OVER_LONG})")

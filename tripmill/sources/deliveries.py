@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions import values
-from tripmill.functions.expressions import named, with_columns
+from tripmill.functions.expressions import named, over, with_columns
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import number_rows
 from tripmill.operators.parsing import type_fields
@@ -27,6 +27,7 @@ from tripmill.storage.workspace import checkpoint
 RECORD_KEY = ("file_id", "record_no")
 DELIVERED_COLUMNS = (*TRIP_FIELDS, *COORDINATES, "remark")
 
+_CHUNK = ("file_id", "chunk_no")
 _FORM_COLUMNS = {PICKUP: "pickup_form", DROPOFF: "dropoff_form"}
 
 
@@ -90,23 +91,23 @@ def uniform_times(files: DataFrame) -> DataFrame:
 
     If the first value is junk, the form is ``mixed`` and all forms are accepted.
     """
-    records = text_records(files, TIMES)
-    firsts = records.groupBy("file_id").agg(
-        *named(**{t: f"min_by({t}, record_no) FILTER (WHERE NOT {values.is_missing(t)})" for t in TIMES})
-    )
-    forms = firsts.selectExpr(
-        "file_id", *(f"{_form_shown_by(time)} AS {form}" for time, form in _FORM_COLUMNS.items())
-    )
+    records = split_records(with_header(files), "file_id", TIMES).where(f"record_no > 0 AND NOT ({IS_OVER_LONG})")
     accepted = {
         time: f"if({form} IN ('mixed', {values.time_form(time)}), {time}, NULL)"
         for time, form in _FORM_COLUMNS.items()
     }
-    given = " + ".join(f"int(NOT {values.is_missing(time)})" for time in TIMES)
-    readable = " + ".join(f"int({time} IS NOT NULL)" for time in TIMES)
-    judged = with_columns(join_lookup(records, checkpoint(forms), ["file_id"]), {"given": given, **accepted})
-    return type_fields(judged).selectExpr(
-        *RECORD_KEY, *_FORM_COLUMNS.values(), *TIMES, f"given > {readable} AS departs"
-    )
+    departs = " OR ".join(f"({time}_given AND {time} IS NULL)" for time in TIMES)
+    given = {f"{time}_given": f"NOT {values.is_missing(time)}" for time in TIMES}
+    judged = with_columns(records.join(_forms_by_chunk(records), list(_CHUNK)), given | accepted)
+    return type_fields(judged).selectExpr(*RECORD_KEY, *_FORM_COLUMNS.values(), *TIMES, f"{departs} AS departs")
+
+
+def _forms_by_chunk(records: DataFrame) -> DataFrame:
+    """Each file's forms, once for each of its chunks, so that the records can meet them where they lie."""
+    firsts = {time: f"min_by({time}, record_no) FILTER (WHERE NOT {values.is_missing(time)})" for time in TIMES}
+    whole_file = over(["file_id"], ["chunk_no"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    forms = (f"first({_form_shown_by(time)}, true) {whole_file} AS {form}" for time, form in _FORM_COLUMNS.items())
+    return records.groupBy(*_CHUNK).agg(*named(**firsts)).selectExpr(*_CHUNK, *forms)
 
 
 def _form_shown_by(text: str) -> str:

@@ -56,9 +56,9 @@ def match_corrections(trips: DataFrame, corrections: DataFrame, folder: TableFol
     matches = BatchTable(folder, "fare_changes", events.selectExpr(*_MATCH_COLUMNS).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        nearby = _near_times_of(batch)
-        old_trips = seen_trips.before(batch_no).where(nearby.format(time="received_at"))
-        old_corrections = seen_corrections.before(batch_no).where(nearby.format(time="issued_at"))
+        start, end = _reach_of(batch)
+        old_trips = seen_trips.before(batch_no).where(f"received_at >= {start} AND received_at <= {end}")
+        old_corrections = seen_corrections.before(batch_no).where(f"issued_at >= {start} AND issued_at <= {end}")
         sent = batch.where("correction_id IS NOT NULL").select(issued.columns).distinct()
         new_corrections = seen_corrections.write(batch_no, sent.join(old_corrections, "correction_id", "anti"))
         new_trips = seen_trips.write(batch_no, batch.where("correction_id IS NULL"))
@@ -70,10 +70,10 @@ def match_corrections(trips: DataFrame, corrections: DataFrame, folder: TableFol
     return StreamJob(matches.name, folder, events.writeStream.foreachBatch(store), matches.read)
 
 
-def _near_times_of(events: DataFrame) -> str:
-    """A condition on ``{time}`` that every partner or copy of the events meets, for the scan to prune by."""
+def _reach_of(events: DataFrame) -> tuple[str, str]:
+    """The stretch of time in which every partner or copy of the events lies, for scans to prune by."""
     time = "coalesce(issued_at, received_at)"
     first, last = events.selectExpr(f"min({time})", f"max({time})").first()
     if first is None:
-        return "false"
-    return f"{{time}} >= {instant(first)} - {_AFTER} AND {{time}} <= {instant(last)} + {_AFTER}"
+        return "NULL", "NULL"
+    return f"{instant(first)} - {_AFTER}", f"{instant(last)} + {_AFTER}"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.schema import TRIP_FIELDS
 from tripmill.sources.tables import read_table
 from tripmill.storage.folder import TableFolder
 from tripmill.streaming import loads, matching, monitors
@@ -15,12 +16,14 @@ def stream_files_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved facts of a star grown from the stream of trips, with one restart on the way."""
-    return replay(read_table(spark, data_dir, "trips"), "received_at", loads.star_load, _folder(spark))
+    trips = read_table(spark, data_dir, "trips").select("trip_seq", *TRIP_FIELDS, "received_at")
+    return replay(trips, "received_at", loads.star_load, _folder(spark))
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trips and fares by zone, corrected as late trips arrive, with one restart on the way."""
-    return replay(read_table(spark, data_dir, "trips"), "received_at", monitors.hourly_demand, _folder(spark))
+    trips = read_table(spark, data_dir, "trips").select("pulocationid", *TRIP_FIELDS, "received_at")
+    return replay(trips, "received_at", monitors.hourly_demand, _folder(spark))
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
