@@ -1,5 +1,6 @@
 """Quality checks and reports on a few rows whose answers are worked out by hand."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -110,6 +111,14 @@ def test_drift_compares_only_months_that_follow_each_other(trips, any_size):
     ]
 
 
+def test_the_largest_gap_is_found_inside_a_crowded_range(trips, any_size):
+    draw = random.Random(5)
+    fares = {month: [20 + draw.random() ** month * draw.choice([1e-3, 1e-8]) for _ in range(300)] for month in (1, 2)}
+    rows = [trip(0, datetime(2019, month, 9), fare_amount=fare) for month in fares for fare in fares[month]]
+    gaps = [abs(sum(a <= x for a in fares[1]) - sum(b <= x for b in fares[2])) / 300 for x in fares[1] + fares[2]]
+    assert drift.monthly_drift(trips(rows), ["fare_amount"]).first().max_gap == pytest.approx(max(gaps))
+
+
 def test_a_peak_counts_trips_from_earlier_days_but_none_that_end_then(trips):
     tuesday = MONDAY + DAY
     rows = [trip(1, MONDAY, 3000), trip(2, tuesday), trip(3, tuesday + 30 * MINUTE), trip(4, MONDAY + 9 * DAY)]

@@ -9,16 +9,6 @@ from tripmill.operators.joins import join_lookup
 from tripmill.session import task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
-BLOCK = "_block"
-
-
-def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut ``rows`` into evenly filled ranges of ``order``, numbered in column ``BLOCK``.
-
-    The cuts come from a sample, so checkpoint the result before using it in two places.
-    """
-    return rows.repartitionByRange(*order).selectExpr("*", f"spark_partition_id() AS {BLOCK}")
-
 
 def total_before(
     rows: Stored, keys: Sequence[str], order: Sequence[str], amount: str, name: str
@@ -26,20 +16,25 @@ def total_before(
     """Add ``name``: the sum of ``amount`` over the earlier rows with the same ``keys``.
 
     A window gives a whole group to one task, so it is used as it is only if all rows would fit one.
-    Otherwise each block is summed on its own and told the total of the blocks before it.
+    Otherwise they are cut into evenly filled blocks, each of which is summed on its own and then
+    told the total of the blocks before it.
     """
     if rows.row_count <= task_rows(rows.frame.sparkSession):
         return with_columns(rows.frame, {name: sum_before(amount, keys, order)})
-    blocks = checkpoint(in_blocks(rows.frame, [*keys, *order])).frame
-    part = [*keys, BLOCK]
+    # The cuts between blocks come from a sample, so they are stored before they are used twice.
+    ranged = rows.frame.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _block")
+    blocks = checkpoint(ranged, blocks="coalesce(max(_block), 0) + 1")
+    part = [*keys, "_block"]
     carried = checkpoint(
-        blocks.groupBy(*part)
+        blocks.frame.groupBy(*part)
         .agg(*named(_total=f"sum({amount})"))
-        .selectExpr(*part, f"{sum_before('_total', keys, [BLOCK])} AS _carried")
+        .selectExpr(*part, f"{sum_before('_total', keys, ['_block'])} AS _carried")
         .where("_carried <> 0")
     )
-    total = f"coalesce(_carried, 0) + {sum_before(amount, part, order)}"
-    return with_columns(join_lookup(blocks, carried, part, "left"), {name: total}).drop(BLOCK, "_carried")
+    one_task_each = blocks.frame.repartitionById(blocks.figures["blocks"], "_block")
+    summed = with_columns(one_task_each, {name: sum_before(amount, part, order)})
+    total = f"{quoted(name)} + coalesce(_carried, 0)"
+    return with_columns(join_lookup(summed, carried, part, "left"), {name: total}).drop("_block", "_carried")
 
 
 def number_rows(

@@ -10,15 +10,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tripmill.functions import histogram
 from tripmill.functions.expressions import double, named, over, sum_before, with_columns
 from tripmill.operators.joins import join_lookup
 from tripmill.session import task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
-_BEYOND_EXPONENTS = 1100
 _CELLS_PER_DOUBLING = 32
-_PARTS_PER_SPLIT = 1024
-_OPEN = "_low < _high"
+_OPEN = histogram.HAS_SEVERAL_VALUES
 
 
 def exact_quantiles(
@@ -37,12 +36,11 @@ def exact_quantiles(
     totals = {"value_count": "count(*)", **(totals or {})}
     shares = list(quantiles.values())
     values = with_columns(rows, {"_value": f"CAST({value} AS DOUBLE)"}).dropna(subset="_value")
-    values = with_columns(values, {"_cell": _cell_of("_value")})
+    values = with_columns(values, {"_cell": histogram.cell_of("_value", _CELLS_PER_DOUBLING)})
 
-    ranges = _store(_histogram(values, keys, totals), shares)
+    ranges = _store(_first_ranges(values, keys, totals), shares)
     while ranges.figures["largest_open"] > task_rows(rows.sparkSession):
-        part = f"floor((_value - _low) / (_high - _low) * {_PARTS_PER_SPLIT})"
-        ranges = _store(_split(values, ranges, keys, part), shares)
+        ranges = _store(_split(values, ranges, keys, histogram.PART_OF_RANGE), shares)
     settled = _split(values, ranges, keys, "_value") if ranges.figures["open"] else ranges.frame
     return settled.groupBy(*keys).agg(
         *named(**{name: f"max({name})" for name in totals}),
@@ -50,16 +48,10 @@ def exact_quantiles(
     )
 
 
-def _cell_of(value: str) -> str:
-    """A histogram cell that never falls as the value rises, with the same relative width at any scale."""
-    magnitude = f"least(coalesce(log2(abs({value})), 0), {_BEYOND_EXPONENTS}) + {_BEYOND_EXPONENTS}"
-    return f"CAST(sign({value}) * ({magnitude}) * {_CELLS_PER_DOUBLING} AS INT)"
-
-
-def _histogram(values: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+def _first_ranges(values: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """Ranges of ``_size`` values from ``_low`` to ``_high``, with ``_below`` smaller values."""
     cells = values.groupBy(*keys, "_cell").agg(
-        *named(_size="count(*)", _low="min(_value)", _high="max(_value)", **totals)
+        *named(_size="count(*)", **histogram.BOUNDS, **totals)
     )
     group_totals = {name: f"sum({name}) {over(keys)}" for name in totals}
     return with_columns(cells, {"_below": sum_before("_size", keys, ["_cell"]), **group_totals})
@@ -81,9 +73,9 @@ def _split(values: DataFrame, ranges: Stored, keys: Sequence[str], part: str) ->
     inherited = [name for name in ranges.frame.columns if name not in ("_size", "_low", "_high")]
     parts = (
         join_lookup(values.selectExpr(*keys, "_cell", "_value"), open_ranges, [*keys, "_cell"])
-        .where("_value >= _low AND _value <= _high")
+        .where(histogram.IN_RANGE)
         .groupBy(*inherited, *named(_part=part))
-        .agg(*named(_size="count(*)", _low="min(_value)", _high="max(_value)"))
+        .agg(*named(_size="count(*)", **histogram.BOUNDS))
     )
     below = f"_below + {sum_before('_size', [*keys, '_below'], ['_part'])}"
     finer = with_columns(parts, {"_below": below}).drop("_part")

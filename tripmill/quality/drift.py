@@ -1,18 +1,26 @@
-"""How far the features' distributions move from month to month."""
+"""How far the features' distributions move from month to month.
+
+The gap between two months at a value is the difference of their shares of trips up to that value.
+A histogram gives the gap at the end of each range of values, and a bound on it inside the range.
+Only ranges whose bound beats the largest gap found are looked into, so the trips are never sorted.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tripmill.functions import histogram
 from tripmill.functions.clock import month_of
 from tripmill.functions.expressions import array, literal, named, over, sum_before, with_columns
 from tripmill.operators.joins import join_lookup
-from tripmill.operators.ordering import BLOCK, in_blocks
 from tripmill.schema import DERIVED_MEASURES, PICKUP
+from tripmill.session import task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
+_CELLS_PER_DOUBLING = 256
 _COMPARISON = ("feature_no", "month_start")
-_SIZES = ("trip_count", "previous_count")
+_FIGURES = ("trip_count", "previous_count", "mean_value", "previous_mean")
+_SIDES = {"later": "month = month_start", "earlier": "month < month_start"}
 
 
 def monthly_drift(trips: DataFrame, features: Sequence[str] = DERIVED_MEASURES) -> DataFrame:
@@ -20,63 +28,81 @@ def monthly_drift(trips: DataFrame, features: Sequence[str] = DERIVED_MEASURES)
 
     ``max_gap`` is the exact Kolmogorov-Smirnov distance between the two months.
     """
-    dated = with_columns(trips, {"month": month_of(PICKUP)})
-    pairs = checkpoint(_month_pairs(dated, features))
-    gaps = _largest_gaps(_counts_by_comparison(dated, features, pairs))
-    return join_lookup(gaps, pairs, ["month_start"]).selectExpr(
-        f"{array(map(literal, features))}[feature_no] AS feature",
-        "month_start",
-        *_SIZES,
-        "means[feature_no] AS mean_value",
-        "previous_means[feature_no] AS previous_mean",
-        "max_gap",
-    )
-
+    values = trips.selectExpr(f"{month_of(PICKUP)} AS month", *(f"double({name}) AS {name}" for name in features))
+    values = values.selectExpr("month", f"posexplode({array(features)}) AS (feature_no, _value)")
+    values = with_columns(values, {"cell": histogram.cell_of("_value", _CELLS_PER_DOUBLING)})
 
-def _month_pairs(dated: DataFrame, features: Sequence[str]) -> DataFrame:
-    means = array(f"avg({name})" for name in features)
-    months = dated.groupBy("month").agg(*named(trips="count(*)", means=means))
-    sides = named(
-        trip_count="max(if(month = month_start, trips, NULL))",
-        previous_count="max(if(month < month_start, trips, NULL))",
-        means="max(if(month = month_start, means, NULL))",
-        previous_means="max(if(month < month_start, means, NULL))",
+    ranges = _store(_telling(_first_ranges(values), _COMPARISON))
+    while ranges.figures["open"]:
+        ranges = _store(ranges.frame.where("NOT is_open").unionByName(_look_into(values, ranges)))
+    return (
+        ranges.frame.groupBy(*_COMPARISON, *_FIGURES)
+        .agg(*named(max_gap="max(max_gap)"))
+        .selectExpr(f"{array(map(literal, features))}[feature_no] AS feature", "* EXCEPT (feature_no)")
     )
-    return _on_both_sides(months).groupBy("month_start").agg(*sides).dropna(subset=_SIZES)
 
 
-def _counts_by_comparison(dated: DataFrame, features: Sequence[str], pairs: Stored) -> DataFrame:
-    counts = (
-        dated.selectExpr("month", f"posexplode({array(features)}) AS (feature_no, value)")
-        .groupBy("feature_no", "month", "value")
-        .agg(*named(trips="count(*)"))
+def _first_ranges(values: DataFrame) -> DataFrame:
+    """A range for each cell of each comparison. A month takes part in its own and in the next month's."""
+    cells = values.groupBy("feature_no", "month", "cell").agg(
+        *named(trips="count(*)", total="sum(_value)", **histogram.BOUNDS)
     )
-    return join_lookup(_on_both_sides(counts), pairs, ["month_start"]).selectExpr(
-        *_COMPARISON,
-        *_SIZES,
-        "value",
-        "if(month = month_start, trips, 0) AS later",
-        "if(month < month_start, trips, 0) AS earlier",
+    counts = {side: f"sum(if({test}, trips, 0))" for side, test in _SIDES.items()}
+    totals = {f"{side}_total": f"sum(if({test}, total, 0))" for side, test in _SIDES.items()}
+    whole = over(_COMPARISON)
+    figures = {
+        "trip_count": f"sum(later) {whole}",
+        "previous_count": f"sum(earlier) {whole}",
+        "mean_value": f"try_divide(sum(later_total) {whole}, sum(later) {whole})",
+        "previous_mean": f"try_divide(sum(earlier_total) {whole}, sum(earlier) {whole})",
+        "later_below": "0L",
+        "earlier_below": "0L",
+        "max_gap": "0d",
+    }
+    paired = (
+        cells.selectExpr("*", "explode(array(month, add_months(month, 1))) AS month_start")
+        .groupBy(*_COMPARISON, "cell")
+        .agg(*named(_low="min(_low)", _high="max(_high)", **counts, **totals))
     )
+    return with_columns(paired, figures).where("trip_count > 0 AND previous_count > 0").drop(*totals)
 
 
-def _on_both_sides(rows: DataFrame) -> DataFrame:
-    """A month is compared with the month before it and with the month after it."""
-    return rows.selectExpr("*", "explode(array(month, add_months(month, 1))) AS month_start")
+def _look_into(values: DataFrame, ranges: Stored) -> DataFrame:
+    """Split each open range into its single values, or into parts if those would overfill a task."""
+    both_months = ranges.frame.where("is_open").selectExpr(
+        "*", "_low AS parent", "explode(array(month_start, add_months(month_start, -1))) AS month"
+    )
+    part = f"if(later + earlier > {task_rows(values.sparkSession)}, {histogram.PART_OF_RANGE}, _value)"
+    inherited = (*_COMPARISON, *_FIGURES, "cell", "parent", "later_below", "earlier_below", "max_gap")
+    parts = (
+        join_lookup(values, Stored(both_months, 2 * ranges.figures["open"]), ["feature_no", "month", "cell"])
+        .where(histogram.IN_RANGE)
+        .groupBy(*inherited, *named(part=part))
+        .agg(*named(**histogram.BOUNDS, **{side: f"count_if({test})" for side, test in _SIDES.items()}))
+    )
+    return _telling(parts, [*_COMPARISON, "parent"]).drop("parent", "part")
 
 
-def _largest_gaps(counts: DataFrame) -> DataFrame:
-    """Each block of values gives the gap's extremes inside it; the blocks before it shift those."""
-    block = (*_COMPARISON, BLOCK)
-    up_to_value = over(block, ["value"])
-    inner_gap = f"sum(later) {up_to_value} / trip_count - sum(earlier) {up_to_value} / previous_count"
-    later, earlier = (sum_before(side, _COMPARISON, [BLOCK]) for side in ("later", "earlier"))
+def _telling(ranges: DataFrame, siblings: Sequence[str]) -> DataFrame:
+    """Of consecutive ranges, keep the last, which carries the largest gap so far, and those still open."""
+    below = {f"{side}_below": f"{side}_below + {sum_before(side, siblings, ['_low'])}" for side in _SIDES}
+    largest = {
+        "max_gap": f"greatest(max_gap, max({_gap_after('later', 'earlier')}) {over(siblings)})",
+        "is_last": f"_low = max(_low) {over(siblings)}",
+    }
+    bound = f"greatest({_gap_after('later', '0')}, {_gap_after('0', 'earlier')})"
     return (
-        in_blocks(counts, [*_COMPARISON, "value"])
-        .selectExpr("*", f"{inner_gap} AS gap")
-        .groupBy(*block, *_SIZES)
-        .agg(*named(later="sum(later)", earlier="sum(earlier)", highest="max(gap)", lowest="min(gap)"))
-        .selectExpr("*", f"{later} / trip_count - {earlier} / previous_count AS shift")
-        .groupBy(*_COMPARISON)
-        .agg(*named(max_gap="least(1d, max(greatest(abs(shift + highest), abs(shift + lowest))))"))
+        with_columns(with_columns(ranges, below), largest)
+        .selectExpr("*", f"{histogram.HAS_SEVERAL_VALUES} AND {bound} > max_gap AS is_open")
+        .where("is_open OR is_last")
+        .drop("is_last")
     )
+
+
+def _gap_after(later: str, earlier: str) -> str:
+    """The gap once that many of a range's trips of each month have been passed."""
+    return f"abs((later_below + {later}) / trip_count - (earlier_below + {earlier}) / previous_count)"
+
+
+def _store(ranges: DataFrame) -> Stored:
+    return checkpoint(ranges, open="count_if(is_open)")

@@ -30,12 +30,12 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
     A trip is under way from its pickup until just before its drop-off. The count is one running sum
     over all of time, but no task sees all of it: a stretch of time is summed up by its net change
-    and its peak above its starting level, instants fold into minutes, and minutes into days.
+    and its peak above its starting level, instants fold into ten seconds, and those into days.
     """
     events = trips.selectExpr(f"posexplode(array({PICKUP}, {DROPOFF})) AS (ends, period)")
     instants = events.groupBy("period").agg(*named(started="count_if(ends = 0)", net="sum(1 - 2 * ends)"))
     stretches = instants.selectExpr("*", "if(started > 0, net, NULL) AS peak", "period AS peak_at")
-    days = _fold(_fold(stretches, "1 minute"), "1 day")
+    days = _fold(_fold(stretches, "10 seconds"), "1 day")
     return days.selectExpr(
         f"{day_of('period')} AS pickup_date",
         "started AS trips_started",
