@@ -38,6 +38,14 @@ def test_replacing_a_table_leaves_its_neighbours_alone(spark, folder):
     assert (column(folder.read("table"), "id"), column(folder.read("other"), "id")) == ([0, 1, 2], [0, 1])
 
 
+def test_a_folder_that_someone_else_made_is_not_replaced(spark, folder):
+    spark.range(2).write.parquet(folder.path("theirs"))
+    folder.append("theirs", spark.range(2, 3))
+    with pytest.raises(SettingsError, match="will not be replaced"):
+        folder.replace("theirs", spark.range(9))
+    assert column(folder.read("theirs"), "id") == [0, 1, 2]
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/etc", "*"])
 def test_a_table_name_cannot_reach_the_root_or_beyond(spark, folder, name):
     with pytest.raises(SettingsError):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions.expressions import double, named, with_columns
 from tripmill.operators.joins import join_lookup
-from tripmill.session import task_rows
+from tripmill.session import shuffle_tasks, task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
 _SETTLED = "source bigint, out_weight bigint, visits double, change double"
@@ -59,7 +59,7 @@ def shortest_paths(links: Stored) -> DataFrame:
             nodes.selectExpr("node", "explode(array(true, false))", "node", "0d")
         )
     )
-    tasks = links.frame.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_tasks(links.frame.sparkSession)
     best = named(weight="min(weight + step)", before="min(if(node = target, weight, NULL))")
     paths = links.frame.selectExpr("source", "target AS node", "weight", "true AS improved")
     improved = links.row_count

@@ -1,6 +1,5 @@
 """One run of ingest, clean, transform and load, which can be resumed after a stop."""
 
-import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -143,7 +142,7 @@ class Job:
         return Star(dimensions, self.target.read(FACT_TABLE))
 
     def _start(self) -> dict:
-        fingerprint = hashlib.sha256(repr(self.settings).encode()).hexdigest()
+        fingerprint = self.settings.fingerprint()
         progress = self.folder.read_note("progress") or {"settings": fingerprint, "runs": 0, "finished": {}}
         if progress["settings"] != fingerprint:
             raise SettingsError(f"{self.run_id} was started with other settings and cannot be resumed")

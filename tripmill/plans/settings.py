@@ -1,6 +1,7 @@
 """One set of settings for a whole run, the ready-made variants, and their TOML form."""
 
 import dataclasses
+import hashlib
 import os
 import tomllib
 from collections.abc import Mapping, Sequence
@@ -46,6 +47,11 @@ class JobSettings:
         for stage in self.stored_stages:
             require_choice("stored_stages", stage, ("raw", "clean"))
 
+    def fingerprint(self) -> str:
+        """Differs for settings under which a run would store something else, or somewhere else."""
+        address = self.target.url if isinstance(self.target, DatabaseSettings) else self.target
+        return hashlib.sha256(repr((self, address)).encode()).hexdigest()
+
 
 _ONE_PASS = {"stored_stages": (), "described_features": DERIVED_MEASURES}
 

@@ -34,6 +34,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The tasks for a shuffle whose size must be fixed beforehand: as configured, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

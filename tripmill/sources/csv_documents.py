@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions import csv_text
 from tripmill.functions.expressions import array, literal, quoted, with_columns, with_columns_once
+from tripmill.session import shuffle_tasks
 
 IS_OVER_LONG = "field_count > header_fields"
 
@@ -90,7 +91,7 @@ def _explode(
     return (
         with_columns(documents, {**layout, "pieces": pieces})
         .selectExpr(*kept, f"posexplode({chunks}) AS (chunk_no, chunk)")
-        .repartition(key, "chunk_no")
+        .repartition(shuffle_tasks(documents.sparkSession), key, "chunk_no")
         .selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, text)")
         .selectExpr(*kept, "chunk_no", f"{piece_no} AS piece_no", f"{csv_text.without_return('text')} AS text")
     )

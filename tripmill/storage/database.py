@@ -64,7 +64,7 @@ class Database:
         raise LoadMismatchError(f"{name} holds {found} rows, but {expected} were written")
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows."""
+        """The table's rows, over one connection. Large facts are better queried in the database."""
         return self._reader().option("dbtable", name).load()
 
     def count(self, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,7 @@ class TableFolder:
     """Named tables and small JSON notes below one root.
 
     A write touches only the subfolder of the table it names, never the root or anything else in it.
+    Tables are marked as they are created, and a subfolder that someone else made is never replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -136,11 +137,20 @@ class TableFolder:
     def _write(
         self, name: str, rows: DataFrame, mode: str, partition_by: str | None, **options: str
     ) -> int:
+        self._claim(name, replacing=mode == "overwrite")
         observed, observation = observe(rows, row_count="count(*)")
-        writer: DataFrameWriter = observed.write.options(**FORMAT_OPTIONS[self.file_format], **options)
+        writer = observed.write.options(**FORMAT_OPTIONS[self.file_format], **options)
         writer.save(self.path(name), self.file_format, mode, partition_by)
         return observation.get["row_count"]
 
+    def _claim(self, name: str, replacing: bool) -> None:
+        table = name.split("/")[0]
+        files, mark = self._locate(f"_created/{table}")
+        if not self.exists(table):
+            files.mkdirs(mark)
+        elif replacing and self.exists(name) and not files.exists(mark):
+            raise SettingsError(f"{self.path(name)} was not created by tripmill, so it will not be replaced")
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         """Hadoop's file system and path for a name; PySpark has no API of its own for these."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.functions.expressions import quoted
+from tripmill.session import shuffle_tasks
 from tripmill.sources.tables import SCHEMAS, spread
 from tripmill.storage.folder import TableFolder
 
@@ -38,7 +39,7 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="1 minute"``."""
         spark = self.folder.spark
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = {"spark.sql.shuffle.partitions": str(shuffle_tasks(spark))}
         writer = self.writer.option("checkpointLocation", self.folder.path(f"_checkpoints/{self.name}"))
         with _unless_configured(spark, {**defaults, **_STATE_ON_DISK} if self.large_state else defaults):
             return writer.trigger(**trigger).start()
