@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.odd_tables import write_odd_tables
 from tripmill.session import BROADCAST_ROWS, TASK_ROWS, build_session
@@ -12,6 +13,10 @@ from tripmill.storage.folder import TableFolder
 from tripmill.storage.report import Report
 from tripmill.storage.workspace import CHECKPOINT_DIR
 
+# Every generated example runs Spark jobs, so none is held to a time limit.
+settings.register_profile("spark", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -54,8 +59,8 @@ def configure(spark):
     """Changes session settings until the end of the test."""
     with contextlib.ExitStack() as restore:
 
-        def change(settings):
-            for key, value in settings.items():
+        def change(changes):
+            for key, value in changes.items():
                 before = spark.conf.get(key, None)
                 if before is None:
                     restore.callback(spark.conf.unset, key)

@@ -32,7 +32,7 @@ def files(spark, *bodies):
     return frame(spark, "export_files", [(number, f"{number}.csv", body) for number, body in enumerate(bodies, 1)])
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(documents=st.lists(st.tuples(tables, dialects), min_size=5, max_size=15))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, documents):
     bodies = []

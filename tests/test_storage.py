@@ -67,6 +67,12 @@ def test_a_database_table_is_recreated_and_keeps_nulls(spark):
     assert (stored.row_count, tuples(stored.frame)) == (3, rows)
 
 
+def test_a_database_table_is_read_over_several_connections(spark):
+    database = Database(spark, DatabaseSettings(embedded_url(spark, "replacing"), connections=4))
+    stored = database.replace("numbers", spark.range(-1, 100).selectExpr("nullif(id, -1) AS id")).frame
+    assert stored.rdd.getNumPartitions() == 4 and column(stored, "id") == [None, *range(100)]
+
+
 def test_a_database_table_with_doubled_rows_is_written_anew(spark, monkeypatch):
     url = embedded_url(spark, "replacing")
     database, rows = Database(spark, DatabaseSettings(url)), spark.range(4)

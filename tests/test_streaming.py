@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -118,6 +119,20 @@ def test_a_late_trip_joins_two_spells(spark, tmp_path, folder):
     assert tuples(job.catch_up())[0] == (1, MONDAY, MONDAY + 20 * minute, 3, 60)
 
 
+def test_a_stop_in_the_middle_of_a_swap_loses_no_unchanged_hour(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "trips"), StoppingFolder(spark, tmp_path / "out")
+    job = monitors.hourly_demand(inbox.stream, folder)
+    inbox.land([trip(1), trip(2, pulocationid=2)])
+    job.catch_up()
+    inbox.land([trip(3)])
+    folder.stop_after = "hourly_demand"
+    with pytest.raises(StreamingQueryException):
+        job.catch_up()
+    # Spark removes a partition before it moves the new one in. This is what a stop in between leaves.
+    shutil.rmtree(folder.path("hourly_demand/month=2019-01-01"))
+    assert tuples(job.catch_up(), "pulocationid", "trip_count") == [(1, 2), (2, 1)]
+
+
 def test_copies_that_differ_only_in_how_nothing_is_written_are_dropped(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, "trips")
     for tip, extra in ((None, 0.0), (math.nan, -0.0)):

@@ -64,13 +64,26 @@ class Database:
         raise LoadMismatchError(f"{name} holds {found} rows, but {expected} were written")
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, over one connection. Large facts are better queried in the database."""
-        return self._reader().option("dbtable", name).load()
+        """The table's rows, fetched over several connections by ranges of its first whole-number column."""
+        reader = self._reader().option("dbtable", name)
+        whole = reader.load()
+        column = next((column for column, data_type in whole.dtypes if data_type in ("int", "bigint")), None)
+        if column is None:
+            return whole
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.settings.url)
+        quoted = dialect.quoteIdentifier(column)
+        low, high = self._query(f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}").first()
+        if low == high:
+            return whole
+        ranges = min(self.settings.connections, high - low)
+        return reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=ranges).load()
 
     def count(self, name: str) -> DataFrame:
         """The table's ``row_count``, as counted by the database."""
-        counted = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load()
-        return counted.selectExpr("CAST(n AS BIGINT) AS row_count")
+        return self._query(f"SELECT COUNT(*) AS n FROM {name}").selectExpr("CAST(n AS BIGINT) AS row_count")
+
+    def _query(self, sql: str) -> DataFrame:
+        return self._reader().option("query", sql).load()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._connection())
