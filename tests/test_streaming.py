@@ -16,7 +16,7 @@ from tripmill.operators.keys import DIMENSIONS
 from tripmill.sources.tables import SCHEMAS, read_table, table_path
 from tripmill.storage.folder import TableFolder
 from tripmill.streaming import loads, matching, monitors, queries
-from tripmill.streaming.runtime import replay
+from tripmill.streaming.replay import replay
 
 RESOLVED_FACTS = f"SELECT * EXCLUDE (time_id, payment_id) FROM ({plain_sql('build_star')})"
 

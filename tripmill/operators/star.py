@@ -47,7 +47,7 @@ DEFAULT_LAYOUT = StarLayout()
 
 @dataclass(frozen=True)
 class Star:
-    """Both dimensions, with a bound on their sizes, and the facts."""
+    """Both dimensions, with a bound on their sizes, and the facts. Flat facts have no keys to resolve."""
 
     dimensions: Dimensions
     facts: DataFrame

@@ -142,14 +142,14 @@ def reload_replaces_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star to the database that the session names, and let the database count it."""
-    database = Database(spark, DatabaseSettings.from_session(spark))
+    database = Database(spark, DatabaseSettings.from_session(spark, "star"))
     load.replace_star(build_star(read_valid_trips(spark, data_dir)), database, Report.scratch(spark, "publish"))
     return load.loaded_row_counts(database)
 
 
 def write_jdbc_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a database table with the star's totals by pair of ids, and read it back."""
-    database = Database(spark, DatabaseSettings.from_session(spark))
+    database = Database(spark, DatabaseSettings.from_session(spark, "totals"))
     return database.replace("trip_totals", build_star(read_valid_trips(spark, data_dir)).summary()).frame
 
 

@@ -56,9 +56,13 @@ class JobSettings:
 _ONE_PASS = {"stored_stages": (), "described_features": DERIVED_MEASURES}
 
 VARIANTS: dict[str, dict[str, Any]] = {
+    # Every stage is stored, and the box applies if the source has coordinates.
     "standard": {},
+    # A page with an unreadable pickup is taken to be damaged, and is refused whole.
     "feed": {"cleaning": Cleaning(box="off", junk_pickup="refuse_batch")},
+    # For deliveries, whose faulty files are refused before cleaning. However few rows remain are loaded.
     "strict": {**_ONE_PASS, "min_rows": 0, "cleaning": Cleaning(box="off"), "layout": StarLayout(first_id=1)},
+    # Trusts one time form only, and checks the target afterwards.
     "verified": {
         **_ONE_PASS,
         "min_rows": 0,
@@ -66,6 +70,7 @@ VARIANTS: dict[str, dict[str, Any]] = {
         "layout": StarLayout(first_id=1, payment_ids="positional"),
         "verify": True,
     },
+    # For a source cut down to a few columns, with the pickup point alone and perhaps no payment type.
     "narrow": {
         **_ONE_PASS,
         "min_rows": 0,
@@ -74,6 +79,7 @@ VARIANTS: dict[str, dict[str, Any]] = {
         "described_features": (*DERIVED_MEASURES, "pickup_hour"),
         "verify": True,
     },
+    # For readers who want the hour and the payment type without a join.
     "flat": {
         **_ONE_PASS,
         "cleaning": Cleaning(box="pickup"),

@@ -27,17 +27,18 @@ class DatabaseSettings:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "DatabaseSettings":
+    def from_session(cls, spark: SparkSession, embedded_name: str) -> "DatabaseSettings":
         """Read ``spark.tripmill.database.url``, ``.user`` and ``.password``.
 
-        A local session without an address gets an embedded database that only this process sees.
+        A local session without an address gets the embedded database of that name, which only this
+        process sees.
         """
         url, user, password = (
             spark.conf.get(_SESSION_PREFIX + key, None) for key in ("url", "user", "password")
         )
         if url is None and not is_local(spark):
             raise SettingsError(f"set {_SESSION_PREFIX}url to a database that all executors can reach")
-        return cls(url or embedded_url(spark), user, password)
+        return cls(url or embedded_url(spark, embedded_name), user, password)
 
 
 class Database:
@@ -94,10 +95,17 @@ class Database:
         return {**settings.options, **{key: value for key, value in given.items() if value}}
 
 
-def embedded_url(spark: SparkSession, name: str = "warehouse") -> str:
+def embedded_url(spark: SparkSession, name: str) -> str:
     """The address of an in-process Derby database, for trials on one machine. It opens no port."""
     home = _embedded_home().name
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    properties = {
+        "derby.stream.error.file": f"{home}/derby.log",
+        # Writers take turns at the table. Otherwise each would hold a lock in memory for every row.
+        "derby.storage.rowLocking": "false",
+        "derby.locks.waitTimeout": "3600",
+    }
+    for key, value in properties.items():
+        spark._jvm.System.getProperties().putIfAbsent(key, value)
     return f"jdbc:derby:{home}/{name};create=true"
 
 

@@ -6,7 +6,8 @@ from tripmill.schema import TRIP_FIELDS
 from tripmill.sources.tables import read_table
 from tripmill.storage.folder import TableFolder
 from tripmill.streaming import loads, matching, monitors
-from tripmill.streaming.runtime import replay, stream_table
+from tripmill.streaming.replay import replay
+from tripmill.streaming.runtime import stream_table
 
 
 def stream_files_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:

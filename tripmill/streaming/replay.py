@@ -1,0 +1,48 @@
+"""Run stored history through a streaming job, to fill its tables or to rehearse a restart."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.functions.expressions import quoted
+from tripmill.sources.tables import spread
+from tripmill.storage.folder import TableFolder
+from tripmill.streaming.runtime import StreamJob
+
+
+def replay(
+    table: DataFrame,
+    order: str,
+    build: Callable[[DataFrame, TableFolder], StreamJob],
+    folder: TableFolder,
+    batches_per_run: Sequence[int] = (2, 1),
+) -> DataFrame:
+    """Play a whole table through a streaming job, as deliveries that land in ``order``.
+
+    The job is stopped after each run and built anew for the next, from its checkpoint alone.
+    """
+    count = sum(batches_per_run)
+    folder.replace("pending", _in_deliveries(table, order, count), partition_by="delivery")
+    numbers = iter(range(count))
+    for batches in batches_per_run:
+        files = max(_land(folder, next(numbers)) for _ in range(batches))
+        reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files, 1))
+        result = build(reader.parquet(f"{folder.path('inbox')}/*"), folder).catch_up()
+    return result
+
+
+def _in_deliveries(table: DataFrame, order: str, count: int) -> DataFrame:
+    """Add ``delivery``, which cuts the table into ``count`` about equal ranges of ``order``."""
+    starts = table.select(F.percentile_approx(order, [part / count for part in range(count)], 100)).scalar()
+    delivery = f"array_size(filter(starts, (start, part) -> part > 0 AND start < {quoted(order)}))"
+    return spread(table, order).withColumn("starts", starts).selectExpr("* EXCEPT (starts)", f"{delivery} AS delivery")
+
+
+def _land(folder: TableFolder, number: int) -> int:
+    """Move a delivery into the inbox in one step, and return its number of files."""
+    pending, landed = f"pending/delivery={number}", f"inbox/{number}"
+    if not folder.exists(pending):
+        return 0
+    folder.move(pending, landed)
+    return len(folder.spark.read.format("binaryFile").load(folder.path(landed)).inputFiles())
