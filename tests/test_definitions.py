@@ -36,11 +36,11 @@ def comparisons(spark, tables, data_root, odd_dir, tmp_path_factory):
     def compare(name):
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql(name))
 
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
     started = {}
 
     def outcome(name):
-        for upcoming in EXACT[EXACT.index(name) :][:10]:
+        for upcoming in EXACT[EXACT.index(name) :][:24]:
             if upcoming not in started:
                 started[upcoming] = pool.submit(compare, upcoming)
         return started[name].result()

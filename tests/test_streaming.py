@@ -140,6 +140,18 @@ def test_copies_that_differ_only_in_how_nothing_is_written_are_dropped(spark, tm
         assert tuples(matching.drop_repeats(inbox.stream, folder).catch_up(), "tip_amount", "extra") == [(None, 0)]
 
 
+def test_a_running_stream_publishes_its_counts_after_each_batch(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path, "trips")
+    inbox.land([trip(1), trip(2, fare_amount=None)])
+    job = monitors.outcome_counts(inbox.stream, folder)
+    running = job.start()
+    try:
+        running.processAllAvailable()
+        assert running.isActive and tuples(job.read(), "outcome", "trip_count") == [("fare", 1), ("kept", 1)]
+    finally:
+        running.stop()
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tmp_path, folder):
     before = spark.conf.getAll
     assert matching.drop_repeats(Inbox(spark, tmp_path, "trips").stream, folder).catch_up().isEmpty()

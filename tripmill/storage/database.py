@@ -27,7 +27,7 @@ class DatabaseSettings:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_session(cls, spark: SparkSession, embedded_name: str) -> "DatabaseSettings":
+    def from_session(cls, spark: SparkSession, embedded_name: str = "star") -> "DatabaseSettings":
         """Read ``spark.tripmill.database.url``, ``.user`` and ``.password``.
 
         A local session without an address gets the embedded database of that name, which only this

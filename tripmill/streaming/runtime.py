@@ -35,12 +35,12 @@ class StreamJob:
     large_state: bool = False
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start the stream with a trigger, such as ``processingTime="1 minute"``."""
+        """Start the stream with a trigger, such as ``processingTime="1 minute"``; by default, without pauses."""
         spark = self.folder.spark
         defaults = {"spark.sql.shuffle.partitions": str(shuffle_tasks(spark))}
         writer = self.writer.option("checkpointLocation", self.folder.path(f"_checkpoints/{self.name}"))
         with _unless_configured(spark, {**defaults, **_STATE_ON_DISK} if self.large_state else defaults):
-            return writer.trigger(**trigger).start()
+            return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def catch_up(self) -> DataFrame:
         """Work through all that has arrived, stop, and give the stored result."""
