@@ -42,6 +42,11 @@ def all_of(conditions: Iterable[str]) -> str:
     return " AND ".join(f"({condition})" for condition in conditions) or "true"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column for each keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

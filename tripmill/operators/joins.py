@@ -1,5 +1,6 @@
 """Joins against a lookup table that stay safe when the table is large or one key is hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import require_choice
 from tripmill.functions.expressions import all_of, quoted
-from tripmill.session import broadcast_rows
+from tripmill.session import broadcast_rows, task_rows
 from tripmill.storage.workspace import Stored
 
-_SALTS = 16
+# A key that is not among this many most frequent ones holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_TASK = 1000
 
 
 def fits_broadcast(lookup: Stored) -> bool:
@@ -18,18 +21,29 @@ def fits_broadcast(lookup: Stored) -> bool:
     return lookup.row_count <= broadcast_rows(lookup.frame.sparkSession)
 
 
-def join_lookup(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner", may_be_hot: bool = True
+) -> DataFrame:
     """Join ``rows`` with ``lookup`` on ``keys``; null matches null.
 
     A lookup whose counted size allows it is broadcast, and ``rows`` stay where they are. A larger
-    one is joined by a salted shuffle, which deals the rows of each key out to several partitions;
-    adaptive execution splits those that are still too large.
+    one is joined by a shuffle. Keys that are measured to hold more rows than one task should get are
+    salted, and only their lookup rows are copied. Measuring reads the keys once more, which
+    ``may_be_hot=False`` spares for keys that are known to be spread evenly.
     """
     require_choice("how", how, ("inner", "left", "semi", "anti"))
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup.frame), keys, how)
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {_SALTS}) AS _salt")
-    copies = lookup.frame.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    # As text, a key hashes alike whatever width of integer each side holds it in.
+    key_hash = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+    hot = _tasks_of_hot_keys(rows, key_hash) if may_be_hot and not rows.isStreaming else {}
+    if not hot:
+        return join_null_safe(rows, lookup.frame.hint("merge"), keys, how)
+    listed, tasks = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}" for key, n in hot.items())
+    salts = f"if({key_hash} IN ({listed}), map({tasks})[{key_hash}], 1)"
+    hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({hashable}, spark_partition_id()), {salts})) AS _salt")
+    copies = lookup.frame.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -40,3 +54,12 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def _tasks_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """By its hash, the tasks that each key needs if one is not enough, estimated from a sample."""
+    per_task = task_rows(rows.sparkSession)
+    sampled = min(per_task, _SAMPLED_ROWS_PER_TASK)
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(sampled / per_task, seed=0).groupBy("key").count()
+    hottest = counts.where(f"count > {sampled}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return {key: math.ceil(count / sampled) for key, count in hottest}

@@ -52,6 +52,11 @@ class TableFolder:
             raise SettingsError(f"{name!r} does not name a table inside {self.root}")
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path with its file system spelled out, for readers and writers other than Spark's."""
+        files, path = self._locate(name)
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether anything was written under the name, finished or not."""
         files, path = self._locate(name)
@@ -112,15 +117,19 @@ class TableFolder:
         if files.exists(new_path) or not files.rename(path, new_path):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
-    def write_note(self, name: str, content: dict[str, Any]) -> None:
-        """Store a small JSON document beside the tables."""
-        files, path = self._locate(f"{name}.json")
+    def write_file(self, name: str, content: bytes) -> None:
+        """Store a small file beside the tables."""
+        files, path = self._locate(name)
         stream = files.create(path)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, content: dict[str, Any]) -> None:
+        """Store a small JSON document beside the tables."""
+        self.write_file(f"{name}.json", json.dumps(content, indent=2, default=str).encode())
+
     def read_note(self, name: str) -> dict[str, Any] | None:
         """The stored document, or ``None`` if there is none or its write was cut off."""
         files, path = self._locate(f"{name}.json")
