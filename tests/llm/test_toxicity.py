@@ -30,18 +30,18 @@ def model(spark, with_clashing_columns):
 
 def test_ngrams_are_of_characters_and_stay_inside_their_text():
     ngrams = NGrams(sizes=(2, 3))
-    text_nos, buckets = ngrams.present(pa.array(["Éa", "", "éA", "aaaa"]))
-    assert np.bincount(text_nos).tolist() == [5, 1, 5, 6]
+    text_nos, buckets, counts = ngrams.count(pa.array(["Éa", "", "éA", "aaaa"]))
+    assert np.bincount(text_nos).tolist() == [5, 1, 5, 6] and np.bincount(text_nos, counts).tolist() == [5, 1, 5, 9]
     assert buckets[text_nos == 0].tolist() == buckets[text_nos == 2].tolist()
 
 
 def test_the_fit_ends_where_the_gradient_vanishes():
     draw = np.random.default_rng(1)
-    present, scales = draw.random((300, 8)) < 0.3, draw.normal(0, 2, 8)
-    labels = (draw.random(300) < sigmoid(present @ scales)).astype(int)
-    weights, intercept = fit_logistic(*np.nonzero(present), scales, labels, penalty=1.0)
-    errors = sigmoid(present * scales @ weights + intercept) - labels
-    assert errors @ (present * scales) + weights == pytest.approx(0, abs=0.05)
+    table = (draw.random((300, 8)) < 0.3) * draw.normal(0, 2, (300, 8))
+    labels = (draw.random(300) < sigmoid(table.sum(axis=1))).astype(int)
+    weights, intercept = fit_logistic(*table.nonzero(), table[table != 0], labels, width=8, penalty=1.0)
+    errors = sigmoid(table @ weights + intercept) - labels
+    assert errors @ table + weights == pytest.approx(0, abs=0.05)
 
 
 def test_features_are_scaled_by_ratios_counted_in_all_labelled_documents(model):

@@ -15,18 +15,18 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, float]:
     """The weights and the intercept with the least log loss plus ``penalty / 2`` times their squares.
 
-    Example ``rows[i]`` has feature ``columns[i]``, whose value is that feature's entry in ``scales``.
+    Example ``rows[i]`` has ``values[i]`` for feature ``columns[i]``, which is one of ``width``.
     """
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return weights[-1] + np.bincount(rows, (weights[:-1] * scales)[columns], len(labels))
+        return weights[-1] + np.bincount(rows, weights[columns] * values, len(labels))
 
     def by_feature(amounts: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, amounts[rows], len(scales)) * scales, amounts.sum())
+        return np.append(np.bincount(columns, amounts[rows] * values, width), amounts.sum())
 
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, (1 - 2 * labels) * margins(weights)).sum() + penalty / 2 * weights @ weights
@@ -36,7 +36,7 @@ def fit_logistic(
         gradient = by_feature(chances - labels) + penalty * weights
         return _solve(lambda way: by_feature(chances * (1 - chances) * margins(way)) + penalty * way, -gradient)
 
-    weights = np.zeros(len(scales) + 1)
+    weights = np.zeros(width + 1)
     before = loss(weights)
     for _ in range(_NEWTON_STEPS):
         step = newton_step(weights)

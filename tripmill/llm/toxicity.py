@@ -1,7 +1,7 @@
 """Score toxicity with a linear classifier over character n-grams.
 
-Each n-gram's presence is scaled by its naive Bayes log-count ratio before a logistic regression is
-fitted (Wang and Manning, "Baselines and bigrams", 2012). The ratios let rare but telling n-grams take
+Each n-gram's dampened count is scaled by its naive Bayes log-count ratio before a logistic regression
+is fitted (Wang and Manning, "Baselines and bigrams", 2012). The ratios let rare but telling n-grams take
 large weights, and n-grams inside words also catch inflections and words glued to symbols.
 """
 
@@ -35,8 +35,8 @@ class NGrams:
     sizes: Sequence[int] = (3, 4, 5, 6)
     hash_bits: int = 22
 
-    def present(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number with each bucket that it has, once and in order; ``wanted`` flags the buckets to find."""
+    def count(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number, each of its buckets and how often it has it; ``wanted`` flags the buckets to count."""
         padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
         codes = np.frombuffer("".join(padded.to_pylist()).replace("\n", " ").encode("utf-32-le"), "<u4")
         ends = np.cumsum(pc.utf8_length(padded).to_numpy())
@@ -50,24 +50,28 @@ class NGrams:
                 starts = starts[starts + size <= ends[text_nos[starts]]]
                 found_in.append(text_nos[starts])
                 found.append(buckets[starts])
-        return count_pairs(np.concatenate(found_in), np.concatenate(found))[:2]
+        return count_pairs(np.concatenate(found_in), np.concatenate(found))
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is learnt.
 
-    N-grams are counted in all labelled documents. The features are the ``max_features`` that depend
-    most on the label, by a G-test of at least ``min_evidence``. Their weights are fitted on at most
-    ``max_fit_documents``, drawn by hash, with an L2 ``penalty``.
+    N-grams are counted in all labelled documents. Of those with a log-count ratio of ``min_ratio`` or
+    more, the features are the ``max_features`` with the strongest G-test, of at least ``min_evidence``.
+    So only signs of toxicity count, and harmless padding cannot outweigh them. The weights are fitted
+    with an L2 ``penalty`` on a sample of distinct texts, drawn by hash: at most ``max_fit_documents``,
+    and fewer if they would hold much more than ``max_fit_values`` feature values.
     """
 
     ngrams: NGrams = NGrams()
     smoothing: float = 1.0
+    min_ratio: float = 1.0
     min_evidence: float = 15.0
-    max_features: int = 2048
+    max_features: int = 4096
     max_fit_documents: int = 30_000
-    penalty: float = 1.0
+    max_fit_values: int = 3_000_000
+    penalty: float = 10.0
 
 
 DEFAULT_TRAINING = Training()
@@ -90,14 +94,15 @@ class ToxicityModel:
         """
         return map_texts(documents, self._scores, "score double", keep, _BATCH_BYTES)
 
-    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number with the number of each feature that it has."""
-        text_nos, buckets = self.ngrams.present(texts, self._wanted)
-        return text_nos, np.searchsorted(self.buckets, buckets)
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number, the number of each feature that it has, and that feature's scaled value."""
+        text_nos, buckets, counts = self.ngrams.count(texts, self._wanted)
+        feature_nos = np.searchsorted(self.buckets, buckets)
+        return text_nos, feature_nos, np.log2(1 + counts) * self.ratios[feature_nos]
 
     def _scores(self, texts: pa.Array) -> list[np.ndarray]:
-        text_nos, feature_nos = self.features(texts)
-        return [sigmoid(self.intercept + np.bincount(text_nos, (self.weights * self.ratios)[feature_nos], len(texts)))]
+        text_nos, feature_nos, values = self.features(texts)
+        return [sigmoid(self.intercept + np.bincount(text_nos, self.weights[feature_nos] * values, len(texts)))]
 
     @functools.cached_property
     def _wanted(self) -> np.ndarray:
@@ -107,31 +112,37 @@ class ToxicityModel:
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = DEFAULT_TRAINING) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Labels with a null id or value are ignored, and an id with both labels is toxic. Each of repeated
-    documents counts. With one class only, all texts score towards it; with no labels, all score 0.5.
+    Labels with a null id or value are ignored, and an id with both labels is toxic. Repeated rows
+    all count towards the ratios. With one class only, all texts score towards it; with none, all score 0.5.
     """
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)").dropna()
     verdicts = checkpoint(given.groupBy("doc_id").agg(*named(toxic="max(toxic)")))
     examples = join_lookup(ids_and_texts(documents).dropna(), verdicts, ["doc_id"])
     buckets, ratios = _telling_ngrams(examples, training)
     naive = ToxicityModel(training.ngrams, buckets, ratios, np.ones(len(buckets)), 0.0)
-
-    def feature_lists(texts: pa.Array) -> list[pa.Array]:
-        text_nos, feature_nos = naive.features(texts)
-        return [lists_by_text(text_nos, pa.array(feature_nos, pa.int32()), len(texts))]
-
-    drawn = examples.selectExpr("*", "xxhash64(doc_id) AS draw")
-    if verdicts.row_count > training.max_fit_documents:
-        share = training.max_fit_documents / verdicts.row_count
-        drawn = drawn.where(f"draw < {double(2**64 * (share - 0.5))}")
-    featured = map_texts(drawn, feature_lists, "features array<int>", ["draw", "toxic"], _BATCH_BYTES)
-    sample = featured.orderBy("draw", "features").limit(training.max_fit_documents).toArrow()
-    features = sample["features"].combine_chunks()
-    rows, columns = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
-    weights, intercept = fit_logistic(rows, columns, ratios, sample["toxic"].to_numpy(), training.penalty)
+    sample = _fit_sample(examples, verdicts.row_count, naive, training)
+    features, values = (sample[name].combine_chunks() for name in ("features", "values"))
+    cells = (part.to_numpy() for part in (pc.list_parent_indices(features), features.flatten(), values.flatten()))
+    weights, intercept = fit_logistic(*cells, sample["toxic"].to_numpy(), len(buckets), training.penalty)
     return ToxicityModel(training.ngrams, buckets, ratios, weights, intercept)
 
 
+def _fit_sample(examples: DataFrame, label_count: int, model: ToxicityModel, training: Training) -> pa.Table:
+    """The ``toxic`` label, ``features`` and ``values`` of a bounded sample of distinct examples."""
+
+    def sparse_rows(texts: pa.Array) -> list[pa.Array]:
+        text_nos, *cells = model.features(texts)
+        return [lists_by_text(text_nos, pa.array(cell), len(texts)) for cell in cells]
+
+    drawn = examples.selectExpr("*", "xxhash64(text, toxic) AS draw")
+    if label_count > training.max_fit_documents:
+        drawn = drawn.where(f"pmod(draw, {label_count}) < {training.max_fit_documents}")
+    rows = map_texts(drawn, sparse_rows, "features array<int>, values array<float>", ["draw", "toxic"], _BATCH_BYTES)
+    distinct = checkpoint(rows.dropDuplicates(["draw"]), values="greatest(sum(array_size(features)), 1)")
+    affordable = distinct.row_count * training.max_fit_values // distinct.figures["values"]
+    return distinct.frame.orderBy("draw").limit(min(training.max_fit_documents, affordable)).toArrow()
+
+
 def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The sorted buckets that depend most on the label, and their log-count ratios."""
     partial = map_batches(
@@ -141,7 +152,7 @@ def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray
         partial.groupBy("bucket").agg(*named(clean="sum(clean)", toxic="sum(toxic)")),
         **{label: f"coalesce(max(if(bucket = {_EVERY_TEXT}, {label}, 0)), 0)" for label in ("clean", "toxic")},
     )
-    clean, toxic, smoothing = (double(n) for n in (*map(counts.figures.get, ("clean", "toxic")), training.smoothing))
+    clean, toxic, smoothing = map(double, (counts.figures["clean"], counts.figures["toxic"], training.smoothing))
 
     def information(*cells: str) -> str:
         return "(" + " + ".join(f"coalesce(({cell}) * ln({cell}), 0)" for cell in cells) + ")"
@@ -155,7 +166,7 @@ def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray
     chosen = (
         counts.frame.where(f"bucket <> {_EVERY_TEXT}")
         .selectExpr("bucket", f"2 * ({cells} - {margins}) AS evidence", f"ln({toxic_share} / {clean_share}) AS ratio")
-        .where(f"evidence >= {double(training.min_evidence)}")
+        .where(f"evidence >= {double(training.min_evidence)} AND ratio >= {double(training.min_ratio)}")
         .orderBy(F.desc("evidence"), "bucket")
         .limit(training.max_features)
         .toArrow()
@@ -169,7 +180,7 @@ def _count_documents(ngrams: NGrams, batches: Iterator[pa.RecordBatch]) -> Itera
     counts = np.zeros((2, 1 + (1 << ngrams.hash_bits)), np.int32)
     for batch in bounded(batches, _BATCH_BYTES):
         labels = batch["toxic"].to_numpy()
-        text_nos, buckets = ngrams.present(batch["text"])
+        text_nos, buckets, _ = ngrams.count(batch["text"])
         for label in (0, 1):
             counts[label, 0] += np.count_nonzero(labels == label)
             np.add.at(counts[label, 1:], buckets[labels[text_nos] == label], np.int32(1))
