@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import frame, tuples
 from tripmill.errors import DownloadError, SettingsError
-from tripmill.sources import feed
+from tripmill.sources import feed, queries
 from tripmill.sources.feed import Feed, RetryPolicy
 
 HISTORIES = {1: [200, 200], 2: [None, None, 200], 3: [None, None, None, 200], 4: [503, 200], 5: [404] * 5}
@@ -33,7 +33,7 @@ def scripted_request():
     ],
 )
 def test_live_and_recorded_feeds_make_the_same_requests(spark, policy, requests):
-    live = feed.fetch_answers(spark, Feed("feed://{page}", policy, rows=5, page_size=1), scripted_request())
+    live = feed.fetch_answers(spark, Feed("feed://{page}", policy), range(1, 6), scripted_request())
     assert tuples(live.groupBy("page_no").count()) == list(enumerate(requests, 1))
     seen = ("page_no", "attempt", "http_status")
     assert tuples(feed.requests_made(recorded(spark), [policy]), *seen) == tuples(live, *seen)
@@ -43,6 +43,7 @@ def test_only_answers_that_the_client_sees_give_rows(spark, report, any_size):
     pages = feed.downloaded_pages(recorded(spark), RetryPolicy(), report)
     assert tuples(feed.page_rows(pages, ["fare_amount"])) == [(1, 2, "1.1"), (2, 2, "2.3")]
     assert tuples(report.folder.read("failed_pages")) == [(3, 3, None), (4, 1, 503), (5, 1, 404)]
+    assert tuples(report.folder.read("failed_attempts").where("page_no = 2")) == [(2, 1, None), (2, 2, None)]
 
 
 def test_every_failed_attempt_is_reported(spark, report):
@@ -57,20 +58,56 @@ def test_pages_are_fetched_by_url_up_to_the_row_cap(spark, report, tmp_path):
     live = Feed(tmp_path.as_uri() + "/{offset}-{limit}.csv", rows=5, page_size=2)
     rows = feed.read_paged_feed(spark, live, report, ["fare_amount"])
     assert tuples(rows) == [(1, 3, " 7 "), (1, 5, None), (3, 2, "8,5")]
-    assert tuples(report.folder.read("failed_pages")) == [(2, 3, None)]
+    assert tuples(report.folder.read("failed_pages")) == [(2, 1, 404)]
+    assert report.sections["download"] == {"pages": 3, "row_cap": 5, "stopped_by_cap": True}
 
 
-def test_an_address_without_paging_is_fetched_once(spark):
-    whole = Feed("https://example.org/trips.csv?$limit={limit}")
-    answers = feed.fetch_answers(spark, whole, lambda url: (200, url))
+def test_by_default_a_feed_is_read_to_its_end(spark, report, tmp_path):
+    for page in range(1, 9):
+        (tmp_path / f"{page}.csv").write_text("fare_amount" + "\n7" * 1000)
+    assert feed.read_paged_feed(spark, Feed(tmp_path.as_uri() + "/{page}.csv"), report).count() == 8000
+    assert report.sections["download"] == {"pages": 8, "row_cap": None, "stopped_by_cap": False}
+    assert report.sections["failed_pages"]["count"] == 0
+
+
+def test_failed_and_empty_pages_do_not_end_a_feed(spark, report):
+    def request(url):
+        page = int(url.removeprefix("feed://"))
+        return (503, "busy") if page in (3, 4, 5, 6, 20) else (200, "n\r\n" if page in (17, 18) or page > 20 else "n\n1")
+
+    answers = feed.read_answers(spark, Feed("feed://{page}", lookahead=3, connections=2), report, request)
+    assert tuples(answers, "page_no") == [(page,) for page in range(1, 21)]
+
+
+def test_a_service_that_is_down_is_not_taken_for_a_feed_that_has_ended(spark, report):
+    silent = Feed("feed://{page}", lookahead=2, max_barren_pages=4, connections=2)
+    with pytest.raises(DownloadError, match="has not ended"):
+        feed.read_answers(spark, silent, report, lambda url: (None, None))
+
+
+def test_an_address_without_paging_is_fetched_once(spark, report):
+    whole = Feed("https://example.org/trips.csv?$limit={limit}", rows=5000)
+    answers = feed.read_answers(spark, whole, report, lambda url: (200, url))
     assert whole.is_live and tuples(answers) == [(1, 1, 200, "https://example.org/trips.csv?$limit=5000")]
 
 
 def test_a_failed_page_can_stop_the_job(spark, report, tmp_path):
+    (tmp_path / "6.csv").write_text("fare_amount\n7")
     with pytest.raises(DownloadError, match="5 of the feed's pages"):
         feed.read_paged_feed(spark, Feed(tmp_path.as_uri() + "/{page}.csv", on_failed_page="fail"), report)
 
 
+def test_policies_are_compared_on_the_sessions_feed_and_fetched_under_the_widest(spark, tmp_path, configure):
+    for page in (1, 3):
+        (tmp_path / f"{page}.csv").write_text("n\n1")
+    settings = {"address": tmp_path.as_uri() + "/{page}.csv", "policies": "connection_4,any_2", "timeoutSeconds": 7}
+    configure({f"spark.tripmill.feed.{name}": value for name, value in settings.items()})
+    source, _ = feed.feed_from_session(spark, "unused", "any_1")
+    assert (source.retry, source.timeout_seconds) == (RetryPolicy("any", 4), 7)
+    outcomes = queries.fetch_feed_pages(spark, "unused").where("NOT succeeded")
+    assert tuples(outcomes, "page_no", "policy", "requests") == [(2, "any_2", 2), (2, "connection_4", 1)]
+
+
 @pytest.mark.parametrize("failed_pages", [0, 5], ids=["in the first pages", "beyond them"])
 def test_the_first_rows_are_found_wherever_they_lie(spark, failed_pages):
     answers = [(n, 1, 404 if n < failed_pages else 200, "fare_amount" + "\n7" * 10) for n in range(20)]

@@ -5,6 +5,7 @@ such a table by the executors, and a recorded table can stand in for it.
 """
 
 import http.client
+import logging
 import math
 import urllib.error
 import urllib.request
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.errors import DownloadError, SettingsError, require_choice
@@ -24,15 +26,19 @@ from tripmill.operators.rules import DEFAULT_LIMITS, Limits
 from tripmill.schema import PICKUP, REQUIRED_FIELDS, TRIP_FIELDS
 from tripmill.sources.csv_documents import IS_OVER_LONG, split_lines
 from tripmill.sources.tables import SCHEMAS, read_as
-from tripmill.storage.folder import TableFolder
 from tripmill.storage.report import Report
-from tripmill.storage.workspace import Stored, checkpoint
+from tripmill.storage.workspace import Stored, checkpoint, observe
 
 # Takes an address and returns the status and body of the answer, or (None, None) if there is none.
 Request = Callable[[str], tuple[int | None, str | None]]
 
 _FIRST_ERROR_STATUS = 400
+# The statuses by which services say that there is no such page: not found, gone, out of range.
+_NO_SUCH_PAGE = (404, 410, 416)
+_HAS_DATA_LINE = literal(r"\A\s*+[^\n]*+\s++\S")
 _FEW_ROWS_PER_ANSWER = 8
+_WAVE_PAGES_PER_CONNECTION = 128
+_SESSION_PREFIX = "spark.tripmill.feed."
 
 
 @dataclass(frozen=True)
@@ -52,28 +58,53 @@ class RetryPolicy:
         """A short label for reports, such as ``connection_3``."""
         return f"{self.retry_after}_{self.attempts}"
 
+    @classmethod
+    def named(cls, name: str) -> "RetryPolicy":
+        """The policy that has this ``name``."""
+        retry_after, _, attempts = name.strip().partition("_")
+        if not attempts.isdecimal():
+            raise SettingsError(f"a retry policy is named like any_3, not {name!r}")
+        return cls(retry_after, int(attempts))
+
+    @classmethod
+    def covering(cls, policies: Sequence["RetryPolicy"]) -> "RetryPolicy":
+        """The policy that makes every request that one of ``policies`` would."""
+        retries_errors = any(policy.retry_after == "any" for policy in policies)
+        return cls("any" if retries_errors else "connection", max(policy.attempts for policy in policies))
+
 
 @dataclass(frozen=True)
 class Feed:
     """Where the feed is and how it is asked.
 
     A live ``address`` is a URL with ``{page}`` (from 1) or ``{offset}`` (from 0), and optionally
-    ``{limit}``; the service must list rows in a stable order. Its first ``rows`` rows are fetched by
-    ``connections`` tasks. A web address with neither is a feed of one page. Any other address is the
-    path of a Parquet table of recorded answers. Pages that never arrive are reported, and with
-    ``on_failed_page="fail"`` they also stop the job.
+    ``{limit}``; the service must list rows in a stable order. A web address with neither is a feed of one
+    page. Any other address is the path of a Parquet table of recorded answers.
+
+    Pages are fetched by ``connections`` tasks until the feed ends, which is when ``lookahead`` pages in
+    a row do not exist or have no rows. For a trial, ``rows`` stops a live download early, and the report
+    says so. Pages that never arrive are reported, and with ``on_failed_page="fail"`` they also stop the
+    job. ``max_barren_pages`` in a row without rows, and without an end, always do: the service is down.
     """
 
     address: str
     retry: RetryPolicy = RetryPolicy()
     timeout_seconds: float = 60
-    rows: int = 5000
+    rows: int | None = None
     page_size: int = 1000
     connections: int = 8
     on_failed_page: str = "skip"
+    lookahead: int = 32
+    max_barren_pages: int = 256
 
     def __post_init__(self) -> None:
         require_choice("on_failed_page", self.on_failed_page, ("skip", "fail"))
+        if min(self.page_size, self.connections, self.lookahead, 1 if self.rows is None else self.rows) < 1:
+            raise SettingsError("rows, page_size, connections and lookahead must be at least 1")
+        if self.rows and not (self.is_paged or "{limit}" in self.address):
+            raise SettingsError("rows can only limit an address with {page}, {offset} or {limit}")
+        if not self.rows and not self.is_paged and "{limit}" in self.address:
+            raise SettingsError("an address with {limit} but no paging needs rows")
 
     @property
     def is_paged(self) -> bool:
@@ -86,18 +117,52 @@ class Feed:
         return self.is_paged or self.address.startswith(("http://", "https://"))
 
 
-def read_answers(spark: SparkSession, feed: Feed, folder: TableFolder) -> DataFrame:
-    """The feed's answers. Live ones are stored in ``folder``, so a lost executor fetches nothing anew."""
-    if feed.is_live:
-        return folder.replace("feed_answers", fetch_answers(spark, feed)).frame
-    return read_as(spark, feed.address, "feed_pages")
+def feed_from_session(spark: SparkSession, address: str, policies: str) -> tuple[Feed, list[RetryPolicy]]:
+    """A feed that is asked as often as any of some policies would, and those policies.
+
+    ``spark.tripmill.feed.address``, ``.policies`` (names joined by commas) and ``.timeoutSeconds`` take
+    the place of the arguments and the default timeout.
+    """
+
+    def setting(name: str, default: object) -> str:
+        return spark.conf.get(_SESSION_PREFIX + name, str(default))
+
+    chosen = [RetryPolicy.named(name) for name in setting("policies", policies).split(",")]
+    timeout = float(setting("timeoutSeconds", Feed.timeout_seconds))
+    return Feed(setting("address", address), RetryPolicy.covering(chosen), timeout), chosen
 
 
-def fetch_answers(spark: SparkSession, feed: Feed, request: Request | None = None) -> DataFrame:
-    """Request the pages of a live feed on the executors, and give one row for each attempt."""
+def read_answers(spark: SparkSession, feed: Feed, report: Report, request: Request | None = None) -> DataFrame:
+    """All the feed's answers.
+
+    A live feed is fetched in growing waves of pages. Each wave is stored in the report's folder, so a
+    lost executor fetches nothing anew, and tells while it is written whether the feed has ended.
+    """
+    if not feed.is_live:
+        return read_as(spark, feed.address, "feed_pages")
+    last_wanted = (math.ceil(feed.rows / feed.page_size) if feed.rows else math.inf) if feed.is_paged else 1
+    fetched, reached = 0, {"filled": 0, "failed": 0}
+    while fetched < last_wanted and fetched - max(reached.values()) < feed.lookahead:
+        if fetched - reached["filled"] >= max(feed.max_barren_pages, feed.lookahead):
+            raise DownloadError(f"the feed has sent no rows since page {reached['filled']}, and has not ended")
+        size = min(max(2 * feed.lookahead, 2 * fetched), _WAVE_PAGES_PER_CONNECTION * feed.connections)
+        pages = range(fetched + 1, min(fetched + size, last_wanted) + 1)
+        wave, observation = observe(fetch_answers(spark, feed, pages, request), **_last_pages(feed.retry))
+        (report.folder.append if fetched else report.folder.replace)("feed_answers", wave)
+        fetched, reached = pages[-1], {kind: page or reached[kind] for kind, page in observation.get.items()}
+    has_ended = fetched - max(reached.values()) >= feed.lookahead
+    last_page = max(1, *reached.values()) if has_ended else fetched
+    is_cut = bool(feed.rows) and not has_ended
+    figures = {"pages": last_page, "row_cap": feed.rows, "stopped_by_cap": is_cut}
+    report.add("download", figures, logging.WARNING if is_cut else logging.INFO)
+    return report.folder.read("feed_answers", SCHEMAS["feed_pages"]).where(f"page_no <= {last_page}")
+
+
+def fetch_answers(spark: SparkSession, feed: Feed, pages: range, request: Request | None = None) -> DataFrame:
+    """Request ``pages`` of a live feed on the executors, and give one row for each attempt."""
     request = request or _url_request(feed.timeout_seconds)
-    address, rows = feed.address, feed.rows
-    page_size = feed.page_size if feed.is_paged else rows
+    address, rows = feed.address, feed.rows or math.inf
+    page_size = feed.page_size if feed.is_paged else feed.rows or 0
     attempts, retry_errors = feed.retry.attempts, feed.retry.retry_after == "any"
     schema = pa.schema(
         {"page_no": pa.int64(), "attempt": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
@@ -113,9 +178,8 @@ def fetch_answers(spark: SparkSession, feed: Feed, request: Request | None = Non
                 if status is not None and (status < _FIRST_ERROR_STATUS or not retry_errors):
                     break
 
-    pages = math.ceil(rows / page_size)
-    tasks = max(1, min(pages, feed.connections))
-    return spark.range(1, pages + 1, 1, tasks).mapInArrow(fetch, SCHEMAS["feed_pages"])
+    tasks = max(1, min(len(pages), feed.connections))
+    return spark.range(pages.start, pages.stop, pages.step, tasks).mapInArrow(fetch, SCHEMAS["feed_pages"])
 
 
 def requests_made(answers: DataFrame, policies: Sequence[RetryPolicy]) -> DataFrame:
@@ -166,22 +230,27 @@ def compare_policies(answers: DataFrame, policies: Sequence[RetryPolicy], report
 
 
 def downloaded_pages(answers: DataFrame, policy: RetryPolicy, report: Report | None = None) -> DataFrame:
-    """The ``page_no`` and ``body`` of the pages that arrive under ``policy``; the rest are reported.
+    """The ``page_no`` and ``body`` of the pages that arrive under ``policy``.
+
+    The other pages are reported, and so is every failed attempt, even if a later one succeeds.
 
     The outcomes are worked out without the bodies. A successful answer counts unless the client had
     stopped before it, so the bodies meet only the list of pages that have such unseen answers.
     """
-    endings = requests_made(answers.drop("body"), [policy]).where("is_final")
+    stopped_early = "is_final AND has_later_answer"
     troubled = checkpoint(
-        endings.where("has_later_answer OR NOT succeeded"), stopped_early="count_if(has_later_answer)"
+        requests_made(answers.drop("body"), [policy]).where(f"NOT succeeded OR ({stopped_early})"),
+        stopped_early=f"count_if({stopped_early})",
     )
     if report:
         failed = troubled.frame.where("NOT succeeded")
-        report.itemize("failed_pages", failed.selectExpr("page_no", "request_no AS requests", "http_status"))
-    stops = troubled.frame.where("has_later_answer").selectExpr("page_no", "attempt AS final_attempt")
+        report.itemize("failed_attempts", failed.select("page_no", "request_no", "http_status"))
+        given_up = failed.where("is_final").selectExpr("page_no", "request_no AS requests", "http_status")
+        report.itemize("failed_pages", given_up)
+    stops = troubled.frame.where(stopped_early).selectExpr("page_no", "attempt AS final_attempt")
     successes = answers.where(f"http_status < {_FIRST_ERROR_STATUS}")
     return (
-        join_lookup(successes, Stored(stops, troubled.figures["stopped_early"]), ["page_no"], "left")
+        join_lookup(successes, Stored(stops, troubled.figures["stopped_early"]), ["page_no"], "left", may_be_hot=False)
         .where("final_attempt IS NULL OR attempt = final_attempt")
         .selectExpr("page_no", "body")
     )
@@ -204,7 +273,7 @@ def read_paged_feed(
     spark: SparkSession, feed: Feed, report: Report, columns: Sequence[str] = TRIP_FIELDS
 ) -> DataFrame:
     """Download the feed and give the rows of the pages that arrive."""
-    pages = downloaded_pages(read_answers(spark, feed, report.folder), feed.retry, report)
+    pages = downloaded_pages(read_answers(spark, feed, report), feed.retry, report)
     failed = report.sections["failed_pages"]
     if failed["count"] and feed.on_failed_page == "fail":
         raise DownloadError(f"{failed['count']} of the feed's pages did not arrive; see {failed['listed_in']}")
@@ -245,13 +314,32 @@ def line_report(pages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return type_fields(lines).groupBy("page_no", "header_fields").agg(*counts)
 
 
+def _last_pages(policy: RetryPolicy) -> dict[str, str]:
+    """Aggregates over fetched answers: the last page that is ``filled``, and the last that exists but ``failed``."""
+    is_final = f"attempt = {policy.attempts} OR (http_status IS NOT NULL AND {policy.retry_after != 'any'})"
+    is_failure = f"coalesce(http_status >= {_FIRST_ERROR_STATUS} AND http_status NOT IN {_NO_SUCH_PAGE}, true)"
+    return {
+        "filled": f"max(if(http_status < {_FIRST_ERROR_STATUS} AND body RLIKE {_HAS_DATA_LINE}, page_no, NULL))",
+        "failed": f"max(if({is_failure} AND ({is_final}), page_no, NULL))",
+    }
+
+
 def _url_request(timeout_seconds: float) -> Request:
-    """A closure is shipped whole, so executors can use it without having this package installed."""
+    """Asks a web service, or a file system on which the pages lie.
+
+    A closure is shipped whole, so executors can use it without having this package installed.
+    """
 
     def request(url: str) -> tuple[int | None, str | None]:
         try:
-            with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
-                return answer.status or 200, answer.read().decode("utf-8", "replace")
+            if url.startswith(("http://", "https://")):
+                with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
+                    return answer.status, answer.read().decode("utf-8", "replace")
+            files, path = FileSystem.from_uri(url)
+            with files.open_input_stream(path) as page:
+                return 200, page.read().decode("utf-8", "replace")
+        except FileNotFoundError:
+            return 404, None
         except urllib.error.HTTPError as error:
             return error.code, str(error.reason)
         except (OSError, http.client.HTTPException):

@@ -8,19 +8,22 @@ from tripmill.operators.parsing import coerce_numeric, parse_timestamps, type_an
 from tripmill.operators.rules import cleaning_rules, filter_all_rules
 from tripmill.schema import AMOUNTS, COORDINATES, PICKUP, TIMES
 from tripmill.sources import deliveries, delivery_checks, feed
-from tripmill.sources.feed import Feed, RetryPolicy
+from tripmill.sources.feed import RetryPolicy
 from tripmill.sources.tables import read_table, table_path
 from tripmill.storage.report import Report
 
-_POLICIES = (RetryPolicy("connection", 3), RetryPolicy("any", 3), RetryPolicy("any", 5))
+_POLICIES = "connection_3,any_3,any_5"
 _TRIAL_ROWS = 5000
 
 
 def fetch_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the download of every page ends under each of three retry policies."""
+    """How the download of every page ends under each of three retry policies.
+
+    The session's feed settings may name another feed than the recorded one, and other policies.
+    """
     report = Report.scratch(spark, "download")
-    answers = feed.read_answers(spark, Feed(table_path(data_dir, "feed_pages")), report.folder)
-    outcomes = feed.compare_policies(answers, _POLICIES, report)
+    source, policies = feed.feed_from_session(spark, table_path(data_dir, "feed_pages"), _POLICIES)
+    outcomes = feed.compare_policies(feed.read_answers(spark, source, report), policies, report)
     report.publish()
     return outcomes
 
