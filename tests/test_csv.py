@@ -15,6 +15,8 @@ from tripmill.schema import DROPOFF, PICKUP, TRIP_FIELDS
 from tripmill.sources import csv_files, deliveries, delivery_checks
 
 HEADER = ",".join(TRIP_FIELDS)
+# Added to each of a few thousand records, this makes a document too large for one task.
+PADDING = " " * 500
 SOUND = "2019-01-07 08:00:00,2019-01-07 08:30:00,1,5,1,20"
 
 awkward_text = st.text(st.sampled_from('ab ,"\n\r\\é😀'), max_size=6)
@@ -61,7 +63,8 @@ def test_a_huge_field_is_read_whole(spark):
 
 
 def test_records_keep_their_numbers_across_chunks(spark, report):
-    body = "fare_amount\n" + "".join(f"{n},surplus\n" if n % 1000 == 0 else f"{n}\n\n" for n in range(1, 5001))
+    records = (f"{n},surplus\n" if n % 1000 == 0 else f"{n}\n{PADDING}\n" for n in range(1, 5001))
+    body = "fare_amount\n" + "".join(records)
     stored = report.store("trips", deliveries.read_deliveries(files(spark, body), report))
     assert tuples(stored.frame, "record_no", "fare_amount") == [(n, n) for n in range(1, 5001) if n % 1000]
     assert report.sections["reading"] == {"records": 5000, "skipped": 5}
@@ -69,13 +72,23 @@ def test_records_keep_their_numbers_across_chunks(spark, report):
 
 def test_a_columns_first_time_sets_its_form_for_all_chunks(spark):
     times = ["NA"] * 3000 + ["1/7/2019 8:00"] + ["2019-01-07 08:00:00"] * 2000 + ["1/7/2019 9:00"]
-    found = deliveries.uniform_times(files(spark, "\n".join([PICKUP, *times])))
+    found = deliveries.uniform_times(files(spark, f"\n{PADDING}".join([PICKUP, *times])))
     assert tuples(found.groupBy("pickup_form", "dropoff_form", "departs").count()) == [
         ("us_24", None, False, 3002),
         ("us_24", None, True, 2000),
     ]
 
 
+def test_ordinary_documents_stay_in_their_tasks_and_a_huge_one_is_spread(spark, as_if_large):
+    body = f"'n' || repeat('\\n1{PADDING}', if(id = 0, 20000, 3))"
+    documents = spark.range(0, 6, 1, 6).selectExpr("id AS file_id", f"{body} AS body")
+    placed = deliveries.text_records(documents, ["n"]).selectExpr("file_id", "spark_partition_id() AS task")
+    loads = tuples(placed.groupBy("file_id", "task").count())
+    assert [load for load in loads if load[0]] == [(file_id, file_id, 3) for file_id in range(1, 6)]
+    shares = [records for file_id, _, records in loads if file_id == 0]
+    assert sum(shares) == 20000 and len(shares) > 3
+
+
 def test_each_fault_has_its_verdict(spark):
     verdicts = {
         None: "empty",
@@ -125,7 +138,7 @@ def test_over_long_lines_are_skipped_and_short_ones_padded(spark, tmp_path, any_
     (tmp_path / "1.csv").write_text('\ufeff\na,b\r\n1,2,3\r\n4\r\n\r\n"5,6",7\r\n8,9,\r\n')
     (tmp_path / "2.csv").write_text("b,other,a\n10,x,11")
     rows = csv_files.scan_csv_skip_bad_lines(spark, str(tmp_path))
-    assert [row[3:] for row in tuples(rows)] == [("4", None), ("5,6", "7"), ("11", "10")]
+    assert [row[3:] for row in tuples(rows)] == [("4", None, None), ("5,6", "7", None), ("11", "10", "x")]
     assert rows.count() == 3
 
 

@@ -8,7 +8,7 @@ field, or is never closed, is an ordinary character.
 All repetitions are atomic or possessive, so that a long field needs neither backtracking nor stack.
 """
 
-from tripmill.functions.expressions import literal
+from tripmill.functions.expressions import let, literal
 
 _BYTE_ORDER_MARK = r"'\uFEFF'"
 
@@ -29,9 +29,7 @@ def lines(text: str) -> str:
     """All lines, blank ones included. A final line ending starts no further line."""
     plain = f"if(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), {text})"
     ended = rf"{text} IN ('', {_BYTE_ORDER_MARK}) OR endswith({text}, '\n')"
-    # Wrapping the pieces in an array gives them a name, so that the text is split only once.
-    pieces = rf"array(split({plain}, '\n'))"
-    return f"transform({pieces}, pieces -> slice(pieces, 1, size(pieces) - int({ended})))[0]"
+    return let("pieces", rf"split({plain}, '\n')", f"slice(pieces, 1, size(pieces) - int({ended}))")
 
 
 def first_line(text: str) -> str:

@@ -80,6 +80,11 @@ def time_form(text: str) -> str:
     return case((_has_form(text, form), literal(form)) for form in TIME_FORMS)
 
 
+def form_shown_by(text: str) -> str:
+    """The form that a column's first value sets: its own, or ``mixed`` if it is junk. Null sets none."""
+    return f"CASE WHEN {wall_clock(text)} IS NOT NULL THEN {time_form(text)} WHEN {text} IS NOT NULL THEN 'mixed' END"
+
+
 def typed(text: str, data_type: str, forms: Sequence[str] = TIME_FORMS) -> str:
     """The text as ``double``, ``int`` or ``timestamp_ntz``."""
     if data_type == "timestamp_ntz":

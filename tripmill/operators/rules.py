@@ -55,6 +55,10 @@ class Limits:
             for latitude, longitude in points
         )
 
+    def in_box_where_present(self) -> str:
+        """Both ends lie in the box, or the row's file has no coordinates to judge by."""
+        return f"NOT has_coordinates OR ({self.in_box(*BOTH_ENDS)})"
+
     def plausible(self) -> str:
         """The trip is neither too short nor too fast. Needs the derived duration and speed."""
         return f"trip_duration_minutes >= {self.min_minutes} AND speed_mph <= {self.max_mph}"

@@ -1,20 +1,19 @@
 """Turn a table of CSV documents, each a ``body`` with its own header, into rows of text fields.
 
-A document is one value, so one task cuts it into records. That is the cheap part. The records are
-then shuffled in chunks, so that splitting and typing the fields of a huge document is shared out.
-The rows come partitioned by the document's key and their ``chunk_no``.
+Ordinary documents are parsed in the task that reads them, and cross no exchange. Only the records of
+an oversized one are shuffled, in chunks, so that splitting and typing its fields is shared out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions import csv_text
-from tripmill.functions.expressions import array, literal, quoted, with_columns, with_columns_once
-from tripmill.session import shuffle_tasks
+from tripmill.functions import csv_text, values
+from tripmill.functions.expressions import array, let, literal, quoted, with_columns, with_columns_once
 
 IS_OVER_LONG = "field_count > header_fields"
 
+_OVERSIZED_BYTES = 2 << 20
 _CHUNK_RECORDS = 2048
 
 
@@ -34,13 +33,18 @@ def has_columns(columns: Sequence[str]) -> str:
 
 
 def split_records(
-    documents: DataFrame, key: str, columns: Sequence[str], carried: Sequence[str] = ()
+    documents: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    carried: Sequence[str] = (),
+    summaries: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per record of documents that have a ``header``; see ``split_fields`` for the columns.
 
     ``record_no`` is 0 for the header. A document without one gives a single row with a null there.
+    ``summaries``, built from ``first_value``, are worked out once per document and given to all its rows.
     """
-    pieces = _explode(documents, key, csv_text.records("body"), columns, carried)
+    pieces = _explode(documents, key, csv_text.records("body"), columns, carried, summaries or {})
     return split_fields(pieces.withColumnRenamed("piece_no", "record_no"), columns)
 
 
@@ -58,7 +62,19 @@ def split_lines(documents: DataFrame, key: str, columns: Sequence[str]) -> DataF
         "is_blank": csv_text.is_blank("text"),
         "is_data": f"piece_no >= header_no AND NOT {csv_text.is_blank('text')}",
     }
-    return split_fields(with_columns(_explode(headed, key, "lines", columns, ["header_no"]), kinds), columns)
+    return split_fields(with_columns(_explode(headed, key, "lines", columns, ["header_no"], {}), kinds), columns)
+
+
+def first_value(column_no: int) -> str:
+    """The first value of one of the columns that is not missing, over-long records aside.
+
+    The search stops splitting records once it has found one.
+    """
+    field = csv_text.unescaped(f"get(fields, positions[{column_no}])")
+    value = f"if(array_size(fields) <= header_fields, {values.unless_missing(field)}, NULL)"
+    found = let("fields", csv_text.fields(csv_text.without_return("record")), value)
+    records = f"if(positions[{column_no}] >= 0, slice(pieces, 2, array_size(pieces)), array())"
+    return f"aggregate({records}, string(NULL), (earlier, record) -> coalesce(earlier, {found}))"
 
 
 def layout_of_header(columns: Sequence[str]) -> dict[str, str]:
@@ -81,17 +97,25 @@ def split_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _explode(
-    documents: DataFrame, key: str, pieces: str, columns: Sequence[str], carried: Sequence[str]
+    documents: DataFrame,
+    key: str,
+    pieces: str,
+    columns: Sequence[str],
+    carried: Sequence[str],
+    summaries: Mapping[str, str],
 ) -> DataFrame:
     layout = layout_of_header(columns)
-    kept = (key, *carried, *layout)
+    kept = (key, *carried, *layout, *summaries)
+    cut = with_columns(with_columns(documents, {**layout, "pieces": pieces}), summaries)
+    is_oversized = f"coalesce(octet_length(body), 0) > {_OVERSIZED_BYTES}"
+    in_place = cut.where(f"NOT {is_oversized}").selectExpr(*kept, "posexplode_outer(pieces) AS (piece_no, text)")
     chunk_starts = f"sequence(0, greatest(array_size(pieces) - 1, 0), {_CHUNK_RECORDS})"
     chunks = f"transform({chunk_starts}, start -> slice(pieces, start + 1, {_CHUNK_RECORDS}))"
-    piece_no = f"chunk_no * {_CHUNK_RECORDS} + place"
-    return (
-        with_columns(documents, {**layout, "pieces": pieces})
+    shared_out = (
+        cut.where(is_oversized)
         .selectExpr(*kept, f"posexplode({chunks}) AS (chunk_no, chunk)")
-        .repartition(shuffle_tasks(documents.sparkSession), key, "chunk_no")
+        .repartition(key, "chunk_no")
         .selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, text)")
-        .selectExpr(*kept, "chunk_no", f"{piece_no} AS piece_no", f"{csv_text.without_return('text')} AS text")
+        .selectExpr(*kept, f"chunk_no * {_CHUNK_RECORDS} + place", "text")
     )
+    return with_columns(in_place.union(shared_out), {"text": csv_text.without_return("text")})

@@ -1,10 +1,11 @@
 """CSV files of any size on a file system."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripmill.errors import SettingsError
 from tripmill.functions import csv_text, values
 from tripmill.functions.expressions import named, quoted, with_columns
 from tripmill.functions.values import TIME_FORMS
@@ -19,6 +20,7 @@ from tripmill.storage.workspace import checkpoint
 
 LINE_ORDER = ("file_no", "split_start", "line_id")
 
+_MOST_COLUMNS = 10_000
 _NUMBER_FIELDS = tuple(name for name in FIELD_TYPES if name not in TIMES)
 
 
@@ -48,12 +50,14 @@ def scan_csv_timestamps(
     return parse_timestamps(require_columns(scan_csv(spark, path, **options), times), times, forms)
 
 
-def scan_csv_skip_bad_lines(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+def scan_csv_skip_bad_lines(
+    spark: SparkSession, path: str, columns: Sequence[str] = (), of_header: Mapping[str, str] | None = None
+) -> DataFrame:
     """Files with one record per line, as text. Over-long lines are skipped and short ones padded.
 
     Spark's ``DROPMALFORMED`` would drop the short lines too. Large files are read in parallel
-    splits, and ``LINE_ORDER`` gives each row its place. ``columns``, by default those of the first
-    file, are found by name in each file's own header.
+    splits, and ``LINE_ORDER`` gives each row its place. ``columns``, by default those of all files,
+    are found by name in each file's own header. ``of_header`` adds expressions over that ``header``.
     """
     scan = spark.read.text(path).where(f"NOT {csv_text.is_blank('value')}")
     first_lines = _numbered_lines(scan.where("_metadata.file_block_start = 0")).groupBy("file")
@@ -61,17 +65,30 @@ def scan_csv_skip_bad_lines(spark: SparkSession, path: str, columns: Sequence[st
     files = number_rows(headers, [], ["file"], "file_no").selectExpr(
         "*", f"{csv_text.column_names('header_line')} AS header"
     )
-    if not columns and headers.row_count:
-        columns = [name for name in dict.fromkeys(files.where("file_no = 1").first().header) if name]
-    layouts = checkpoint(with_columns(files, layout_of_header(columns)).drop("header"))
+    columns, of_header = columns or _all_columns(files), of_header or {}
+    layouts = checkpoint(with_columns(files, {**layout_of_header(columns), **of_header}).drop("header"))
     lines = join_lookup(spread(_numbered_lines(scan), "line_id"), layouts, ["file"]).where("text <> header_line")
     return (
         split_fields(lines.drop("file", "header_line"), columns)
         .where(f"NOT ({IS_OVER_LONG})")
-        .selectExpr(*LINE_ORDER, *(f"nullif({quoted(name)}, '') AS {quoted(name)}" for name in columns))
+        .selectExpr(*LINE_ORDER, *(f"nullif({quoted(name)}, '') AS {quoted(name)}" for name in columns), *of_header)
     )
 
 
+def _all_columns(files: DataFrame) -> list[str]:
+    """The names in any file's header, in the order in which they first turn up."""
+    names = files.selectExpr("file_no", "posexplode(header) AS (place, name)").where("name <> ''")
+    first_seen = names.groupBy("name").agg(*named(first_seen="min(struct(file_no, place))"))
+    found = first_seen.orderBy("first_seen").take(_MOST_COLUMNS + 1)
+    if len(found) > _MOST_COLUMNS:
+        raise SettingsError(f"the files have over {_MOST_COLUMNS} column names; name the columns to read")
+    # Spark cannot hold names that differ only in case. The trip field's spelling wins, and else the first.
+    spellings = {}
+    for name, _ in found:
+        spellings[name.lower()] = name if name in FIELD_TYPES else spellings.get(name.lower(), name)
+    return list(spellings.values())
+
+
 def _numbered_lines(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "_metadata.file_path AS file",

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions import values
-from tripmill.functions.expressions import named, over, with_columns
+from tripmill.functions.expressions import let, with_columns
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import number_rows
 from tripmill.operators.parsing import type_fields
-from tripmill.operators.rules import BOTH_ENDS, DEFAULT_LIMITS, Limits
+from tripmill.operators.rules import DEFAULT_LIMITS, Limits
 from tripmill.schema import COORDINATES, DROPOFF, PICKUP, TIMES, TRIP_FIELDS
 from tripmill.sources.csv_documents import (
     IS_OVER_LONG,
     absent_columns,
+    first_value,
     has_columns,
     split_records,
     with_header,
@@ -26,9 +27,7 @@ from tripmill.storage.workspace import checkpoint
 
 RECORD_KEY = ("file_id", "record_no")
 DELIVERED_COLUMNS = (*TRIP_FIELDS, *COORDINATES, "remark")
-
-_CHUNK = ("file_id", "chunk_no")
-_FORM_COLUMNS = {PICKUP: "pickup_form", DROPOFF: "dropoff_form"}
+FORM_COLUMNS = {PICKUP: "pickup_form", DROPOFF: "dropoff_form"}
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +35,7 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     paths = checkpoint(files.select("path"))
     numbered = checkpoint(number_rows(paths, [], ["path"], "file_id"))
-    return join_lookup(files, numbered, ["path"]).selectExpr(
+    return join_lookup(files, numbered, ["path"], may_be_hot=False).selectExpr(
         "file_id", "path AS file_name", "make_valid_utf8(string(content)) AS body"
     )
 
@@ -77,7 +76,7 @@ def named_columns(files: DataFrame, columns: Sequence[str], report: Report) -> D
 
 def filter_box_where_present(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Of typed records, require both ends in the box where the file has all four coordinates."""
-    return records.where(f"NOT has_coordinates OR ({limits.in_box(*BOTH_ENDS)})")
+    return records.where(limits.in_box_where_present())
 
 
 def files_without_coordinates(files: DataFrame) -> DataFrame:
@@ -91,25 +90,16 @@ def uniform_times(files: DataFrame) -> DataFrame:
 
     If the first value is junk, the form is ``mixed`` and all forms are accepted.
     """
-    records = split_records(with_header(files), "file_id", TIMES).where(f"record_no > 0 AND NOT ({IS_OVER_LONG})")
+    forms = {
+        FORM_COLUMNS[time]: let("first", first_value(column_no), values.form_shown_by("first"))
+        for column_no, time in enumerate(TIMES)
+    }
+    records = split_records(with_header(files), "file_id", TIMES, summaries=forms)
     accepted = {
         time: f"if({form} IN ('mixed', {values.time_form(time)}), {time}, NULL)"
-        for time, form in _FORM_COLUMNS.items()
+        for time, form in FORM_COLUMNS.items()
     }
     departs = " OR ".join(f"({time}_given AND {time} IS NULL)" for time in TIMES)
     given = {f"{time}_given": f"NOT {values.is_missing(time)}" for time in TIMES}
-    judged = with_columns(records.join(_forms_by_chunk(records), list(_CHUNK)), given | accepted)
-    return type_fields(judged).selectExpr(*RECORD_KEY, *_FORM_COLUMNS.values(), *TIMES, f"{departs} AS departs")
-
-
-def _forms_by_chunk(records: DataFrame) -> DataFrame:
-    """Each file's forms, once for each of its chunks, so that the records can meet them where they lie."""
-    firsts = {time: f"min_by({time}, record_no) FILTER (WHERE NOT {values.is_missing(time)})" for time in TIMES}
-    whole_file = over(["file_id"], ["chunk_no"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    forms = (f"first({_form_shown_by(time)}, true) {whole_file} AS {form}" for time, form in _FORM_COLUMNS.items())
-    return records.groupBy(*_CHUNK).agg(*named(**firsts)).selectExpr(*_CHUNK, *forms)
-
-
-def _form_shown_by(text: str) -> str:
-    readable = f"{values.wall_clock(text)} IS NOT NULL"
-    return f"CASE WHEN {readable} THEN {values.time_form(text)} WHEN {text} IS NOT NULL THEN 'mixed' END"
+    judged = with_columns(records.where(f"record_no > 0 AND NOT ({IS_OVER_LONG})"), given | accepted)
+    return type_fields(judged).selectExpr(*RECORD_KEY, *FORM_COLUMNS.values(), *TIMES, f"{departs} AS departs")

@@ -54,7 +54,7 @@ def validate(files: DataFrame, limits: Limits = DEFAULT_LIMITS, min_records: int
 def accepted_files(files: DataFrame, report: Report, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The files whose verdict is ``ok``. The others are reported with their reasons."""
     refused = report.itemize("refused_files", validate(files, limits).where("verdict <> 'ok'"))
-    return join_lookup(files, refused, ["file_id"], "anti")
+    return join_lookup(files, refused, ["file_id"], "anti", may_be_hot=False)
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
