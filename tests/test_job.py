@@ -10,10 +10,10 @@ from tripmill import cli
 from tripmill.errors import LoadMismatchError, MissingColumnError, SettingsError, TooFewRowsError
 from tripmill.operators.cleaning import Cleaning
 from tripmill.operators.rules import Limits
-from tripmill.plans.ingest import DeliverySource, FeedSource, TableSource
+from tripmill.plans.ingest import CsvSource, DeliverySource, FeedSource, TableSource
 from tripmill.plans.job import Job
 from tripmill.plans.settings import JobSettings, load_settings, settings_from, variant
-from tripmill.schema import PICKUP, TRIP_FIELDS
+from tripmill.schema import COORDINATES, DROPOFF, PICKUP, TRIP_FIELDS
 from tripmill.sources.feed import RetryPolicy
 from tripmill.sources.tables import table_path
 from tripmill.storage.database import DatabaseSettings, embedded_url
@@ -89,6 +89,53 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_unfinished_one(spark, se
     assert tuples(Job(spark, settings).run().facts) == facts
 
 
+def test_a_torn_note_costs_no_finished_stage(spark, settings):
+    stopped = Job(spark, settings)
+    stopped.stage("clean")
+    notes = Path(stopped.folder.path("progress"))
+    # Stands for a note whose write was cut off.
+    (notes / f"{len(list(notes.glob('*.json'))) + 1:09}.json").write_text('{"settings": ')
+    resumed = Job(spark, settings, stopped.run_id)
+    assert tuples(resumed.outputs(), "output_name", "written_by_run") == [("clean", 1), ("raw", 1)]
+
+
+def test_a_replacing_run_redoes_every_stage_on_a_changed_source(spark, settings, tmp_path):
+    Job(spark, settings, "daily").run()
+    write_tables(tmp_path / "data", gps_trips=[trip(n) for n in range(9)])
+    assert Job(spark, settings, "daily", replace=True).run().facts.count() == 9
+    reader = Job(spark, settings, "daily")
+    assert [reader.stage(name).count() for name in ("raw", "clean", "transformed")] == [9, 9, 9]
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+@pytest.mark.parametrize("source", [CsvSource, lambda path: DeliverySource(path, "folder")], ids=["csv", "deliveries"])
+def test_each_file_of_a_mixed_folder_is_judged_by_its_own_columns(spark, tmp_path, names, source):
+    inside, outside = (f"{SOUND.strip()},{latitude},-74,40.7,-74\n" for latitude in (40.7, 0))
+    (tmp_path / f"{names[0]}.csv").write_text(",".join(TRIP_FIELDS + COORDINATES) + "\n" + inside * 10 + outside * 5)
+    (tmp_path / f"{names[1]}.csv").write_text(HEADER + SOUND * 100)
+    assert Job(spark, JobSettings(source(str(tmp_path)), min_rows=0, stored_stages=())).stage("clean").count() == 110
+
+
+def test_a_column_that_only_a_later_file_has_is_kept(spark, tmp_path, report):
+    (tmp_path / "a.csv").write_text("fare_amount,Payment_Type\n7,1")
+    (tmp_path / "b.csv").write_text("payment_type,fare_amount\n2,8")
+    rows = CsvSource(str(tmp_path)).read(spark, Limits(), report)
+    assert tuples(rows, "fare_amount", "payment_type") == [("7", None), ("8", "2")]
+
+
+def test_each_time_column_takes_the_form_of_its_first_clean_value(spark, tmp_path):
+    # The junk is made up for the test.
+    lines = ["1/7/2019 8:00,1/7/2019 8:30,1,5,1,0", "2019-01-07T08:00:00,junk,1,5,1,20", SOUND.strip()]
+    lines += ["2019-01-07T08:00:00,1/7/2019 8:30,1,5,1,20"]
+    answers = [(7, 1, 503, "busy"), (7, 2, 200, HEADER + "\n".join(lines))]
+    source = FeedSource(table_path(write_tables(tmp_path, feed_pages=answers), "feed_pages"), RetryPolicy("any", 3))
+    job = Job(spark, variant("verified", source, traceable=True, described_features=()))
+    assert column(job.run().facts, "line_no") == [5]
+    assert job.report.sections["time_forms"] == {PICKUP: "iso_t", DROPOFF: "mixed"}
+    assert job.report.sections["cleaning"]["final_rows"] == 3
+    assert tuples(job.folder.read("failed_attempts")) == [(7, 1, 503)]
+
+
 def test_a_run_cannot_be_resumed_with_other_settings(spark, settings):
     with pytest.raises(SettingsError, match="other settings"):
         Job(spark, dataclasses.replace(settings, cleaning=Cleaning(Limits(max_fare=9))), Job(spark, settings).run_id)
@@ -133,7 +180,7 @@ def test_settings_start_from_a_variant(monkeypatch):
         }
     )
     assert settings.source.is_live and settings.source.retry == RetryPolicy("connection", 5)
-    assert (settings.cleaning.limits.max_fare, settings.cleaning.time_forms) == (300, ("iso_space",))
+    assert (settings.cleaning.limits.max_fare, settings.cleaning.uniform_times) == (300, True)
     assert (settings.layout.first_id, settings.layout.payment_ids) == (7, "positional")
     assert settings.target.password == "hunter2"
 

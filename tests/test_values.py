@@ -33,6 +33,13 @@ def test_whole_numbers(read):
     assert read(values.whole_number, expected) == expected
 
 
+@pytest.mark.parametrize("data_type", ["double", "float", "decimal(12, 1)"])
+def test_a_typed_fraction_is_no_whole_number_either(spark, data_type):
+    codes = frame(spark, "code double", zip([2.0, 2.9, -1.5, 3e9, float("nan"), None]))
+    typed = type_fields(codes.selectExpr(f"try_cast(code AS {data_type}) AS payment_type"))
+    assert column(typed, "payment_type") == [None] * 5 + [2]
+
+
 def test_missing_marks_match_exactly(read):
     expected = dict.fromkeys([None, "", "  ", " NA ", *values.MISSING_MARKS], True)
     expected |= dict.fromkeys(["na", "NONE", "\t", "0", "N/A."], False)

@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="ingest, clean, transform and load as a settings file says")
     load.add_argument("settings", help="path of a TOML file")
     load.add_argument("--run-id", help="name of the run; that of a stopped run resumes it")
+    load.add_argument("--replace", action="store_true", help="run all stages of that run anew instead of resuming it")
     load.set_defaults(command=_load)
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(arguments: argparse.Namespace) -> None:
     settings = load_settings(arguments.settings)
-    job = Job(_session(arguments), settings, arguments.run_id)
+    job = Job(_session(arguments), settings, arguments.run_id, replace=arguments.replace)
     job.run()
     job.outputs().orderBy("step").show(truncate=False)
 

@@ -38,10 +38,13 @@ _CLEANED_FIELDS = tuple(name for name in FIELD_TYPES if name != DROPOFF)
 class Cleaning:
     """How trips are cleaned.
 
-    ``box`` is ``both_ends`` (skipped with a warning if a coordinate column is absent), ``pickup``
-    (its columns must be there) or ``off``. ``junk_pickup`` says what an unreadable pickup time does
-    in a row that meets the other rules: ``drop`` the row, ``fail`` the job, or ``refuse_batch``,
+    ``box`` is ``both_ends`` (skipped for a source, or a file of it, that lacks a coordinate column),
+    ``pickup`` (its columns must be there) or ``off``. ``junk_pickup`` says what an unreadable pickup time
+    does in a row that meets the other rules: ``drop`` the row, ``fail`` the job, or ``refuse_batch``,
     the whole page or file it came in. ``extra_rules`` are SQL conditions applied after the others.
+
+    With ``uniform_times``, cleaning leaves both times as text and asks only that there be a pickup. The
+    transform stage then reads each column in the one form that its first clean value shows.
     """
 
     limits: Limits = DEFAULT_LIMITS
@@ -49,6 +52,7 @@ class Cleaning:
     time_forms: Sequence[str] = TIME_FORMS
     junk_pickup: str = "drop"
     extra_rules: Mapping[str, str] = field(default_factory=dict)
+    uniform_times: bool = False
 
     def __post_init__(self) -> None:
         require_choice("box", self.box, ("both_ends", "pickup", "off"))
@@ -57,10 +61,15 @@ class Cleaning:
             raise SettingsError("time_forms must name at least one form")
         for form in self.time_forms:
             require_choice("time_forms", form, TIME_FORMS)
+        if self.uniform_times and self.junk_pickup != "drop":
+            raise SettingsError("uniform_times reads no pickup while cleaning, so junk_pickup must be 'drop'")
 
     def rules_for(self, rows: DataFrame) -> Rules:
         """The rules that apply to a source with these columns."""
-        return {**cleaning_rules(self.limits, _boxed_points(rows, self.box)), **self.extra_rules}
+        points = _boxed_points(rows, self.box)
+        is_by_file = points == BOTH_ENDS and "has_coordinates" in rows.columns
+        by_file = {"coordinates": self.limits.in_box_where_present()} if is_by_file else {}
+        return {**cleaning_rules(self.limits, points), **by_file, **self.extra_rules}
 
 
 DEFAULT_CLEANING = Cleaning()
@@ -79,6 +88,9 @@ def clean_trips(
         refusal = unreadable_error(PICKUP, "_pickup_text")
         checked = {PICKUP: f"if({_only_pickup_is_junk(rules)}, {refusal}, {PICKUP})"}
         typed = with_columns(_typed_beside_text(raw, cleaning), checked).drop("_pickup_text")
+    elif cleaning.uniform_times and dict(raw.dtypes)[PICKUP] == "string":
+        numbers = [name for name in _CLEANED_FIELDS if name != PICKUP]
+        typed = with_columns(type_fields(raw, numbers), {PICKUP: values.unless_missing(PICKUP)})
     else:
         typed = type_fields(raw, _CLEANED_FIELDS, cleaning.time_forms)
     return nan_to_null(filter_all_rules(typed, rules, report, "cleaning"))

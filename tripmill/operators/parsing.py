@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.errors import require_choice
 from tripmill.functions import values
-from tripmill.functions.expressions import literal, quoted, with_columns, with_columns_once
+from tripmill.functions.expressions import literal, named, quoted, with_columns, with_columns_once
 from tripmill.functions.values import TIME_FORMS
 from tripmill.schema import FIELD_TYPES, TIMES
 
@@ -47,6 +47,26 @@ def parse_timestamps(
     return with_columns_once(rows, strict)
 
 
+def parse_by_first_value(
+    rows: DataFrame, order: Sequence[str], forms: Sequence[str] = TIME_FORMS
+) -> tuple[DataFrame, dict[str, str | None]]:
+    """Read each time column that is text in the form of its first value by ``order``, and name those forms.
+
+    Missing values are passed over. If the first is junk, the form is ``mixed`` and all ``forms`` are
+    accepted, as they are if its form is not among them. A column without values has no form.
+    """
+    texts = [name for name, data_type in rows.dtypes if name in TIMES and data_type == "string"]
+    if not texts:
+        return rows, {}
+    place = f"struct({', '.join(map(quoted, order))})"
+    firsts = {name: f"min_by({name}, {place}) FILTER (WHERE NOT {values.is_missing(name)})" for name in texts}
+    shown = {name: values.form_shown_by(name) for name in texts}
+    found = rows.agg(*named(**firsts)).select(*named(**shown)).first().asDict()
+    for name, form in found.items():
+        rows = parse_timestamps(rows, [name], [form] if form in forms else forms)
+    return rows, found
+
+
 def type_and_count_junk(raw: DataFrame, fields: Sequence[str] = tuple(FIELD_TYPES)) -> DataFrame:
     """Type text ``fields`` and add ``junk_fields``, the number of them that held junk."""
     given = " + ".join(f"int(NOT {values.is_missing(name)})" for name in fields)
@@ -72,6 +92,8 @@ def _convert(rows: DataFrame, wanted: dict[str, str], forms: Sequence[str] = TIM
     for name, data_type in rows.dtypes:
         if name in wanted and data_type == "string":
             parsed[wanted[name]][name] = values.typed(quoted(name), wanted[name], forms)
+        elif wanted.get(name) == "int" and data_type.startswith(("double", "float", "decimal")):
+            cast[name] = f"if({quoted(name)} % 1 = 0, try_cast({quoted(name)} AS INT), NULL)"
         elif name in wanted and data_type != wanted[name]:
             cast[name] = f"try_cast({quoted(name)} AS {wanted[name]})"
     return functools.reduce(with_columns_once, parsed.values(), with_columns(rows, cast))

@@ -1,6 +1,7 @@
 """The sources that a job can ingest.
 
 Each gives raw rows, text or typed, and names the ``order`` columns that fix a row's place in it.
+Where files may differ in layout, each row also tells whether its own file ``has_coordinates``.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.errors import require_choice
 from tripmill.operators.cleaning import require_columns, select_columns
 from tripmill.operators.rules import Limits
-from tripmill.schema import TRIP_FIELDS
+from tripmill.schema import COORDINATES, TRIP_FIELDS
 from tripmill.sources import csv_files, deliveries, delivery_checks
+from tripmill.sources.csv_documents import has_columns
 from tripmill.sources.feed import Feed, read_paged_feed
 from tripmill.sources.tables import read_as, spread
 from tripmill.storage.report import Report
@@ -32,7 +34,8 @@ class TableSource:
         rows = require_columns(spark.read.parquet(self.path), self.order)
         if self.columns:
             rows = select_columns(rows, list(dict.fromkeys([*self.order, *self.columns])))
-        return spread(rows, *self.order)
+        needs_parsing = any(name in TRIP_FIELDS and data_type == "string" for name, data_type in rows.dtypes)
+        return spread(rows, *self.order) if needs_parsing else rows
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,8 @@ class CsvSource:
 
     def read(self, spark: SparkSession, limits: Limits, report: Report) -> DataFrame:
         """The files' lines, without the over-long ones."""
-        return csv_files.scan_csv_skip_bad_lines(spark, self.path, self.columns)
+        layout = {"has_coordinates": has_columns(COORDINATES)}
+        return csv_files.scan_csv_skip_bad_lines(spark, self.path, self.columns, layout)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class DeliverySource:
 
     path: str
     kept_as: str = "table"
-    columns: Sequence[str] = TRIP_FIELDS
+    columns: Sequence[str] = (*TRIP_FIELDS, *COORDINATES)
     order: ClassVar[Sequence[str]] = deliveries.RECORD_KEY
 
     def __post_init__(self) -> None:
@@ -67,7 +71,7 @@ class DeliverySource:
         else:
             files = deliveries.read_delivery_folder(spark, self.path)
         accepted = delivery_checks.accepted_files(files, report, limits)
-        return deliveries.text_records(accepted, self.columns).drop("has_coordinates")
+        return deliveries.text_records(accepted, self.columns)
 
 
 @dataclass(frozen=True)

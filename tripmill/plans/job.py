@@ -1,4 +1,4 @@
-"""One run of ingest, clean, transform and load, which can be resumed after a stop."""
+"""One run of ingest, clean, transform and load, which can be resumed after a stop or done anew."""
 
 import logging
 import uuid
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill.errors import LoadMismatchError, SettingsError
+from tripmill.functions.expressions import array, literal, struct
 from tripmill.operators.cleaning import (
     batches_with_junk_pickups,
     clean_trips,
@@ -18,6 +19,7 @@ from tripmill.operators.cleaning import (
 from tripmill.operators.features import enrich_trips
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.keys import DIMENSIONS
+from tripmill.operators.parsing import parse_by_first_value
 from tripmill.operators.star import FACT_TABLE, Star, build_star
 from tripmill.operators.statistics import describe_features, range_aggregates
 from tripmill.plans.load import STAR_TABLES, Target, loaded_row_counts, replace_star
@@ -25,6 +27,7 @@ from tripmill.plans.settings import JobSettings
 from tripmill.schema import TRIP_FIELDS
 from tripmill.storage.database import Database, DatabaseSettings
 from tripmill.storage.folder import TableFolder
+from tripmill.storage.journal import Journal
 from tripmill.storage.report import Report
 from tripmill.storage.workspace import Stored, shared_folder
 
@@ -39,12 +42,20 @@ Audit = Callable[[str, Stored], None]
 class Job:
     """A run in a folder of its own. A job made with an earlier ``run_id`` resumes that run.
 
-    A stage is finished only once the progress note says so, which happens after its files are
-    committed and have passed the checks. Files alone never count.
+    With ``replace`` it runs every stage anew instead, and its stages take the place of the earlier ones.
+    They are written beside those, whose files stay for any reader that is still using them.
+
+    A stage is finished only once the journal says so, which happens after its files are committed
+    and have passed the checks. Files alone never count.
     """
 
     def __init__(
-        self, spark: SparkSession, settings: JobSettings, run_id: str | None = None, audit: Audit | None = None
+        self,
+        spark: SparkSession,
+        settings: JobSettings,
+        run_id: str | None = None,
+        audit: Audit | None = None,
+        replace: bool = False,
     ):
         self.spark = spark
         self.settings = settings
@@ -55,7 +66,8 @@ class Job:
         self.target = self._open_target()
         self.report = Report(self.folder)
         self._audit = audit
-        self._progress = self._start()
+        self._journal = Journal(self.folder, "progress")
+        self._progress = self._start(replace)
 
     def run(self) -> Star:
         """Run what is not finished yet, in order, and return the stored star."""
@@ -77,11 +89,13 @@ class Job:
     def stage(self, name: str) -> DataFrame:
         """The rows of one of ``STAGES``, after running it and those before it unless finished."""
         if finished := self._progress["finished"].get(name):
-            return self.stages.read(name, StructType.fromJson(finished["schema"]))
+            return self.stages.read(_table_of(name, finished["run"]), StructType.fromJson(finished["schema"]))
         rows = {"raw": self._ingest, "clean": self._clean, "transformed": self._transform}[name]()
         if name != "transformed" and name not in self.settings.stored_stages:
             return require_min_rows(rows, self.settings.min_rows) if name == "raw" else rows
-        stored = self.report.store(name, rows, self.stages)
+        stored = self.stages.replace(_table_of(name, self._progress["runs"]), rows)
+        self.report.add(name, {"row_count": stored.row_count})
+        self.report.publish()
         if name == "raw":
             require_count(stored.row_count, self.settings.min_rows)
         if self._audit:
@@ -92,17 +106,12 @@ class Job:
     def outputs(self) -> DataFrame:
         """The outputs of a completed run: their order, the rows they hold and the run that wrote them."""
         finished = self._progress["finished"]
-        staged = loaded_row_counts(self.stages, [name for name in STAGES if name in finished])
-        notes = ", ".join(
-            f"'{name}', struct({step} AS step, {finished[name]['run']} AS run)"
+        notes = array(
+            struct(step=step, output_name=literal(name), row_count=f"{note['row_count']}L", written_by_run=note["run"])
             for step, name in enumerate((*STAGES, *STAR_TABLES), start=1)
-            if name in finished
-        )
-        return (
-            staged.union(loaded_row_counts(self.target))
-            .selectExpr("*", f"map({notes})[table_name] AS note")
-            .selectExpr("note.step", "table_name AS output_name", "row_count", "note.run AS written_by_run")
+            if (note := finished.get(name))
         )
+        return self.spark.range(0, 1, 1, 1).selectExpr(f"inline({notes})")
 
     def _ingest(self) -> DataFrame:
         rows = self.settings.source.read(self.spark, self.settings.cleaning.limits, self.report)
@@ -117,7 +126,11 @@ class Job:
         return clean_trips(raw, cleaning, self.report)
 
     def _transform(self) -> DataFrame:
-        trips = enrich_trips(self.stage("clean"), self.settings.cleaning, self.report)
+        clean, cleaning = self.stage("clean"), self.settings.cleaning
+        if cleaning.uniform_times:
+            clean, forms = parse_by_first_value(clean, self.settings.source.order, cleaning.time_forms)
+            self.report.add("time_forms", forms)
+        trips = enrich_trips(clean, cleaning, self.report)
         return self.report.watch("features", trips, **range_aggregates())
 
     def _verify(self, expected: dict[str, int]) -> None:
@@ -141,19 +154,23 @@ class Job:
         }
         return Star(dimensions, self.target.read(FACT_TABLE))
 
-    def _start(self) -> dict:
-        fingerprint = self.settings.fingerprint()
-        progress = self.folder.read_note("progress") or {"settings": fingerprint, "runs": 0, "finished": {}}
-        if progress["settings"] != fingerprint:
+    def _start(self, replace: bool) -> dict:
+        fresh = {"settings": self.settings.fingerprint(), "finished": {}}
+        progress = {"runs": 0, **fresh, **(self._journal.latest() or {}), **(fresh if replace else {})}
+        if progress["settings"] != fresh["settings"]:
             raise SettingsError(f"{self.run_id} was started with other settings and cannot be resumed")
         if progress["finished"]:
-            self.report.sections = self.folder.read_note("report") or {}
+            self.report.sections = progress["report"]
         progress["runs"] += 1
-        self.folder.write_note("progress", progress)
+        self._journal.record(progress)
         log.info("starting %s in %s; finished so far: %s", self.run_id, self.folder.root, list(progress["finished"]))
         return progress
 
     def _finish(self, outputs: dict[str, dict]) -> None:
         for name, facts in outputs.items():
             self._progress["finished"][name] = {"run": self._progress["runs"], **facts}
-        self.folder.write_note("progress", self._progress)
+        self._journal.record({**self._progress, "report": self.report.sections})
+
+
+def _table_of(stage: str, run_no: int) -> str:
+    return stage if run_no == 1 else f"{stage}-{run_no}"

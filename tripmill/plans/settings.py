@@ -62,11 +62,11 @@ VARIANTS: dict[str, dict[str, Any]] = {
     "feed": {"cleaning": Cleaning(box="off", junk_pickup="refuse_batch")},
     # For deliveries, whose faulty files are refused before cleaning. However few rows remain are loaded.
     "strict": {**_ONE_PASS, "min_rows": 0, "cleaning": Cleaning(box="off"), "layout": StarLayout(first_id=1)},
-    # Trusts one time form only, and checks the target afterwards.
+    # Trusts only the time form that each column starts with, and checks the target afterwards.
     "verified": {
         **_ONE_PASS,
         "min_rows": 0,
-        "cleaning": Cleaning(box="off", time_forms=("iso_space",)),
+        "cleaning": Cleaning(box="off", uniform_times=True),
         "layout": StarLayout(first_id=1, payment_ids="positional"),
         "verify": True,
     },

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ class TableFolder:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.file_format = file_format
+        self._made_here: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, file_format: str = "parquet") -> "TableFolder":
@@ -62,6 +64,12 @@ class TableFolder:
         files, path = self._locate(name)
         return files.exists(path)
 
+    def names_in(self, name: str) -> list[str]:
+        """The sorted names directly below a subfolder, without those of hidden files; none if it is absent."""
+        files, path = self._locate(name)
+        listed = (status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else ()
+        return sorted(found for found in listed if not found.startswith((".", "_")))
+
     def is_committed(self, name: str) -> bool:
         """Whether a write of the table ran to its end."""
         return self.exists(f"{name}/_SUCCESS")
@@ -86,7 +94,7 @@ class TableFolder:
         written = self._write(name, rows, "overwrite", partition_by, partitionOverwriteMode="static")
         return Stored(self.read(name, rows.schema), written)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def append(self, name: str, rows: DataFrame, partition_by: str | Sequence[str] | None = None) -> int:
         """Add ``rows`` as new files and return their number."""
         return self._write(name, rows, "append", partition_by)
 
@@ -109,13 +117,10 @@ class TableFolder:
         """
         return self._write(name, rows, "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a table a name that is not in use yet."""
+    def discard_own(self, name: str) -> bool:
+        """Remove a table, or a part of it, if this very object created that table. Says whether it did."""
         files, path = self._locate(name)
-        _, new_path = self._locate(new_name)
-        files.mkdirs(new_path.getParent())
-        if files.exists(new_path) or not files.rename(path, new_path):
-            raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
+        return name.split("/")[0] in self._made_here and files.delete(path, True)
 
     def write_file(self, name: str, content: bytes) -> None:
         """Store a small file beside the tables."""
@@ -144,7 +149,7 @@ class TableFolder:
             stream.close()
 
     def _write(
-        self, name: str, rows: DataFrame, mode: str, partition_by: str | None, **options: str
+        self, name: str, rows: DataFrame, mode: str, partition_by: str | Sequence[str] | None, **options: str
     ) -> int:
         self._claim(name, replacing=mode == "overwrite")
         observed, observation = observe(rows, row_count="count(*)")
@@ -157,6 +162,7 @@ class TableFolder:
         files, mark = self._locate(f"_created/{table}")
         if not self.exists(table):
             files.mkdirs(mark)
+            self._made_here.add(table)
         elif replacing and self.exists(name) and not files.exists(mark):
             raise SettingsError(f"{self.path(name)} was not created by tripmill, so it will not be replaced")
 

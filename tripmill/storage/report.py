@@ -49,9 +49,9 @@ class Report:
         self.folder.write_note("report", self.sections)
         return self.sections
 
-    def store(self, name: str, rows: DataFrame, folder: TableFolder | None = None) -> Stored:
-        """Replace a table, by default in the report's own folder, and publish with its row count."""
-        stored = (folder or self.folder).replace(name, rows)
+    def store(self, name: str, rows: DataFrame) -> Stored:
+        """Replace a table in the report's folder, and publish with its row count."""
+        stored = self.folder.replace(name, rows)
         self.add(name, {"row_count": stored.row_count})
         self.publish()
         return stored
