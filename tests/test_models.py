@@ -7,11 +7,12 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.support import MONDAY, assert_matches_sql, column, frame, trip, tuples, write_tables
+from tests.support import MONDAY, assert_matches_sql, column, frame, plan_of, trip, tuples, write_tables
 from tripmill.definitions import expand
 from tripmill.models import durations, fares, forecast, payments, queries, unusual
 from tripmill.operators.features import valid_trips
 from tripmill.schema import PICKUP
+from tripmill.session import TASK_ROWS
 from tripmill.sources.tables import read_valid_trips
 
 MARCH = datetime(2019, 3, 1)
@@ -99,6 +100,12 @@ def test_one_burst_is_not_forecast_to_come_again(valid, report):
     assert 0.9 < forecasts[0] and forecasts[-1] < 2
 
 
+def test_the_baseline_counts_every_trip_of_a_burst(valid, report):
+    steady = [trip(n, datetime(2019, 1, 1) + timedelta(hours=n)) for n in range(1992 + 168)]
+    forecast.forecast_week(valid(steady + [trip(0)] * 1992), HISTORY, WEEK, report)
+    assert report.sections["root_mean_squared_error"] == pytest.approx({"baseline": 1, "model": 1})
+
+
 @pytest.mark.parametrize(
     ("query", "sound", "rows"),
     [
@@ -145,12 +152,19 @@ def test_odd_combinations_of_usual_values_rank_first(valid):
 
     planted = [ride(-1, 2, markup=3), ride(-2, 2, delay=5), ride(-3, 2, detour=6), ride(-4, 12, markup=0.3)]
     trips = valid([ride(n, draw.choice([2, 5, 12])) for n in range(600)] + planted)
-    assert column(unusual.most_unusual(trips)) == [-4, -3, -2, -1]
-    ranked = tuples(unusual.most_unusual(trips, 10, min_score=0))
-    assert [row[0] for row in ranked] == list(range(1, 11))
-    reasons = {row[1]: row[3] for row in ranked[:4]}
+    scored = sorted(unusual.rank_for_review(trips).collect(), key=lambda row: -row.score)
+    assert [(row.place, row.is_unusual) for row in scored] == [(n, True) for n in (1, 2, 3, 4)] + [(None, False)] * 600
+    reasons = {row.trip_seq: row.reason for row in scored[:4]}
     assert reasons == {-1: "fare_high", -2: "time_high", -3: "distance_high", -4: "fare_low"}
-    assert ranked[3][2] > 3 * ranked[4][2]
+    assert scored[3].score > 3 * scored[4].score
+
+
+def test_all_unusual_trips_are_ranked_however_many_they_are(valid, configure):
+    configure({TASK_ROWS: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    trips = valid([trip(n) for n in range(5000)] + [trip(-n, fare_amount=400 - n / 10) for n in range(1, 1201)])
+    ranked = unusual.rank_for_review(trips).where("is_unusual")
+    assert tuples(ranked, "place", "trip_seq") == [(n, -n) for n in range(1, 1201)]
+    assert "SinglePartition" not in plan_of(ranked)
 
 
 def test_every_valid_trip_gets_a_finite_score(spark, odd_dir, tmp_path):

@@ -14,7 +14,6 @@ from tripmill.storage.workspace import Stored, checkpoint
 _WEEK_HOURS = 168
 # An hour's factor is shrunk towards 1 as if this many more trips had been both expected and seen.
 _PRIOR_TRIPS = 5
-_BURST_FACTOR = 4
 
 
 def forecast_week(trips: DataFrame, history_start: date, week_start: date, report: Report) -> DataFrame:
@@ -25,18 +24,18 @@ def forecast_week(trips: DataFrame, history_start: date, week_start: date, repor
     squared error with that of the zone's mean alone.
     """
     history_hours = 24 * (week_start - history_start).days
-    counts = checkpoint(_counts_by_hour_of_week(trips, week_start, history_hours)).frame
+    counts = checkpoint(_hourly_counts(trips, week_start, history_hours)).frame
+    past = counts.where("hour_no < 0")
     zone_hours = (
-        counts.groupBy("pulocationid")
-        .agg(*named(baseline=f"sum(past) / {history_hours}"))
-        .where("baseline > 0")
-        .selectExpr("*", f"explode(sequence(0, {_WEEK_HOURS - 1})) AS hour_no")
+        past.groupBy("pulocationid")
+        .agg(*named(baseline=f"sum(pickups) / {history_hours}"))
+        .selectExpr("*", f"explode(sequence(0L, {_WEEK_HOURS - 1})) AS hour_no")
         .join(counts, ["pulocationid", "hour_no"], "left")
     )
-    forecasts = join_lookup(zone_hours, _weekly_rhythm(counts, history_hours), ["hour_no"]).selectExpr(
+    forecasts = join_lookup(zone_hours, _weekly_rhythm(past, history_hours), ["hour_no"]).selectExpr(
         "pulocationid",
-        f"TIMESTAMP_NTZ '{week_start}' + make_dt_interval(0, hour_no) AS hour_start",
-        "coalesce(actual, 0) AS actual_trips",
+        f"TIMESTAMP_NTZ '{week_start}' + make_dt_interval(0, int(hour_no)) AS hour_start",
+        "coalesce(pickups, 0) AS actual_trips",
         "baseline * factor AS forecast_trips",
         "baseline",
     )
@@ -49,31 +48,34 @@ def forecast_week(trips: DataFrame, history_start: date, week_start: date, repor
     return report.store("forecasts", watched.drop("baseline")).frame
 
 
-def _counts_by_hour_of_week(trips: DataFrame, week_start: date, history_hours: int) -> DataFrame:
-    """For each zone and hour of the week, the ``past`` pickups and the ``actual`` ones of the coming week.
-
-    The past's busiest week counts only up to a multiple of the others, so that a single burst, such as
-    one trip sent a million times, is not expected to come again.
-    """
-    hours_ahead = f"24 * bigint(datediff({day_of(PICKUP)}, DATE '{week_start}')) + pickup_hour"
-    total, busiest = (f"{how}(if(hours_ahead < 0, pickups, 0))" for how in ("sum", "max"))
-    other_weeks = history_hours // _WEEK_HOURS - 1
-    believable = f"{_BURST_FACTOR} * (try_divide({total} - {busiest}, {max(other_weeks, 0)}) + 2)"
+def _hourly_counts(trips: DataFrame, week_start: date, history_hours: int) -> DataFrame:
+    """Each zone's ``pickups`` by ``hour_no``, which is 0 as the coming week starts and negative in the history."""
     return (
-        trips.selectExpr("pulocationid", f"{hours_ahead} AS hours_ahead")
-        .groupBy("pulocationid", "hours_ahead")
+        trips.selectExpr(
+            "pulocationid", f"24 * bigint(datediff({day_of(PICKUP)}, DATE '{week_start}')) + pickup_hour AS hour_no"
+        )
+        .where(f"pulocationid IS NOT NULL AND hour_no >= -{history_hours} AND hour_no < {_WEEK_HOURS}")
+        .groupBy("pulocationid", "hour_no")
         .agg(*named(pickups="count(*)"))
-        .where(f"pulocationid IS NOT NULL AND hours_ahead >= -{history_hours} AND hours_ahead < {_WEEK_HOURS}")
-        .groupBy("pulocationid", *named(hour_no=f"int(pmod(hours_ahead, {_WEEK_HOURS}))"))
-        .agg(*named(past=f"{total} - {busiest} + least({busiest}, {believable})", actual=f"sum(pickups) - {total}"))
     )
 
 
-def _weekly_rhythm(counts: DataFrame, history_hours: int) -> Stored:
-    """For each hour of the week, the city's past pickups against what an even spread would give it."""
-    every_hour = counts.sparkSession.range(_WEEK_HOURS, numPartitions=1).selectExpr("int(id) AS hour_no", "0L AS past")
-    occurrences = f"(({history_hours} + hour_no) DIV {_WEEK_HOURS})"
-    expected = f"sum(past) {over([])} * {occurrences} / {history_hours}"
-    hours = counts.select("hour_no", "past").union(every_hour).groupBy("hour_no").agg(*named(past="sum(past)"))
-    factors = hours.selectExpr("hour_no", f"(past + {_PRIOR_TRIPS}) / ({expected} + {_PRIOR_TRIPS}) AS factor")
+def _weekly_rhythm(past: DataFrame, history_hours: int) -> Stored:
+    """For each hour of the week, the city's pickups in a typical week against those of an average hour.
+
+    The typical week is the median one, so a burst in a single week is not expected at that hour again.
+    """
+    every_hour = past.sparkSession.range(-max(history_hours, _WEEK_HOURS), 0, 1, 1).selectExpr("id", "0L")
+    weeks = max(history_hours / _WEEK_HOURS, 1)
+    factor = f"(typical + {_PRIOR_TRIPS}) / (avg(typical) {over([])} + {_PRIOR_TRIPS})"
+    factors = (
+        past.select("hour_no", "pickups")
+        .union(every_hour)
+        .groupBy("hour_no")
+        .agg(*named(pickups="sum(pickups)"))
+        .selectExpr(f"pmod(hour_no, {_WEEK_HOURS}) AS hour_no", "pickups")
+        .groupBy("hour_no")
+        .agg(*named(typical=f"median(pickups) * {weeks}"))
+        .selectExpr("hour_no", f"{factor} AS factor")
+    )
     return Stored(factors, _WEEK_HOURS)

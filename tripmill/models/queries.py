@@ -37,5 +37,5 @@ def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 1,000 valid trips that most deserve a second look, out of scores for all of them."""
-    return unusual.most_unusual(read_valid_trips(spark, data_dir))
+    """A score for every valid trip, and a rank for all those that deserve a second look."""
+    return unusual.rank_for_review(read_valid_trips(spark, data_dir))

@@ -5,11 +5,11 @@ the unit of oddness is their spread between the quartiles, so the odd trips do n
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmill.functions.expressions import array, over, struct, with_columns
+from tripmill.functions.expressions import array, struct, with_columns
 from tripmill.models.linear import LOG_MILES
 from tripmill.operators.joins import join_lookup
+from tripmill.operators.ordering import number_rows
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.schema import ROUTE
 from tripmill.storage.workspace import Stored, checkpoint
@@ -43,29 +43,31 @@ def score_trips(trips: DataFrame, min_peers: int = 5) -> DataFrame:
     return with_columns(trips, {"score": f"sqrt({squares})"})
 
 
-def most_unusual(trips: DataFrame, count: int = 1000, min_score: float = 4) -> DataFrame:
-    """The ``count`` highest scores from ``min_score`` up, ranked, each with the aspect that stands out most."""
+def rank_for_review(trips: DataFrame, min_score: float = 4) -> DataFrame:
+    """Every trip with its score, the ``reason`` that stands out most, and whether it ``is_unusual``.
+
+    All trips from ``min_score`` up are unusual, and get their ``place`` from 1 by falling score. The
+    others need no order, and have no place.
+    """
     findings = array(
         struct(size=f"abs({aspect}_deviation)", reason=f"if({aspect}_deviation > 0, '{aspect}_high', '{aspect}_low')")
         for aspect in _ASPECTS
     )
-    return (
-        score_trips(trips)
-        .where(f"score >= {min_score}")
-        .orderBy(F.desc("score"), "trip_seq")
-        .limit(count)
-        .selectExpr(
-            f"row_number() {over([], ['score DESC', 'trip_seq'])} AS place",
-            "trip_seq",
-            "score",
-            f"array_max({findings}).reason AS reason",
-            *(f"{aspect}_deviation" for aspect in _ASPECTS),
-            "fare_amount",
-            "trip_distance",
-            "trip_duration_minutes",
-            *ROUTE,
-        )
+    described = score_trips(trips).selectExpr(
+        "trip_seq",
+        "score",
+        f"score >= {min_score} AS is_unusual",
+        f"array_max({findings}).reason AS reason",
+        *(f"{aspect}_deviation" for aspect in _ASPECTS),
+        "fare_amount",
+        "trip_distance",
+        "trip_duration_minutes",
+        *ROUTE,
     )
+    scored = checkpoint(described, unusual="count_if(is_unusual)")
+    unusual = Stored(scored.frame.where("is_unusual").selectExpr("*", "-score AS usualness"), scored.figures["unusual"])
+    ranked = number_rows(unusual, [], ["usualness", "trip_seq"], "place").select("place", *described.columns)
+    return ranked.unionByName(scored.frame.where("NOT is_unusual"), allowMissingColumns=True)
 
 
 def _learn_norms(trips: DataFrame, min_peers: int) -> Stored:
