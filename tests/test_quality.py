@@ -55,10 +55,11 @@ def test_fares_are_reconciled_with_copies_counted_once(trips):
     assert tuples(repeats.reconcile_fares(trips(rows))) == [(MONDAY.date(), 3, 60, 20, 20, 1, 20)]
 
 
-def test_a_page_overlaps_only_with_the_one_before_it(spark):
-    rows = [(1, 2, "a"), (1, 3, None), (2, 2, None), (2, 3, None), (2, 4, "b"), (4, 2, "b")]
-    overlaps = repeats.page_overlaps(frame(spark, "page_no bigint, line_no int, text string", rows))
-    assert tuples(overlaps) == [(1, 2, 0), (2, 3, 1), (4, 1, 0)]
+def test_a_page_overlaps_only_with_the_one_before_it_whatever_their_numbers(spark):
+    rows = [(1, 2, "a"), (1, 3, None), (2, 2, None), (2, 3, None), (2, 4, "b"), (10, 2, "b"), (20, 2, "b")]
+    pages = frame(spark, "page_no bigint", zip([1, 2, 5, 5, 10, 20]))
+    overlaps = repeats.page_overlaps(frame(spark, "page_no bigint, line_no int, text string", rows), pages)
+    assert tuples(overlaps) == [(1, 2, 0), (2, 3, 1), (10, 1, 0), (20, 1, 1)]
 
 
 def test_an_alert_needs_more_than_twice_the_week_before(trips):

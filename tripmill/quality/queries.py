@@ -108,8 +108,8 @@ def reconcile_daily_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each downloaded page repeat the page before it, and so are loaded twice."""
-    pages = feed.downloaded_pages(read_table(spark, data_dir, "feed_pages"), feed.RetryPolicy())
-    return repeats.page_overlaps(feed.page_rows(pages))
+    answers = read_table(spark, data_dir, "feed_pages")
+    return repeats.page_overlaps(feed.page_rows(feed.downloaded_pages(answers, feed.RetryPolicy())), answers)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,18 +86,22 @@ def reconcile_fares(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     return rides.where("loaded > 0").groupBy(*named(pickup_date=day_of(PICKUP))).agg(*bridge)
 
 
-def page_overlaps(feed_rows: DataFrame) -> DataFrame:
-    """For each page with rows, how many of them the page numbered just before it had sent already.
+def page_overlaps(feed_rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each page with rows, how many of them the page before it among ``pages`` had sent already.
 
     A service whose table changes during a download shifts its rows, so that pages overlap. Rows are
     compared as text, and a row of the earlier page accounts for one row of the later page at most.
+    Page numbers may have gaps; a page that failed or was empty still stands between its neighbours.
     """
     content = [name for name in feed_rows.columns if name not in ("page_no", "line_no")]
+    places = checkpoint(number_rows(checkpoint(pages.select("page_no").distinct()), [], ["page_no"], "place"))
     return (
-        feed_rows.selectExpr(*content, "posexplode(array(page_no, page_no + 1)) AS (pages_back, page_no)")
-        .groupBy("page_no", *content)
-        .agg(*named(here="count_if(pages_back = 0)", before="count_if(pages_back = 1)"))
-        .groupBy("page_no")
-        .agg(*named(data_rows="sum(here)", repeated_rows="sum(least(here, before))"))
+        join_lookup(feed_rows, places, ["page_no"], may_be_hot=False)
+        .selectExpr(*content, "page_no", "posexplode(array(place, place + 1)) AS (pages_back, place)")
+        .groupBy("place", *content)
+        .agg(*named(page_no="max(page_no)", here="count_if(pages_back = 0)", before="count_if(pages_back = 1)"))
+        .groupBy("place")
+        .agg(*named(page_no="max(page_no)", data_rows="sum(here)", repeated_rows="sum(least(here, before))"))
         .where("data_rows > 0")
+        .drop("place")
     )
