@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +17,7 @@ from tripmill.operators.graphs import shortest_paths, visit_shares
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import total_before
 from tripmill.operators.quantiles import exact_quantiles
-from tripmill.session import TASK_ROWS
+from tripmill.session import BROADCAST_ROWS, TASK_ROWS
 from tripmill.sources.tables import spread, table_path
 from tripmill.storage.workspace import checkpoint
 
@@ -42,6 +43,21 @@ def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread(spark, as_if_la
     assert sum(loads) == 1600 and max(loads) <= 500
 
 
+def test_a_large_lookup_is_not_copied_while_no_key_is_hot(spark, as_if_large):
+    joined = join_lookup(spark.range(200).toDF("key"), checkpoint(spark.range(50).toDF("key")), ["key"])
+    assert "Generate" not in plan_of(joined) and joined.count() == 50
+
+
+def test_few_rows_without_a_partner_reach_the_shuffle_with_a_large_lookup(spark, configure, capsys):
+    configure({BROADCAST_ROWS: 50, TASK_ROWS: 1000})
+    lookup = checkpoint(spark.range(0, 20_000, 100).selectExpr("int(nullif(id, 0)) AS key"))
+    joined = join_lookup(spark.range(20_000).selectExpr("nullif(id, 0) AS key"), lookup, ["key"], "semi")
+    assert len(joined.collect()) == 200
+    joined.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert shuffled and max(map(float, shuffled)) < 1000
+
+
 def test_running_totals_cross_block_borders(spark, any_size):
     draw = random.Random(1)
     groups = {key: [draw.randint(-3, 3) for _ in range(size)] for key, size in ((None, 40), (1, 300), (2, 1))}
@@ -76,9 +92,8 @@ def test_quantiles_are_exact_however_values_crowd(spark, any_size):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize(("task_rows", "damping"), [(1000, 0.85), (3, 0.2)], ids=["one block", "several blocks"])
-def test_visit_shares_solve_their_equations(spark, configure, task_rows, damping):
-    configure({TASK_ROWS: task_rows})
+def test_visit_shares_solve_their_equations_with_a_dead_end(spark):
+    damping = 0.85
     links = [(0, 1, 3), (1, 0, 1), (1, 1, 2), (1, 2, 1), (3, 2, 5), (3, 4, 1), (4, 5, 1), (5, 4, 1)]
     moves = np.zeros((6, 6))
     moves[2] = 1

@@ -1,50 +1,50 @@
 """Iterative measures on a weighted, directed graph given as ``source``, ``target`` and ``weight``."""
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import double, named, with_columns
+from tripmill.functions.expressions import double, named
 from tripmill.operators.joins import join_lookup
-from tripmill.session import shuffle_tasks, task_rows
+from tripmill.session import shuffle_tasks
 from tripmill.storage.workspace import Stored, checkpoint
 
-_SETTLED = "source bigint, out_weight bigint, visits double, change double"
 _STEPS_PER_CHECKPOINT = 3
+_RANK_STEPS_PER_CHECKPOINT = 6
 
 
 def visit_shares(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank: each ``node`` with its ``out_weight`` and its ``score``; the scores add up to 1.
 
     A node without outgoing links hands its score to all nodes alike. The scores are then in
-    proportion to the solution of ``visits = 1 + damping * visits received``, which is found block by
-    block: a join sums up what flows between the blocks of nodes, and each task settles the flow inside
-    its own. This repeats until the visits change by less than ``tolerance`` of their total.
+    proportion to the solution of ``visits = 1 + damping * visits received``. Each step towards it is a
+    join and a sum, until one changes the visits by less than ``tolerance`` of their total.
     """
     stored = checkpoint(links)
     ends = stored.frame.selectExpr("stack(2, source, bigint(weight), target, 0L) AS (source, weight)")
     nodes = checkpoint(ends.groupBy("source").agg(*named(out_weight="sum(weight)")))
-    blocks = max(1, math.ceil(stored.row_count / task_rows(links.sparkSession)))
-    source_block, target_block = (f"pmod(xxhash64({end}), {blocks})" for end in ("source", "target"))
-    moves = join_lookup(stored.frame, nodes, ["source"]).selectExpr(
-        "source", "target", f"{double(damping)} * weight / out_weight AS share", f"{target_block} AS block"
+    # A move of no share to itself keeps each node in the state, and carries along what belongs to it.
+    moves = checkpoint(
+        join_lookup(stored.frame, nodes, ["source"])
+        .selectExpr("source AS node", "target", f"{double(damping)} * weight / out_weight AS share", "NULL AS own")
+        .union(nodes.frame.selectExpr("source", "source", "0d", "out_weight"))
     )
-    inside, across = moves.where(f"{source_block} = block"), moves.where(f"{source_block} <> block")
-
-    state = with_columns(nodes.frame, {"visits": double(1 / (1 - damping))})
+    received = named(visits="1 + sum(share * visits)", before="max(nvl2(own, visits, NULL))", out_weight="max(own)")
+    state = nodes.frame.selectExpr("source AS node", f"{double(1 / (1 - damping))} AS visits")
     while True:
-        fed = with_columns(_with_inflow(Stored(state, nodes.row_count), across), {"block": source_block})
+        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
+            flows = join_lookup(state.select("node", "visits"), moves, ["node"], may_be_hot=False)
+            state = flows.groupBy(*named(node="target")).agg(*received)
         settled = checkpoint(
-            fed.groupBy("block").cogroup(inside.groupBy("block")).applyInArrow(_block_solver(tolerance), _SETTLED),
+            state,
             total="coalesce(sum(visits), 1)",
-            change="coalesce(sum(change), 0)",
+            handed_on=f"{double(damping)} * coalesce(sum(if(out_weight > 0, visits, 0)), 0)",
+            change="coalesce(sum(abs(visits - before)), 0)",
         )
-        state, total = settled.frame.drop("change"), settled.figures["total"]
-        if blocks == 1 or settled.figures["change"] <= tolerance * total:
-            return state.selectExpr("source AS node", "out_weight", f"visits / {double(total)} AS score")
+        total = settled.figures["total"]
+        if settled.figures["change"] <= tolerance * total:
+            return settled.frame.selectExpr("node", "out_weight", f"visits / {double(total)} AS score")
+        # The total settles slowest of all. Scaling it so that as many visits end as begin spares most steps.
+        scale = nodes.row_count / (total - settled.figures["handed_on"])
+        state = settled.frame.selectExpr("node", f"visits * {double(scale)} AS visits")
 
 
 def shortest_paths(links: Stored) -> DataFrame:
@@ -67,7 +67,7 @@ def shortest_paths(links: Stored) -> DataFrame:
         paths = paths.repartition(tasks, "source")
         for _ in range(_STEPS_PER_CHECKPOINT):
             paths = (
-                join_lookup(paths, moves, ["node", "improved"])
+                join_lookup(paths, moves, ["node", "improved"], may_be_hot=False)
                 .groupBy("source", "target")
                 .agg(*best)
                 .selectExpr("source", "target AS node", "weight", "NOT weight <=> before AS improved")
@@ -75,27 +75,3 @@ def shortest_paths(links: Stored) -> DataFrame:
         stored = checkpoint(paths, improved="count_if(improved)")
         paths, improved = stored.frame, stored.figures["improved"]
     return paths.where("source <> node").selectExpr("source", "node AS target", "weight")
-
-
-def _with_inflow(nodes: Stored, moves: DataFrame) -> DataFrame:
-    """Add the visits that each node receives along ``moves``."""
-    received = join_lookup(moves, nodes, ["source"]).groupBy("target").agg(*named(inflow="sum(share * visits)"))
-    return nodes.frame.join(received.withColumnRenamed("target", "source"), "source", "left").fillna({"inflow": 0.0})
-
-
-def _block_solver(tolerance: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A closure is shipped whole, so executors can use it without having this package installed."""
-
-    def settle(nodes: pa.Table, moves: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("source")
-        ids, before = nodes["source"].to_numpy(), nodes["visits"].to_numpy()
-        source, target = (np.searchsorted(ids, moves[end].to_numpy()) for end in ("source", "target"))
-        from_outside, share = 1 + nodes["inflow"].to_numpy(), moves["share"].to_numpy()
-        visits, previous = before, np.inf
-        while np.abs(visits - previous).sum() > tolerance / 100 * visits.sum():
-            visits, previous = from_outside + np.bincount(target, share * visits[source], len(ids)), visits
-        return pa.table(
-            {"source": ids, "out_weight": nodes["out_weight"], "visits": visits, "change": np.abs(visits - before)}
-        )
-
-    return settle

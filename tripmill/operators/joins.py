@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.errors import require_choice
-from tripmill.functions.expressions import all_of, quoted
+from tripmill.functions.expressions import all_of, named, quoted
 from tripmill.session import broadcast_rows, task_rows
 from tripmill.storage.workspace import Stored
 
 # A key that is not among this many most frequent ones holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_TASK = 1000
+# With more keys in each word of 64 bits, a Bloom filter would let too many rows pass to be of use.
+_MOST_KEYS_PER_WORD = 24
 
 
 def fits_broadcast(lookup: Stored) -> bool:
@@ -27,15 +29,18 @@ def join_lookup(
     """Join ``rows`` with ``lookup`` on ``keys``; null matches null.
 
     A lookup whose counted size allows it is broadcast, and ``rows`` stay where they are. A larger
-    one is joined by a shuffle. Keys that are measured to hold more rows than one task should get are
-    salted, and only their lookup rows are copied. Measuring reads the keys once more, which
-    ``may_be_hot=False`` spares for keys that are known to be spread evenly.
+    one is joined by a shuffle; where unmatched rows are not wanted, a Bloom filter keeps most of them
+    out of it. Keys that are measured to hold more rows than one task should get are salted, and only
+    their lookup rows are copied. Measuring reads the keys once more, which ``may_be_hot=False`` spares
+    for keys that are known to be spread evenly.
     """
     require_choice("how", how, ("inner", "left", "semi", "anti"))
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup.frame), keys, how)
     # As text, a key hashes alike whatever width of integer each side holds it in.
     key_hash = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+    if how in ("inner", "semi") and lookup.row_count <= _MOST_KEYS_PER_WORD * broadcast_rows(rows.sparkSession):
+        rows = _may_match(rows, lookup, key_hash)
     hot = _tasks_of_hot_keys(rows, key_hash) if may_be_hot and not rows.isStreaming else {}
     if not hot:
         return join_null_safe(rows, lookup.frame.hint("merge"), keys, how)
@@ -56,6 +61,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def _may_match(rows: DataFrame, lookup: Stored, key_hash: str) -> DataFrame:
+    """The rows that pass a Bloom filter of the lookup's keys, which has as many words as may be broadcast."""
+    word = f"pmod(shiftright({key_hash}, 18), {broadcast_rows(rows.sparkSession)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (0, 6, 12))
+    words = lookup.frame.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
+
+
 def _tasks_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """By its hash, the tasks that each key needs if one is not enough, estimated from a sample."""
     per_task = task_rows(rows.sparkSession)

@@ -34,7 +34,8 @@ def total_before(
     one_task_each = blocks.frame.repartitionById(blocks.figures["blocks"], "_block")
     summed = with_columns(one_task_each, {name: sum_before(amount, part, order)})
     total = f"{quoted(name)} + coalesce(_carried, 0)"
-    return with_columns(join_lookup(summed, carried, part, "left"), {name: total}).drop("_block", "_carried")
+    told = join_lookup(summed, carried, part, "left", may_be_hot=False)
+    return with_columns(told, {name: total}).drop("_block", "_carried")
 
 
 def number_rows(

@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tripmill.errors import LoadMismatchError, SettingsError
+from tripmill.functions.expressions import quoted
 from tripmill.session import is_local
-from tripmill.storage.workspace import Stored
+from tripmill.storage.workspace import Stored, checkpoint
 
 _SESSION_PREFIX = "spark.tripmill.database."
 _WRITE_ATTEMPTS = 3
@@ -51,38 +52,43 @@ class Database:
     def replace(self, name: str, rows: DataFrame) -> Stored:
         """Drop, recreate and fill the table, in batches and over a bounded number of connections.
 
-        An executor that is lost just after its commit has its rows inserted a second time. So the
-        table is counted, and written anew if the count is off.
+        The rows are first computed by the whole cluster and kept in the shared folder, so the few
+        tasks that hold connections only copy. An executor that is lost just after its commit has its
+        rows inserted a second time. So the table is counted, and written anew if the count is off.
         """
-        expected = rows.count()
+        column = _range_column(rows)
+        ready = checkpoint(rows, **({how: f"{how}({quoted(column)})" for how in ("min", "max")} if column else {}))
         batching = {"batchsize": self.settings.batch_size, "numPartitions": self.settings.connections}
-        writer = rows.write.format("jdbc").options(**self._connection(), **batching, dbtable=name)
+        writer = ready.frame.write.format("jdbc").options(**self._connection(), **batching, dbtable=name)
         for _ in range(_WRITE_ATTEMPTS):
             writer.save(mode="overwrite")
             found = self.count(name).first().row_count
-            if found == expected:
-                return Stored(self.read(name), found)
-        raise LoadMismatchError(f"{name} holds {found} rows, but {expected} were written")
+            if found == ready.row_count:
+                return Stored(self._in_ranges(name, column, ready.figures.get("min"), ready.figures.get("max")), found)
+        raise LoadMismatchError(f"{name} holds {found} rows, but {ready.row_count} were written")
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, fetched over several connections by ranges of its first whole-number column."""
-        reader = self._reader().option("dbtable", name)
-        whole = reader.load()
-        column = next((column for column, data_type in whole.dtypes if data_type in ("int", "bigint")), None)
+        whole = self._reader().option("dbtable", name).load()
+        column = _range_column(whole)
         if column is None:
             return whole
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.settings.url)
-        quoted = dialect.quoteIdentifier(column)
-        low, high = self._query(f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}").first()
-        if low == high:
-            return whole
-        ranges = min(self.settings.connections, high - low)
-        return reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=ranges).load()
+        identifier = dialect.quoteIdentifier(column)
+        bounds = self._query(f"SELECT MIN({identifier}) AS low, MAX({identifier}) AS high FROM {name}").first()
+        return self._in_ranges(name, column, *bounds)
 
     def count(self, name: str) -> DataFrame:
         """The table's ``row_count``, as counted by the database."""
         return self._query(f"SELECT COUNT(*) AS n FROM {name}").selectExpr("CAST(n AS BIGINT) AS row_count")
 
+    def _in_ranges(self, name: str, column: str | None, low: int | None, high: int | None) -> DataFrame:
+        reader = self._reader().option("dbtable", name)
+        if low == high:
+            return reader.load()
+        ranges = min(self.settings.connections, high - low)
+        return reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=ranges).load()
+
     def _query(self, sql: str) -> DataFrame:
         return self._reader().option("query", sql).load()
 
@@ -109,6 +115,10 @@ def embedded_url(spark: SparkSession, name: str) -> str:
     return f"jdbc:derby:{home}/{name};create=true"
 
 
+def _range_column(rows: DataFrame) -> str | None:
+    return next((column for column, data_type in rows.dtypes if data_type in ("int", "bigint")), None)
+
+
 @functools.cache
 def _embedded_home() -> tempfile.TemporaryDirectory:
     """Made once for the process, and removed when it ends."""
