@@ -54,6 +54,22 @@ def report(folder):
     return Report(folder)
 
 
+@pytest.fixture
+def stop_before_notes(monkeypatch):
+    """A block in which a change to a folder writes its files, and then stops before it can record them."""
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    @contextlib.contextmanager
+    def stopping(folder):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(folder, "write_note", stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

@@ -17,6 +17,7 @@ NEED_A_THOUSAND_ROWS = (
     "gps_trips_to_flat_fact",
     "ingest_feed",
     "ingest_trips",
+    "open_feed_to_star",
     "require_min_rows",
     "run_from_settings",
 )

@@ -1,6 +1,7 @@
 """Loads that maintain stored tables: they touch only what they must, and can be repeated."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tripmill.operators.star import build_star
 from tripmill.plans import daily_facts
 from tripmill.plans.corrections import CorrectedTrips
 from tripmill.plans.growing_star import GrowingStar
+from tripmill.plans.history import TripHistory
 from tripmill.plans.load import STAR_TABLES, loaded_row_counts, replace_star
 
 DAY = timedelta(days=1)
@@ -92,8 +94,8 @@ CORRECTIONS = [
 def test_corrections_give_one_result_in_any_order(spark, folder, batches):
     table = CorrectedTrips(folder)
     trips = [trip(1), trip(2), trip(3, fare_amount=0.0), trip(10), trip(20)]
-    table.create(frame(spark, "trips", trips), rows_per_block=2)
-    untouched = files_in(folder.path("trips/block=1"))
+    table.create(frame(spark, "trips", trips))
+    untouched = files_in(folder.root)
     for batch in batches:
         table.merge(frame(spark, "trip_corrections", batch))
     assert tuples(table.read(), "trip_seq", "fare_amount", "payment_type", "origin") == [
@@ -103,7 +105,7 @@ def test_corrections_give_one_result_in_any_order(spark, folder, batches):
         (10, 20, 1, "kept"),
         (77, 17, 1, "inserted"),
     ]
-    assert untouched and files_in(folder.path("trips/block=1")) == untouched
+    assert untouched and untouched.items() < files_in(folder.root).items()
     merged = files_in(folder.root)
     table.merge(frame(spark, "trip_corrections", CORRECTIONS))
     assert files_in(folder.root) == merged
@@ -114,3 +116,52 @@ def test_corrections_can_fill_an_empty_table(spark, folder):
     table.create(frame(spark, "trips", []))
     table.merge(frame(spark, "trip_corrections", CORRECTIONS))
     assert column(table.read().where("origin = 'inserted'")) == [1, 2, 3, 77]
+
+
+def test_a_merge_never_opens_the_stored_trips(spark, folder, as_if_large):
+    table = CorrectedTrips(folder)
+    table.create(frame(spark, "trips", [trip(1), trip(10)]))
+    contents = {file: file.read_bytes() for file in Path(folder.root).rglob("part-*")}
+    # Damaged on purpose for the time of the merges: reading or shuffling the trips would fail.
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    for batch in (CORRECTIONS[::2], CORRECTIONS[1::2]):
+        table.merge(frame(spark, "trip_corrections", batch))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert column(table.read()) == [1, 2, 3, 10, 77]
+
+
+def test_a_stop_in_a_merge_or_a_compaction_loses_no_trip(spark, folder, stop_before_notes):
+    table, corrections = CorrectedTrips(folder), frame(spark, "trip_corrections", CORRECTIONS)
+    table.create(frame(spark, "trips", [trip(1), trip(10), trip(20)]))
+    with stop_before_notes(folder):
+        table.merge(corrections)
+    assert column(table.read()) == [1, 10, 20]
+    table.merge(corrections)
+    merged = tuples(table.read())
+    with stop_before_notes(folder):
+        table.compact()
+    table.compact()
+    table.merge(corrections.where("correction_id IN (7, 9)"))
+    assert tuples(table.read()) == merged
+
+
+def test_a_late_correction_takes_its_place_inside_the_history(spark, folder, any_size):
+    history = TripHistory(folder)
+    history.create(frame(spark, "trips", [trip(1), trip(2, minutes=0)]))
+    first = [correction(5, 1, day=2), correction(6, 3)]
+    late = [correction(4, 1, day=2, is_void=True), correction(9, 1, day=1, fare_amount=0.0)] * 2
+    for batch in (first, first + late):
+        history.merge(frame(spark, "trip_corrections", batch))
+    assert tuples(history.read(), "trip_seq", "version_no", "correction_id", "valid_to", "fare_amount", "loadable") == [
+        (1, 1, None, MONDAY + DAY, 20, True),
+        (1, 2, 9, MONDAY + 2 * DAY, 0, False),
+        (1, 3, 4, MONDAY + 2 * DAY, None, False),
+        (1, 4, 5, None, 20, True),
+        (2, 1, None, None, 20, False),
+        (3, 1, 6, None, 20, True),
+    ]
+    merged = files_in(folder.root)
+    history.merge(frame(spark, "trip_corrections", late))
+    assert files_in(folder.root) == merged

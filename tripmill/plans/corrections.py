@@ -1,65 +1,64 @@
 """A stored table of valid trips into which corrections are merged."""
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripmill.functions.expressions import all_of, named, with_columns
+from tripmill.functions.expressions import all_of, named
 from tripmill.operators.features import valid_trips, with_features
-from tripmill.operators.joins import fits_broadcast
+from tripmill.operators.joins import join_lookup
 from tripmill.operators.rules import DEFAULT_LIMITS, Limits, all_rules
 from tripmill.schema import DERIVED_MEASURES, TRIP_FIELDS
 from tripmill.storage.folder import TableFolder
+from tripmill.storage.segments import SegmentedTable
 from tripmill.storage.workspace import Stored, checkpoint
 
-_TABLE = "trips"
 _VALUES = (*TRIP_FIELDS, *DERIVED_MEASURES)
 _VERSION = "struct(issued_at, correction_id)"
 
 
 class CorrectedTrips:
-    """Trips in blocks of ``trip_seq``; a merge rewrites only the blocks that it touches.
+    """A base of trips, and one segment of changes for each merge; reading lays the changes over the base.
 
-    Every row remembers the correction it came from, and a deleted trip leaves a marker without
-    values. So corrections may come in any order, in any number of merges, and more than once.
+    A merge neither reads nor rewrites the base, so its cost follows the corrections alone. Every change
+    remembers the correction it came from, and a deleted trip leaves a marker without values. So
+    corrections may come in any order, in any number of merges, and more than once.
     """
 
     def __init__(self, folder: TableFolder, limits: Limits = DEFAULT_LIMITS):
-        self.folder = folder
         self.limits = limits
+        self._table = SegmentedTable(folder, "trips")
 
-    def create(self, trips: DataFrame, rows_per_block: int = 16_000_000) -> None:
-        """Store the valid ones of ``trips`` as the table's starting point."""
-        count, first, last = trips.selectExpr("count(*)", "min(trip_seq)", "max(trip_seq)").first()
-        spacing = (last - first + 1) / count if count else 1
-        block_width = min(math.ceil(spacing * rows_per_block), 2**62)
-        rows = valid_trips(trips, self.limits).selectExpr(
-            "trip_seq",
-            *_VALUES,
-            "true AS was_loaded",
-            "false AS is_deleted",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
-            "CAST(NULL AS BIGINT) AS correction_id",
-            f"trip_seq DIV {block_width} AS block",
+    def create(self, trips: DataFrame) -> None:
+        """Store the valid ones of ``trips`` as the table's starting point. Nothing is shuffled."""
+        self._table.write(
+            valid_trips(trips, self.limits).selectExpr(
+                "trip_seq",
+                "true AS was_loaded",
+                "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
+                "CAST(NULL AS BIGINT) AS correction_id",
+                "false AS is_deleted",
+                *_VALUES,
+            )
         )
-        self.folder.replace(_TABLE, _by_block(rows) if count > rows_per_block else rows, "block")
-        self.folder.write_note(_TABLE, {"block_width": block_width, "schema": rows.schema.jsonValue()})
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each trip's last correction. A void one, or one that breaks a rule, deletes the trip."""
-        changes = checkpoint(self._newer_than_stored(checkpoint(self._changes(corrections))))
-        if changes.row_count:
-            merged = self._stored_rows(changes, "anti").unionByName(changes.frame)
-            self.folder.replace_partitions(_TABLE, merged if fits_broadcast(changes) else _by_block(merged), "block")
+        segments, changes = self._table.segments(), self._changes(corrections)
+        if earlier := segments[1:]:
+            held = self._table.read(earlier).frame.groupBy("trip_seq").agg(*named(held=f"max({_VERSION})"))
+            newer = checkpoint(changes.join(held, "trip_seq", "left").where(f"(held >= {_VERSION}) IS NOT TRUE"))
+            if not newer.row_count:
+                return
+            changes = newer.frame.drop("held")
+        self._table.write(changes, after=segments)
+
+    def compact(self) -> None:
+        """Fold the changes into a new base. Do so before they outgrow a broadcast, and reading shuffles no trip."""
+        self._table.write(self._latest_rows())
 
     def read(self) -> DataFrame:
         """The current trips, each with its ``origin``: kept, updated or inserted."""
-        schema = StructType.fromJson(self._layout()["schema"])
         origin = "CASE WHEN correction_id IS NULL THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END"
-        current = self.folder.read(_TABLE, schema).where("NOT is_deleted")
-        return current.selectExpr("trip_seq", *_VALUES, f"{origin} AS origin")
+        return self._latest_rows().where("NOT is_deleted").selectExpr("trip_seq", *_VALUES, f"{origin} AS origin")
 
     def _changes(self, corrections: DataFrame) -> DataFrame:
         """One row per corrected trip, in the table's own columns."""
@@ -71,36 +70,22 @@ class CorrectedTrips:
             .selectExpr("*", f"is_void OR ({sound}) IS NOT TRUE AS is_deleted")
             .selectExpr(
                 "trip_seq",
-                *(f"if(is_deleted, NULL, {name}) AS {name}" for name in _VALUES),
                 "false AS was_loaded",
-                "is_deleted",
                 "issued_at",
                 "correction_id",
-                f"trip_seq DIV {self._layout()['block_width']} AS block",
+                "is_deleted",
+                *(f"if(is_deleted, NULL, {name}) AS {name}" for name in _VALUES),
             )
         )
 
-    def _newer_than_stored(self, changes: Stored) -> DataFrame:
-        """Drop the changes that the table has had, or has had later ones for. Reads no trip values."""
-        held = self._stored_rows(changes, "semi").selectExpr(
-            "trip_seq", f"{_VERSION} AS held_version", "was_loaded AS held_was_loaded"
-        )
-        newer = changes.frame.join(held, "trip_seq", "left").where(f"(held_version >= {_VERSION}) IS NOT TRUE")
-        return with_columns(newer, {"was_loaded": "held_was_loaded IS TRUE"}).selectExpr(*changes.frame.columns)
-
-    def _stored_rows(self, changes: Stored, how: str) -> DataFrame:
-        """The changed (``semi``) or unchanged (``anti``) rows of the blocks that ``changes`` touch."""
-        trips = changes.frame.select("trip_seq")
-        blocks = self.folder.read_partitions(_TABLE, changes.frame, "block")
-        return blocks.join(F.broadcast(trips) if fits_broadcast(changes) else trips, "trip_seq", how)
-
-    def _layout(self) -> dict:
-        layout = self.folder.read_note(_TABLE)
-        if layout is None:
-            raise FileNotFoundError(f"no trip table has been created in {self.folder.root}")
-        return layout
-
-
-def _by_block(rows: DataFrame) -> DataFrame:
-    """Bring a block's rows together, so that a task writes few, full files."""
-    return rows.hint("rebalance", "block")
+    def _latest_rows(self) -> DataFrame:
+        """Each trip's last version. Only trips with changes are compared; the others pass straight through."""
+        first, *later = self._table.segments()
+        base, changes = self._table.read([first]).frame, self._table.read(later)
+        changed = Stored(changes.frame.select("trip_seq"), changes.row_count)
+        touched = join_lookup(base, changed, ["trip_seq"], "semi", may_be_hot=False)
+        untouched = join_lookup(base, changed, ["trip_seq"], "anti", may_be_hot=False)
+        last = f"max(struct(issued_at, correction_id, is_deleted, {', '.join(_VALUES)}))"
+        versions = touched.unionByName(changes.frame).groupBy("trip_seq")
+        latest = versions.agg(*named(was_loaded="bool_or(was_loaded)", last=last))
+        return untouched.unionByName(latest.select("trip_seq", "was_loaded", "last.*"))

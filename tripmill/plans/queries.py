@@ -1,24 +1,37 @@
-"""The load jobs, ready to run on a data folder. Each writes into a new folder of its own."""
+"""The load jobs, ready to run on a data folder.
+
+Each writes into a new folder of its own. If the session names a ``spark.tripmill.workFolder``, the staged
+jobs keep a fixed subfolder there instead, in which each run replaces the stages of the one before.
+"""
 
 import contextlib
 import dataclasses
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmill.functions.expressions import named
 from tripmill.operators import cleaning, star
 from tripmill.operators.cleaning import Cleaning
+from tripmill.operators.features import with_features
 from tripmill.operators.keys import DIMENSIONS
 from tripmill.operators.parsing import nan_to_null, type_fields
-from tripmill.operators.star import FACT_KEYS, FACT_TABLE, MEMBER_COLUMNS, build_star
+from tripmill.operators.star import FACT_KEYS, FACT_TABLE, MEMBER_COLUMNS, StarLayout, build_star
 from tripmill.plans import daily_facts, load
 from tripmill.plans.combine import combined_star
 from tripmill.plans.corrections import CorrectedTrips
 from tripmill.plans.growing_star import GrowingStar
-from tripmill.plans.ingest import DeliverySource, FeedSource, Source, TableSource
+from tripmill.plans.history import TripHistory
+from tripmill.plans.ingest import DeliverySource, FeedSource, TableSource
 from tripmill.plans.job import Job
+from tripmill.plans.monthly_trips import MonthlyTrips
 from tripmill.plans.settings import JobSettings, variant
-from tripmill.schema import MEASURES, PICKUP_POINT, REQUIRED_FIELDS, TIMES, TRIP_FIELDS
+from tripmill.plans.versions import VersionedStar
+from tripmill.quality.audit import star_differences
+from tripmill.schema import MEASURES, PICKUP_POINT, REQUIRED_FIELDS, TIME_SLOT, TIMES, TRIP_FIELDS
 from tripmill.sources import deliveries
+from tripmill.sources.feed import RetryPolicy
 from tripmill.sources.tables import (
     read_known_dimensions,
     read_table,
@@ -31,6 +44,7 @@ from tripmill.storage.folder import TableFolder
 from tripmill.storage.report import Report
 from tripmill.storage.workspace import Stored
 
+_WORK_FOLDER = "spark.tripmill.workFolder"
 _FEBRUARY = "TIMESTAMP_NTZ '2019-02-01 00:00:00'"
 _MARCH = "TIMESTAMP_NTZ '2019-03-01 00:00:00'"
 _EARLIER = f"received_at < {_MARCH}"
@@ -45,28 +59,40 @@ _WITHOUT_BOX = Cleaning(box="off")
 
 def feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: download, gate, clean, transform and load the feed. Gives the resolved facts."""
-    return _resolved_facts(spark, "feed", FeedSource(table_path(data_dir, "feed_pages")))
+    return _resolved_facts(spark, variant("feed", FeedSource(table_path(data_dir, "feed_pages"))))
+
+
+def open_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a feed of unknown length, reading each time column in the form of its first value."""
+    source = FeedSource(table_path(data_dir, "feed_pages"), RetryPolicy("any", 3))
+    staged = {"min_rows": 1000, "stored_stages": ("raw", "clean"), "described_features": ()}
+    job = _job(spark, variant("verified", source, traceable=True, **staged))
+    facts, forms = job.run().resolved_facts(), job.report.sections["time_forms"]
+    found = (F.lit(forms[time]).cast("string").alias(name) for time, name in deliveries.FORM_COLUMNS.items())
+    return facts.select(*source.order, *found, *FACT_KEYS, *MEASURES, *MEMBER_COLUMNS)
 
 
 def export_files_to_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files that have no fault at all, with ids from 1."""
-    return _resolved_facts(spark, "strict", DeliverySource(table_path(data_dir, "export_files")))
+    source = DeliverySource(table_path(data_dir, "export_files"), columns=TRIP_FIELDS)
+    return _resolved_facts(spark, variant("strict", source))
 
 
 def raw_trips_to_star_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the download with one time form and positional payment ids, and check the stored counts."""
-    return _resolved_facts(spark, "verified", TableSource(table_path(data_dir, "raw_trips"), columns=TRIP_FIELDS))
+    source = TableSource(table_path(data_dir, "raw_trips"), columns=TRIP_FIELDS)
+    return _resolved_facts(spark, variant("verified", source, cleaning=Cleaning(box="off", time_forms=("iso_space",))))
 
 
 def gps_trips_to_star_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a few columns of the coordinate feed; without a payment type, every fact is 'unknown'."""
     columns = (*TIMES, "fare_amount", "trip_distance", "passenger_count", *PICKUP_POINT)
-    return _resolved_facts(spark, "narrow", TableSource(table_path(data_dir, "gps_trips"), columns=columns))
+    return _resolved_facts(spark, variant("narrow", TableSource(table_path(data_dir, "gps_trips"), columns=columns)))
 
 
 def gps_trips_to_flat_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load flat facts beside both dimensions. Gives each fact with the ids of its slot and payment."""
-    job = Job(spark, variant("flat", TableSource(table_path(data_dir, "gps_trips")), traceable=True))
+    job = _job(spark, variant("flat", TableSource(table_path(data_dir, "gps_trips")), traceable=True))
     dimensions = job.run().dimensions
     # A flat fact has no weekday, so its slot is looked up from the stage that it was made of.
     keyed = star.attach_keys(job.stage("transformed"), dimensions)
@@ -75,18 +101,18 @@ def gps_trips_to_flat_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stage of the feed: the text of every data line of the pages that arrive."""
-    return Job(spark, variant("feed", FeedSource(table_path(data_dir, "feed_pages")))).stage("raw")
+    return _job(spark, variant("feed", FeedSource(table_path(data_dir, "feed_pages")))).stage("raw")
 
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stage of the coordinate feed, landed once it has passed the column and row checks."""
-    return Job(spark, JobSettings(TableSource(table_path(data_dir, "gps_trips")))).stage("raw")
+    return _job(spark, JobSettings(TableSource(table_path(data_dir, "gps_trips")))).stage("raw")
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean stage of the untyped download."""
     source = TableSource(table_path(data_dir, "raw_trips"))
-    return Job(spark, JobSettings(source, min_rows=0, stored_stages=("clean",))).stage("clean")
+    return _job(spark, JobSettings(source, min_rows=0, stored_stages=("clean",))).stage("clean")
 
 
 def clean_trips_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +126,7 @@ def clean_trips_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transformed stage of the current feed: its valid trips with all columns and features."""
     settings = dataclasses.replace(_current_feed_job(data_dir), stored_stages=())
-    return Job(spark, settings).stage("transformed")
+    return _job(spark, settings).stage("transformed")
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +137,7 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four stages on the coordinate feed with the default settings, and count the outputs."""
-    job = Job(spark, JobSettings(TableSource(table_path(data_dir, "gps_trips"))))
+    job = _job(spark, JobSettings(TableSource(table_path(data_dir, "gps_trips"))))
     job.run()
     return job.outputs().drop("written_by_run")
 
@@ -221,6 +247,56 @@ def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every trip's versions up to the end of February, merge in the later corrections, and give them all."""
+    history = TripHistory(TableFolder.scratch(spark, "history"))
+    corrections = read_table(spark, data_dir, "trip_corrections")
+    history.create(read_table(spark, data_dir, "trips"))
+    history.merge(corrections.where(f"issued_at < {_MARCH}"))
+    history.merge(corrections.where(f"issued_at >= {_MARCH}"))
+    return history.read()
+
+
+def publish_star_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse publishing: a load, a stopped load, another load and a rollback, with what readers see after each."""
+
+    def stop_before_facts(table: str) -> None:
+        if table == DIMENSIONS[-1].table:
+            raise InterruptedError("stopped to rehearse a broken load")
+
+    target, trips = VersionedStar(TableFolder.scratch(spark, "versions")), read_valid_trips(spark, data_dir)
+    seen = []
+    for delivery, on_stored in ((1, None), (2, stop_before_facts), (3, None)):
+        with contextlib.suppress(InterruptedError):
+            target.publish(build_star(trips.where(_MONTHLY_DELIVERIES[delivery])), on_stored)
+        seen.append(target.current())
+    target.roll_back()
+    seen.append(target.current())
+    steps = (each.summary().selectExpr(f"{step} AS step", "*") for step, each in enumerate(seen, start=1))
+    return functools.reduce(lambda earlier, later: earlier.union(later), steps)
+
+
+def compare_star_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star as it is before and after all corrections, and list the facts in which the two differ."""
+    corrected = with_features(merge_trip_corrections(spark, data_dir), TIME_SLOT)
+    stored = []
+    for built in (build_star(read_valid_trips(spark, data_dir)), build_star(corrected, layout=StarLayout(first_id=1))):
+        report = Report.scratch(spark, "star")
+        stored.append(load.replace_star(built, report.folder, report))
+    return star_differences(*stored)
+
+
+def compact_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the valid trips in daily files, compact them, and give each month's trips and files."""
+    table = MonthlyTrips(TableFolder.scratch(spark, "monthly-trips"))
+    table.append(nan_to_null(read_valid_trips(spark, data_dir)))
+    before = table.file_totals().toDF("month_start", "files_before", "bytes_before")
+    table.compact()
+    after = table.file_totals().selectExpr("month_start", "files AS files_after")
+    totals = named(trip_count="count(*)", fare_sum="sum(fare_amount)", deliveries="count(DISTINCT date(received_at))")
+    return table.read().groupBy("month_start").agg(*totals).join(before, "month_start").join(after, "month_start")
+
+
 def combine_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three feeds into one star, and sum up the stored facts by source and pair of ids."""
     sources = {
@@ -232,8 +308,15 @@ def combine_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.replace_star(combined_star(sources), report.folder, report).summary("source")
 
 
-def _resolved_facts(spark: SparkSession, name: str, source: Source) -> DataFrame:
-    return Job(spark, variant(name, source, traceable=True)).run().resolved_facts()
+def _job(spark: SparkSession, settings: JobSettings) -> Job:
+    if work_folder := spark.conf.get(_WORK_FOLDER, None):
+        run_id = f"job-{settings.fingerprint()[:16]}"
+        return Job(spark, dataclasses.replace(settings, work_folder=work_folder), run_id, replace=True)
+    return Job(spark, settings)
+
+
+def _resolved_facts(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    return _job(spark, dataclasses.replace(settings, traceable=True)).run().resolved_facts()
 
 
 def _current_feed_job(data_dir: str) -> JobSettings:

@@ -1,9 +1,11 @@
-"""Check the keys of facts against dimensions that may come from another run."""
+"""Check a star against the dimensions, or the whole star, of another run."""
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import literal
+from tripmill.functions.expressions import literal, named
 from tripmill.operators.keys import Dimension
+from tripmill.operators.star import MEMBER_COLUMNS, Star
+from tripmill.schema import MEASURES
 
 
 def audit_keys(used: DataFrame, table: DataFrame, dimension: Dimension) -> DataFrame:
@@ -25,3 +27,16 @@ def audit_keys(used: DataFrame, table: DataFrame, dimension: Dimension) -> DataF
         "coalesce(trip_count, 0) AS facts",
         f"{status} AS status",
     )
+
+
+def star_differences(old: Star, new: Star) -> DataFrame:
+    """The contents that two keyed stars hold a different number of times, as ``old_facts`` and ``new_facts``.
+
+    Facts have no key, and each load gives out its own ids. So a fact is known by its measures and by the
+    values that its own star's dimensions give its ids; null equals null.
+    """
+    content = (*MEMBER_COLUMNS, *MEASURES)
+    before = old.resolved_facts().selectExpr(*content, "false AS is_new")
+    after = new.resolved_facts().selectExpr(*content, "true AS is_new")
+    counts = named(old_facts="count_if(NOT is_new)", new_facts="count_if(is_new)")
+    return before.union(after).groupBy(*content).agg(*counts).where("old_facts <> new_facts")
