@@ -16,7 +16,7 @@ from tripmill.operators.keys import DIMENSIONS
 from tripmill.sources.tables import SCHEMAS, read_table, table_path
 from tripmill.storage.folder import TableFolder
 from tripmill.streaming import loads, matching, monitors, queries
-from tripmill.streaming.replay import replay
+from tripmill.streaming.runtime import stream_table
 
 RESOLVED_FACTS = f"SELECT * EXCLUDE (time_id, payment_id) FROM ({plain_sql('build_star')})"
 
@@ -105,9 +105,30 @@ def test_the_streamed_star_holds_every_valid_trip_once(spark, data_root):
     assert_ids_are_one_to_one(facts)
 
 
-def test_a_replay_comes_in_several_batches(spark, odd_dir, folder):
-    replay(read_table(spark, odd_dir, "trips"), "trip_seq", matching.drop_repeats, folder)
-    assert column(folder.read("distinct_trips").select("batch_no").distinct(), "batch_no") == [0, 1, 2]
+def test_a_table_of_many_files_is_streamed_in_place_in_several_batches(spark, tmp_path, folder):
+    (table := Path(table_path(tmp_path, "trips"))).mkdir()
+    for part in range(3):
+        pq.write_table(arrow_table("trips", [trip(part, extra=part), trip(9)]), table / f"{part}.parquet")
+
+    def job():
+        return matching.drop_repeats(stream_table(spark, tmp_path, "trips", batch_bytes=1), folder)
+
+    job().run_one_batch()
+    assert column(folder.read("distinct_trips"), "batch_no") == [0, 0]
+    job().catch_up()
+    assert column(folder.read("distinct_trips"), "batch_no") == [0, 0, 1, 2]
+
+
+def test_an_old_correction_does_not_make_a_batch_read_all_the_time_since(spark, tmp_path, folder):
+    trips, corrections = (Inbox(spark, tmp_path, table) for table in ("trips", "trip_corrections"))
+    job = matching.match_corrections(trips.stream, corrections.stream, folder)
+    times = [MONDAY + timedelta(days=50 * n) for n in range(3)]
+    trips.land([trip(n, time) for n, time in enumerate(times)])
+    job.catch_up()
+    # Damaged on purpose: reading the week in the middle would fail.
+    sorted(Path(folder.path("seen_trips")).rglob("part-*"))[1].write_bytes(b"unreadable")
+    corrections.land([trip(n, correction_id=n, issued_at=times[n], is_void=False) for n in (0, 2)])
+    assert column(job.catch_up()) == [0, 2]
 
 
 def test_a_late_trip_joins_two_spells(spark, tmp_path, folder):

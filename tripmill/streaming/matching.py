@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.clock import instant
+from tripmill.functions.clock import day_of
 from tripmill.functions.expressions import named
 from tripmill.operators.parsing import nan_to_null
 from tripmill.quality.repeats import content_columns
@@ -11,8 +11,8 @@ from tripmill.streaming.runtime import StreamJob
 from tripmill.streaming.sinks import BatchTable
 
 _MATCH_COLUMNS = ("correction_id", "trip_seq", "issued_at", "is_void", "old_fare", "new_fare")
-_BEFORE, _AFTER = "INTERVAL 1 DAY", "INTERVAL 7 DAYS"
-_IN_TIME = f"issued_at >= received_at - {_BEFORE} AND issued_at <= received_at + {_AFTER}"
+_DAYS_BEFORE, _DAYS_AFTER = 1, 7
+_IN_TIME = f"issued_at - received_at BETWEEN INTERVAL -{_DAYS_BEFORE} DAYS AND INTERVAL {_DAYS_AFTER} DAYS"
 
 
 def drop_repeats(trips: DataFrame, folder: TableFolder) -> StreamJob:
@@ -43,37 +43,39 @@ def match_corrections(trips: DataFrame, corrections: DataFrame, folder: TableFol
     """Pair each correction with its trip if it was issued from a day before to a week after its arrival.
 
     Either may come first, by any length of time. A join of the two streams would have to hold every
-    trip in its state for ever, so each side is kept in a narrow table instead. A batch meets only the
-    stretch of the other table that its own times can match, and gives the pairs that it completes.
+    trip in its state for ever, so each side is kept in a narrow table instead, divided by week. A batch
+    reads only the days that its own events can match, and gives the pairs that it completes.
     """
-    arrived = trips.selectExpr("trip_seq", "received_at", "nanvl(fare_amount, NULL) AS old_fare")
-    issued = corrections.selectExpr(
-        "correction_id", "trip_seq", "issued_at", "is_void", "if(is_void, NULL, nanvl(fare_amount, NULL)) AS new_fare"
-    )
+    fare = "nanvl(fare_amount, NULL)"
+    arrived = trips.selectExpr("trip_seq", "received_at", f"{fare} AS old_fare", *_dated("received_at"))
+    new_fare = f"if(is_void, NULL, {fare}) AS new_fare"
+    issued = corrections.selectExpr("correction_id", "trip_seq", "issued_at", "is_void", new_fare, *_dated("issued_at"))
     events = issued.unionByName(arrived, allowMissingColumns=True)
-    seen_trips = BatchTable(folder, "seen_trips", arrived.schema)
-    seen_corrections = BatchTable(folder, "seen_corrections", issued.schema)
+    seen_trips = BatchTable(folder, "seen_trips", arrived.schema, "week")
+    seen_corrections = BatchTable(folder, "seen_corrections", issued.schema, "week")
     matches = BatchTable(folder, "fare_changes", events.selectExpr(*_MATCH_COLUMNS).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        start, end = _reach_of(batch)
-        old_trips = seen_trips.before(batch_no).where(f"received_at >= {start} AND received_at <= {end}")
-        old_corrections = seen_corrections.before(batch_no).where(f"issued_at >= {start} AND issued_at <= {end}")
+        days = batch.selectExpr("correction_id IS NULL AS is_trip", "day").distinct().collect()
+        trip_days, correction_days = ({day for is_trip, day in days if is_trip == kind} for kind in (True, False))
+        delays = range(-_DAYS_BEFORE, _DAYS_AFTER + 1)
+        old_trips = _on_days(seen_trips.before(batch_no), {day - delay for day in correction_days for delay in delays})
+        waiting = _on_days(seen_corrections.before(batch_no), {day + delay for day in trip_days for delay in delays})
+        copies = _on_days(seen_corrections.before(batch_no), correction_days)
         sent = batch.where("correction_id IS NOT NULL").select(issued.columns).distinct()
-        new_corrections = seen_corrections.write(batch_no, sent.join(old_corrections, "correction_id", "anti"))
+        new_corrections = seen_corrections.write(batch_no, sent.join(copies, "correction_id", "anti"))
         new_trips = seen_trips.write(batch_no, batch.where("correction_id IS NULL"))
-        pairs = new_corrections.join(new_trips.union(old_trips), "trip_seq").union(
-            old_corrections.join(new_trips, "trip_seq")
-        )
+        pairs = new_corrections.join(new_trips.union(old_trips), "trip_seq").union(waiting.join(new_trips, "trip_seq"))
         matches.write(batch_no, pairs.where(_IN_TIME))
 
     return StreamJob(matches.name, folder, events.writeStream.foreachBatch(store), matches.read)
 
 
-def _reach_of(events: DataFrame) -> tuple[str, str]:
-    """The stretch of time in which every partner or copy of the events lies, for scans to prune by."""
-    time = "coalesce(issued_at, received_at)"
-    first, last = events.selectExpr(f"min({time})", f"max({time})").first()
-    if first is None:
-        return "NULL", "NULL"
-    return f"{instant(first)} - {_AFTER}", f"{instant(last)} + {_AFTER}"
+def _dated(time: str) -> tuple[str, str]:
+    day = f"unix_date({day_of(time)})"
+    return f"{day} AS day", f"floor({day} / 7) AS week"
+
+
+def _on_days(seen: DataFrame, days: set[int]) -> DataFrame:
+    """The rows of some days, read from their weeks' files alone. The calendar bounds the list."""
+    return seen.where(seen.week.isin({day // 7 for day in days}) & seen.day.isin(days))

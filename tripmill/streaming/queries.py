@@ -1,35 +1,33 @@
 """The streaming jobs, run over the tables of a data folder until they have caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.schema import TRIP_FIELDS
 from tripmill.sources.tables import read_table
 from tripmill.storage.folder import TableFolder
 from tripmill.streaming import loads, matching, monitors
-from tripmill.streaming.replay import replay
-from tripmill.streaming.runtime import stream_table
+from tripmill.streaming.runtime import BATCH_BYTES, StreamJob, stream_table
 
 
-def stream_files_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_files_to_stage(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The transformed stage after all delivered files have landed, with one restart on the way."""
-    return replay(read_table(spark, data_dir, "export_files"), "file_id", loads.files_to_stage, _folder(spark))
+    return _with_restart(loads.files_to_stage, stream_table(spark, data_dir, "export_files", batch_bytes))
 
 
-def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_load(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The resolved facts of a star grown from the stream of trips, with one restart on the way."""
-    trips = read_table(spark, data_dir, "trips").select("trip_seq", *TRIP_FIELDS, "received_at")
-    return replay(trips, "received_at", loads.star_load, _folder(spark))
+    return _with_restart(loads.star_load, stream_table(spark, data_dir, "trips", batch_bytes))
 
 
-def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_demand(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Hourly trips and fares by zone, corrected as late trips arrive, with one restart on the way."""
-    trips = read_table(spark, data_dir, "trips").select("pulocationid", *TRIP_FIELDS, "received_at")
-    return replay(trips, "received_at", monitors.hourly_demand, _folder(spark))
+    return _with_restart(monitors.hourly_demand, stream_table(spark, data_dir, "trips", batch_bytes))
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Each trip of the stream once, with one restart on the way."""
-    return replay(read_table(spark, data_dir, "trips"), "received_at", matching.drop_repeats, _folder(spark))
+    return _with_restart(matching.drop_repeats, stream_table(spark, data_dir, "trips", batch_bytes))
 
 
 def stream_rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +52,12 @@ def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_corrections(trips, corrections, _folder(spark)).catch_up()
 
 
+def _with_restart(build: Callable[[DataFrame, TableFolder], StreamJob], stream: DataFrame) -> DataFrame:
+    """Stop the job after its first batch, and let one that is built anew go on from the checkpoint."""
+    folder = _folder(stream.sparkSession)
+    build(stream, folder).run_one_batch()
+    return build(stream, folder).catch_up()
+
+
 def _folder(spark: SparkSession) -> TableFolder:
     return TableFolder.scratch(spark, "stream")

@@ -11,7 +11,9 @@ from tripmill.session import shuffle_tasks
 from tripmill.sources.tables import SCHEMAS
 from tripmill.storage.folder import TableFolder
 
-_BATCH_BYTES = 256 * 2**30
+BATCH_BYTES = 256 * 2**30
+
+_POLL_SECONDS = 0.05
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,12 +49,21 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def run_one_batch(self) -> None:
+        """Work through one batch and stop. The trigger's next turn is too far off to begin another."""
+        running = self.start(processingTime="3650 days")
+        try:
+            while not running.lastProgress and not running.awaitTermination(_POLL_SECONDS):
+                pass
+        finally:
+            running.stop()
+
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder as a stream of its files, in batches of bounded size."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table of a data folder as a stream of its own files, in batches of ``batch_bytes`` or a single file."""
     # A stream cannot be opened on a single file, but it can on a pattern that matches one.
     pattern = f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 @contextlib.contextmanager

@@ -16,15 +16,21 @@ from tripmill.streaming.runtime import StreamJob
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that grows by one partition for each batch, which only that batch ever writes."""
+    """A table that grows by one partition for each batch, which only that batch ever writes.
+
+    Within a batch, rows may be divided further by the column ``partition_by``.
+    """
 
     folder: TableFolder
     name: str
     schema: StructType
+    partition_by: str | None = None
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the table's columns of ``rows`` as the batch's partition, and give them back."""
-        return self.folder.replace(f"{self.name}/batch_no={batch_no}", rows.selectExpr(*self.schema.names)).frame
+        own = rows.selectExpr(*self.schema.names)
+        gathered = own.hint("rebalance", self.partition_by) if self.partition_by else own
+        return self.folder.replace(f"{self.name}/batch_no={batch_no}", gathered, self.partition_by).frame
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -74,7 +80,7 @@ def upsert_to(totals: DataFrame, folder: TableFolder, name: str, keys: Sequence[
         changes = checkpoint(batch)
         if changes.row_count:
             months = merged_months(changes, batch_no) if folder.exists(name) else changes.frame
-            folder.replace_partitions(name, months.repartition("month"), "month")
+            folder.replace_partitions(name, months.hint("rebalance", "month"), "month")
 
     writer = by_month.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(name, folder, writer, lambda: folder.read_or_empty(name, by_month.schema).drop("month"))
