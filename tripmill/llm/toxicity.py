@@ -67,7 +67,8 @@ class Training:
     ngrams: NGrams = NGrams()
     smoothing: float = 1.0
     min_ratio: float = 1.0
-    min_evidence: float = 15.0
+    # The G statistic that chance exceeds once in a thousand times.
+    min_evidence: float = 10.83
     max_features: int = 4096
     max_fit_documents: int = 30_000
     max_fit_values: int = 3_000_000
