@@ -44,4 +44,8 @@ def data_dir(data_root):
 @pytest.fixture(scope="session")
 def table(data_dir):
     """The rows of a table of the data folder, as tuples of the named columns."""
-    return lambda name, *columns: list(zip(*pq.read_table(table_path(data_dir, name)).select(columns).to_pydict().values()))
+
+    def rows(name, *columns):
+        return list(zip(*pq.read_table(table_path(data_dir, name)).select(columns).to_pydict().values()))
+
+    return rows

@@ -5,6 +5,9 @@ import random
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+AWKWARD_CHARACTERS = (
+    "Ünï ÇODE 世界 😀 ﬁ é ́ İ ΟΔΟΣ a b\x1cc\x85d \x00 x▁y ▁ <s> <|endoftext|>'s"
+)
 
 
 def prose(seed, words=60):
@@ -26,7 +29,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r ", None, "web"),
     (4, "Word", "en", "web"),
     (5, "two  WORDS ", "en", "web"),
-    (6, "Ünï ÇODE 世界 😀 ﬁ é ́ İ ΟΔΟΣ a b\x1cc\x85d \x00 x▁y ▁ <s> <|endoftext|>'s", "de", "web"),
+    (6, AWKWARD_CHARACTERS, "de", "web"),
     (7, prose(7), "en", "web"),
     (7, prose(7), "en", "web"),
     (8, prose(8), "en", "web"),

@@ -14,7 +14,11 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "strang
 
 
 def conversations(spark, *spellings):
-    rows = [(no, 10 * turn, ROLES[role], f"t{turn}") for no, roles in enumerate(spellings) for turn, role in enumerate(roles)]
+    rows = [
+        (conv_id, 10 * turn, ROLES[role], f"t{turn}")
+        for conv_id, roles in enumerate(spellings)
+        for turn, role in enumerate(roles)
+    ]
     return frame(spark, TURNS, rows[::-1])
 
 

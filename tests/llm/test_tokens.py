@@ -75,7 +75,7 @@ def test_a_file_that_was_cut_off_is_refused():
 @pytest.mark.parametrize(
     ("vocabulary", "end_id", "planes"), [("word_bpe_49k.json", 2, "byte"), ("byte_bpe_50k.json", 70_000, "bit")]
 )
-def test_odd_rows_come_back_from_a_store_in_order(spark, folder, odd_documents, as_if_large, vocabulary, end_id, planes):
+def test_a_store_gives_odd_rows_back_in_order(spark, folder, odd_documents, as_if_large, vocabulary, end_id, planes):
     store = TokenStore(folder)
     store.write(odd_documents, Encoder(spark, tokenizer_path(vocabulary), end_id), Layout(1000, planes))
     found = sorted(store.read().collect(), key=lambda row: row.start)

@@ -115,8 +115,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, max_
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS text",
     )
-    allowed = template.machine.allows("run.state", "turn.role")
-    step = struct(state="turn.role", place="run.place + 1", fault=f"coalesce(run.fault, if({allowed}, NULL, run.place))")
+    fault = f"coalesce(run.fault, if({template.machine.allows('run.state', 'turn.role')}, NULL, run.place))"
+    step = struct(state="turn.role", place="run.place + 1", fault=fault)
     start = struct(state="state_before", place=f"part_no * {max_turns}", fault="bigint(NULL)")
     return (
         _in_parts(rows, max_turns)

@@ -53,7 +53,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"filter(spans, span -> span.kind IN ({', '.join(map(literal, kinds))}))"
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_documents(spark, data_dir)).selectExpr(
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *(f"bigint(array_size({of_kinds(kind)})) AS n_{kind}" for kind in kinds),
         f"sha2({listed(of_kinds(*kinds))}, 256) AS base_sha256",
