@@ -35,7 +35,8 @@ def test_the_tip_rate_leaves_out_the_fares_of_unusable_tips(run):
     trips = [trip(1, tip_amount=4.0), trip(2, tip_amount=0.0), trip(3, tip_amount=math.nan)]
     trips += [trip(4, payment_type=None, fare_amount=40.0, tip_amount=-1.0)]
     assert_same_rows(
-        run("payment_mix_by_hour", trips=trips), [(False, 8, 1, 3, 0.75, 0.6, 0.1), (False, 8, None, 1, 0.25, 0.4, None)]
+        run("payment_mix_by_hour", trips=trips),
+        [(False, 8, 1, 3, 0.75, 0.6, 0.1), (False, 8, None, 1, 0.25, 0.4, None)],
     )
 
 

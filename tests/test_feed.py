@@ -73,7 +73,8 @@ def test_by_default_a_feed_is_read_to_its_end(spark, report, tmp_path):
 def test_failed_and_empty_pages_do_not_end_a_feed(spark, report):
     def request(url):
         page = int(url.removeprefix("feed://"))
-        return (503, "busy") if page in (3, 4, 5, 6, 20) else (200, "n\r\n" if page in (17, 18) or page > 20 else "n\n1")
+        body = "n\r\n" if page in (17, 18) or page > 20 else "n\n1"
+        return (503, "busy") if page in (3, 4, 5, 6, 20) else (200, body)
 
     answers = feed.read_answers(spark, Feed("feed://{page}", lookahead=3, connections=2), report, request)
     assert tuples(answers, "page_no") == [(page,) for page in range(1, 21)]

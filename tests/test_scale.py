@@ -48,11 +48,12 @@ def test_a_large_lookup_is_not_copied_while_no_key_is_hot(spark, as_if_large):
     assert "Generate" not in plan_of(joined) and joined.count() == 50
 
 
-def test_few_rows_without_a_partner_reach_the_shuffle_with_a_large_lookup(spark, configure, capsys):
+@pytest.mark.parametrize(("how", "rows"), [("inner", 200), ("semi", 200), ("anti", 19_800), ("left", 20_000)])
+def test_few_rows_without_a_partner_reach_the_shuffle_with_a_large_lookup(spark, configure, capsys, how, rows):
     configure({BROADCAST_ROWS: 50, TASK_ROWS: 1000})
     lookup = checkpoint(spark.range(0, 20_000, 100).selectExpr("int(nullif(id, 0)) AS key"))
-    joined = join_lookup(spark.range(20_000).selectExpr("nullif(id, 0) AS key"), lookup, ["key"], "semi")
-    assert len(joined.collect()) == 200
+    joined = join_lookup(spark.range(20_000).selectExpr("nullif(id, 0) AS key"), lookup, ["key"], how, few_match=True)
+    assert len(joined.collect()) == rows
     joined.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert shuffled and max(map(float, shuffled)) < 1000

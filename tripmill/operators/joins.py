@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.errors import require_choice
@@ -18,38 +18,36 @@ _SAMPLED_ROWS_PER_TASK = 1000
 _MOST_KEYS_PER_WORD = 24
 
 
-def fits_broadcast(lookup: Stored) -> bool:
-    """Whether the counted rows are few enough to be copied to every executor."""
-    return lookup.row_count <= broadcast_rows(lookup.frame.sparkSession)
-
-
 def join_lookup(
-    rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner", may_be_hot: bool = True
+    rows: DataFrame,
+    lookup: Stored,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    may_be_hot: bool = True,
+    few_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` on ``keys``; null matches null.
 
     A lookup whose counted size allows it is broadcast, and ``rows`` stay where they are. A larger
-    one is joined by a shuffle; where unmatched rows are not wanted, a Bloom filter keeps most of them
-    out of it. Keys that are measured to hold more rows than one task should get are salted, and only
-    their lookup rows are copied. Measuring reads the keys once more, which ``may_be_hot=False`` spares
-    for keys that are known to be spread evenly.
+    one is joined by a shuffle. Keys that are measured to hold more rows than one task should get are
+    salted, and only their lookup rows are copied. Measuring reads the keys once more, which
+    ``may_be_hot=False`` spares for keys that are known to be spread evenly.
+
+    If ``few_match``, as is assumed of semi and anti joins, a Bloom filter keeps most of the rows that
+    have no partner out of the shuffle.
     """
     require_choice("how", how, ("inner", "left", "semi", "anti"))
-    if fits_broadcast(lookup):
+    most_broadcast = broadcast_rows(rows.sparkSession)
+    if lookup.row_count <= most_broadcast:
         return join_null_safe(rows, F.broadcast(lookup.frame), keys, how)
-    # As text, a key hashes alike whatever width of integer each side holds it in.
-    key_hash = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
-    if how in ("inner", "semi") and lookup.row_count <= _MOST_KEYS_PER_WORD * broadcast_rows(rows.sparkSession):
-        rows = _may_match(rows, lookup, key_hash)
-    hot = _tasks_of_hot_keys(rows, key_hash) if may_be_hot and not rows.isStreaming else {}
-    if not hot:
-        return join_null_safe(rows, lookup.frame.hint("merge"), keys, how)
-    listed, tasks = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}" for key, n in hot.items())
-    salts = f"if({key_hash} IN ({listed}), map({tasks})[{key_hash}], 1)"
-    hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({hashable}, spark_partition_id()), {salts})) AS _salt")
-    copies = lookup.frame.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if not (few_match or how in ("semi", "anti")) or lookup.row_count > _MOST_KEYS_PER_WORD * most_broadcast:
+        return _shuffle_join(rows, lookup.frame, keys, how, may_be_hot)
+    words, passes = _bloom_filter(lookup.frame, keys, most_broadcast)
+    joined = _shuffle_join(rows.join(words, passes, "semi"), lookup.frame, keys, how, may_be_hot)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(rows.join(words, passes, "anti"), allowMissingColumns=True)
 
 
 def join_null_safe(
@@ -61,12 +59,30 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _may_match(rows: DataFrame, lookup: Stored, key_hash: str) -> DataFrame:
-    """The rows that pass a Bloom filter of the lookup's keys, which has as many words as may be broadcast."""
-    word = f"pmod(shiftright({key_hash}, 18), {broadcast_rows(rows.sparkSession)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (0, 6, 12))
-    words = lookup.frame.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
+def _hash_of(keys: Sequence[str]) -> str:
+    """As text, a key hashes alike whatever width of integer each side holds it in."""
+    return f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+
+
+def _bloom_filter(lookup: DataFrame, keys: Sequence[str], size: int) -> tuple[DataFrame, Column]:
+    """The filter as at most ``size`` words to broadcast, and the join condition that a passing row meets."""
+    word = f"pmod(shiftright({_hash_of(keys)}, 18), {size})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({_hash_of(keys)}, {start}) & 63))" for start in (0, 6, 12))
+    words = lookup.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, may_be_hot: bool) -> DataFrame:
+    key_hash = _hash_of(keys)
+    hot = _tasks_of_hot_keys(rows, key_hash) if may_be_hot and not rows.isStreaming else {}
+    if not hot:
+        return join_null_safe(rows, lookup.hint("merge"), keys, how)
+    listed, tasks = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}" for key, n in hot.items())
+    salts = f"if({key_hash} IN ({listed}), map({tasks})[{key_hash}], 1)"
+    hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({hashable}, spark_partition_id()), {salts})) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _tasks_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:

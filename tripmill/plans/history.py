@@ -71,7 +71,7 @@ class TripHistory:
         rows = functools.reduce(lambda lower, upper: lower.union(upper), layers)
         if len(layers) > 1:
             newest = checkpoint(rows.where("layer > 0").groupBy("trip_seq").agg(*named(newest="max(layer)")))
-            rows = join_lookup(rows, newest, ["trip_seq"], "left").where("layer = coalesce(newest, 0)")
+            rows = join_lookup(rows, newest, ["trip_seq"], "left", few_match=True).where("layer = coalesce(newest, 0)")
         return rows.drop("layer", "newest")
 
     def _judged(self, versions: DataFrame) -> DataFrame:

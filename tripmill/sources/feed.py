@@ -247,10 +247,11 @@ def downloaded_pages(answers: DataFrame, policy: RetryPolicy, report: Report | N
         report.itemize("failed_attempts", failed.select("page_no", "request_no", "http_status"))
         given_up = failed.where("is_final").selectExpr("page_no", "request_no AS requests", "http_status")
         report.itemize("failed_pages", given_up)
-    stops = troubled.frame.where(stopped_early).selectExpr("page_no", "attempt AS final_attempt")
+    last_seen = troubled.frame.where(stopped_early).selectExpr("page_no", "attempt AS final_attempt")
+    stops = Stored(last_seen, troubled.figures["stopped_early"])
     successes = answers.where(f"http_status < {_FIRST_ERROR_STATUS}")
     return (
-        join_lookup(successes, Stored(stops, troubled.figures["stopped_early"]), ["page_no"], "left", may_be_hot=False)
+        join_lookup(successes, stops, ["page_no"], "left", may_be_hot=False, few_match=True)
         .where("final_attempt IS NULL OR attempt = final_attempt")
         .selectExpr("page_no", "body")
     )
