@@ -16,6 +16,8 @@ from tripmill.operators.joins import join_lookup
 from tripmill.session import task_rows
 from tripmill.storage.workspace import Stored, checkpoint
 
+MOMENTS = ("mean_value", "std_value", "min_value", "max_value")
+
 _CELLS_PER_DOUBLING = 32
 _OPEN = histogram.HAS_SEVERAL_VALUES
 
@@ -26,35 +28,48 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     totals: Mapping[str, str] | None = None,
+    with_moments: bool = False,
 ) -> DataFrame:
     """One row per group: its ``value_count`` and one column for each of ``quantiles``.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the n sorted values. Rows whose
     ``value`` is null or NaN are left out. ``totals`` names additive aggregates, such as
-    sums and counts, to be taken in the same scan.
+    sums and counts, to be taken in the same scan. ``with_moments`` adds ``MOMENTS`` from that scan too.
     """
     totals = {"value_count": "count(*)", **(totals or {})}
     shares = list(quantiles.values())
     values = with_columns(rows, {"_value": f"CAST({value} AS DOUBLE)"}).dropna(subset="_value")
     values = with_columns(values, {"_cell": histogram.cell_of("_value", _CELLS_PER_DOUBLING)})
 
-    ranges = _store(_first_ranges(values, keys, totals), shares)
+    ranges = _store(_first_ranges(values, keys, totals, with_moments), shares)
     while ranges.figures["largest_open"] > task_rows(rows.sparkSession):
         ranges = _store(_split(values, ranges, keys, histogram.PART_OF_RANGE), shares)
     settled = _split(values, ranges, keys, "_value") if ranges.figures["open"] else ranges.frame
     return settled.groupBy(*keys).agg(
-        *named(**{name: f"max({name})" for name in totals}),
+        *named(**{name: f"max({name})" for name in (*totals, *(MOMENTS if with_moments else ()))}),
         *named(**{name: _interpolated(share) for name, share in quantiles.items()}),
     )
 
 
-def _first_ranges(values: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+def _first_ranges(values: DataFrame, keys: Sequence[str], totals: Mapping[str, str], with_moments: bool) -> DataFrame:
     """Ranges of ``_size`` values from ``_low`` to ``_high``, with ``_below`` smaller values."""
-    cells = values.groupBy(*keys, "_cell").agg(
-        *named(_size="count(*)", **histogram.BOUNDS, **totals)
-    )
+    moments = {"_mean": "avg(_value)", "_variance": "var_pop(_value)"} if with_moments else {}
+    cells = values.groupBy(*keys, "_cell").agg(*named(_size="count(*)", **histogram.BOUNDS, **totals, **moments))
     group_totals = {name: f"sum({name}) {over(keys)}" for name in totals}
-    return with_columns(cells, {"_below": sum_before("_size", keys, ["_cell"]), **group_totals})
+    ranges = with_columns(cells, {"_below": sum_before("_size", keys, ["_cell"]), **group_totals})
+    return _pool_moments(ranges, over(keys)) if with_moments else ranges
+
+
+def _pool_moments(ranges: DataFrame, group: str) -> DataFrame:
+    """Adding the spread within ranges to that between them loses none of the digits that a sum of squares would."""
+    squares = f"sum(_size * (_variance + pow(_mean - mean_value, 2))) {group}"
+    centred = with_columns(ranges, {"mean_value": f"sum(_size * _mean) {group} / value_count"})
+    pooled = {
+        "std_value": f"sqrt(try_divide({squares}, value_count - 1))",
+        "min_value": f"min(_low) {group}",
+        "max_value": f"max(_high) {group}",
+    }
+    return with_columns(centred, pooled).drop("_mean", "_variance")
 
 
 def _store(ranges: DataFrame, shares: Sequence[float]) -> Stored:

@@ -53,27 +53,24 @@ def range_aggregates(features: Sequence[str] = NUMERIC_FEATURES) -> dict[str, st
 
 def feature_ranges(trips: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Mean, minimum and maximum of each feature; nulls without trips."""
-    return _per_feature(trips, features, _RANGE)
+
+    def summary(name: str) -> str:
+        figures = {figure: f"{how}(double({quoted(name)}))" for figure, how in _RANGE.items()}
+        return struct(feature=literal(name), **figures)
+
+    return trips.selectExpr(f"{array(map(summary, features))} AS summaries").selectExpr("inline(summaries)")
 
 
 def describe_features(trips: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each feature."""
-    moments = _per_feature(trips, features, {"trip_count": "count", "std_value": "stddev", **_RANGE})
-    quartiles = exact_quantiles(_feature_values(trips, features), ["feature"], "value", _QUARTILES)
-    return moments.join(quartiles, "feature", "left").selectExpr(
-        "feature", "trip_count", "mean_value", "std_value", "min_value", *_QUARTILES, "max_value"
-    )
+    found = exact_quantiles(_feature_values(trips, features), ["feature"], "value", _QUARTILES, with_moments=True)
+    names = trips.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode({array(map(literal, features))}) AS feature")
+    figures = ("mean_value", "std_value", "min_value", *_QUARTILES, "max_value")
+    described = names.join(found, "feature", "left")
+    return described.selectExpr("feature", "coalesce(value_count, 0) AS trip_count", *figures)
 
 
 def _feature_values(trips: DataFrame, features: Sequence[str]) -> DataFrame:
     """One (``feature``, ``value``) row for each trip and feature."""
     pairs = array(struct(feature=literal(name), value=f"double({quoted(name)})") for name in features)
     return trips.selectExpr(f"inline({pairs})")
-
-
-def _per_feature(trips: DataFrame, features: Sequence[str], functions: Mapping[str, str]) -> DataFrame:
-    def summary(name: str) -> str:
-        figures = {figure: f"{how}(double({quoted(name)}))" for figure, how in functions.items()}
-        return struct(feature=literal(name), **figures)
-
-    return trips.selectExpr(f"{array(map(summary, features))} AS summaries").selectExpr("inline(summaries)")
