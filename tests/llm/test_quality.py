@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 from tripmill.llm import queries, sketches
 from tripmill.llm.quality import drop_low_quality, judge_quality
 
@@ -57,8 +57,9 @@ def test_rejected_rows_go_and_the_others_keep_their_columns(odd_documents, any_s
     assert_same_rows(kept.collect(), odd_documents.where("doc_id IS NULL OR doc_id IN (-10, 7, 8, 11)").collect())
 
 
-def test_no_documents_have_no_verdicts(no_documents):
-    assert drop_low_quality(no_documents).collect() == []
+def test_no_documents_have_no_verdicts_and_no_text_is_shuffled(no_documents):
+    kept = drop_low_quality(no_documents)
+    assert "Exchange hashpartitioning" not in plan_of(kept) and kept.collect() == []
 
 
 def test_the_report_is_exact_and_agrees_with_the_labels(spark, data_dir, table):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tripmill.functions.expressions import quoted, with_columns
 from tripmill.llm.arrays import count_pairs, lists_by_text, offsets_of, ranges, raw_bytes
-from tripmill.llm.tasks import WHOLE_TEXT, map_texts
+from tripmill.llm.tasks import WHOLE_TEXT, WRAPPED, map_texts, unwrap_rows, wrap_rows
 from tripmill.llm.wu_manber import WuManber
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import total_before
@@ -69,10 +69,8 @@ def find_leaks(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` hits no word. A null text stays null."""
-    packed = documents.selectExpr("doc_id", "text", "text IS NULL AS is_null", "struct(* EXCEPT (text)) AS others")
-    found = find_leaks(packed, benchmark, window_words, ["text", "is_null", "others"])
-    clean = found.where("array_size(hit_words) = 0").selectExpr("others.*", "if(is_null, NULL, text) AS text")
-    return clean.select(*map(quoted, documents.columns))
+    found = find_leaks(wrap_rows(documents, "doc_id"), benchmark, window_words, WRAPPED)
+    return unwrap_rows(found.where("array_size(hit_words) = 0"), documents.columns)
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tripmill.functions.expressions import array, double, literal, named, quoted, struct, with_columns
 from tripmill.llm import sketches
 from tripmill.llm.arrays import Parts, count_pairs, flatten, raw_bytes, split_words
-from tripmill.llm.tasks import map_texts
+from tripmill.llm.tasks import WRAPPED, map_texts, unwrap_rows, wrap_rows
 from tripmill.operators.joins import join_lookup, join_null_safe
 from tripmill.storage.workspace import Stored, checkpoint
 
@@ -80,13 +80,13 @@ def judge_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The rows, with all their columns, that ``judge_quality`` keeps."""
-    row_key = ["doc_id", "text_hash", *rules.group_by]
-    keyed = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", *rules.group_by, "struct(*) AS row")
-    measured = checkpoint(measure(keyed.selectExpr(*row_key, "row.text"), row_key)).frame
-    judged = apply_fences(measured, fit_fences(sketch_signals(measured, rules), rules), rules)
-    rejected = checkpoint(judged.where("NOT kept").select(*row_key).distinct())
-    return join_lookup(keyed, rejected, row_key, "anti").select("row.*")
+    """The rows, with all their columns, that ``judge_quality`` keeps.
+
+    Texts are measured once for the sketches and once more as they meet the fences, so none is shuffled.
+    """
+    fences = fit_fences(sketch_signals(measure(documents, rules.group_by), rules), rules)
+    measured = measure(wrap_rows(documents, *rules.group_by), [*rules.group_by, *WRAPPED])
+    return unwrap_rows(apply_fences(measured, fences, rules).where("kept"), documents.columns)
 
 
 def measure(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

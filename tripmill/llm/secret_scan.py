@@ -98,7 +98,8 @@ def _with_spans(documents: DataFrame, rules: Sequence[SecretRule], postings: Dat
     if queries:
         if postings is None:
             postings = trigram_postings(documents, set().union(*(query.trigrams() for query in queries.values())))
-        rows = join_lookup(rows, checkpoint(matching_documents(postings, queries)), ["doc_id"], "left")
+        candidates = checkpoint(matching_documents(postings, queries))
+        rows = join_lookup(rows, candidates, ["doc_id"], "left", few_match=True)
 
     def verified(rule_no: int, rule: SecretRule) -> str:
         wanted = f"array_contains(candidate_for, {literal(rule.kind)})" if rule.kind in queries else "true"

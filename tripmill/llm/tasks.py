@@ -21,6 +21,8 @@ from tripmill.storage.folder import TableFolder
 BATCH_BYTES = 2 << 20
 # Spark's strings may hold any bytes, but Arrow and the tokenizers need real UTF-8.
 WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
+# The columns in which ``wrap_rows`` carries a whole row.
+WRAPPED = ("text", "text_is_null", "other_columns")
 
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -60,6 +62,16 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", f"{WHOLE_TEXT} AS text")
 
 
+def wrap_rows(documents: DataFrame, *beside: str) -> DataFrame:
+    """The columns ``beside``, and each whole row as ``WRAPPED``, where no computed column can clash with it."""
+    return documents.selectExpr(*beside, "text", "text IS NULL", "struct(* EXCEPT (text))").toDF(*beside, *WRAPPED)
+
+
+def unwrap_rows(wrapped: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that ``wrap_rows`` was given, which had these ``columns``."""
+    return wrapped.selectExpr("other_columns.*", "if(text_is_null, NULL, text) AS text").select(*map(quoted, columns))
+
+
 def bounded(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``batch_bytes`` of ``text``, or a single longer text."""
     for batch in batches:

@@ -118,7 +118,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     """
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)").dropna()
     verdicts = checkpoint(given.groupBy("doc_id").agg(*named(toxic="max(toxic)")))
-    examples = join_lookup(ids_and_texts(documents).dropna(), verdicts, ["doc_id"])
+    examples = join_lookup(ids_and_texts(documents).dropna(), verdicts, ["doc_id"], few_match=True)
     buckets, ratios = _telling_ngrams(examples, training)
     naive = ToxicityModel(training.ngrams, buckets, ratios, np.ones(len(buckets)), 0.0)
     sample = _fit_sample(examples, verdicts.row_count, naive, training)
