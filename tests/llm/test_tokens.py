@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 from tripmill.errors import SettingsError
-from tripmill.llm import queries
+from tripmill.llm import encoding, queries
 from tripmill.llm.encoding import Encoder
 from tripmill.llm.tables import tokenizer_path
 from tripmill.llm.token_counts import count_tokens
@@ -52,6 +53,15 @@ def test_the_count_report_matches_the_model(spark, data_dir, table):
     assert_same_rows(queries.token_counts(spark, data_dir).collect(), [(*row, row[2] > 4096) for row in counted])
 
 
+@given(st.lists(st.text(st.sampled_from("aAbsé ßÉµİ'.,!?1\n\t\xa0\u0301"), max_size=40) | st.text(), min_size=1))
+def test_the_encoders_shortcuts_change_no_id_even_while_it_forgets_words(encoder, texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(encoding, "_REMEMBERED_BYTES", 200)
+        (encoded,) = encoder.encode([pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})])
+    found = np.split(encoded.ids, np.cumsum(encoded.lengths)[:-1])
+    assert [ids.tolist() for ids in found] == list(map(brute_force.token_ids, texts))
+
+
 @given(st.data(), st.sampled_from(["<u2", "<u4"]), st.sampled_from(["byte", "bit"]), st.integers(1, 20))
 def test_any_range_of_a_file_reads_back(data, id_type, planes, block_ids):
     texts = data.draw(st.lists(st.lists(st.integers(0, np.iinfo(id_type).max), max_size=30), max_size=5))

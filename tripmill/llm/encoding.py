@@ -3,7 +3,7 @@
 import functools
 import itertools
 import json
-import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -15,13 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tripmill.llm.arrays import offsets_of, split_words
+from tripmill.llm.arrays import split_words
 from tripmill.llm.tasks import bounded
 
 _BATCH_BYTES = 8 << 20
 _REMEMBERED_BYTES = 24 << 20
 _ENCODED_AT_ONCE = 1024
-_PROBE = " It's 12 o'clock,\tCafé\n\n(x_y)  ... \r\nÜber\x0b\x0c世界 end "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]{{0,3}})")
+# Shortcuts are taken only for a tokenizer that gives this text the same ids with and without them.
+_PROBE = f" It's 12 o'clock,\tCafé\n\n(x_y)  ... \r\nÜber\x0b\x0c世界 camelCase, a. No?! so;: {_LETTERS} end "
 
 
 class Encoded(NamedTuple):
@@ -57,19 +60,23 @@ class _RememberingTokenizer:
     """Encodes each distinct word once, if white space only separates words; else every text as it is."""
 
     def __init__(self, definition: str, id_type: np.dtype):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._ending_ids = functools.cache(self._library_ids)
+        self._spelling = str.maketrans({letter: self._as_the_model_sees(letter) for letter in _LETTERS})
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added])
-        self._is_wordwise = self._ids_of([probe]).flatten() == self._ids_of(probe.split()).flatten()
-        self._words, self._word_ids = pa.array([], pa.string()), self._ids_of([])
+        probe = " ".join([_PROBE, *added, *(f"a{token}a" for token in added)])
+        words = probe.split()
+        word_ids = list(map(self._library_ids, words))
+        self._is_wordwise = self._library_ids(probe) == list(itertools.chain(*word_ids))
+        self._encode_word = self._model_ids if list(map(self._model_ids, words)) == word_ids else self._library_ids
+        self._words, self._word_ids = pa.array([], pa.string()), self._as_lists([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._is_wordwise:
-            ids = self._ids_of(texts.to_pylist())
+            ids = self._as_lists(map(self._library_ids, texts.to_pylist()))
             return pc.list_value_length(ids).to_numpy().astype(np.int64), ids.flatten().to_numpy()
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
@@ -87,19 +94,29 @@ class _RememberingTokenizer:
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._word_ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._word_ids, self._ids_of(new.to_pylist())]),
-        )
+        new_ids = self._as_lists(map(self._encode_word, new.to_pylist()))
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, new_ids])
         return self._word_ids.take(places)
 
-    def _ids_of(self, texts: list[str]) -> pa.ListArray:
-        lengths, ids = [], [np.empty(0, self._id_type)]
-        for some in itertools.batched(texts, _ENCODED_AT_ONCE):
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths.extend(map(len, found))
-            ids.append(np.fromiter(itertools.chain.from_iterable(found), self._id_type))
-        return pa.ListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, word: str) -> list[int]:
+        """Normalising and splitting take most of the library's time, and a plain word needs only respelling."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._ending_ids(plain[2])
+        return self._library_ids(word)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter is not None else normal
+
+    def _as_lists(self, found: Iterable[list[int]]) -> pa.ListArray:
+        list_type = pa.list_(pa.from_numpy_dtype(self._id_type))
+        parts = (pa.array(some, list_type) for some in itertools.batched(found, _ENCODED_AT_ONCE))
+        return pa.concat_arrays([pa.array([], list_type), *parts])
 
 
 @functools.lru_cache(maxsize=1)
