@@ -69,6 +69,13 @@ def test_several_pools_give_the_same_sequences_for_any_partitioning(spark, encod
         assert sequence.ids == b"".join(own) + brute_force.as_bytes([7] * (128 - sum(sequence.lengths)))
 
 
+def test_a_row_that_overfills_its_pool_is_packed_in_portions(spark, encoder, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    pieces = pack_documents(documents(spark, [(1, prose(1, 9))] * 400), encoder, Packing(128, pool_bytes=100)).collect()
+    filled = extents((piece.sequence_id, piece.offset, piece.length) for piece in pieces).values()
+    assert max(filled) <= 128 and sum(filled) == 400 * len(brute_force.token_ids(prose(1, 9)))
+
+
 def test_no_documents_make_no_sequences(no_documents, encoder):
     assert pack_documents(no_documents, encoder).collect() == []
 

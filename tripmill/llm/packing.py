@@ -8,7 +8,7 @@ each in the cheapest sequence that still has room.
 import functools
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,9 +21,13 @@ from tripmill.functions.expressions import named
 from tripmill.llm.arrays import binary_runs, ranges, raw_bytes
 from tripmill.llm.encoding import Encoder
 from tripmill.llm.tasks import ids_and_texts, map_batches
+from tripmill.session import shuffle_tasks
 
 _ID_TYPE = np.dtype("<u4")
 _SEQUENCE_BITS = 32
+_POOLS_PER_TASK = 32
+# Only a row that is repeated very often makes a pool this many times too large. It is then packed in portions.
+_OVERFULL = 8
 _CUT = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 _PLACED = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
@@ -81,13 +85,22 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packing: Packing = DE
     texts = ids_and_texts(documents)
     (size,) = documents.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 1), 1)").first()
     pieces = map_batches(texts, functools.partial(_cut_to_capacity, encoder, packing.capacity), _CUT)
-    pool = f"pmod(xxhash64(doc_id, start, ids), {math.ceil(size / packing.pool_bytes)})"
-    id_type = encoder.id_type
+    pools, id_type = math.ceil(size / packing.pool_bytes), encoder.id_type
+    tasks = min(pools, max(shuffle_tasks(documents.sparkSession), pools // _POOLS_PER_TASK))
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack(pa.Table.from_batches(batches), id_type, packing)
+        opened = 0
+        for portion in _portions(batches, _OVERFULL * packing.pool_bytes):
+            placed, opened = _pack(portion, id_type, packing, opened)
+            yield placed
 
-    return pieces.selectExpr("*", f"{pool} AS pool").groupBy("pool").applyInArrow(pack_pool, _PLACED)
+    return (
+        pieces.selectExpr("*", f"int(pmod(xxhash64(doc_id, start, ids), {pools})) AS pool")
+        .repartitionById(tasks, "pool")
+        .sortWithinPartitions("pool", *pieces.columns)
+        .groupBy("pool")
+        .applyInArrow(pack_pool, _PLACED)
+    )
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, packing: Packing = DEFAULT_PACKING) -> DataFrame:
@@ -142,20 +155,30 @@ def _cut_to_capacity(encoder: Encoder, capacity: int, batches: Iterator[pa.Recor
         yield [encoded.doc_ids.take(rows), starts, doc_tokens, binary_runs(encoded.ids, lengths)]
 
 
-def _pack(pool: pa.Table, id_type: np.dtype, packing: Packing) -> pa.RecordBatch:
-    pieces = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]).combine_chunks()
-    data, byte_offsets = raw_bytes(pieces["ids"].chunk(0))
+def _portions(batches: Iterable[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= portion_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _pack(pieces: pa.RecordBatch, id_type: np.dtype, packing: Packing, opened: int) -> tuple[pa.RecordBatch, int]:
+    """Place pieces of one pool in new sequences after the ``opened`` ones, and tell how many there are then."""
+    data, byte_offsets = raw_bytes(pieces["ids"])
     ids, firsts = data.view(id_type), byte_offsets // id_type.itemsize
     piece_nos, skipped, lengths, sequence_nos, offsets = np.array(list(balance(np.diff(firsts).tolist(), packing))).T
-    return pa.record_batch(
-        {
-            "doc_id": pieces["doc_id"].chunk(0).take(piece_nos),
-            "start": pieces["start"].to_numpy()[piece_nos] + skipped,
-            "length": lengths,
-            "doc_tokens": pieces["doc_tokens"].to_numpy()[piece_nos],
-            "sequence_id": pieces["pool"][0].as_py() << _SEQUENCE_BITS | sequence_nos,
-            "offset": offsets,
-            "cost": packing.cost(lengths.astype(float)),
-            "ids": binary_runs(ids[ranges(firsts[piece_nos] + skipped, lengths)].astype(_ID_TYPE), lengths),
-        }
-    )
+    placed = {
+        "doc_id": pieces["doc_id"].take(piece_nos),
+        "start": pieces["start"].to_numpy()[piece_nos] + skipped,
+        "length": lengths,
+        "doc_tokens": pieces["doc_tokens"].take(piece_nos),
+        "sequence_id": pieces["pool"][0].as_py() << _SEQUENCE_BITS | (opened + sequence_nos),
+        "offset": offsets,
+        "cost": packing.cost(lengths.astype(float)),
+        "ids": binary_runs(ids[ranges(firsts[piece_nos] + skipped, lengths)].astype(_ID_TYPE), lengths),
+    }
+    return pa.record_batch(placed), opened + int(sequence_nos.max()) + 1
