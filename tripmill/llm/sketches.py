@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import double, named, over
+from tripmill.functions.expressions import double, named
 
 RELATIVE_ERROR = 0.005
 # Values up to this one count as zero.
@@ -30,13 +30,13 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """For each value of ``keys``, the count ``n`` and one quantile for each share, within ``RELATIVE_ERROR``."""
-    middle = f"if(bucket = 0, 0, {double(SMALLEST)} * 2 * pow({_GROWTH}, bucket) / ({_GROWTH} + 1))"
-    ranked = merge(sketches, keys).selectExpr(
-        *keys,
-        f"{middle} AS value",
-        f"sum(n) {over(keys, ['bucket'])} AS reached",
-        f"sum(n) {over(keys)} AS total",
-    )
-    found = {name: f"min(value) FILTER (WHERE reached >= {double(share)} * total)" for name, share in shares.items()}
-    return ranked.groupBy(*keys).agg(*named(n="max(total)", **found))
+    """For each value of ``keys``, the count ``n`` and one quantile for each share, from all its sketches merged.
+
+    Within ``RELATIVE_ERROR``, a quantile lies between the two values that are next to its rank.
+    """
+
+    def quantile(share: float) -> str:
+        bucket = f"floor(percentile(bucket, {double(share)}, n))"
+        return f"if({bucket} = 0, 0, {double(SMALLEST)} * 2 * pow({_GROWTH}, {bucket}) / ({_GROWTH} + 1))"
+
+    return sketches.groupBy(*keys).agg(*named(n="sum(n)", **{name: quantile(share) for name, share in shares.items()}))
