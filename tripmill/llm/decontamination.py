@@ -74,7 +74,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items, brought to the driver one bounded shard at a time. There is at least one shard."""
+    """The items, collected one bounded shard at a time. There is at least one shard."""
     items = checkpoint(
         benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", f"{WHOLE_TEXT} AS text"),
         size="coalesce(sum(octet_length(text) + 1), 0)",
