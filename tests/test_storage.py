@@ -38,6 +38,16 @@ def test_replacing_a_table_leaves_its_neighbours_alone(spark, folder):
     assert (column(folder.read("table"), "id"), column(folder.read("other"), "id")) == ([0, 1, 2], [0, 1])
 
 
+def test_an_earlier_runs_table_is_kept_when_it_is_replaced(spark, folder):
+    folder.replace("table", spark.range(5))
+    later_run = TableFolder(spark, folder.root)
+    assert not later_run.discard_own("table")
+    for rows in (4, 3):
+        later_run.replace("table", spark.range(rows))
+    (kept,) = folder.names_in("_replaced")
+    assert (folder.read("table").count(), folder.read(f"_replaced/{kept}").count()) == (3, 5)
+
+
 def test_a_folder_that_someone_else_made_is_not_replaced(spark, folder):
     spark.range(2).write.parquet(folder.path("theirs"))
     folder.append("theirs", spark.range(2, 3))

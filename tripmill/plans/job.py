@@ -43,7 +43,6 @@ class Job:
     """A run in a folder of its own. A job made with an earlier ``run_id`` resumes that run.
 
     With ``replace`` it runs every stage anew instead, and its stages take the place of the earlier ones.
-    They are written beside those, whose files stay for any reader that is still using them.
 
     A stage is finished only once the journal says so, which happens after its files are committed
     and have passed the checks. Files alone never count.
@@ -89,11 +88,11 @@ class Job:
     def stage(self, name: str) -> DataFrame:
         """The rows of one of ``STAGES``, after running it and those before it unless finished."""
         if finished := self._progress["finished"].get(name):
-            return self.stages.read(_table_of(name, finished["run"]), StructType.fromJson(finished["schema"]))
+            return self.stages.read(name, StructType.fromJson(finished["schema"]))
         rows = {"raw": self._ingest, "clean": self._clean, "transformed": self._transform}[name]()
         if name != "transformed" and name not in self.settings.stored_stages:
             return require_min_rows(rows, self.settings.min_rows) if name == "raw" else rows
-        stored = self.stages.replace(_table_of(name, self._progress["runs"]), rows)
+        stored = self.stages.replace(name, rows)
         self.report.add(name, {"row_count": stored.row_count})
         self.report.publish()
         if name == "raw":
@@ -170,7 +169,3 @@ class Job:
         for name, facts in outputs.items():
             self._progress["finished"][name] = {"run": self._progress["runs"], **facts}
         self._journal.record({**self._progress, "report": self.report.sections})
-
-
-def _table_of(stage: str, run_no: int) -> str:
-    return stage if run_no == 1 else f"{stage}-{run_no}"

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -34,6 +35,7 @@ class TableFolder:
 
     A write touches only the subfolder of the table it names, never the root or anything else in it.
     Tables are marked as they are created, and a subfolder that someone else made is never replaced.
+    A table of an earlier run is not deleted when it is replaced, but kept below ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -91,11 +93,16 @@ class TableFolder:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Stored:
         """Store ``rows`` in place of the table's earlier content."""
+        self._claim(name, replacing=True)
+        if not self._is_own(name):
+            self._keep_earlier(name)
+            self._made_here.add(name)
         written = self._write(name, rows, "overwrite", partition_by, partitionOverwriteMode="static")
         return Stored(self.read(name, rows.schema), written)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | Sequence[str] | None = None) -> int:
         """Add ``rows`` as new files and return their number."""
+        self._claim(name, replacing=False)
         return self._write(name, rows, "append", partition_by)
 
     def read_partitions(self, name: str, like: DataFrame, partition_by: str) -> DataFrame:
@@ -115,12 +122,13 @@ class TableFolder:
 
         Spark swaps the partitions after all tasks have succeeded, so ``rows`` may read them.
         """
+        self._claim(name, replacing=True)
         return self._write(name, rows, "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
     def discard_own(self, name: str) -> bool:
         """Remove a table, or a part of it, if this very object created that table. Says whether it did."""
         files, path = self._locate(name)
-        return name.split("/")[0] in self._made_here and files.delete(path, True)
+        return self._is_own(name) and files.delete(path, True)
 
     def write_file(self, name: str, content: bytes) -> None:
         """Store a small file beside the tables."""
@@ -151,7 +159,6 @@ class TableFolder:
     def _write(
         self, name: str, rows: DataFrame, mode: str, partition_by: str | Sequence[str] | None, **options: str
     ) -> int:
-        self._claim(name, replacing=mode == "overwrite")
         observed, observation = observe(rows, row_count="count(*)")
         writer = observed.write.options(**FORMAT_OPTIONS[self.file_format], **options)
         writer.save(self.path(name), self.file_format, mode, partition_by)
@@ -166,6 +173,15 @@ class TableFolder:
         elif replacing and self.exists(name) and not files.exists(mark):
             raise SettingsError(f"{self.path(name)} was not created by tripmill, so it will not be replaced")
 
+    def _is_own(self, name: str) -> bool:
+        return not self._made_here.isdisjoint((name, name.split("/")[0]))
+
+    def _keep_earlier(self, name: str) -> None:
+        files, path = self._locate(name)
+        _, kept = self._locate(f"_replaced/{name}-{uuid.uuid4().hex}")
+        if files.exists(path) and not (files.mkdirs(kept.getParent()) and files.rename(path, kept)):
+            raise OSError(f"could not put {self.path(name)} aside")
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         """Hadoop's file system and path for a name; PySpark has no API of its own for these."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
