@@ -45,7 +45,6 @@ SIGNALS = (
     Signal("symbols", "n_symbols / n_words", 0.04),
     Signal("capitals", "n_capitals / word_chars", 0.08),
     Signal("duplicate_lines", "n_dup_lines / n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words / n_words", 0.06),
 )
 
 
