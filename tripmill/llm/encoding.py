@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tripmill.llm.arrays import split_words
 from tripmill.llm.tasks import bounded
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 24 << 20
 _ENCODED_AT_ONCE = 1024
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -53,6 +53,7 @@ class Encoder:
         tokenizer = _tokenizer(self._definition, self.id_type)
         for batch in bounded(batches, _BATCH_BYTES):
             lengths, ids = tokenizer.encode(batch["text"].cast(pa.string()))
+            pa.default_memory_pool().release_unused()
             yield Encoded(batch["doc_id"], lengths + 1, np.insert(ids, np.cumsum(lengths), self.end_id))
 
 
