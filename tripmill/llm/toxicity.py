@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.expressions import double, named
-from tripmill.llm.arrays import count_pairs, lists_by_text
+from tripmill.llm.arrays import count_pairs, lists_by_text, offsets_of
 from tripmill.llm.logistic import fit_logistic, sigmoid
 from tripmill.llm.tasks import bounded, ids_and_texts, map_batches, map_texts
 from tripmill.operators.joins import join_lookup
 from tripmill.storage.workspace import checkpoint
 
 _BATCH_BYTES = 256 << 10
+_PASSAGE_CHARS, _PASSAGE_OVERLAP = 4096, 256
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Stands for an n-gram that every text has, so that its counts are those of the documents.
 _EVERY_TEXT = -1
@@ -91,7 +92,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For every row, ``keep`` and a ``score`` from 0 to 1 that depends on the text alone.
 
-        A null or empty text scores as one without any telling n-gram. Nothing is shuffled.
+        A long text scores as the worst of its overlapping passages, so that chance n-grams do not add
+        up over its length. A null or empty text has no telling n-gram. Nothing is shuffled.
         """
         return map_texts(documents, self._scores, "score double", keep, _BATCH_BYTES)
 
@@ -102,8 +104,11 @@ class ToxicityModel:
         return text_nos, feature_nos, np.log2(1 + counts) * self.ratios[feature_nos]
 
     def _scores(self, texts: pa.Array) -> list[np.ndarray]:
-        text_nos, feature_nos, values = self.features(texts)
-        return [sigmoid(self.intercept + np.bincount(text_nos, self.weights[feature_nos] * values, len(texts)))]
+        cut = list(map(_passages, texts.to_pylist()))
+        passages = pa.array([passage for own in cut for passage in own])
+        passage_nos, feature_nos, values = self.features(passages)
+        margins = self.intercept + np.bincount(passage_nos, self.weights[feature_nos] * values, len(passages))
+        return [sigmoid(np.maximum.reduceat(margins, offsets_of(list(map(len, cut)))[:-1]))]
 
     @functools.cached_property
     def _wanted(self) -> np.ndarray:
@@ -128,6 +133,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     return ToxicityModel(training.ngrams, buckets, ratios, weights, intercept)
 
 
+def _passages(text: str) -> list[str]:
+    starts = range(0, max(len(text) - _PASSAGE_OVERLAP, 1), _PASSAGE_CHARS - _PASSAGE_OVERLAP)
+    return [text[start : start + _PASSAGE_CHARS] for start in starts]
+
+
 def _fit_sample(examples: DataFrame, label_count: int, model: ToxicityModel, training: Training) -> pa.Table:
     """The ``toxic`` label, ``features`` and ``values`` of a bounded sample of distinct examples."""
 
