@@ -10,6 +10,7 @@ from tripmill import cli
 from tripmill.errors import LoadMismatchError, MissingColumnError, SettingsError, TooFewRowsError
 from tripmill.operators.cleaning import Cleaning
 from tripmill.operators.rules import Limits
+from tripmill.plans import queries
 from tripmill.plans.ingest import CsvSource, DeliverySource, FeedSource, TableSource
 from tripmill.plans.job import Job
 from tripmill.plans.settings import JobSettings, load_settings, settings_from, variant
@@ -107,6 +108,14 @@ def test_a_replacing_run_redoes_every_stage_on_a_changed_source(spark, settings,
     assert [reader.stage(name).count() for name in ("raw", "clean", "transformed")] == [9, 9, 9]
 
 
+def test_a_ready_made_job_replaces_its_stage_in_the_sessions_work_folder(spark, configure, tmp_path):
+    configure({"spark.tripmill.workFolder": tmp_path / "work"})
+    for size in (3, 9):
+        queries.transform_trips(spark, write_tables(tmp_path / "data", trips=[trip(n) for n in range(size)]))
+        (stage,) = tmp_path.glob("work/*/transformed")
+        assert spark.read.parquet(str(stage)).count() == size
+
+
 @pytest.mark.parametrize("names", ["ab", "ba"])
 @pytest.mark.parametrize("source", [CsvSource, lambda path: DeliverySource(path, "folder")], ids=["csv", "deliveries"])
 def test_each_file_of_a_mixed_folder_is_judged_by_its_own_columns(spark, tmp_path, names, source):
