@@ -1,5 +1,6 @@
 """A folder of tables on any file system that Spark can write to."""
 
+import itertools
 import json
 import re
 import uuid
@@ -83,8 +84,13 @@ class TableFolder:
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table's rows, or none if nothing has been written to it yet."""
-        if self.exists(name):
-            return self.read(name, schema)
+        return self.read(name, schema) if self.exists(name) else self.read_parts([], schema)
+
+    def read_parts(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of any number of subfolders with the same columns."""
+        if names:
+            options = FORMAT_OPTIONS[self.file_format]
+            return self.spark.read.load(list(map(self.path, names)), self.file_format, schema, **options)
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
     def count(self, name: str) -> DataFrame:
@@ -117,14 +123,6 @@ class TableFolder:
         listed = ", ".join(f"CAST({literal(value)} AS {data_type})" for (value,) in touched)
         return self.read(name, like.schema).where(f"{partition_by} IN ({listed or 'NULL'})")
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> int:
-        """Store ``rows`` in place of the partitions they fall into; other partitions stay.
-
-        Spark swaps the partitions after all tasks have succeeded, so ``rows`` may read them.
-        """
-        self._claim(name, replacing=True)
-        return self._write(name, rows, "overwrite", partition_by, partitionOverwriteMode="dynamic")
-
     def discard_own(self, name: str) -> bool:
         """Remove a table, or a part of it, if this very object created that table. Says whether it did."""
         files, path = self._locate(name)
@@ -174,7 +172,7 @@ class TableFolder:
             raise SettingsError(f"{self.path(name)} was not created by tripmill, so it will not be replaced")
 
     def _is_own(self, name: str) -> bool:
-        return not self._made_here.isdisjoint((name, name.split("/")[0]))
+        return not self._made_here.isdisjoint(itertools.accumulate(name.split("/"), "{}/{}".format))
 
     def _keep_earlier(self, name: str) -> None:
         files, path = self._locate(name)

@@ -15,18 +15,24 @@ class Journal:
     def __init__(self, folder: TableFolder, name: str):
         self.folder = folder
         self.name = name
+        self._seen = 0
 
     def latest(self) -> dict[str, Any] | None:
         """The current state, or ``None`` if none has been recorded."""
-        notes = (self.folder.read_note(self._note(number)) for number in reversed(self._numbers()))
+        notes = (self.folder.read_note(self._note(number)) for number in range(self._last_number(), 0, -1))
         return next((note for note in notes if note is not None), None)
 
     def record(self, state: dict[str, Any]) -> None:
         """Make ``state`` the current one."""
-        self.folder.write_note(self._note(max(self._numbers(), default=0) + 1), state)
-
-    def _numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self.folder.names_in(self.name)]
+        self.folder.write_note(self._note(self._last_number() + 1), state)
+
+    def _last_number(self) -> int:
+        """The notes are listed only once, since a stream adds one with every batch."""
+        last = self._seen or max((int(name.partition(".")[0]) for name in self.folder.names_in(self.name)), default=0)
+        while self.folder.exists(f"{self._note(last + 1)}.json"):
+            last += 1
+        self._seen = last
+        return last
 
     def _note(self, number: int) -> str:
         return f"{self.name}/{number:09}"

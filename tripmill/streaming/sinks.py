@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tripmill.functions.clock import month_of
-from tripmill.functions.expressions import with_columns
 from tripmill.operators.joins import join_lookup
 from tripmill.storage.folder import TableFolder
-from tripmill.storage.workspace import Stored, checkpoint
+from tripmill.storage.partitions import PartitionedTable
+from tripmill.storage.workspace import checkpoint
 from tripmill.streaming.runtime import StreamJob
 
 
@@ -63,24 +62,16 @@ def republish_to(totals: DataFrame, folder: TableFolder, name: str) -> StreamJob
 def upsert_to(totals: DataFrame, folder: TableFolder, name: str, keys: Sequence[str], time: str) -> StreamJob:
     """Upsert the changed groups of an aggregate by ``keys`` and ``time``, rewriting only their months.
 
-    The changes are whole totals, not increments, so storing them twice does no harm. Merged months
-    are put aside before they replace the stored ones, so a stop in the middle of that swap loses nothing.
+    The changes are whole totals, not increments, so storing them twice does no harm. Readers see all
+    of a batch's changes or none. ``time`` is never null.
     """
-    by_month = with_columns(totals, {"month": month_of(time)})
-    aside = f"merged_{name}"
-
-    def merged_months(changes: Stored, batch_no: int) -> DataFrame:
-        if folder.read_note(aside) != {"batch_no": batch_no}:
-            stored = folder.read_partitions(name, changes.frame, "month")
-            folder.replace(aside, join_lookup(stored, changes, [*keys, time], "anti").unionByName(changes.frame))
-            folder.write_note(aside, {"batch_no": batch_no})
-        return folder.read(aside, by_month.schema)
+    table = PartitionedTable(folder, name, totals.schema, f"concat_ws('-', year({time}), month({time}))")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        changes = checkpoint(batch)
+        changes = checkpoint(batch, months=f"collect_set({table.partition})")
         if changes.row_count:
-            months = merged_months(changes, batch_no) if folder.exists(name) else changes.frame
-            folder.replace_partitions(name, months.hint("rebalance", "month"), "month")
+            stored = table.read(set(changes.figures["months"]))
+            unchanged = join_lookup(stored, changes, [*keys, time], "anti", may_be_hot=False)
+            table.replace_partitions(unchanged.unionByName(changes.frame))
 
-    writer = by_month.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(name, folder, writer, lambda: folder.read_or_empty(name, by_month.schema).drop("month"))
+    return StreamJob(name, folder, totals.writeStream.outputMode("update").foreachBatch(store), table.read)
