@@ -2,8 +2,7 @@
 
 import math
 import random
-import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -149,11 +148,33 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_unchanged_hour(spark, tmp_path)
     folder.stop_after = "hourly_demand"
     with pytest.raises(StreamingQueryException):
         job.catch_up()
-    # Spark removes a partition before it moves the new one in. This is what a stop in between leaves.
-    shutil.rmtree(folder.path("hourly_demand/month=2019-01-01"))
+    assert tuples(job.read(), "pulocationid", "trip_count") == [(1, 1), (2, 1)]
     assert tuples(job.catch_up(), "pulocationid", "trip_count") == [(1, 2), (2, 1)]
 
 
+def test_a_batch_writes_its_months_once_and_removes_only_its_own_runs_files(spark, tmp_path, folder):
+    def files():
+        return set(Path(folder.root).rglob("part-*.parquet"))
+
+    inbox = Inbox(spark, tmp_path, "trips")
+    inbox.land([trip(1), trip(2, MONDAY + timedelta(days=40))])
+    monitors.hourly_demand(inbox.stream, folder).catch_up()
+    earlier, restarted = files(), monitors.hourly_demand(inbox.stream, TableFolder(spark, folder.root))
+    for count in (2, 3):
+        inbox.land([trip(count + 1)])
+        assert column(restarted.catch_up(), "trip_count") == [1, count]
+        assert earlier < files() and len(files()) == 3
+
+
+def test_a_spell_runs_on_into_the_next_month(spark, tmp_path, folder):
+    inbox, turn = Inbox(spark, tmp_path, "trips"), datetime(2019, 1, 1)
+    # One period of seven minutes lasts from four minutes before this turn to three after it.
+    minutes = (-9000, -30, -1, 2, 9, 16, 24, 9000)
+    inbox.land([trip(no, turn + timedelta(minutes=after)) for no, after in enumerate(minutes)])
+    spells = monitors.busy_spells(inbox.stream, folder, gap_minutes=7).catch_up()
+    assert [count for _, count in tuples(spells, "first_pickup", "trip_count")] == [1, 1, 4, 1, 1]
+
+
 def test_copies_that_differ_only_in_how_nothing_is_written_are_dropped(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, "trips")
     for tip, extra in ((None, 0.0), (math.nan, -0.0)):

@@ -9,7 +9,7 @@ import dataclasses
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import day_of, period_start
+from tripmill.functions.clock import day_of, month_of, period_start
 from tripmill.functions.expressions import named, over
 from tripmill.operators.features import valid_trips, with_features
 from tripmill.operators.joins import join_lookup
@@ -78,8 +78,17 @@ def busy_spells(
 
 
 def _chain(periods: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = over(["pulocationid"], ["period"])
-    after_gap = f"first_pickup > lag(last_pickup) {in_order} + INTERVAL {gap_minutes} MINUTES"
+    """Chain month by month. Across a zone's history, only the few spells near the turn of a month then meet."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    by_month = _chain_within(periods, month_of("first_pickup"), gap)
+    # A month's last period may itself reach up to one gap into the next.
+    earliest, latest = month_of(f"first_pickup - 2 * {gap}"), month_of(f"last_pickup + {gap}")
+    return _chain_within(by_month, f"if({earliest} = {latest}, {latest}, NULL)", gap)
+
+
+def _chain_within(spells: DataFrame, stretch: str, gap: str) -> DataFrame:
+    in_order = over(["pulocationid", "stretch"], ["first_pickup"])
+    after_gap = f"first_pickup > lag(last_pickup) {in_order} + {gap}"
     spell = named(
         first_pickup="min(first_pickup)",
         last_pickup="max(last_pickup)",
@@ -87,9 +96,10 @@ def _chain(periods: DataFrame, gap_minutes: int) -> DataFrame:
         fare_sum="sum(fare_sum)",
     )
     return (
-        periods.selectExpr("*", f"{after_gap} AS after_gap")
+        spells.selectExpr("*", f"{stretch} AS stretch")
+        .selectExpr("*", f"{after_gap} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) {in_order} AS spell_no")
-        .groupBy("pulocationid", "spell_no")
+        .groupBy("pulocationid", "stretch", "spell_no")
         .agg(*spell)
-        .drop("spell_no")
+        .drop("stretch", "spell_no")
     )
