@@ -33,11 +33,18 @@ def test_a_winding_area_is_one_hotspot_across_all_tiles(spark, any_size):
     snake += [(row, -11 if row % 4 == 1 else 10) for row in range(1, 19, 2)]
     pickups = [*snake, (22, 0)] * 3 + [(19, 0), (20, 0), (21, 0)] * 2
     points = frame(spark, POINTS, [(row + 0.5, col + 0.5) for row, col in pickups])
-    hotspots = find_hotspots(points, cells_per_degree=1, tile_growth=3)
+    hotspots = find_hotspots(points, cells_per_degree=1, tile_width=3)
     found = tuples(hotspots, "cell_row", "cell_col", "cells", "trip_count")
     assert found == [(0, -10, len(snake), 3 * len(snake)), (22, 0, 1, 3)]
 
 
+def test_cells_that_touch_only_at_the_corners_of_their_tiles_are_one_hotspot(spark):
+    cells = [(-1, -1), (0, 0), (3, 8), (4, 7), (7, 0), (9, 0)]
+    points = frame(spark, POINTS, [(row + 0.5, col + 0.5) for row, col in cells])
+    hotspots = find_hotspots(points, cells_per_degree=1, min_pickups=1, tile_width=4)
+    assert tuples(hotspots, "cell_row", "cell_col", "cells") == [(-1, -1, 2), (3, 8, 2), (7, 0, 1), (9, 0, 1)]
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_twenty_waiting_points_serve_the_pickups_well(spark, data_root, size):
     data_dir = str(data_root / size)

@@ -1,8 +1,8 @@
 """Connected areas of dense pickups.
 
-Dense grid cells are joined into areas tile by tile. Then the tiles are joined into larger tiles, for
-which only the cells on their rims are needed, and so on until one tile covers the map. So the number
-of passes depends on the map's size, not on how long or winding an area is.
+Dense grid cells are first joined into patches, each within a small tile of the map. Patches that touch
+across the rims of their tiles form a much smaller graph, whose connected components are the areas.
+So no task gathers more than one tile, however large the map is or however far an area winds.
 """
 
 from collections.abc import Callable
@@ -10,15 +10,19 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmill.functions.expressions import named, with_columns
+from tripmill.functions.expressions import array, named
 from tripmill.functions.geometry import grid_line
-from tripmill.operators.joins import join_lookup
+from tripmill.operators.components import as_components, connected_components
 from tripmill.schema import PICKUP_POINT
 from tripmill.storage.workspace import checkpoint
 
+# Cells are numbered row by row. The steps lead from a cell to its neighbours with higher numbers.
+_ROW = 1 << 32
+_STEPS = (1, _ROW - 1, _ROW, _ROW + 1)
+
 
 def find_hotspots(
-    trips: DataFrame, cells_per_degree: int = 2048, min_pickups: int = 3, tile_growth: int = 64
+    trips: DataFrame, cells_per_degree: int = 2048, min_pickups: int = 3, tile_width: int = 256
 ) -> DataFrame:
     """One row per area of dense cells that touch by a side or a corner, named by its first cell."""
     latitude, longitude = PICKUP_POINT
@@ -33,53 +37,38 @@ def find_hotspots(
         latitude="sum(latitudes) / sum(pickups)",
         longitude="sum(longitudes) / sum(pickups)",
     )
-    return _with_areas(dense, tile_growth).groupBy("area").agg(*totals).drop("area")
+    return _with_areas(dense, tile_width).groupBy("area").agg(*totals).drop("area")
 
 
-def _with_areas(dense: DataFrame, tile_growth: int) -> DataFrame:
-    """Number the cells row by row as ``cell_no``, and add ``area``: the least number they connect to."""
-    stored = checkpoint(
-        dense,
-        top="coalesce(min(cell_row), 0)",
-        left="coalesce(min(cell_col), 0)",
-        span="coalesce(greatest(max(cell_row) - min(cell_row), max(cell_col) - min(cell_col)), 0) + 1",
-    )
-    top, left, span = (stored.figures[name] for name in ("top", "left", "span"))
-    cells = stored.frame.selectExpr("*", f"bigint(cell_row - ({top})) AS y", f"bigint(cell_col - ({left})) AS x")
-    cells = with_columns(cells, dict.fromkeys(("cell_no", "area"), f"y * {span} + x"))
-    joined = 1
-    while joined < span:
-        tile = joined * tile_growth
-        merges = checkpoint(
-            cells.where(f"y % {joined} IN (0, {joined - 1}) OR x % {joined} IN (0, {joined - 1})")
-            .selectExpr("y", "x", "area", f"y DIV {tile} AS tile_y", f"x DIV {tile} AS tile_x")
-            .groupBy("tile_y", "tile_x")
-            .applyInArrow(_tile_joiner(), "area bigint, merged bigint")
-        )
-        cells = with_columns(join_lookup(cells, merges, ["area"], "left"), {"area": "coalesce(merged, area)"})
-        cells, joined = cells.drop("merged"), tile
-    return cells
+def _with_areas(dense: DataFrame, tile_width: int) -> DataFrame:
+    """Add ``cell_no`` and ``area``, which is the number of one of the cells that the cell connects to."""
+    numbered = dense.selectExpr("*", f"cell_row * {_ROW} + cell_col AS cell_no").where("cell_no IS NOT NULL")
+    tiled = numbered.selectExpr("*", f"floor(cell_row / {tile_width}) AS y", f"floor(cell_col / {tile_width}) AS x")
+    patched = tiled.groupBy("y", "x").applyInArrow(_tile_joiner(), f"{tiled.schema.toDDL()}, area bigint")
+    cells = checkpoint(patched).frame
+    edges = f"(0, {tile_width - 1})"
+    rims = cells.where(f"pmod(cell_row, {tile_width}) IN {edges} OR pmod(cell_col, {tile_width}) IN {edges}")
+    beside = rims.selectExpr("area AS a", f"explode({array(f'cell_no + {step}' for step in _STEPS)}) AS cell_no")
+    touching = beside.join(rims.selectExpr("area AS b", "cell_no"), "cell_no").where("a <> b")
+    return as_components(cells, "area", connected_components(checkpoint(touching.select("a", "b").distinct())))
 
 
 def _tile_joiner() -> Callable[[pa.Table], pa.Table]:
     """Union-find over one tile's cells. A closure is shipped whole, so executors need no install."""
 
     def join_touching(tile: pa.Table) -> pa.Table:
-        areas = dict(zip(zip(tile["y"].to_pylist(), tile["x"].to_pylist()), tile["area"].to_pylist()))
-        parent = {area: area for area in areas.values()}
+        parent = {cell: cell for cell in tile["cell_no"].to_pylist()}
 
-        def root(area: int) -> int:
-            while parent[area] != area:
-                parent[area] = parent[parent[area]]
-                area = parent[area]
-            return area
+        def root(cell: int) -> int:
+            while parent[cell] != cell:
+                parent[cell] = parent[parent[cell]]
+                cell = parent[cell]
+            return cell
 
-        for (y, x), area in areas.items():
-            for neighbour in ((y, x + 1), (y + 1, x - 1), (y + 1, x), (y + 1, x + 1)):
-                if neighbour in areas:
-                    low, high = sorted((root(area), root(areas[neighbour])))
-                    parent[high] = low
-        moved = [area for area in parent if parent[area] != area]
-        return pa.table({"area": pa.array(moved, pa.int64()), "merged": pa.array(map(root, moved), pa.int64())})
+        for cell in parent:
+            for neighbour in (cell + step for step in _STEPS if cell + step in parent):
+                low, high = sorted((root(cell), root(neighbour)))
+                parent[high] = low
+        return tile.append_column("area", pa.array(map(root, parent), pa.int64()))
 
     return join_touching
