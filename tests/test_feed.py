@@ -1,11 +1,16 @@
 """Requests, retries and page rows. The addresses and answers are made up for the tests."""
 
+import http.client
+import io
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import frame, tuples
 from tripmill.errors import DownloadError, SettingsError
 from tripmill.sources import feed, queries
 from tripmill.sources.feed import Feed, RetryPolicy
+from tripmill.sources.web import url_request
 
 HISTORIES = {1: [200, 200], 2: [None, None, 200], 3: [None, None, None, 200], 4: [503, 200], 5: [404] * 5}
 
@@ -21,7 +26,7 @@ def recorded(spark):
 
 def scripted_request():
     waiting = {f"feed://{page_no}": list(statuses) for page_no, statuses in HISTORIES.items()}
-    return lambda url: (waiting[url].pop(0), url)
+    return lambda url: [(waiting[url].pop(0), url)]
 
 
 @pytest.mark.parametrize(
@@ -74,7 +79,7 @@ def test_failed_and_empty_pages_do_not_end_a_feed(spark, report):
     def request(url):
         page = int(url.removeprefix("feed://"))
         body = "n\r\n" if page in (17, 18) or page > 20 else "n\n1"
-        return (503, "busy") if page in (3, 4, 5, 6, 20) else (200, body)
+        yield (503, "busy") if page in (3, 4, 5, 6, 20) else (200, body)
 
     answers = feed.read_answers(spark, Feed("feed://{page}", lookahead=3, connections=2), report, request)
     assert tuples(answers, "page_no") == [(page,) for page in range(1, 21)]
@@ -83,15 +88,63 @@ def test_failed_and_empty_pages_do_not_end_a_feed(spark, report):
 def test_a_service_that_is_down_is_not_taken_for_a_feed_that_has_ended(spark, report):
     silent = Feed("feed://{page}", lookahead=2, max_barren_pages=4, connections=2)
     with pytest.raises(DownloadError, match="has not ended"):
-        feed.read_answers(spark, silent, report, lambda url: (None, None))
+        feed.read_answers(spark, silent, report, lambda url: [(None, None)])
 
 
 def test_an_address_without_paging_is_fetched_once(spark, report):
     whole = Feed("https://example.org/trips.csv?$limit={limit}", rows=5000)
-    answers = feed.read_answers(spark, whole, report, lambda url: (200, url))
+    answers = feed.read_answers(spark, whole, report, lambda url: [(200, url)])
     assert whole.is_live and tuples(answers) == [(1, 1, 200, "https://example.org/trips.csv?$limit=5000")]
 
 
+def parts_received(monkeypatch, body, part_bytes, sent=None):
+    """The standard client parses the first ``sent`` bytes of an answer, from memory instead of a socket."""
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(body) + body[:sent])
+    answer = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    answer.begin()
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: answer)
+    return list(url_request(1, part_bytes)("https://example.org/trips.csv"))
+
+
+def test_an_answer_is_cut_at_line_ends_into_parts_with_the_header(monkeypatch):
+    body = "a,b\r\n1,é\n2,ééé\n3,x".encode()
+    parts = ["a,b\r\n1,é\n", "a,b\r\n2,ééé\n", "a,b\r\n3,x"]
+    assert parts_received(monkeypatch, body, 7) == [(200, part) for part in parts]
+    assert parts_received(monkeypatch, body, None) == [(200, body.decode())]
+    assert parts_received(monkeypatch, b"", 7) == [(200, "")]
+
+
+@pytest.mark.parametrize("part_bytes", [None, 4, 5])
+def test_an_answer_that_breaks_off_anywhere_gives_only_whole_parts_and_a_failure(monkeypatch, part_bytes):
+    body = b"n\n" + b"".join(b"%d\n" % number for number in range(12))
+    whole = parts_received(monkeypatch, body, part_bytes)
+    for sent in range(len(body)):
+        *arrived, last = parts_received(monkeypatch, body, part_bytes, sent)
+        assert arrived == whole[: len(arrived)] and last == (None, None)
+
+
+def breaking_request(*parts_sent):
+    waiting, parts = list(parts_sent), [(200, f"fare_amount\n{number}") for number in range(4)]
+
+    def request(url):
+        sent = waiting.pop(0)
+        return parts if sent == len(parts) else [*parts[:sent], (None, None)]
+
+    return request
+
+
+def test_a_download_that_is_taken_up_again_loses_and_doubles_no_row(spark, report):
+    answers = feed.read_answers(spark, Feed("https://example.org/trips.csv"), report, breaking_request(2, 1, 4))
+    rows = feed.page_rows(feed.downloaded_pages(answers, RetryPolicy(), report), ["fare_amount"])
+    assert tuples(rows, "page_no", "fare_amount") == [(1, "0"), (2, "1"), (3, "2"), (4, "3")]
+    assert tuples(report.folder.read("failed_attempts")) == [(3, 1, None), (3, 2, None)]
+
+
+def test_half_a_download_is_never_loaded(spark, report):
+    with pytest.raises(DownloadError, match="broke off after page 3"):
+        feed.read_answers(spark, Feed("https://example.org/trips.csv"), report, breaking_request(2, 3, 0))
+
+
 def test_a_failed_page_can_stop_the_job(spark, report, tmp_path):
     (tmp_path / "6.csv").write_text("fare_amount\n7")
     with pytest.raises(DownloadError, match="5 of the feed's pages"):

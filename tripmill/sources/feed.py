@@ -4,16 +4,12 @@ Everything works on a table of answers, one row per page and attempt. A live fee
 such a table by the executors, and a recorded table can stand in for it.
 """
 
-import http.client
 import logging
 import math
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.errors import DownloadError, SettingsError, require_choice
@@ -26,18 +22,17 @@ from tripmill.operators.rules import DEFAULT_LIMITS, Limits
 from tripmill.schema import PICKUP, REQUIRED_FIELDS, TRIP_FIELDS
 from tripmill.sources.csv_documents import IS_OVER_LONG, split_lines
 from tripmill.sources.tables import SCHEMAS, read_as
+from tripmill.sources.web import WEB_SCHEMES, Request, url_request
 from tripmill.storage.report import Report
 from tripmill.storage.workspace import Stored, checkpoint, observe
 
-# Takes an address and returns the status and body of the answer, or (None, None) if there is none.
-Request = Callable[[str], tuple[int | None, str | None]]
-
 _FIRST_ERROR_STATUS = 400
 # The statuses by which services say that there is no such page: not found, gone, out of range.
 _NO_SUCH_PAGE = (404, 410, 416)
 _HAS_DATA_LINE = literal(r"\A\s*+[^\n]*+\s++\S")
 _FEW_ROWS_PER_ANSWER = 8
 _WAVE_PAGES_PER_CONNECTION = 128
+_UNPAGED_PART_BYTES = 1 << 20
 _SESSION_PREFIX = "spark.tripmill.feed."
 
 
@@ -78,8 +73,8 @@ class Feed:
     """Where the feed is and how it is asked.
 
     A live ``address`` is a URL with ``{page}`` (from 1) or ``{offset}`` (from 0), and optionally
-    ``{limit}``; the service must list rows in a stable order. A web address with neither is a feed of one
-    page. Any other address is the path of a Parquet table of recorded answers.
+    ``{limit}``; the service must list rows in a stable order. A web address with neither is downloaded in one
+    request, and cut into pages as it arrives. Any other address is the path of a Parquet table of recorded answers.
 
     Pages are fetched by ``connections`` tasks until the feed ends, which is when ``lookahead`` pages in
     a row do not exist or have no rows. For a trial, ``rows`` stops a live download early, and the report
@@ -114,7 +109,7 @@ class Feed:
     @property
     def is_live(self) -> bool:
         """Whether the answers have to be fetched."""
-        return self.is_paged or self.address.startswith(("http://", "https://"))
+        return self.is_paged or self.address.startswith(WEB_SCHEMES)
 
 
 def feed_from_session(spark: SparkSession, address: str, policies: str) -> tuple[Feed, list[RetryPolicy]]:
@@ -140,7 +135,9 @@ def read_answers(spark: SparkSession, feed: Feed, report: Report, request: Reque
     """
     if not feed.is_live:
         return read_as(spark, feed.address, "feed_pages")
-    last_wanted = (math.ceil(feed.rows / feed.page_size) if feed.rows else math.inf) if feed.is_paged else 1
+    if not feed.is_paged:
+        return _download_unpaged(spark, feed, report, request)
+    last_wanted = math.ceil(feed.rows / feed.page_size) if feed.rows else math.inf
     fetched, reached = 0, {"filled": 0, "failed": 0}
     while fetched < last_wanted and fetched - max(reached.values()) < feed.lookahead:
         if fetched - reached["filled"] >= max(feed.max_barren_pages, feed.lookahead):
@@ -152,15 +149,16 @@ def read_answers(spark: SparkSession, feed: Feed, report: Report, request: Reque
         fetched, reached = pages[-1], {kind: page or reached[kind] for kind, page in observation.get.items()}
     has_ended = fetched - max(reached.values()) >= feed.lookahead
     last_page = max(1, *reached.values()) if has_ended else fetched
-    is_cut = bool(feed.rows) and not has_ended
-    figures = {"pages": last_page, "row_cap": feed.rows, "stopped_by_cap": is_cut}
-    report.add("download", figures, logging.WARNING if is_cut else logging.INFO)
+    _report_download(report, feed, last_page, has_ended)
     return report.folder.read("feed_answers", SCHEMAS["feed_pages"]).where(f"page_no <= {last_page}")
 
 
 def fetch_answers(spark: SparkSession, feed: Feed, pages: range, request: Request | None = None) -> DataFrame:
-    """Request ``pages`` of a live feed on the executors, and give one row for each attempt."""
-    request = request or _url_request(feed.timeout_seconds)
+    """Request ``pages`` of a live feed on the executors, and give one row for each attempt.
+
+    Each further part of an answer is the next page. A new attempt skips the parts that have arrived.
+    """
+    request = request or url_request(feed.timeout_seconds, None if feed.is_paged else _UNPAGED_PART_BYTES)
     address, rows = feed.address, feed.rows or math.inf
     page_size = feed.page_size if feed.is_paged else feed.rows or 0
     attempts, retry_errors = feed.retry.attempts, feed.retry.retry_after == "any"
@@ -168,15 +166,21 @@ def fetch_answers(spark: SparkSession, feed: Feed, pages: range, request: Reques
         {"page_no": pa.int64(), "attempt": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
     )
 
+    def ask(page: int, url: str) -> Iterator[pa.RecordBatch]:
+        arrived = 0
+        for attempt in range(1, attempts + 1):
+            for part_no, (status, body) in enumerate(request(url)):
+                succeeded = status is not None and status < _FIRST_ERROR_STATUS
+                if part_no == arrived or not succeeded:
+                    yield pa.record_batch([[page + arrived], [attempt], [status], [body]], schema=schema)
+                    arrived += succeeded
+            if succeeded or (status is not None and not retry_errors):
+                return
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch["id"].to_pylist()):
             offset = (page - 1) * page_size
-            url = address.format(page=page, offset=offset, limit=min(page_size, rows - offset))
-            for attempt in range(1, attempts + 1):
-                status, body = request(url)
-                yield pa.record_batch([[page], [attempt], [status], [body]], schema=schema)
-                if status is not None and (status < _FIRST_ERROR_STATUS or not retry_errors):
-                    break
+            yield from ask(page, address.format(page=page, offset=offset, limit=min(page_size, rows - offset)))
 
     tasks = max(1, min(len(pages), feed.connections))
     return spark.range(pages.start, pages.stop, pages.step, tasks).mapInArrow(fetch, SCHEMAS["feed_pages"])
@@ -315,6 +319,24 @@ def line_report(pages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return type_fields(lines).groupBy("page_no", "header_fields").agg(*counts)
 
 
+def _download_unpaged(spark: SparkSession, feed: Feed, report: Report, request: Request | None) -> DataFrame:
+    """A download that breaks off for good always stops the job, since nothing tells how much is missing."""
+    figures = {"pages": "max(page_no)", "arrived": f"count_if(http_status < {_FIRST_ERROR_STATUS})"}
+    answers, observation = observe(fetch_answers(spark, feed, range(1, 2), request), **figures)
+    stored = report.folder.replace("feed_answers", answers)
+    pages, arrived = (observation.get[name] for name in figures)
+    if 0 < arrived < pages:
+        raise DownloadError(f"the download broke off after page {arrived}")
+    _report_download(report, feed, pages, has_ended=not feed.rows)
+    return stored.frame
+
+
+def _report_download(report: Report, feed: Feed, pages: int, has_ended: bool) -> None:
+    is_cut = bool(feed.rows) and not has_ended
+    figures = {"pages": pages, "row_cap": feed.rows, "stopped_by_cap": is_cut}
+    report.add("download", figures, logging.WARNING if is_cut else logging.INFO)
+
+
 def _last_pages(policy: RetryPolicy) -> dict[str, str]:
     """Aggregates over fetched answers: the last page that is ``filled``, and the last that exists but ``failed``."""
     is_final = f"attempt = {policy.attempts} OR (http_status IS NOT NULL AND {policy.retry_after != 'any'})"
@@ -323,27 +345,3 @@ def _last_pages(policy: RetryPolicy) -> dict[str, str]:
         "filled": f"max(if(http_status < {_FIRST_ERROR_STATUS} AND body RLIKE {_HAS_DATA_LINE}, page_no, NULL))",
         "failed": f"max(if({is_failure} AND ({is_final}), page_no, NULL))",
     }
-
-
-def _url_request(timeout_seconds: float) -> Request:
-    """Asks a web service, or a file system on which the pages lie.
-
-    A closure is shipped whole, so executors can use it without having this package installed.
-    """
-
-    def request(url: str) -> tuple[int | None, str | None]:
-        try:
-            if url.startswith(("http://", "https://")):
-                with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
-                    return answer.status, answer.read().decode("utf-8", "replace")
-            files, path = FileSystem.from_uri(url)
-            with files.open_input_stream(path) as page:
-                return 200, page.read().decode("utf-8", "replace")
-        except FileNotFoundError:
-            return 404, None
-        except urllib.error.HTTPError as error:
-            return error.code, str(error.reason)
-        except (OSError, http.client.HTTPException):
-            return None, None
-
-    return request
