@@ -12,10 +12,8 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame, tuples
 from tripmill.llm import queries
-from tripmill.llm.components import connected_components
 from tripmill.llm.hamming_trie import close_pairs, spanning_links
 from tripmill.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tripmill.storage.workspace import checkpoint
 
 
 def crowded_keys(draw, centres, each, bits=range(64)):
@@ -46,15 +44,6 @@ def test_splitting_the_trie_loses_no_link(spark, subtrie_size):
     assert brute_force.components(expected, links) == expected
 
 
-def test_chains_and_stars_become_components(spark):
-    links = [(node, node + 1) for node in range(12)] + [(100, leaf) for leaf in range(101, 400)] + [(-5, 900)] * 2
-    found = connected_components(checkpoint(frame(spark, "a bigint, b bigint", links).coalesce(2)))
-    labels = dict(found.frame.collect())
-    expected = brute_force.components({node for link in links for node in link}, links)
-    assert {node: expected[label] for node, label in labels.items()} == expected
-    assert len(set(labels.values())) == 3
-
-
 def test_odd_rows_get_their_fingerprints_and_groups(odd_documents):
     groups = {1: 1, 2: 1, 3: 1, 7: -10}
     expected = [(no, signed(brute_force.fingerprint(text)), groups.get(no, no)) for no, text in ODD_TEXTS]

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from tripmill.errors import SettingsError
 from tripmill.functions.expressions import named, with_columns
-from tripmill.llm.components import connected_components
 from tripmill.llm.hamming_trie import spanning_links
 from tripmill.llm.tasks import map_texts
+from tripmill.operators.components import connected_components
 from tripmill.operators.joins import join_lookup
 from tripmill.storage.workspace import Stored, checkpoint
 
