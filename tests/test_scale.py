@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of,
 from tripmill.catalog import all_queries
 from tripmill.definitions import plain_sql
 from tripmill.operators.cleaning import clean_trips
+from tripmill.operators.components import connected_components
 from tripmill.operators.features import enrich_trips
 from tripmill.operators.graphs import shortest_paths, visit_shares
 from tripmill.operators.joins import join_lookup
@@ -151,3 +152,13 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 99, 1, 1), "id").rdd.getNumPartitions() == cores
     assert "Exchange" not in plan_of(spread(spark.range(0, 99, 1, 4 * cores), "id"))
+
+
+def test_chains_and_stars_become_components(spark):
+    links = [(node, node + 1) for node in range(12)] + [(100, leaf) for leaf in range(101, 400)] + [(-5, 900)] * 2
+    found = connected_components(checkpoint(frame(spark, "a bigint, b bigint", links).coalesce(2)))
+    members = {}
+    for node, component in tuples(found.frame):
+        members.setdefault(component, []).append(node)
+    assert sorted(members.values()) == [[-5, 900], list(range(13)), list(range(100, 400))]
+    assert all(component in nodes for component, nodes in members.items())
