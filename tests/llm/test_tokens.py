@@ -31,11 +31,16 @@ def piece_count(text):
 
 @pytest.mark.parametrize("common", [0, 20, 250_000])
 def test_counts_do_not_depend_on_which_pre_tokens_are_common(odd_documents, common):
-    totals = {}
-    for doc_id, text in ODD_TEXTS:
-        totals[doc_id] = totals.get(doc_id, 0) + np.array([len((text or "").encode()), piece_count(text), 1])
-    found = count_tokens(odd_documents, tokenizer_path(MODEL), common)
-    assert_same_rows(found.collect(), [(doc_id, *sums.tolist()) for doc_id, sums in totals.items()])
+    copies = Counter(ODD_TEXTS)
+    expected = [(no, len((text or "").encode()), piece_count(text), copies[no, text]) for no, text in copies]
+    assert_same_rows(count_tokens(odd_documents, tokenizer_path(MODEL), common).collect(), expected)
+
+
+def test_texts_that_all_lack_an_id_keep_their_own_counts(spark, as_if_large):
+    texts = [prose(no, 5 + no) for no in range(30)]
+    rows = documents(spark, [(None, text) for text in texts * 2])
+    found = count_tokens(rows, tokenizer_path(MODEL), scouted_documents=10)
+    assert_same_rows(found.collect(), [(None, len(text), piece_count(text), 2) for text in texts])
 
 
 def test_every_mix_of_spaces_and_breaks_is_counted_as_the_model_does(spark):
@@ -96,6 +101,13 @@ def test_a_store_gives_odd_rows_back_in_order(spark, folder, odd_documents, as_i
     assert store.manifest().count() > 1
 
 
+def test_the_rows_of_one_much_repeated_document_are_written_by_several_tasks(spark, folder, encoder, as_if_large):
+    store = TokenStore(folder)
+    store.write(spark.range(0, 400, 1, 4).selectExpr("7L AS doc_id", "'again' AS text"), encoder)
+    assert [entry.n_documents for entry in store.manifest().collect()] == [100] * 4
+    assert sorted(row.start for row in store.read().collect()) == list(range(0, 800, 2))
+
+
 def test_a_store_ignores_a_lost_attempts_file_and_is_never_overwritten(spark, folder, tmp_path, encoder):
     store, rows = TokenStore(folder), documents(spark, [(1, prose(1))])
     store.write(rows, encoder)

@@ -22,27 +22,31 @@ from tripmill.errors import SettingsError
 from tripmill.functions.expressions import named
 from tripmill.llm.arrays import Parts, binary_runs, count_pairs, raw_bytes
 from tripmill.llm.tasks import bounded, ids_and_texts, map_batches
+from tripmill.operators.joins import join_lookup
+from tripmill.storage.workspace import checkpoint
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _BATCH_BYTES = 8 << 20
 _COUNTED_AT_ONCE = 4096
 # Longer pre-tokens hardly ever repeat. They are counted where they stand, and are never sent anywhere.
 _LONGEST_SHARED_BYTES = 64
-_TERMS = "doc_id bigint, pre_token string, frequency bigint, n_bytes bigint"
+_TERMS = "doc_id bigint, variant bigint, pre_token string, frequency bigint, n_bytes bigint"
+_DOCUMENT = ["doc_id", "variant"]
 
 
 def count_tokens(
     documents: DataFrame, model_file: str | Path, common_pre_tokens: int = 250_000, scouted_documents: int = 20_000
 ) -> DataFrame:
-    """For each ``doc_id``: ``n_bytes`` of UTF-8, ``n_tokens`` without begin or end marks, and ``n_rows``.
+    """For each document: ``doc_id``, ``n_bytes`` of UTF-8, ``n_tokens`` without begin or end marks, and ``n_rows``.
 
     Each document's pre-token frequencies are joined to the pieces counted per distinct pre-token. The
     ``common_pre_tokens`` most frequent ones would be hot keys, so their counts are broadcast, and only
     the others are shuffled. About ``scouted_documents`` documents tell which are common; this choice
     never changes a count.
 
-    A null or empty text has no tokens. Rows that share an id, repeated rows and null ids included,
-    are added up. A model that rewrites text, or whose pieces span words, is refused.
+    A null or empty text has no tokens. Different texts with the same id, or with none, each get their
+    own counts. Rows that agree in id and text are one document, and ``n_rows`` says how many they are.
+    A model that rewrites text, or whose pieces span words, is refused.
     """
     context = documents.sparkSession.sparkContext
     definition = Path(model_file).read_bytes()
@@ -61,10 +65,11 @@ def count_tokens(
             is_long = pc.binary_length(distinct.dictionary).to_numpy() > _LONGEST_SHARED_BYTES
             counts[is_long] = pieces.count(distinct.dictionary.filter(is_long))
             totals = np.bincount(text_nos, frequencies * counts[token_nos], len(batch)).astype(np.int64)
-            yield [batch["doc_id"], pa.nulls(len(batch)), totals, pc.binary_length(batch["text"])]
+            keys = batch.select(_DOCUMENT)
+            yield [*keys.columns, pa.nulls(len(batch)), totals, pc.binary_length(batch["text"])]
             rare = np.flatnonzero(counts[token_nos] == 0)
             rare_tokens = distinct.dictionary.take(token_nos[rare])
-            yield [batch["doc_id"].take(text_nos[rare]), rare_tokens, frequencies[rare], pa.nulls(len(rare))]
+            yield [*keys.take(text_nos[rare]).columns, rare_tokens, frequencies[rare], pa.nulls(len(rare))]
 
     def join_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """Equal pre-tokens arrive side by side. A document's own row holds tokens already, and weighs 1."""
@@ -72,17 +77,28 @@ def count_tokens(
         for batch in batches:
             distinct = batch["pre_token"].dictionary_encode()
             counts = pa.array(pieces.count(distinct.dictionary)).take(distinct.indices).fill_null(1)
-            yield [batch["doc_id"], batch["n_bytes"], pc.multiply(batch["frequency"], counts)]
+            yield [*batch.select([*_DOCUMENT, "n_bytes"]).columns, pc.multiply(batch["frequency"], counts)]
 
-    terms = map_batches(texts, join_common, _TERMS)
-    side_by_side = terms.repartition(F.expr("coalesce(pre_token, string(doc_id))")).sortWithinPartitions("pre_token")
+    terms = map_batches(_with_variants(texts), join_common, _TERMS)
+    # A document's own row may go anywhere. Its task's number keeps the rows of a much repeated document apart.
+    meeting_place = F.expr("nvl2(pre_token, hash(pre_token), hash(doc_id, variant, spark_partition_id()))")
+    side_by_side = terms.repartition(meeting_place).sortWithinPartitions("pre_token")
+    totals = named(n_bytes="max(n_bytes)", n_tokens="sum(n_tokens) DIV count(n_bytes)", n_rows="count(n_bytes)")
     return (
-        map_batches(side_by_side, join_rare, "doc_id bigint, n_bytes bigint, n_tokens bigint")
-        .groupBy("doc_id")
-        .agg(*named(n_bytes="sum(n_bytes)", n_tokens="sum(n_tokens)", n_rows="count(n_bytes)"))
+        map_batches(side_by_side, join_rare, "doc_id bigint, variant bigint, n_bytes bigint, n_tokens bigint")
+        .groupBy(*_DOCUMENT)
+        .agg(*totals)
+        .drop("variant")
     )
 
 
+def _with_variants(texts: DataFrame) -> DataFrame:
+    """Add ``variant``, which tells the texts of a shared id apart. Otherwise it is null, and weighs nothing."""
+    shared = checkpoint(texts.groupBy("doc_id").agg(*named(n_rows="count(*)")).where("n_rows > 1"))
+    marked = join_lookup(texts, shared, ["doc_id"], "left", few_match=True)
+    return marked.selectExpr("doc_id", "nvl2(n_rows, xxhash64(text), NULL) AS variant", "text")
+
+
 def _common_counts(texts: DataFrame, model: Broadcast, size: int, scouted: int) -> tuple[pa.Array, pa.Array]:
     """At most ``size`` short pre-tokens that repeat among the scouted documents, and their numbers of pieces."""
 
@@ -94,7 +110,7 @@ def _common_counts(texts: DataFrame, model: Broadcast, size: int, scouted: int)
         for batch in batches:
             yield [*batch.columns, _piece_model(model.value).count(batch["pre_token"])]
 
-    scouts = texts.where(f"pmod(xxhash64(doc_id), {max(1, round(texts.count() / scouted))}) = 0")
+    scouts = texts.sample(scouted / max(texts.count(), scouted, 1), seed=0)
     repeated = (
         map_batches(scouts, frequencies, "pre_token string, frequency bigint")
         .where(f"octet_length(pre_token) <= {_LONGEST_SHARED_BYTES}")

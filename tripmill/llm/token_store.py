@@ -69,7 +69,9 @@ class TokenStore:
                 yield [[task_no], [file_no], [name], [len(writer.doc_ids)], [tokens], [size]]
 
         order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-        in_order = ids_and_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+        # Equal rows may stand in any order, so those of a much repeated document are divided by where they lie.
+        placed_texts = ids_and_texts(documents).withColumn("split_no", F.spark_partition_id())
+        in_order = placed_texts.repartitionByRange(*order, "split_no").sortWithinPartitions(*order)
         written = checkpoint(map_batches(in_order, write_files, _WRITTEN))
         placed = total_before(written, [], ["task_no", "file_no"], "n_tokens", "start")
         self.folder.append(_MANIFEST, placed.drop("task_no", "file_no"))
