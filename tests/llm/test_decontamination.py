@@ -1,5 +1,6 @@
 """Wu-Manber search finds what a plain search finds, and leaks are reported word for word."""
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, frame, plan_of
 from tripmill.llm import queries
 from tripmill.llm.decontamination import drop_contaminated, find_leaks
 from tripmill.llm.wu_manber import WuManber
+from tripmill.sources.tables import table_path
 
 BENCHMARK = "item_id bigint, text string"
 ITEMS = [
@@ -72,3 +74,11 @@ def test_the_report_matches_a_plain_search(spark, data_dir, table):
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_leaks(spark, data_dir).collect(), expected)
+
+
+def test_the_report_matches_its_plain_sql(spark, data_dir):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        expected = database.sql(queries.BENCHMARK_LEAKS_SQL).fetchall()
+    assert_same_rows(queries.benchmark_leaks(spark, data_dir).collect(), expected)

@@ -21,6 +21,41 @@ PIECE_COLUMNS = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_to
 
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
+# What ``benchmark_leaks`` returns, stated for DuckDB as a plain join of all passages with all windows.
+BENCHMARK_LEAKS_SQL = r"""
+WITH split AS (
+    SELECT *, row_number() OVER () AS text_no,
+        regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        ) AS words
+    FROM (
+        SELECT doc_id, NULL AS item_id, text FROM documents
+        UNION ALL SELECT NULL, coalesce(item_id::VARCHAR, ''), text FROM benchmark
+    )
+), texts AS MATERIALIZED (
+    SELECT text_no, doc_id, item_id, words, len(words) AS n_words FROM split
+), passages AS (
+    SELECT *, list(word) OVER (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT text_no, item_id, n_words, unnest(words) AS word, unnest(range(n_words)) AS place FROM texts)
+), windows AS (
+    SELECT item_id, word, ahead, len(ahead) AS width FROM passages
+    WHERE item_id IS NOT NULL AND len(ahead) = least(n_words, 10)
+), beginnings AS (
+    SELECT text_no, place, ahead[1:width] AS ahead FROM passages
+    JOIN (SELECT DISTINCT word, width FROM windows) USING (word)
+    WHERE item_id IS NULL
+), hits AS (
+    SELECT text_no, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
+    FROM (SELECT *, unnest(range(place, place + width)) AS hit FROM beginnings JOIN windows USING (ahead))
+    GROUP BY text_no
+)
+SELECT doc_id, n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, item_ids IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (text_no)
+WHERE item_id IS NULL
+"""
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of the benchmark, and of which items."""
