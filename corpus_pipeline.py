@@ -5,8 +5,12 @@ the last return the columns that they were given. An empty table passes through
 operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.errors import SettingsError
 from tripmill.llm.decontamination import drop_contaminated
 from tripmill.llm.encoding import Encoder
 from tripmill.llm.packing import pack_documents
@@ -15,8 +19,10 @@ from tripmill.llm.queries import END_ID, PIECE_COLUMNS, TRAINING_VOCABULARY
 from tripmill.llm.secret_scan import redact_secrets
 from tripmill.llm.simhash import SimHash, drop_near_duplicates
 from tripmill.llm.tables import read_corpus_table, tokenizer_path
+from tripmill.session import build_session
 from tripmill.sources.tables import spread
 from tripmill.storage.folder import TableFolder
+from tripmill.storage.journal import Journal
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +63,38 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, storing each stage's result in the shared folder."""
     folder = TableFolder.scratch(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    *_, last_stage = run_stages(sf_dir, folder)
+    return folder.read(last_stage)
+
+
+def run_stages(data_dir: str, folder: TableFolder) -> dict[str, int]:
+    """Store each stage's result in ``folder`` under the stage's name, and tell how many rows it has.
+
+    A stage is recorded once it is stored whole, so a run that was stopped goes on after the last such
+    stage. A folder that was begun for another data folder is refused.
+    """
+    journal, source = Journal(folder, "progress"), str(data_dir).rstrip("/")
+    progress = journal.latest() or {"source": source, "rows": {}}
+    if progress["source"] != source:
+        raise SettingsError(f"{folder.root} holds the stages of {progress['source']}, not of {source}")
+    docs = read_corpus_table(folder.spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = folder.replace(name, stage(spark, docs, sf_dir)).frame
-    return docs
+        if name not in progress["rows"]:
+            progress["rows"][name] = folder.replace(name, stage(folder.spark, docs, data_dir)).row_count
+            journal.record(progress)
+        docs = folder.read(name)
+    return progress["rows"]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and print the rows that each has left."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the stages are stored; the same folder again resumes a stopped run")
+    given = parser.parse_args(arguments)
+    for name, rows in run_stages(given.data_dir, TableFolder(build_session(), given.output)).items():
+        print(f"{name}: {rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()
