@@ -7,7 +7,9 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.samples import DOCUMENTS, prose
 from tests.support import arrow_table
+from tripmill.errors import SettingsError
 from tripmill.sources.tables import table_path
+from tripmill.storage.folder import TableFolder
 
 LEAKED = " ".join(prose(4).split()[20:32])
 # A password made up for the test.
@@ -31,3 +33,20 @@ def test_only_clean_distinct_documents_are_packed_without_their_secrets(spark, t
         packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids
     texts = {} if is_empty else {**clean, 5: prose(5) + " [REDACTED] here"}
     assert packed == {doc_id: brute_force.as_bytes(brute_force.token_ids(text)) for doc_id, text in texts.items()}
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, folder, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    def stopping(spark, docs, data_dir):
+        raise InterruptedError
+
+    data_dir = data_folder(tmp_path, [(no, prose(no)) for no in range(5)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 0")), ("second", stopping)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_stages(data_dir, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stopping), ("second", keeping("doc_id < 3"))])
+    assert corpus_pipeline.run_stages(data_dir, TableFolder(spark, folder.root)) == {"first": 4, "second": 2}
+    with pytest.raises(SettingsError, match="holds the stages of"):
+        corpus_pipeline.run_stages(f"{data_dir}/other", folder)
