@@ -116,3 +116,11 @@ def test_only_a_local_session_falls_back_to_this_machine():
         shared_folder(bare_session("yarn"))
     with pytest.raises(SettingsError, match="database.url"):
         DatabaseSettings.from_session(bare_session("yarn"))
+
+
+@pytest.mark.parametrize("touched", [0, 3, 1500])
+def test_exactly_the_touched_partitions_are_read_however_many_they_are(spark, folder, touched):
+    folder.append("facts", spark.range(7).selectExpr("id AS trip_seq", "nullif(id, 0) AS day"), "day")
+    even_days = spark.range(touched).selectExpr("id AS trip_seq", "nullif(2 * id, 0) AS day")
+    found = folder.read_partitions("facts", even_days, "day")
+    assert sorted(map(tuple, found.collect())) == [(0, None), (2, 2), (4, 4), (6, 6)][:touched]

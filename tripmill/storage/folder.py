@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from tripmill.errors import SettingsError, require_choice
 from tripmill.functions.expressions import literal
-from tripmill.storage.workspace import Stored, new_scratch_path, observe
+from tripmill.operators.joins import join_lookup
+from tripmill.storage.workspace import Stored, checkpoint, new_scratch_path, observe
 
 # With these options any text comes back from CSV unchanged, and times keep their microseconds.
 _CSV_OPTIONS = {
@@ -29,6 +30,7 @@ _CSV_OPTIONS = {
 FORMAT_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
 _TABLE_NAME = re.compile(r"\w[\w.=-]*(/\w[\w.=-]*)*")
+_MOST_NAMED_PARTITIONS = 1000
 
 
 class TableFolder:
@@ -114,14 +116,19 @@ class TableFolder:
     def read_partitions(self, name: str, like: DataFrame, partition_by: str) -> DataFrame:
         """The stored rows of those partitions in which ``like``, of the same schema, has rows.
 
-        Only the partition values are collected, one for each subfolder, to prune the scan.
+        Null is a partition like any other. Up to a thousand are named in the scan, which then skips all
+        others. If more are touched, they are picked by a join.
         """
         if not self.exists(name):
             return like.limit(0)
-        touched = like.select(partition_by).distinct().selectExpr(f"string({partition_by})").collect()
+        stored, touched = self.read(name, like.schema), like.select(partition_by).distinct()
+        values = [value for (value,) in touched.selectExpr(f"string({partition_by})").take(_MOST_NAMED_PARTITIONS + 1)]
+        if len(values) > _MOST_NAMED_PARTITIONS:
+            return join_lookup(stored, checkpoint(touched), [partition_by], "semi")
         data_type = like.schema[partition_by].dataType.simpleString()
-        listed = ", ".join(f"CAST({literal(value)} AS {data_type})" for (value,) in touched)
-        return self.read(name, like.schema).where(f"{partition_by} IN ({listed or 'NULL'})")
+        listed = ", ".join(f"CAST({literal(value)} AS {data_type})" for value in values if value is not None)
+        is_listed = f"{partition_by} IN ({listed or 'NULL'})"
+        return stored.where(f"{is_listed} OR {partition_by} IS NULL" if None in values else is_listed)
 
     def discard_own(self, name: str) -> bool:
         """Remove a table, or a part of it, if this very object created that table. Says whether it did."""
