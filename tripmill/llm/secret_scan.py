@@ -46,7 +46,8 @@ SECRET_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]+-----)?"),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
+    # A header without the rest is matched and then dropped, so that the search does not start again inside it.
+    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}+((?:\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,})?)", group=1),
     SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
 )
 
