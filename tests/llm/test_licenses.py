@@ -1,8 +1,12 @@
-"""Licences are recognised by their wording and inherited from the nearest folder. All files here are made up."""
+"""Licences are recognised by their wording and inherited from the nearest folder.
+
+All files here are made up, apart from the wording of the licences.
+"""
 
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +16,7 @@ from tripmill.llm.license_templates import LICENSE_TEMPLATES
 from tripmill.llm.licenses import match_templates, scan_licenses
 
 FILES = "doc_id bigint, path string, text string"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def full_text(license):
@@ -71,5 +76,23 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark, with_clashing_c
     assert_same_rows(found.drop("similarity").collect(), [(*case[:2], *case[3:]) for case in cases])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's copies of the standard licences")
+def test_standard_licence_files_are_matched_whole_and_passed_on(spark):
+    names = ("Apache-2.0", "GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-2.1", "LGPL-3", "MPL-1.1", "MPL-2.0")
+    expected = {name: name if "." in name else f"{name}.0" for name in names} | {"BSD": "BSD-3-Clause"}
+    files = [(1, f"{name}/COPYING", (SYSTEM_LICENSES / name).read_text()) for name in expected]
+    files += [(2, f"{name}/src/main.c", prose(2)) for name in expected]
+    found = scan_licenses(frame(spark, FILES, files)).collect()
+    assert {row.path: row.license for row in found} == {path: expected[path.split("/")[0]] for _, path, _ in files}
+    assert min(row.similarity for row in found) > 0.9
+
+
+def test_a_licence_file_is_not_taken_for_a_relative_with_nearly_its_text(spark):
+    licenses = sorted({template.license for template in LICENSE_TEMPLATES if not template.fallback})
+    files = [(no, f"{name}/LICENSE", f"{prose(no, 20)}\n\n{full_text(name)}") for no, name in enumerate(licenses)]
+    found = scan_licenses(frame(spark, FILES, files)).select("doc_id", "license")
+    assert_same_rows(found.collect(), list(enumerate(licenses)))
+
+
 def test_no_files_have_no_licences(spark):
     assert scan_licenses(frame(spark, FILES, [])).collect() == []

@@ -1,5 +1,7 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -90,8 +92,39 @@ _WORDINGS = {
         for terms, name in _CREATIVE_COMMONS.items()
     },
 }
+_AFFERO_CLAUSE = (
+    "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this"
+    " License, if you modify the Program, your modified version must prominently offer all users interacting with it"
+    " remotely through a computer network (if your version supports such interaction) an opportunity to receive the"
+    " Corresponding Source of your version by providing access to the Corresponding Source from a network server at"
+    " no charge, through some standard or customary means of facilitating copying of software."
+)
+
+
+def _full_texts() -> dict[str, str]:
+    """Each licence's whole text, from the file of its name in ``license_texts``.
+
+    A licence without a file would be taken for the relative whose text it mostly shares. So it gets that
+    text under its own name, and the name tells them apart. Older versions have files for the same reason.
+    """
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    texts = {
+        file.name.removesuffix(".txt"): " ".join(file.read_text(encoding="utf-8").split())
+        for file in files
+        if file.name.endswith(".txt")
+    }
+    adapted = {
+        "AGPL-3.0": re.sub("(?i)GNU General", "GNU Affero General", texts["GPL-3.0"]) + " " + _AFFERO_CLAUSE,
+        **{
+            f"CC-{terms}-4.0": texts["CC-BY-SA-4.0"].replace(_CREATIVE_COMMONS["BY-SA"], name)
+            for terms, name in _CREATIVE_COMMONS.items()
+        },
+    }
+    return dict(sorted((adapted | texts).items()))
+
 
 LICENSE_TEMPLATES = (
+    *(LicenseTemplate(spdx, text) for spdx, text in _full_texts().items()),
     *(LicenseTemplate(spdx, text) for spdx, texts in _WORDINGS.items() for text in texts),
     *(LicenseTemplate(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _WORDINGS),
     LicenseTemplate("LicenseRef-Proprietary", "All rights reserved.", fallback=True),
