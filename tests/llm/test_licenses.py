@@ -3,8 +3,10 @@
 All files here are made up, apart from the wording of the licences.
 """
 
+import itertools
 import math
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -94,5 +96,34 @@ def test_a_licence_file_is_not_taken_for_a_relative_with_nearly_its_text(spark):
     assert_same_rows(found.collect(), list(enumerate(licenses)))
 
 
+def gnu_header(name, version):
+    return (
+        f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {name}"
+        f" as published by the Free Software Foundation; either version {version} of the License, or (at your option)"
+        " any later version.\nThis library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"
+        " without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the"
+        f" GNU {name} for more details.\nYou should have received a copy of the GNU {name} along with this library."
+    )
+
+
+def test_wrapped_headers_need_no_comment_marks(spark):
+    quoted_whole = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")
+    headers = {
+        **{name: re.sub(r" (?=\d\. |TH\w+ SOFTWARE IS)", "\n", full_text(name)) for name in quoted_whole},
+        "GPL-2.0": gnu_header("General Public License", "2"),
+        "GPL-3.0": gnu_header("General Public License", "3"),
+        "LGPL-2.1": gnu_header("Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu_header("Affero General Public License", "3"),
+    }
+    forms = ('"""{}"""', "<!--\n{}\n-->", "/*\n{}\n*/", "{}")
+    files = [(0, "LICENSE", "Licensed under the Apache License, Version 2.0.")]
+    for (name, header), form, width, gap in itertools.product(headers.items(), forms, (24, 76), ("\n", "\r\n\r\n")):
+        paragraphs = ["Copyright 2020 Nobody. All rights reserved.", *header.split("\n")]
+        wrapped = form.format(gap.join(textwrap.fill(paragraph, width) for paragraph in paragraphs))
+        files.append((len(files), f"{name}/file", f"{prose(1, 600)}\n{wrapped}\n{prose(2, 600)}"))
+    found = scan_licenses(frame(spark, FILES, files)).where("doc_id > 0").select("doc_id", "license", "origin")
+    assert_same_rows(found.collect(), [(no, path.split("/")[0], "own") for no, path, _ in files[1:]])
+
+
 def test_no_files_have_no_licences(spark):
     assert scan_licenses(frame(spark, FILES, [])).collect() == []

@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a licence. A ``fallback`` counts only in a file that states no other licence."""
+    """One wording of a licence. A ``fallback`` counts only in a file that states no other licence.
+
+    A wording that is usual ``in_headers`` also serves to tell where a header without comment marks ends.
+    """
 
     license: str
     text: str
     fallback: bool = False
+    in_headers: bool = True
 
 
 # The licences' own standard notices and opening terms, and the sentences by which they are usually named.
@@ -92,6 +96,7 @@ _WORDINGS = {
         for terms, name in _CREATIVE_COMMONS.items()
     },
 }
+_QUOTED_WHOLE_IN_HEADERS = ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense")
 _AFFERO_CLAUSE = (
     "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this"
     " License, if you modify the Program, your modified version must prominently offer all users interacting with it"
@@ -124,7 +129,7 @@ def _full_texts() -> dict[str, str]:
 
 
 LICENSE_TEMPLATES = (
-    *(LicenseTemplate(spdx, text) for spdx, text in _full_texts().items()),
+    *(LicenseTemplate(spdx, text, in_headers=spdx in _QUOTED_WHOLE_IN_HEADERS) for spdx, text in _full_texts().items()),
     *(LicenseTemplate(spdx, text) for spdx, texts in _WORDINGS.items() for text in texts),
     *(LicenseTemplate(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _WORDINGS),
     LicenseTemplate("LicenseRef-Proprietary", "All rights reserved.", fallback=True),

@@ -18,10 +18,15 @@ from tripmill.storage.workspace import Stored, checkpoint
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = literal(r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:txt|md|rst|lesser))?$")
-_CUE = literal(r"licen[cs]e|rights reserved|hereby granted|redistribution|public domain")
+_CUE = literal(r"licen[cs]e|rights\W++reserved|hereby\W++granted|redistribution|public\W++domain")
 _WORD = literal(r"\d++(?:\.\d++)*+|\p{L}++")
-_SENTENCE_END = literal(r"(?<=[.!?])\s++|\n")
+_SENTENCE_END = literal(r"(?<=[.!?])\s++")
+_SENTENCE_OR_LINE_END = literal(r"(?<=[.!?])\s++|\n")
+_PARAGRAPH_END = literal(r"\n[^\n\d\p{L}]*+\n")
 _COMMENT_BLOCK = literal(r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%)[^\n]*+\n?+)++")
+_ENCLOSED_COMMENT = literal(r"""(?s)("{3}|'{3}).*?(?:\1|\z)|/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)""")
+# A capital, which no text holds once it is in lower case.
+_GAP = literal("X")
 
 
 def scan_licenses(
@@ -30,9 +35,10 @@ def scan_licenses(
     """For every row of ``doc_id``, ``path`` and ``text``: its ``license``, and where that comes from.
 
     ``origin`` is ``own``, ``inherited`` or ``none``; ``stated_in`` is the path of the file that states
-    the licence, and ``similarity`` its cosine. Whole licence files, comment headers and sentences
-    anywhere in a text are matched, and trusted in that order; then the higher cosine wins, and then the
-    first name. A licence file that matches nothing passes on ``NOASSERTION``, hiding those above it.
+    the licence, and ``similarity`` its cosine. Whole licence files, comments and docstrings, runs of lines
+    and paragraphs, and sentences anywhere in a text are matched, and trusted in that order; then the higher
+    cosine wins, and then the first name. A licence file that matches nothing passes on ``NOASSERTION``,
+    hiding those above it.
 
     A null text states nothing, and a null path neither inherits nor passes on. Rows that share an id
     and a path are one file and get the same result.
@@ -40,7 +46,7 @@ def scan_licenses(
     if not templates:
         raise SettingsError("at least one licence template is needed")
     rows = files.selectExpr("doc_id", "path", "text", f"coalesce(path RLIKE {_LICENSE_FILE}, false) AS is_license_file")
-    passages = checkpoint(_passages(rows)).frame
+    passages = checkpoint(_passages(rows, _header_terms(files.sparkSession, templates))).frame
     distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
     matches = checkpoint(match_templates(distinct, templates).where(f"similarity >= {double(min_similarity)}"))
     claim = struct(
@@ -92,8 +98,12 @@ def match_templates(passages: DataFrame, templates: Sequence[LicenseTemplate] =
     )
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """The parts of each file that may state a licence; the lower its ``trust``, the more a part counts."""
+def _passages(rows: DataFrame, header_terms: Sequence[str]) -> DataFrame:
+    """The parts of each file that may state a licence; the lower its ``trust``, the more a part counts.
+
+    A run goes on, also across blank lines, while each line has a cue or at least half of its terms are
+    ``header_terms``. So a header is found whole even where nothing sets it off from the text around it.
+    """
 
     def trusted(parts: str, trust: int) -> str:
         return f"transform({parts}, part -> {struct(trust=trust, passage='part')})"
@@ -101,10 +111,16 @@ def _passages(rows: DataFrame) -> DataFrame:
     def with_cue(parts: str) -> str:
         return f"filter({parts}, part -> part RLIKE {_CUE})"
 
+    known = f"filter(terms, term -> term IN ({', '.join(map(literal, header_terms)) or 'NULL'}))"
+    in_run = f"line RLIKE {_CUE} OR " + let("terms", _terms("line"), f"2 * array_size({known}) >= array_size(terms)")
+    lines = f"transform(split(folded, '\\n'), line -> if({in_run}, line, {_GAP}))"
+    runs = f"split(array_join({lines}, '\\n'), {_GAP})"
+    comments = ", ".join(f"regexp_extract_all(folded, {form}, 0)" for form in (_COMMENT_BLOCK, _ENCLOSED_COMMENT))
     kinds = (
         "if(is_license_file, array(folded), array())",
-        with_cue(f"regexp_extract_all(folded, {_COMMENT_BLOCK}, 0)"),
-        with_cue(f"split(folded, {_SENTENCE_END})"),
+        with_cue(f"concat({comments})"),
+        with_cue(f"concat({runs}, split(folded, {_PARAGRAPH_END}), if(is_license_file, array(), array(folded)))"),
+        with_cue(f"concat(split(folded, {_SENTENCE_END}), split(folded, {_SENTENCE_OR_LINE_END}))"),
     )
     found = f"array_distinct(concat({', '.join(trusted(parts, trust) for trust, parts in enumerate(kinds))}))"
     parts = let("folded", "lower(coalesce(text, ''))", f"if(is_license_file OR folded RLIKE {_CUE}, {found}, array())")
@@ -112,11 +128,17 @@ def _passages(rows: DataFrame) -> DataFrame:
     return with_columns(passages, {"passage_id": "unhex(md5(passage))"})
 
 
+def _header_terms(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> list[str]:
+    """The distinct terms of the wordings that are usual in headers."""
+    wordings = " ".join(template.text for template in templates if template.in_headers)
+    return spark.range(0, 1, 1, 1).selectExpr(f"array_distinct({_terms(f'lower({literal(wordings)})')})").first()[0]
+
+
 def _template_vectors(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> tuple[Stored, Stored]:
     """Each term's ``rarity``, and its ``template_weight`` in each template's vector of length 1."""
     listed = array(
         struct(template_no=no, license=literal(license), fallback=fallback, passage=literal(text))
-        for no, (license, text, fallback) in enumerate(templates)
+        for no, (license, text, fallback, _) in enumerate(templates)
     )
     texts = spark.range(0, 1, 1, 1).selectExpr(f"inline({listed})")
     rated = _term_frequencies(texts, "template_no", "license", "fallback").selectExpr(
@@ -129,13 +151,17 @@ def _template_vectors(spark: SparkSession, templates: Sequence[LicenseTemplate])
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """Each ``term`` of each passage, a word or two neighbouring words, with its dampened ``frequency``."""
-    pairs = "zip_with(words, slice(words, 2, array_size(words)), (word, next) -> word || ' ' || next)"
-    terms = let("words", f"regexp_extract_all(lower(passage), {_WORD}, 0)", f"concat(words, array_compact({pairs}))")
-    counted = passages.selectExpr(*keys, f"explode({terms}) AS term").groupBy(*keys, "term")
+    """Each ``term`` of each passage, with its dampened ``frequency``."""
+    counted = passages.selectExpr(*keys, f"explode({_terms('lower(passage)')}) AS term").groupBy(*keys, "term")
     return counted.agg(*named(frequency="1 + ln(count(*))"))
 
 
+def _terms(text: str) -> str:
+    """The words of a text, and its pairs of neighbouring words."""
+    pairs = "zip_with(words, slice(words, 2, array_size(words)), (word, next) -> word || ' ' || next)"
+    return let("words", f"regexp_extract_all({text}, {_WORD}, 0)", f"concat(words, array_compact({pairs}))")
+
+
 def _rarity(templates_with_term: str, template_count: int) -> str:
     return f"(1 + ln({double(template_count + 1)} / ({templates_with_term} + 1)))"
 
