@@ -44,6 +44,27 @@ def test_a_text_is_judged_by_its_own_group_or_else_by_a_wider_one(spark):
     assert dict(rejected.select("doc_id", "outliers").collect()) == expected
 
 
+def test_the_width_of_a_fence_follows_the_groups_spread_and_the_texts_length(spark):
+    def capitalised(seed, capitals, length=200):
+        words = prose(seed, length).split()
+        return " ".join([*map(str.capitalize, words[:capitals]), *words[capitals:]])
+
+    rows = [(no, capitalised(no, 25 + no % 10), "en", "even") for no in range(60)]
+    rows += [(100 + no, capitalised(no, no % 40), "en", "varied") for no in range(80)]
+    rows += [(900, capitalised(1, 70), "en", "even"), (901, capitalised(1, 70), "en", "varied")]
+    rows += [(902, capitalised(1, 7, 20), "en", "even")]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert tuples(rejected, "doc_id", "outliers") == [(900, ["capitals"])]
+
+
+def test_short_texts_with_stray_symbols_or_doubled_words_are_rejected(spark):
+    # The corrupted texts are made up for the test.
+    rows = [(no, prose(no)) for no in range(60)]
+    rows += [(900, f"| {prose(900, 15)} |"), (901, " ".join(f"{word} {word}" for word in prose(901, 8).split()))]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert tuples(rejected, "doc_id", "outliers") == [(900, ["symbols"]), (901, ["echoes"])]
+
+
 def test_the_base_rules_pass_what_is_exactly_on_their_limits(spark):
     twice = "a b c d e {} a b c d e"
     rows = [(1, prose(1, 9)), (2, prose(2, 10)), (3, twice.format(prose(3, 40))), (4, twice.format(prose(4, 39)))]

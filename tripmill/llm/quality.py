@@ -23,7 +23,9 @@ from tripmill.storage.workspace import Stored, checkpoint
 
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 5
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_echoes")
+# Lengths are sketched beside the signals, under this name.
+_LENGTH = "_length"
 
 
 @dataclass(frozen=True)
@@ -31,20 +33,23 @@ class Signal:
     """A figure, as SQL over the counts of ``measure``, that is bad when high and perhaps also when low.
 
     ``least_spread`` stands in for the distance between the quartiles where that is smaller, so that a
-    group of very like documents does not reject every small difference.
+    group of very like documents does not reject every small difference. A mean ``over_words`` scatters
+    more in a short text, so below its group's median length the spread grows by the root of the ratio.
     """
 
     name: str
     value: str
     least_spread: float
     bad_when_low: bool = False
+    over_words: bool = True
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.7, bad_when_low=True),
-    Signal("symbols", "n_symbols / n_words", 0.04),
-    Signal("capitals", "n_capitals / word_chars", 0.08),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.15),
+    Signal("word_length", "word_chars / n_words", 0.1, bad_when_low=True),
+    Signal("symbols", "n_symbols / n_words", 0.005),
+    Signal("capitals", "n_capitals / word_chars", 0.002),
+    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.15, over_words=False),
+    Signal("echoes", "n_echoes / n_words", 0.005),
 )
 
 
@@ -93,20 +98,22 @@ def measure(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
 
     ``n_words`` (split at ASCII white space), ``word_chars`` (their code points), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_capitals`` (of A-Z), ``n_lines`` (with a word), ``n_dup_lines`` (those equal to an
-    earlier one) and ``n_repeat_words`` (words in a five-word window that occurs more than once).
+    earlier one), ``n_repeat_words`` (words in a five-word window that occurs more than once) and
+    ``n_echoes`` (words equal to the one before).
     """
     return map_texts(documents, _counts, ", ".join(f"{name} bigint" for name in _COUNTS), keep)
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """A quantile sketch for each group and ``signal``, over all documents that have a word."""
-    values = array(struct(signal=literal(signal.name), value=f"double({signal.value})") for signal in rules.signals)
+    """A quantile sketch for each group and ``signal``, and one of its lengths, over all documents with a word."""
+    figures = {signal.name: signal.value for signal in rules.signals} | {_LENGTH: "n_words"}
+    values = array(struct(signal=literal(name), value=f"double({value})") for name, value in figures.items())
     rows = measured.where("n_words > 0").selectExpr(*rules.group_by, f"inline({values})")
     return sketches.sketch(rows, [*rules.group_by, "signal"], "value")
 
 
 def fit_fences(signal_sketches: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Stored:
-    """One row for each group, whose ``fences`` hold the ``low`` and ``high`` end of each signal.
+    """One row for each group, whose ``fences`` hold the ``lower``, ``median`` and ``upper`` quartile of each sketch.
 
     The sketches may be the union of those of several batches of documents.
     """
@@ -116,13 +123,11 @@ def fit_fences(signal_sketches: DataFrame, rules: QualityRules = DEFAULT_RULES)
     def quartiles_at(depth: int) -> DataFrame:
         keys = [*rules.group_by[:depth], "signal"]
         enough = f"n >= {rules.min_group_size if depth else 0}"
-        found = sketches.quantiles(stored, keys, {"lower": 0.25, "upper": 0.75})
-        return found.selectExpr(*keys, f"if({enough}, struct(lower, upper), NULL) AS quartiles_{depth}")
+        found = sketches.quantiles(stored, keys, {"lower": 0.25, "median": 0.5, "upper": 0.75})
+        return found.selectExpr(*keys, f"if({enough}, struct(lower, median, upper), NULL) AS quartiles_{depth}")
 
-    def fence(signal: Signal) -> str:
-        margin = f"{double(rules.fence_spreads)} * greatest(upper - lower, {double(signal.least_spread)})"
-        ends = struct(low=f"lower - {margin}" if signal.bad_when_low else "0d", high=f"upper + {margin}")
-        return f"first({ends}) FILTER (WHERE signal = {literal(signal.name)})"
+    def quartiles_of(name: str) -> str:
+        return f"first(struct(lower, median, upper)) FILTER (WHERE signal = {literal(name)})"
 
     levels = functools.reduce(
         lambda finer, depth: join_null_safe(finer, quartiles_at(depth), [*rules.group_by[:depth], "signal"]),
@@ -130,7 +135,7 @@ def fit_fences(signal_sketches: DataFrame, rules: QualityRules = DEFAULT_RULES)
         quartiles_at(depths[0]),
     )
     finest = f"inline(array(coalesce({', '.join(f'quartiles_{depth}' for depth in depths)})))"
-    fences = struct(**{signal.name: fence(signal) for signal in rules.signals})
+    fences = struct(**{name: quartiles_of(name) for name in (_LENGTH, *(signal.name for signal in rules.signals))})
     chosen = levels.selectExpr(*rules.group_by, "signal", finest)
     return checkpoint(chosen.groupBy(*rules.group_by).agg(*named(fences=fences)))
 
@@ -142,8 +147,12 @@ def apply_fences(measured: DataFrame, fences: Stored, rules: QualityRules = DEFA
     """
 
     def name_if_outside(signal: Signal) -> str:
-        ends = f"fences.{quoted(signal.name)}"
-        return f"if({signal.value} NOT BETWEEN {ends}.low AND {ends}.high, {literal(signal.name)}, NULL)"
+        lower, upper = (f"fences.{quoted(signal.name)}.{end}" for end in ("lower", "upper"))
+        margin = f"{double(rules.fence_spreads)} * greatest({upper} - {lower}, {double(signal.least_spread)})"
+        if signal.over_words:
+            margin += f" * sqrt(greatest(1d, fences.{_LENGTH}.median / n_words))"
+        low = f"{lower} - {margin}" if signal.bad_when_low else "0d"
+        return f"if({signal.value} NOT BETWEEN {low} AND {upper} + {margin}, {literal(signal.name)}, NULL)"
 
     findings = {
         "base_failed": f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
@@ -165,20 +174,22 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
     words, lines = split_words(texts), flatten(pc.split_pattern(texts, "\n"))
     has_word = ~pc.ascii_is_space(lines.values).to_numpy(zero_copy_only=False)
     line_texts, _, line_copies = count_pairs(lines.text_nos[has_word], _numbers(lines.values)[has_word])
+    word_nos = _numbers(words.values)
+    is_echo = (np.diff(word_nos) == 0) & (np.diff(words.text_nos) == 0)
     return [
         total(words.text_nos),
         total(words.text_nos, pc.utf8_length(words.values).to_numpy()),
         occurrences(_SYMBOLS),
         total(line_texts, line_copies - 1),
-        total(words.text_nos[_in_repeated_window(words)]),
+        total(words.text_nos[_in_repeated_window(words, word_nos)]),
         total(line_texts, line_copies),
         occurrences(string.ascii_uppercase),
+        total(words.text_nos[1:][is_echo]),
     ]
 
 
-def _in_repeated_window(words: Parts) -> np.ndarray:
+def _in_repeated_window(words: Parts, word_nos: np.ndarray) -> np.ndarray:
     """Windows are told apart one word at a time, and those that have become unique drop out."""
-    word_nos = _numbers(words.values)
     starts = np.flatnonzero(words.text_nos[: 1 - _REPEAT_WINDOW] == words.text_nos[_REPEAT_WINDOW - 1 :])
     classes = words.text_nos[starts]
     for place in range(_REPEAT_WINDOW):
