@@ -48,7 +48,8 @@ SECRET_RULES = (
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     # A header without the rest is matched and then dropped, so that the search does not start again inside it.
     SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}+((?:\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,})?)", group=1),
-    SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
+    # Neither part can run past the next "://", so the search is linear however long they are.
+    SecretRule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
 )
 
 
