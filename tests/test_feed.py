@@ -81,8 +81,23 @@ def test_failed_and_empty_pages_do_not_end_a_feed(spark, report):
         body = "n\r\n" if page in (17, 18) or page > 20 else "n\n1"
         yield (503, "busy") if page in (3, 4, 5, 6, 20) else (200, body)
 
-    answers = feed.read_answers(spark, Feed("feed://{page}", lookahead=3, connections=2), report, request)
+    endless = Feed("feed://{page}", lookahead=3, connections=2, end_on_empty=True)
+    answers = feed.read_answers(spark, endless, report, request)
     assert tuples(answers, "page_no") == [(page,) for page in range(1, 21)]
+    assert report.sections["download"]["ended_on_empty"]
+
+
+def test_by_default_only_absent_pages_end_a_feed(spark, report, tmp_path):
+    for page in range(1, 71):
+        (tmp_path / f"{page}.csv").write_text("fare_amount\n" + "7" * (page in (1, 70)))
+    rows = feed.read_paged_feed(spark, Feed(tmp_path.as_uri() + "/{page}.csv"), report)
+    assert tuples(rows, "page_no") == [(1,), (70,)]
+
+
+def test_endless_empty_pages_are_not_silently_taken_for_an_end(spark, report):
+    endless = Feed("feed://{page}", lookahead=2, max_barren_pages=4, connections=2)
+    with pytest.raises(DownloadError, match="end_on_empty"):
+        feed.read_answers(spark, endless, report, lambda url: [(200, "n\n")])
 
 
 def test_a_service_that_is_down_is_not_taken_for_a_feed_that_has_ended(spark, report):

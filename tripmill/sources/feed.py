@@ -77,8 +77,9 @@ class Feed:
     request, and cut into pages as it arrives. Any other address is the path of a Parquet table of recorded answers.
 
     Pages are fetched by ``connections`` tasks until the feed ends, which is when ``lookahead`` pages in
-    a row do not exist or have no rows. For a trial, ``rows`` stops a live download early, and the report
-    says so. Pages that never arrive are reported, and with ``on_failed_page="fail"`` they also stop the
+    a row do not exist. For a service that answers past its end with pages without rows, ``end_on_empty``
+    counts those too. For a trial, ``rows`` stops a live download early. The report tells of both.
+    Pages that never arrive are reported, and with ``on_failed_page="fail"`` they also stop the
     job. ``max_barren_pages`` in a row without rows, and without an end, always do: the service is down.
     """
 
@@ -91,6 +92,7 @@ class Feed:
     on_failed_page: str = "skip"
     lookahead: int = 32
     max_barren_pages: int = 256
+    end_on_empty: bool = False
 
     def __post_init__(self) -> None:
         require_choice("on_failed_page", self.on_failed_page, ("skip", "fail"))
@@ -138,18 +140,23 @@ def read_answers(spark: SparkSession, feed: Feed, report: Report, request: Reque
     if not feed.is_paged:
         return _download_unpaged(spark, feed, report, request)
     last_wanted = math.ceil(feed.rows / feed.page_size) if feed.rows else math.inf
-    fetched, reached = 0, {"filled": 0, "failed": 0}
-    while fetched < last_wanted and fetched - max(reached.values()) < feed.lookahead:
+    fetched, reached = 0, {"filled": 0, "failed": 0, "answered": 0}
+    last_found = 0
+    while fetched < last_wanted and fetched - last_found < feed.lookahead:
         if fetched - reached["filled"] >= max(feed.max_barren_pages, feed.lookahead):
-            raise DownloadError(f"the feed has sent no rows since page {reached['filled']}, and has not ended")
+            raise DownloadError(
+                f"the feed has sent no rows since page {reached['filled']}, and has not ended;"
+                " raise max_barren_pages, or set end_on_empty if empty pages mark its end"
+            )
         size = min(max(2 * feed.lookahead, 2 * fetched), _WAVE_PAGES_PER_CONNECTION * feed.connections)
         pages = range(fetched + 1, min(fetched + size, last_wanted) + 1)
         wave, observation = observe(fetch_answers(spark, feed, pages, request), **_last_pages(feed.retry))
         (report.folder.append if fetched else report.folder.replace)("feed_answers", wave)
         fetched, reached = pages[-1], {kind: page or reached[kind] for kind, page in observation.get.items()}
-    has_ended = fetched - max(reached.values()) >= feed.lookahead
-    last_page = max(1, *reached.values()) if has_ended else fetched
-    _report_download(report, feed, last_page, has_ended)
+        last_found = max(reached["failed"], reached["filled" if feed.end_on_empty else "answered"])
+    has_ended = fetched - last_found >= feed.lookahead
+    last_page = max(1, last_found) if has_ended else fetched
+    _report_download(report, feed, last_page, has_ended, ended_on_empty=reached["answered"] > last_page)
     return report.folder.read("feed_answers", SCHEMAS["feed_pages"]).where(f"page_no <= {last_page}")
 
 
@@ -331,17 +338,20 @@ def _download_unpaged(spark: SparkSession, feed: Feed, report: Report, request:
     return stored.frame
 
 
-def _report_download(report: Report, feed: Feed, pages: int, has_ended: bool) -> None:
+def _report_download(report: Report, feed: Feed, pages: int, has_ended: bool, ended_on_empty: bool = False) -> None:
     is_cut = bool(feed.rows) and not has_ended
     figures = {"pages": pages, "row_cap": feed.rows, "stopped_by_cap": is_cut}
-    report.add("download", figures, logging.WARNING if is_cut else logging.INFO)
+    if feed.end_on_empty:
+        figures["ended_on_empty"] = ended_on_empty
+    report.add("download", figures, logging.WARNING if is_cut or ended_on_empty else logging.INFO)
 
 
 def _last_pages(policy: RetryPolicy) -> dict[str, str]:
-    """Aggregates over fetched answers: the last page that is ``filled``, and the last that exists but ``failed``."""
+    """Aggregates over fetched answers: the last page that is ``answered``, is ``filled``, or exists but ``failed``."""
     is_final = f"attempt = {policy.attempts} OR (http_status IS NOT NULL AND {policy.retry_after != 'any'})"
     is_failure = f"coalesce(http_status >= {_FIRST_ERROR_STATUS} AND http_status NOT IN {_NO_SUCH_PAGE}, true)"
     return {
+        "answered": f"max(if(http_status < {_FIRST_ERROR_STATUS}, page_no, NULL))",
         "filled": f"max(if(http_status < {_FIRST_ERROR_STATUS} AND body RLIKE {_HAS_DATA_LINE}, page_no, NULL))",
         "failed": f"max(if({is_failure} AND ({is_final}), page_no, NULL))",
     }
