@@ -2,6 +2,7 @@
 
 import http.client
 import io
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from tests.support import frame, tuples
 from tripmill.errors import DownloadError, SettingsError
 from tripmill.sources import feed, queries
 from tripmill.sources.feed import Feed, RetryPolicy
-from tripmill.sources.web import url_request
+from tripmill.sources.web import range_request, url_request
 
 HISTORIES = {1: [200, 200], 2: [None, None, 200], 3: [None, None, None, 200], 4: [503, 200], 5: [404] * 5}
 
@@ -138,6 +139,49 @@ def test_an_answer_that_breaks_off_anywhere_gives_only_whole_parts_and_a_failure
         assert arrived == whole[: len(arrived)] and last == (None, None)
 
 
+def offer_file(monkeypatch, body, ranges="bytes", changed_from=None):
+    """Answers come from memory. Ranges that begin at ``changed_from`` or later are of another version."""
+
+    def open_url(asked, timeout):
+        wanted = None if isinstance(asked, str) else asked.get_header("Range")
+        status, sent, headers = 200, body, {"Accept-Ranges": ranges, "ETag": '"1"'}
+        if wanted:
+            first, last = map(int, re.findall(r"\d+", wanted))
+            status, sent, headers["Content-Range"] = 206, body[first : last + 1], f"bytes {first}-{last}/{len(body)}"
+            if changed_from is not None and first >= changed_from:
+                sent, headers["ETag"] = sent[::-1], '"2"'
+        listed = "".join(f"{name}: {value}\r\n" for name, value in (headers | {"Content-Length": len(sent)}).items())
+        wire = io.BytesIO(f"HTTP/1.1 {status} OK\r\n{listed}\r\n".encode() + sent)
+        answer = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+        answer.begin()
+        return answer
+
+    monkeypatch.setattr("urllib.request.urlopen", open_url)
+
+
+@pytest.mark.parametrize("ending", ["", "\n"])
+def test_byte_ranges_hold_every_line_once_wherever_they_are_cut(monkeypatch, ending):
+    lines = f"1,é\n\n2,{'é' * 30}\r\n3,x\n4,y{ending}"
+    offer_file(monkeypatch, f"a,b\r\n{lines}".encode())
+    for part_bytes in range(6, 80):
+        count, request = range_request("https://example.org/trips.csv", 1, part_bytes)
+        parts = [body for no in range(1, count + 1) for _, body in request(str(no))]
+        assert {part[:5] for part in parts} == {"a,b\r\n"} and "".join(part[5:] for part in parts) == lines
+
+
+@pytest.mark.parametrize(("service", "tasks"), [({}, 4), ({"ranges": "none"}, 1), ({"changed_from": 300}, 1)])
+def test_a_file_is_fetched_by_several_tasks_if_its_ranges_can_be_had(spark, report, monkeypatch, service, tasks):
+    offer_file(monkeypatch, b"fare_amount\n" + b"".join(b"%03d\n" % number for number in range(200)), **service)
+    monkeypatch.setattr(feed, "_UNPAGED_PART_BYTES", 50)
+    whole = list(url_request(1, 50)("https://example.org/trips.csv"))
+    monkeypatch.setattr(feed, "url_request", lambda *settings: lambda url: whole)
+    answers = feed.read_answers(spark, Feed("https://example.org/trips.csv", connections=4), report)
+    rows = feed.page_rows(feed.downloaded_pages(answers, RetryPolicy()), ["fare_amount"])
+    assert [int(fare) for _, _, fare in sorted(rows.collect())] == list(range(200))
+    assert len(answers.inputFiles()) == tasks
+    assert ("failed_ranges" in report.sections) == ("changed_from" in service)
+
+
 def breaking_request(*parts_sent):
     waiting, parts = list(parts_sent), [(200, f"fare_amount\n{number}") for number in range(4)]
 

@@ -7,7 +7,7 @@ such a table by the executors, and a recorded table can stand in for it.
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from tripmill.operators.rules import DEFAULT_LIMITS, Limits
 from tripmill.schema import PICKUP, REQUIRED_FIELDS, TRIP_FIELDS
 from tripmill.sources.csv_documents import IS_OVER_LONG, split_lines
 from tripmill.sources.tables import SCHEMAS, read_as
-from tripmill.sources.web import WEB_SCHEMES, Request, url_request
+from tripmill.sources.web import WEB_SCHEMES, Request, range_request, url_request
 from tripmill.storage.report import Report
 from tripmill.storage.workspace import Stored, checkpoint, observe
 
@@ -73,8 +73,9 @@ class Feed:
     """Where the feed is and how it is asked.
 
     A live ``address`` is a URL with ``{page}`` (from 1) or ``{offset}`` (from 0), and optionally
-    ``{limit}``; the service must list rows in a stable order. A web address with neither is downloaded in one
-    request, and cut into pages as it arrives. Any other address is the path of a Parquet table of recorded answers.
+    ``{limit}``; the service must list rows in a stable order. A web address with neither is downloaded in byte
+    ranges where the service allows it, and else in one request that is cut into pages as it arrives. Any other
+    address is the path of a Parquet table of recorded answers.
 
     Pages are fetched by ``connections`` tasks until the feed ends, which is when ``lookahead`` pages in
     a row do not exist. For a service that answers past its end with pages without rows, ``end_on_empty``
@@ -138,7 +139,8 @@ def read_answers(spark: SparkSession, feed: Feed, report: Report, request: Reque
     if not feed.is_live:
         return read_as(spark, feed.address, "feed_pages")
     if not feed.is_paged:
-        return _download_unpaged(spark, feed, report, request)
+        in_ranges = None if request else _download_ranges(spark, feed, report)
+        return _download_unpaged(spark, feed, report, request) if in_ranges is None else in_ranges
     last_wanted = math.ceil(feed.rows / feed.page_size) if feed.rows else math.inf
     fetched, reached = 0, {"filled": 0, "failed": 0, "answered": 0}
     last_found = 0
@@ -326,6 +328,23 @@ def line_report(pages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return type_fields(lines).groupBy("page_no", "header_fields").agg(*counts)
 
 
+def _download_ranges(spark: SparkSession, feed: Feed, report: Report) -> DataFrame | None:
+    """Deal a file's byte ranges to the tasks as pages. None unless the service offers them and all arrive."""
+    offered = range_request(feed.address.format(limit=feed.rows), feed.timeout_seconds, _UNPAGED_PART_BYTES)
+    if offered is None:
+        return None
+    pages, request = offered
+    fetched = fetch_answers(spark, replace(feed, address="{page}"), range(1, pages + 1), request)
+    answers, observation = observe(fetched, arrived=f"count_if(http_status < {_FIRST_ERROR_STATUS})")
+    stored = report.folder.replace("feed_answers", answers)
+    if observation.get["arrived"] < pages:
+        failed = stored.frame.where(f"coalesce(http_status >= {_FIRST_ERROR_STATUS}, true)")
+        report.itemize("failed_ranges", failed.drop("body"))
+        return None
+    _report_download(report, feed, pages, has_ended=not feed.rows)
+    return stored.frame
+
+
 def _download_unpaged(spark: SparkSession, feed: Feed, report: Report, request: Request | None) -> DataFrame:
     """A download that breaks off for good always stops the job, since nothing tells how much is missing."""
     figures = {"pages": "max(page_no)", "arrived": f"count_if(http_status < {_FIRST_ERROR_STATUS})"}

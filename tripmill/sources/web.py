@@ -1,6 +1,8 @@
 """Requests to a web service, or to a file system on which its pages lie."""
 
+import functools
 import http.client
+import math
 import re
 import urllib.error
 import urllib.request
@@ -16,6 +18,7 @@ Answer = tuple[int | None, str | None]
 Request = Callable[[str], Iterable[Answer]]
 
 _HEADER = re.compile(rb"(?:\xef\xbb\xbf)?\s*[^\n]*\n?")
+_PARTIAL_CONTENT = 206
 
 
 def url_request(timeout_seconds: float, part_bytes: int | None = None) -> Request:
@@ -54,3 +57,51 @@ def url_request(timeout_seconds: float, part_bytes: int | None = None) -> Reques
             yield None, None
 
     return request
+
+
+def range_request(url: str, timeout_seconds: float, part_bytes: int) -> tuple[int, Request] | None:
+    """How many parts a CSV file on the web has, and a request that takes a part's number, from 1, as its address.
+
+    A part is the header and the lines that begin in its ``part_bytes``; it fails if the file has changed.
+    None if one part would do, or unless the service sends byte ranges and has a strong tag for the version.
+    """
+    open_url = functools.partial(urllib.request.urlopen, timeout=timeout_seconds)
+
+    def read(start: int, count: int) -> bytes:
+        last = min(start + count, size) - 1
+        asked = urllib.request.Request(url, headers={"Range": f"bytes={start}-{last}", "If-Range": version})
+        with open_url(asked) as answer:
+            sent = answer.status, answer.headers["Content-Range"], answer.headers["ETag"]
+            data = answer.read() if sent == (_PARTIAL_CONTENT, f"bytes {start}-{last}/{size}", version) else b""
+        if len(data) != last + 1 - start:
+            raise http.client.HTTPException("the answer is not the range that was asked for")
+        return data
+
+    def lines_from(start: int) -> bytes:
+        # The byte before tells whether a line begins at the start, and some more mostly hold the last line's end.
+        data = read(start - 1, part_bytes + part_bytes // 16 + 1)
+        first = data.find(b"\n", 0, part_bytes) + 1
+        if not first:
+            return b""
+        while not (end := data.find(b"\n", part_bytes) + 1) and start - 1 + len(data) < size:
+            data += read(start - 1 + len(data), len(data))
+        return data[first : end or None]
+
+    def request(part_no: str) -> Iterator[Answer]:
+        try:
+            lines = lines_from(len(header) + (int(part_no) - 1) * part_bytes)
+            yield _PARTIAL_CONTENT, (header + lines).decode("utf-8", "replace")
+        except urllib.error.HTTPError as error:
+            yield error.code, str(error.reason)
+        except (OSError, http.client.HTTPException):
+            yield None, None
+
+    try:
+        with open_url(urllib.request.Request(url, method="HEAD")) as offer:
+            size, version = int(offer.headers.get("Content-Length", 0)), offer.headers.get("ETag", "")
+            if offer.headers["Accept-Ranges"] != "bytes" or not version.startswith('"') or size <= part_bytes:
+                return None
+        header = _HEADER.match(read(0, part_bytes))[0]
+    except (OSError, ValueError, http.client.HTTPException):
+        return None
+    return (math.ceil((size - len(header)) / part_bytes), request) if len(header) < part_bytes else None
